@@ -20,6 +20,16 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_close(actual: list, expected: list, rtol: float, atol: float) -> None:
+    """Lists of numbers are close, and hold None in the same places."""
+    np.testing.assert_allclose(np.array(actual, dtype=float), np.array(expected, dtype=float), rtol, atol)
+
+
+def assert_matches_statement(actual: DataFrame, statement: str, folder: str) -> None:
+    tolerance = LAST_STORED_PLACE if "DECIMAL(16, 8)" in statement else 1e-9
+    assert_same_rows(actual, run_sql(statement, folder), tolerance)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows, in any order. Only doubles may differ, within ``tolerance``."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
