@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
-_PLAIN = r"^-?[0-9]++(?:\.[0-9]++)?\z"
+_PLAIN = r"-?[0-9]++\.?[0-9]*+"
 # Groups: sign, whole digits, fraction digits, exponent.
 _NUMBER = r"(?U)^\s*+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\s*+\z"
 # At most 12 characters: an optional minus, digits, a point, digits.
@@ -30,7 +30,14 @@ def plain_number(text: Column) -> Column:
     """
     bare = _without_commas(text)
     folded = F.translate(bare, FULL_WIDTH_DIGITS, ASCII_DIGITS)
-    return F.when(bare.rlike(_PLAIN), bare).when(folded.rlike(_NUMBER), _apply_exponent(folded))
+    return F.when(bare.rlike(rf"^{_PLAIN}\z"), bare).when(folded.rlike(_NUMBER), _apply_exponent(folded))
+
+
+def plain_numbers(*texts: Column) -> Column:
+    """An array with the :func:`plain_number` of each text. One match clears a row that is all plain."""
+    line = _without_commas(F.array_join(F.array(*texts), " ", null_replacement="?"))
+    all_plain = line.rlike("^" + " ".join([_PLAIN] * len(texts)) + r"\z")
+    return F.when(all_plain, F.split(line, " ")).otherwise(F.transform(F.array(*texts), plain_number))
 
 
 def cast_number(plain: Column, data_type: str) -> Column:
@@ -49,14 +56,27 @@ def looks_like_cash(text: Column) -> Column:
 
 
 def to_stored_decimal(column: str, data_type: str) -> Column:
-    """Round a double column half away from zero to ``decimal(p,s)``; null if it does not fit.
+    """Round a double column half away from zero to a decimal of up to 18 digits; null if it does not fit.
 
-    The value is scaled to an integer first. A direct cast prints every double as text and is
-    several times slower.
+    Spark's cast prints every double as text, which is slow. It is kept for values so near a tie that
+    their shortest spelling has to decide, and all others are scaled to a whole number instead.
     """
-    precision, scale = map(int, data_type.removeprefix("decimal(").removesuffix(")").split(","))
-    units = f"try_cast(`{column}` * 1e{scale} + signum(`{column}`) / 2 AS bigint)"
-    return F.expr(f"cast(try_cast({units} AS decimal({precision},0)) * 1e-{scale}BD AS {data_type})")
+    precision, scale = _digits(data_type)
+    units = f"`{column}` * 1e{scale}"
+    scaled = f"try_cast(try_cast(rint({units}) AS bigint) AS decimal({precision},0)) * 1e-{scale}BD"
+    clear_of_tie = f"abs({units} - rint({units})) < 0.499"
+    return F.expr(f"if({clear_of_tie}, cast({scaled} AS {data_type}), try_cast(`{column}` AS {data_type}))")
+
+
+def overflows_decimal(column: str, data_type: str) -> Column:
+    """Whether a double column is NaN, infinite or rounds to more than the decimal type holds."""
+    precision, scale = _digits(data_type)
+    return F.abs(column) >= (10**precision - 0.5) / 10**scale
+
+
+def _digits(decimal_type: str) -> tuple[int, int]:
+    precision, scale = decimal_type.removeprefix("decimal(").removesuffix(")").split(",")
+    return int(precision), int(scale)
 
 
 def _without_commas(text: Column) -> Column:

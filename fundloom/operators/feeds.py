@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import dates
-from fundloom.functions.numbers import cast_number, looks_like_cash, plain_number
+from fundloom.functions.numbers import cast_number, looks_like_cash, plain_number, plain_numbers
 from fundloom.functions.payloads import data_list, keep_number_spelling
+from fundloom.operators.keyed import latest_per_key
 from fundloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -187,6 +188,11 @@ def merge_same_day_dividends(payments: DataFrame) -> DataFrame:
     )
 
 
+def newest_dividends(parsed: DataFrame) -> DataFrame:
+    """Each ticker and ex-date as its newest response gives it. Deliveries never add up."""
+    return latest_per_key(merge_same_day_dividends(accepted(parsed)), DIVIDEND_KEY, ["batch_seq"])
+
+
 def _bar_cell(name: str) -> Column:
     return F.get("cells", PRICE_FEED.cells.index(name))
 
@@ -204,7 +210,7 @@ def _too_long(name: str) -> Column:
 
 
 def _with_bar_values(rows: DataFrame, trade_date: Column) -> DataFrame:
-    numbers = F.transform(F.array(*map(_bar_cell, BAR_VALUES)), plain_number)
+    numbers = plain_numbers(*map(_bar_cell, BAR_VALUES))
     values = {name: cast_number(_number(name), kind) for name, kind in BAR_VALUES.items()}
     return rows.withColumn("numbers", numbers).withColumns({"trade_date": trade_date, **values})
 

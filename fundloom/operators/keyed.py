@@ -25,8 +25,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     As an aggregate this is reduced before the shuffle, so a key that is delivered endlessly still
     sends one row per task.
     """
-    row = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias("row")).select(*keys, "row.*")
+    latest = F.max_by(_values(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(latest.alias("row")).select(*keys, "row.*")
 
 
 def stamped(batch: DataFrame, now: datetime) -> DataFrame:
@@ -34,12 +34,23 @@ def stamped(batch: DataFrame, now: datetime) -> DataFrame:
     return batch.withColumns(dict.fromkeys(AUDIT, local_time(now)))
 
 
+def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join of two tables with unique keys, as the structs ``old`` and ``new``.
+
+    It is shuffled by the first key alone. Unlike a join on all keys, that leaves each fund's rows
+    together, ready for windows or for a clustered write without a second shuffle.
+    """
+    return (
+        old.select(*keys, _values(old, keys).alias("old"))
+        .unionByName(new.select(*keys, _values(new, keys).alias("new")), allowMissingColumns=True)
+        .repartition(keys[0])
+        .groupBy(*keys)
+        .agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    )
+
+
 def upsert(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    insert: bool = True,
-    newer_by: str | None = None,
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], insert: bool = True, newer_by: str | None = None
 ) -> DataFrame:
     """Apply a batch with one row per key to the stored rows. Nothing is deleted.
 
@@ -51,29 +62,28 @@ def upsert(
     * ``carried``, a list of column names, narrows the values that this one row sets.
     * The column named by ``newer_by`` orders deliveries: a row older than the stored one is ignored.
     """
-    sent = batch.columns
-    values = [name for name in stored.columns if name in sent and name not in (*keys, *AUDIT, newer_by)]
-    joined = _side(stored, "old").join(_side(batch, "new"), list(keys), "full" if insert else "left")
+    sent = [name for name in stored.columns if name in batch.columns and name not in keys]
+    values = [name for name in sent if name not in (*AUDIT, newer_by)]
 
-    is_new = F.col("old.present").isNull()
-    applies = F.col("new.present").isNotNull()
+    is_new = F.col("old").isNull()
+    applies = F.col("new").isNotNull()
     if newer_by:
-        applies &= F.coalesce(F.col(f"new.{newer_by}") >= F.col(f"old.{newer_by}"), F.lit(True))
-
-    def sets(name: str) -> Column:
-        return applies & F.array_contains("new.carried", name) if "carried" in sent else applies
+        applies &= F.col(f"old.{newer_by}").isNull() | (F.col(f"new.{newer_by}") >= F.col(f"old.{newer_by}"))
 
-    differences = (sets(name) & ~F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in values)
-    changed = reduce(or_, differences, is_new | (applies & F.col("new.revised")) if "revised" in sent else is_new)
-    takes = {"created_at": is_new, "updated_at": changed, newer_by: applies} | {n: sets(n) for n in values}
+    takes = dict.fromkeys(sent, applies)
+    if "carried" in batch.columns:
+        takes |= {name: applies & F.array_contains("new.carried", name) for name in values}
+    changes = [takes[name] & F.expr(f"NOT new.`{name}` <=> old.`{name}`") for name in values]
+    if "revised" in batch.columns:
+        changes.append(applies & F.col("new.revised"))
+    takes |= {"created_at": is_new, "updated_at": reduce(or_, changes, is_new)}
 
     def merged(name: str) -> Column:
-        if name in keys:
-            return F.col(name)
-        old = F.col(f"old.{name}")
-        return F.when(takes[name], F.col(f"new.{name}")).otherwise(old).alias(name) if name in sent else old
+        kept = F.col(name if name in keys else f"old.{name}")
+        return F.when(takes[name], F.col(f"new.{name}")).otherwise(kept).alias(name) if name in sent else kept
 
-    return joined.select(*map(merged, stored.columns))
+    paired = pair_up(stored, batch, keys)
+    return (paired if insert else paired.where(~is_new)).select(*map(merged, stored.columns))
 
 
 def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,5 +94,5 @@ def with_outcome(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     return compared.select(*after.columns, outcome.otherwise("changed").alias("outcome"))
 
 
-def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumn("present", F.lit(True)).alias(name)
+def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in keys))

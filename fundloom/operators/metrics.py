@@ -7,6 +7,8 @@ cash dividends reinvested.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ def fund_metrics(
     dividends: DataFrame,
     threshold: float = SPLIT_THRESHOLD,
     scale_dividends: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every metric for every day with a close, as unrounded doubles.
+    """Every metric for every day with a close, as unrounded doubles, and the price columns in ``keep``.
 
     By default cash is taken as paid, so after a 4-for-1 split it counts for a quarter of its worth
     against adjusted prices. ``scale_dividends`` rescales it like the prices.
@@ -36,9 +39,7 @@ def fund_metrics(
         dividends = splits.scale_dividends(dividends, adjust_for_splits(prices, dividends, threshold))
     days = with_drawdowns(with_returns(adjust_for_splits(prices, dividends, threshold)))
     days = with_dividend_yield(with_rolling_risk(days))
-    return days.withColumn("dividend_12m", F.col("dividend_12m").cast("double")).select(
-        *BAR_KEY, *METRIC_VALUES
-    )
+    return days.selectExpr(*BAR_KEY, *(f"CAST({name} AS double)" for name in METRIC_VALUES), *keep)
 
 
 def with_returns(adjusted: DataFrame) -> DataFrame:
@@ -116,14 +117,11 @@ def latest_rows(days: DataFrame) -> DataFrame:
 
 def dividend_scaling_gap(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     """Total return and yield with dividends rescaled for splits, and ``tri_gap`` over the default."""
-    default = with_returns(adjust_for_splits(prices, dividends))
-    scaled = fund_metrics(prices, dividends, scale_dividends=True)
-    return scaled.join(
-        default.select(*BAR_KEY, F.col("tri_total_return").alias("default_return")), list(BAR_KEY)
-    ).select(
-        *BAR_KEY,
-        "daily_return_tri",
-        "tri_total_return",
-        "dividend_yield_12m",
-        (F.col("tri_total_return") - F.col("default_return")).alias("tri_gap"),
+    rescaled = splits.scale_dividends(dividends, adjust_for_splits(prices, dividends))
+    days = with_dividend_yield(with_returns(adjust_for_splits(prices, rescaled)))
+    # Cash that goes ex on a trading day was scaled by that day's factor, so dividing gives it back.
+    as_paid = days.withColumns(
+        {"scaled": F.struct("daily_return_tri", "tri_total_return"), "cash": F.try_divide("cash", "factor")}
     )
+    gap = F.col("scaled.tri_total_return") - F.col("tri_total_return")
+    return with_returns(as_paid).select(*BAR_KEY, "scaled.*", "dividend_yield_12m", gap.alias("tri_gap"))

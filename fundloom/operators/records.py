@@ -5,13 +5,16 @@ A record is identified by ``batch_id`` and ``pos``. Retries repeat whole records
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.numbers import overflows_decimal, to_stored_decimal
 from fundloom.operators.keyed import latest_per_key
+from fundloom.operators.skew import broadcast_if_small
 from fundloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -34,26 +37,28 @@ _SKETCH_BITS = 14
 
 def table_rules(records: DataFrame, spec: TableSpec) -> dict[str, Column]:
     """What a table's definition forbids, as never-null conditions on a record, by reason."""
-    given = dict(records.dtypes)
-    faults = [("null_key", F.col(key).isNull()) for key in spec.keys]
-    for name, kind in spec.columns.items():
-        if name in given and name in MAX_LENGTHS:
-            faults.append((f"{name}_too_long", F.col(name).isNotNull() & (F.length(name) > MAX_LENGTHS[name])))
-        elif given.get(name, kind) != kind:
-            reason = "bad_price" if kind == PRICE else f"{name}_out_of_range"
-            faults.append((reason, F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()))
-    rules: dict[str, Column] = {}
-    for reason, broken in faults:
-        rules[reason] = rules[reason] | broken if reason in rules else broken
-    return rules
+    faults = defaultdict(list, null_key=[F.col(key).isNull() for key in spec.keys])
+    for name, given in records.dtypes:
+        stored = spec.columns.get(name, given)
+        if name in MAX_LENGTHS:
+            faults[f"{name}_too_long"].append(F.length(name) > MAX_LENGTHS[name])
+        elif (given, stored) == ("double", PRICE):
+            faults["bad_price"].append(overflows_decimal(name, stored))
+        elif given != stored:
+            faults[f"{name}_out_of_range"].append(F.col(name).isNotNull() & F.col(name).try_cast(stored).isNull())
+    return {reason: reduce(or_, conditions).eqNullSafe(True) for reason, conditions in faults.items()}
 
 
 def valid_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """The records that break no rule, in the table's types and with upper-cased tickers."""
-    given = records.columns
-    typed = {name: F.col(name).try_cast(kind) for name, kind in spec.columns.items() if name in given}
-    broken = reduce(or_, table_rules(records, spec).values())
-    return records.where(~broken).withColumns(typed | {"ticker": F.upper("ticker")})
+    typed = {"ticker": F.upper("ticker")}
+    for name, given in records.dtypes:
+        stored = spec.columns.get(name, given)
+        if (given, stored) == ("double", PRICE):
+            typed[name] = to_stored_decimal(name, stored)
+        elif given != stored:
+            typed[name] = F.col(name).try_cast(stored)
+    return records.where(~reduce(or_, table_rules(records, spec).values())).withColumns(typed)
 
 
 def accepted_records(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,7 +82,7 @@ def rejected_records(records: DataFrame, spec: TableSpec) -> DataFrame:
         .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
         .where("first_pos < last_pos")
     )
-    superseded = valid.join(repeats, ["batch_id", "key"]).where("pos < last_pos")
+    superseded = valid.join(broadcast_if_small(repeats), ["batch_id", "key"]).where("pos < last_pos")
     return (
         checked.select(*RECORD_ORDER, F.explode("reasons").alias("reason"), *spec.keys)
         .union(superseded.select(*RECORD_ORDER, F.lit("repeated_key"), *spec.keys))

@@ -7,20 +7,15 @@ therefore cut into ranges of batches, whose runs are found apart and then stitch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.metrics import with_drawdowns, with_returns
 from fundloom.operators.skew import heavy_keys, with_range_block
-from fundloom.operators.splits import adjust_for_splits
 from fundloom.schemas import BAR_KEY, BAR_VALUES
 from fundloom.session import checkpoint
 
 ENTRIES_PER_TASK = 20_000
 
-# Adjusted closes have 6 places, and two of them may differ by this much through rounding alone.
-_ROUNDING_NOISE = 0.0000025
-
 
 def revision_history(
     prices: DataFrame, accepted: DataFrame, entries_per_task: int = ENTRIES_PER_TASK
@@ -58,52 +53,12 @@ def fold_price_log(accepted: DataFrame, entries_per_task: int = ENTRIES_PER_TASK
     )
 
 
-def restatement_impact(before: DataFrame, after: DataFrame, dividends: DataFrame) -> DataFrame:
-    """For each fund that gains a bar or has a close changed, how its history would be restated.
-
-    Only those funds are recomputed. ``restated_rows`` counts the days whose adjusted close moves.
-    """
-    old = before.select(*BAR_KEY, F.col("close").alias("old_close"), F.lit(True).alias("was_stored"))
-    changes = checkpoint(
-        after.join(old, list(BAR_KEY), "left")
-        .where("was_stored IS NULL OR NOT close <=> old_close")
-        .groupBy("ticker")
-        .agg(
-            F.count_if(F.col("was_stored").isNull()).alias("rows_added"),
-            F.count("was_stored").alias("closes_changed"),
-            F.min("trade_date").alias("first_changed"),
-        )
-    )
-
-    def history(prices: DataFrame, side: str) -> DataFrame:
-        touched = (rows.join(changes, "ticker", "left_semi") for rows in (prices, dividends))
-        days = with_drawdowns(with_returns(adjust_for_splits(*touched)))
-        return days.select(*BAR_KEY, F.struct("adjusted_close", "tri_total_return", "mdd").alias(side))
-
-    def last(side: str, name: str) -> Column:
-        return F.max_by(f"{side}.{name}", F.when(F.col(side).isNotNull(), F.col("trade_date")))
-
-    moved = F.abs(F.col("after.adjusted_close") - F.col("before.adjusted_close")) > _ROUNDING_NOISE
-    effects = (
-        history(before, "before")
-        .join(history(after, "after"), list(BAR_KEY), "full")
-        .groupBy("ticker")
-        .agg(
-            F.count_if(moved).alias("restated_rows"),
-            last("before", "tri_total_return").alias("tri_before"),
-            last("after", "tri_total_return").alias("tri_after"),
-            last("before", "mdd").alias("mdd_before"),
-            last("after", "mdd").alias("mdd_after"),
-        )
-    )
-    return changes.join(effects, "ticker", "left").fillna(0, ["restated_rows"])
-
-
 def _entries(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("bar"), *extra)
 
 
 def _versions(entries: DataFrame, entries_per_task: int) -> DataFrame:
+    entries = checkpoint(entries)
     heavy = checkpoint(heavy_keys(entries.where(F.col("batch_id").isNotNull()), BAR_KEY, entries_per_task))
     if heavy.isEmpty():
         return _runs(entries)

@@ -18,7 +18,7 @@ from fundloom.operators.coverage import EMPTY_STREAK, empty_month_cutoff
 from fundloom.operators.keyed import latest_per_key, stamped
 from fundloom.plans.runs import Report
 from fundloom.plans.upserts import upsert_into
-from fundloom.schemas import BAR_KEY, DIVIDEND_KEY, DIVIDENDS, PRICES, REJECTED_FEED_ROWS
+from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES, REJECTED_FEED_ROWS
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.sources.tables import Table
@@ -50,7 +50,7 @@ def ingest_price_history(
         months = delivered.groupBy("ticker", "month").agg(*feeds.summed_tallies())
         stops = empty_month_cutoff(months, empty_streak).where("stop_month IS NOT NULL")
         bars = bars.join(stops, "ticker", "left").where("stop_month IS NULL OR month <= stop_month")
-    winners = latest_per_key(bars.select(*BAR_KEY, "bar.*"), BAR_KEY, feeds.DELIVERY_ORDER)
+    winners = checkpoint(latest_per_key(bars.select(*BAR_KEY, "bar.*"), BAR_KEY, feeds.DELIVERY_ORDER))
     return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*feeds.summed_tallies()))
 
 
@@ -64,7 +64,7 @@ def ingest_latest_quotes(store: Layer, landing: DataFrame, now: datetime) -> Rep
 def ingest_dividends(store: Layer, landing: DataFrame, now: datetime) -> Report:
     """Load all dividend responses. Same-day cash adds up within a response, never across them."""
     parsed = checkpoint(feeds.parse_dividends(landing))
-    winners = latest_per_key(feeds.merge_same_day_dividends(feeds.accepted(parsed)), DIVIDEND_KEY, ["batch_seq"])
+    winners = checkpoint(feeds.newest_dividends(parsed))
     return _load(store.table(DIVIDENDS), stamped(winners, now), parsed.agg(*feeds.tallies()))
 
 

@@ -1,4 +1,8 @@
-"""Keeping the metrics table, and the adjusted closes, in step with stored prices and dividends."""
+"""Keeping the metrics table, and the adjusted closes, in step with stored prices and dividends.
+
+A fund's whole history is always recomputed, because a corrected close changes every later split
+factor and a new low changes every earlier ``mdd``.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,13 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import local_time
 from fundloom.functions.numbers import to_stored_decimal
-from fundloom.operators.keyed import stamped, upsert
+from fundloom.operators.keyed import stamped
 from fundloom.operators.metrics import fund_metrics
 from fundloom.operators.splits import SPLIT_THRESHOLD
-from fundloom.schemas import BAR_KEY, METRIC_VALUES, METRICS, PRICES, STORE_TABLES
+from fundloom.plans.runs import side_by_side
+from fundloom.plans.upserts import upsert_into
+from fundloom.schemas import AMOUNT_PER_UNIT, BAR_KEY, DIVIDENDS, METRIC_VALUES, METRICS_BY_FUND, PRICES
+from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.sources.tables import Table
 
@@ -24,28 +31,33 @@ def materialize_metrics(
     scale_dividends: bool = False,
     tickers: DataFrame | None = None,
 ) -> None:
-    """Upsert the metrics of all funds, or only of ``tickers``, and write their adjusted closes back."""
-    upsert_metrics(store, now, threshold, scale_dividends, tickers)
-    write_back_adjusted_close(store.table(PRICES), _of(tickers, store.read(METRICS)), now)
+    """Upsert the metrics of all funds, or only of ``tickers``, and write their adjusted closes back.
 
+    Only adjusted closes that moved are written, so an ordinary day leaves past years of the price
+    table alone. A run over all funds also replaces the metrics view.
+    """
+    prices, dividends = store.table(PRICES).create(), store.table(DIVIDENDS).create()
+    bars = _of(tickers, prices.read()).withColumnRenamed("adjusted_close", "last_written")
+    computed = fund_metrics(bars, _of(tickers, dividends.read()), threshold, scale_dividends, keep=["last_written"])
+    if tickers is None:
+        computed.drop("last_written").createOrReplaceTempView(metrics_view_name(store))
 
-def upsert_metrics(
-    store: Layer,
-    now: datetime,
-    threshold: float = SPLIT_THRESHOLD,
-    scale_dividends: bool = False,
-    tickers: DataFrame | None = None,
-) -> None:
-    """Recompute the metrics table. A run over all funds also replaces the metrics view.
+    fresh = checkpoint(computed)
+    moved = fresh.where(~to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).eqNullSafe(F.col("last_written")))
+    writes = {
+        "metrics": lambda: upsert_metrics(store.table(METRICS_BY_FUND), fresh, now, tickers),
+        "prices": lambda: write_back_adjusted_close(prices, moved, now),
+    }
+    side_by_side(store.spark, writes)
 
-    A fund's whole history is recomputed, because a corrected close changes every later split factor
-    and a new low changes every earlier ``mdd``. Rows keep their ``created_at``; ``updated_at`` always
-    moves. A day whose close has since been withdrawn loses its metrics.
+
+def upsert_metrics(table: Table, fresh: DataFrame, now: datetime, tickers: DataFrame | None = None) -> None:
+    """Store the whole histories of all funds, or of ``tickers``, as decimals.
+
+    Rows keep their ``created_at``, and ``updated_at`` always moves. A day whose close has since been
+    withdrawn loses its metrics. With ``tickers`` the table must be bucketed, and only their buckets
+    are rewritten.
     """
-    prices, dividends, metrics = (store.table(spec).create() for spec in STORE_TABLES)
-    fresh = fund_metrics(_of(tickers, prices.read()), _of(tickers, dividends.read()), threshold, scale_dividends)
-    if tickers is None:
-        fresh.createOrReplaceTempView(metrics_view_name(store))
 
     def refreshed(stored: DataFrame) -> DataFrame:
         rows = fresh.join(_of(tickers, stored).select(*BAR_KEY, "created_at"), list(BAR_KEY), "left").select(
@@ -56,14 +68,13 @@ def upsert_metrics(
         )
         return rows if tickers is None else rows.unionByName(stored.join(tickers, "ticker", "left_anti"))
 
-    metrics.rewrite(refreshed)
+    table.create().rewrite(refreshed, None if tickers is None else table.count_by_partition(tickers))
 
 
 def write_back_adjusted_close(prices: Table, adjusted: DataFrame, now: datetime) -> None:
     """Set ``adjusted_close`` on the price rows that exist. None is inserted."""
-    stored_form = F.col("adjusted_close").try_cast(PRICES.columns["adjusted_close"])
-    update = stamped(adjusted.select(*BAR_KEY, stored_form), now)
-    prices.rewrite(lambda stored: upsert(stored, update, BAR_KEY, insert=False))
+    update = adjusted.select(*BAR_KEY, to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).alias("adjusted_close"))
+    upsert_into(prices, stamped(update, now), insert=False)
 
 
 def metrics_view_name(store: Layer) -> str:

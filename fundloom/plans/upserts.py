@@ -16,11 +16,13 @@ from fundloom.sources.lake import Layer
 from fundloom.sources.tables import Table
 
 
-def upsert_into(table: Table, batch: DataFrame, newer_by: str | None = None) -> int:
-    """Upsert a batch with one row per key, rewriting only the periods it touches. Returns its size."""
-    batch = checkpoint(batch)
-    sizes = table.create().count_by_period(batch)
-    table.rewrite(lambda stored: upsert(stored, batch, table.spec.keys, newer_by=newer_by), periods=sizes)
+def upsert_into(table: Table, batch: DataFrame, insert: bool = True, newer_by: str | None = None) -> int:
+    """Upsert a batch with one row per key, rewriting only the partitions it touches. Returns its size.
+
+    The batch is read twice, so one that is costly to compute should be a checkpoint.
+    """
+    sizes = table.create().count_by_partition(batch)
+    table.rewrite(lambda stored: upsert(stored, batch, table.spec.keys, insert, newer_by), sizes, clustered=True)
     return sum(sizes.values())
 
 
@@ -35,12 +37,13 @@ def conform_price_batches(store: Layer, batches: DataFrame) -> None:
 
 def apply_price_batches(store: Layer, batches: DataFrame) -> int:
     """Apply a log of price batches as if one by one, in a single write. Returns the bars delivered."""
-    return upsert_into(store.table(PRICES), revisions.fold_price_log(records.accepted_records(batches, PRICES)))
+    batch = revisions.fold_price_log(records.accepted_records(batches, PRICES))
+    return upsert_into(store.table(PRICES), checkpoint(batch))
 
 
 def apply_dividend_batches(store: Layer, batches: DataFrame) -> int:
     """Apply dividend batches that bring only some columns. Returns the keys delivered."""
-    return upsert_into(store.table(DIVIDENDS), records.fold_partial_batches(batches))
+    return upsert_into(store.table(DIVIDENDS), checkpoint(records.fold_partial_batches(batches)))
 
 
 def record_price_revisions(store: Layer, batches: DataFrame) -> None:

@@ -91,7 +91,7 @@ def sync_changes(source: DataFrame, table: Table) -> int:
     """
     mark = table.create().read().agg(F.max("updated_at").cast("string")).first()[0]
     sent = checkpoint(source.where(F.col("updated_at") >= F.lit(mark).cast("timestamp_ntz")) if mark else source)
-    sizes = table.count_by_period(sent)
+    sizes = table.count_by_partition(sent)
     table.rewrite(lambda stored: _add(stored.join(sent, list(table.spec.keys), "left_anti"), sent), sizes)
     return sum(sizes.values())
 
@@ -101,7 +101,7 @@ def backfill_range(source: DataFrame, table: Table, start: date, end: date) -> N
     column = table.spec.date_column
     inside = F.col(column).between(str(start), str(end))
     dates = table.create().read().select(column).union(source.select(column)).where(inside)
-    table.rewrite(lambda stored: _add(stored.where(~inside), source.where(inside)), table.count_by_period(dates))
+    table.rewrite(lambda stored: _add(stored.where(~inside), source.where(inside)), table.count_by_partition(dates))
 
 
 def compact_table(table: Table) -> DataFrame:

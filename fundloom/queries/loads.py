@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import schemas
-from fundloom.operators import keyed, records, revisions
+from fundloom.operators import keyed, records, restatement
 from fundloom.operators.splits import SPLIT_THRESHOLD
 from fundloom.plans import ingest, metrics, upserts, workflows
 from fundloom.plans.workflows import Settings
@@ -79,7 +79,8 @@ def keyed_update(spark: SparkSession, folder: str) -> DataFrame:
     """The price table after the split-adjusted closes are written back to it."""
     inputs = Inputs(spark, folder)
     prices = inputs.working_lake().store.table(PRICES)
-    metrics.write_back_adjusted_close(prices, adjusted(inputs), TRIAL_TIME)
+    fresh = checkpoint(adjusted(inputs).select(*BAR_KEY, "adjusted_close"))
+    metrics.write_back_adjusted_close(prices, fresh, TRIAL_TIME)
     return prices.read()
 
 
@@ -145,9 +146,8 @@ def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the pending price batches would restate each fund's history, return and worst drawdown."""
     inputs = Inputs(spark, folder)
-    before = inputs.prices.select(*BAR_KEY, "close")
-    after = keyed.upsert(before, records.newest_price_records(inputs.read(PRICE_BATCHES)), BAR_KEY)
-    return revisions.restatement_impact(before, checkpoint(after), inputs.dividends)
+    pending = records.newest_price_records(inputs.read(PRICE_BATCHES))
+    return restatement.restatement_impact(inputs.prices, pending, inputs.dividends)
 
 
 def approx_upload_profile(spark: SparkSession, folder: str) -> DataFrame:

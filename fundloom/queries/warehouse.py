@@ -13,8 +13,8 @@ from fundloom.operators.keyed import union_batches
 from fundloom.operators.metrics import latest_rows
 from fundloom.plans import warehouse, workflows
 from fundloom.plans.metrics import upsert_metrics
-from fundloom.queries.common import TRIAL_TIME, as_doubles
-from fundloom.schemas import DIVIDENDS, LATEST_METRICS, METRICS, PRICES, WAREHOUSE_DIVIDENDS
+from fundloom.queries.common import TRIAL_TIME, all_metrics, as_doubles
+from fundloom.schemas import DIVIDENDS, LATEST_METRICS, METRICS, METRICS_BY_FUND, PRICES, WAREHOUSE_DIVIDENDS
 from fundloom.session import scratch_folder
 from fundloom.sources.inputs import Inputs
 from fundloom.sources.lake import Lake
@@ -32,8 +32,9 @@ def sync_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_analytics(spark: SparkSession, folder: str) -> DataFrame:
     """The published snapshot of each fund's latest metrics."""
-    lake = _lake_with_raw_layer(Inputs(spark, folder))
-    upsert_metrics(lake.raw, TRIAL_TIME)
+    inputs = Inputs(spark, folder)
+    lake = _lake_with_raw_layer(inputs)
+    upsert_metrics(lake.raw.table(METRICS), all_metrics(inputs), TRIAL_TIME)
     warehouse.publish_analytics(lake.raw, lake.analytics)
     return as_doubles(lake.analytics.read(LATEST_METRICS))
 
@@ -48,8 +49,9 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_daily_view(spark: SparkSession, folder: str) -> DataFrame:
     """The serving view of the daily metrics, as a dashboard reads it from the catalog."""
-    lake = _lake_with_raw_layer(Inputs(spark, folder))
-    upsert_metrics(lake.raw, TRIAL_TIME)
+    inputs = Inputs(spark, folder)
+    lake = _lake_with_raw_layer(inputs)
+    upsert_metrics(lake.raw.table(METRICS), all_metrics(inputs), TRIAL_TIME)
     warehouse.publish_views(lake.raw, lake.analytics, (METRICS,))
     return as_doubles(lake.analytics.view(METRICS.name))
 
@@ -143,7 +145,7 @@ def ordered_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lake_with_metrics(inputs: Inputs) -> Lake:
     lake = inputs.working_lake()
-    upsert_metrics(lake.store, TRIAL_TIME)
+    upsert_metrics(lake.store.table(METRICS_BY_FUND), all_metrics(inputs), TRIAL_TIME)
     return lake
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Longest text, in characters, that the stored tables accept.
 MAX_LENGTHS = {"ticker": 16, "short_name": 64}
@@ -13,9 +13,10 @@ MAX_LENGTHS = {"ticker": 16, "short_name": 64}
 class TableSpec:
     """Name, columns and layout of a table.
 
-    Files are partitioned by the ``grain`` (day, month or year) of ``date_column`` and sorted by
-    ``keys``. ``marks`` are bookkeeping columns that readers do not see: streams note in them which
-    delivery last set a row, so that an older one arriving late cannot overwrite it.
+    Files are sorted by ``keys``. They are partitioned into ``buckets`` of tickers if that is set, and
+    otherwise by the ``grain`` (day, month or year) of ``date_column``. ``marks`` are bookkeeping
+    columns that readers do not see: streams note in them which delivery last set a row, so that an
+    older one arriving late cannot overwrite it.
     """
 
     name: str
@@ -23,6 +24,7 @@ class TableSpec:
     keys: tuple[str, ...] = ()
     date_column: str | None = None
     grain: str = "year"
+    buckets: int | None = None
     marks: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -33,6 +35,15 @@ class TableSpec:
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
+    @property
+    def layout(self) -> str | None:
+        """The SQL expression that gives a row's partition, if the table has any."""
+        if self.buckets:
+            return f"pmod(xxhash64(ticker), {self.buckets})"
+        if self.date_column and self.grain != "day":
+            return f"trunc({self.date_column}, '{self.grain}')"
+        return self.date_column
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -135,6 +146,9 @@ METRICS = TableSpec("metrics", {**_BAR_KEY_COLUMNS, **METRIC_VALUES, **AUDIT}, B
 
 STORE_TABLES = (PRICES, DIVIDENDS, METRICS)
 
+# Metrics change a whole fund at a time, so the store keeps them by ticker. The warehouse goes by date.
+METRICS_BY_FUND = replace(METRICS, buckets=32)
+
 # Inputs
 
 FUNDS = TableSpec("funds", {"ticker": "string", "name": "string", "category": "string"})

@@ -13,11 +13,10 @@ class Folder:
     """A folder reached through Hadoop's file system API. It offers no way to delete or overwrite."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        location = self._hadoop_path(path)
+        self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(location).toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

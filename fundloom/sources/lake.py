@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.schemas import STORE_TABLES, TableSpec
 from fundloom.session import scratch_folder
+from fundloom.sources.files import Folder
 from fundloom.sources.tables import Table
 
 
@@ -55,7 +56,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str, name: str = "funds"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self.store = Layer(spark, f"{self.root}/store", f"{name}_store")
         self.raw = Layer(spark, f"{self.root}/raw", f"{name}_raw")
         self.analytics = Layer(spark, f"{self.root}/analytics", f"{name}_analytics")

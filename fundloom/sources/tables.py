@@ -19,8 +19,8 @@ from fundloom.sources.files import Folder
 
 LOAD_MODES = ("replace", "append")
 
-# Each period is written by at least this many tasks, unless it is small enough to merge them.
-_SLICES_PER_PERIOD = 32
+# A partition's tickers are dealt into this many slices, each of which stays together in the files.
+_SLICES = 32
 
 
 def check_load_mode(mode: str) -> None:
@@ -30,10 +30,11 @@ def check_load_mode(mode: str) -> None:
 
 @dataclass(frozen=True)
 class _Version:
-    """``folders`` maps each live folder under ``data/`` to the first day of its period, if any."""
+    """``folders`` maps each live folder to its partition. ``layout`` is set if it holds for all rows."""
 
     number: int = 0
-    folders: dict[str, str | None] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+    layout: str | None = None
     adopted: str | None = None
     load_ids: list[str] = field(default_factory=list)
 
@@ -58,26 +59,30 @@ class Table:
         ``adopt`` names existing Parquet data to start from. It is read in place and never changed.
         """
         if not self.exists():
-            self._publish(_Version(adopted=adopt))
+            self._publish(_Version(adopted=adopt and Folder(self.spark, adopt).path))
         return self
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows. With ``periods``, the folders of other periods are not even listed."""
-        rows = self._scan(self._existing(), periods).drop(*self.spec.marks)
-        return rows if periods is None else rows.where(self._period().cast("string").isin(list(periods)))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows. With ``partitions``, the folders of the others are not even listed."""
+        current = self._existing()
+        rows = self._scan(current, self._folders_of(current, partitions)).drop(*self.spec.marks)
+        return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table. ``clustered`` keeps their partitioning, saving a shuffle."""
         current = self._current()
-        self._publish(replace(current, folders=self._write(rows, clustered), adopted=None))
+        self._publish(replace(current, folders=self._write(rows, clustered), layout=self.spec.layout, adopted=None))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows``. A ``load_id`` that was appended before makes this a no-op."""
         current = self._current()
-        if load_id not in current.load_ids:
-            folders = {**current.folders, **self._write(rows, clustered=False)}
-            load_ids = current.load_ids + ([load_id] if load_id else [])
-            self._publish(replace(current, folders=folders, load_ids=load_ids))
+        if load_id in current.load_ids:
+            return
+        is_empty = not (current.folders or current.adopted)
+        layout = self.spec.layout if is_empty or current.layout == self.spec.layout else None
+        folders = current.folders | self._write(rows, clustered=False)
+        load_ids = current.load_ids + ([load_id] if load_id else [])
+        self._publish(replace(current, folders=folders, layout=layout, load_ids=load_ids))
 
     def load(self, rows: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:
         check_load_mode(mode)
@@ -89,35 +94,32 @@ class Table:
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        periods: Collection[str] | None = None,
+        partitions: Collection[str] | None = None,
         clustered: bool = False,
     ) -> None:
         """Replace the stored rows by ``change(rows)``, which also sees the bookkeeping columns.
 
-        ``periods`` promises that no row outside them changes, so only their folders are read and
-        written. Adopted data is not laid out by period and is rewritten whole, once.
+        ``partitions`` promises that no row outside them changes, so only their folders are read and
+        written. Data in another layout, such as adopted data, is rewritten whole, once.
         """
         current = self._existing()
-        if periods is not None and not periods:
+        if partitions is not None and not partitions:
             return
-        if current.adopted or not self.spec.date_column:
-            periods = None
-        touched = _within(current, periods)
-        kept = {folder: period for folder, period in current.folders.items() if folder not in touched}
-        written = self._write(change(self._scan(current, periods)), clustered)
-        self._publish(replace(current, folders={**kept, **written}, adopted=None))
-
-    def count_by_period(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` fall in each period. The calendar bounds the size of the answer."""
-        period = self._period().cast("string") if self.spec.date_column else F.lit("")
-        return dict(rows.groupBy(period).count().collect())
+        touched = self._folders_of(current, partitions)
+        kept = {folder: partition for folder, partition in current.folders.items() if folder not in touched}
+        written = self._write(change(self._scan(current, touched)), clustered)
+        self._publish(replace(current, folders=kept | written, layout=self.spec.layout, adopted=None))
+
+    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` fall in each partition. The calendar or the buckets bound the answer."""
+        return dict(rows.groupBy(self._partition()).count().collect())
 
     def register(self) -> str:
         """Show the table in the catalog, where later writes keep it current. Returns its SQL name."""
         current = self._existing()
         paths = [current.adopted] if current.adopted else []
         if current.folders:
-            paths.append(f"{self._data.path}/{{{','.join(current.folders)}}}")
+            paths.append(self._data.path + "/{" + ",".join(current.folders) + "}")
         columns = self.spec.columns.items()
         typed = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns)
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
@@ -131,7 +133,7 @@ class Table:
         live = self._existing().folders
         unused = []
         for load in self._data.names("*"):
-            folders = [f"{load}/{name}" for name in self._data.names(f"{load}/period=*")] or [load]
+            folders = [f"{load}/{name}" for name in self._data.names(f"{load}/*=*")] or [load]
             unused += [f"{self._data.path}/{folder}" for folder in folders if folder not in live]
         return unused
 
@@ -151,34 +153,36 @@ class Table:
         if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
             self.register()
 
-    def _period(self) -> Column:
-        date = F.col(self.spec.date_column)
-        return date if self.spec.grain == "day" else F.trunc(date, self.spec.grain)
+    def _partition(self) -> Column:
+        return F.expr(self.spec.layout or "''").cast("string")
 
-    def _scan(self, version: _Version, periods: Collection[str] | None) -> DataFrame:
+    def _folders_of(self, version: _Version, partitions: Collection[str] | None) -> set[str]:
+        """The folders that can hold rows of these partitions."""
+        if partitions is None or version.layout is None or version.layout != self.spec.layout:
+            return set(version.folders)
+        return {folder for folder, partition in version.folders.items() if partition in partitions}
+
+    def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
         paths = [version.adopted] if version.adopted else []
-        paths += [f"{self._data.path}/{folder}" for folder in sorted(_within(version, periods))]
+        paths += [f"{self._data.path}/{folder}" for folder in sorted(folders)]
         return self.spark.read.schema(to_ddl({**self.spec.columns, **self.spec.marks})).parquet(*paths)
 
-    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str | None]:
+    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
         spec = self.spec
-        marks = [name for name in spec.marks if name in rows.columns]
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in spec.columns.items()), *marks)
-        partitioning = ["period"] if spec.date_column else []
-        if partitioning:
-            rows = rows.withColumn("period", self._period())
+        partition_by = ["bucket" if spec.buckets else "period"] if spec.layout else []
+        given = rows.columns
+        rows = rows.selectExpr(
+            *(f"CAST(`{name}` AS {kind})" for name, kind in spec.columns.items()),
+            *(name for name in spec.marks if name in given),
+            *(f"{spec.layout} AS {name}" for name in partition_by),
+        )
         if not clustered:
             # Rebalancing merges small slices and splits large ones, so files come out evenly sized.
-            sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spec.keys[0]), F.lit(_SLICES_PER_PERIOD)))
-            rows = sliced.hint("rebalance", *partitioning, "slice").drop("slice")
+            sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spec.keys[0]), F.lit(_SLICES)))
+            rows = sliced.hint("rebalance", *partition_by, "slice").drop("slice")
         load = self._data.fresh_name()
-        writer = rows.sortWithinPartitions(*partitioning, *spec.keys).write.option("maxRecordsPerFile", 0)
-        writer.parquet(f"{self._data.path}/{load}", partitionBy=partitioning)
-        if not partitioning:
-            return {load: None}
-        names = self._data.names(f"{load}/period=*")
-        return {f"{load}/{name}": name.removeprefix("period=") for name in names}
-
-
-def _within(version: _Version, periods: Collection[str] | None) -> set[str]:
-    return {folder for folder, period in version.folders.items() if periods is None or period in periods}
+        writer = rows.sortWithinPartitions(*partition_by, *spec.keys).write.option("maxRecordsPerFile", 0)
+        writer.parquet(f"{self._data.path}/{load}", partitionBy=partition_by)
+        if not partition_by:
+            return {load: ""}
+        return {f"{load}/{name}": name.partition("=")[2] for name in self._data.names(f"{load}/*=*")}

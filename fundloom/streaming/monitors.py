@@ -13,6 +13,7 @@ from fundloom.operators.skew import broadcast_if_small
 from fundloom.operators.splits import SPLIT_THRESHOLD, detect_splits, split_events
 from fundloom.plans.upserts import upsert_into
 from fundloom.schemas import BAR_KEY, FEED_HEALTH, QUOTE_BOARD, SEEN_CLOSES, SPLIT_ALERTS
+from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
 
@@ -40,7 +41,7 @@ def watch_feed_health(
     """Count responses per feed and hour by status. The stream's state is one row for each of those."""
     table = layer.table(FEED_HEALTH).create()
     counts = feed_audit.hourly_health(feed_audit.audit_responses(landings))
-    return runner.start(counts, lambda changed: upsert_into(table, changed), progress_folder, interval)
+    return runner.start(counts, lambda changed: upsert_into(table, checkpoint(changed)), progress_folder, interval)
 
 
 def watch_splits(
@@ -60,7 +61,8 @@ def watch_splits(
 
     def update(batch: DataFrame) -> None:
         closes = batch.where(F.col("close").isNotNull()).select(*SEEN_CLOSES.columns)
-        upsert_into(seen, latest_per_key(closes, BAR_KEY, ["updated_at", "close"]), newer_by="updated_at")
+        closes = checkpoint(latest_per_key(closes, BAR_KEY, ["updated_at", "close"]))
+        upsert_into(seen, closes, newer_by="updated_at")
         touched = broadcast_if_small(closes.select("ticker").distinct())
         history, paid = (rows.join(touched, "ticker", "left_semi") for rows in (seen.read(), dividends))
         standing = split_events(detect_splits(history, paid, threshold))

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.operators import feeds
-from fundloom.operators.keyed import latest_per_key, stamped
+from fundloom.operators.keyed import stamped, union_batches
 from fundloom.operators.records import newest_price_records
 from fundloom.operators.skew import broadcast_if_small
 from fundloom.plans import metrics
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
 from fundloom.plans.workflows import Settings
-from fundloom.schemas import BAR_KEY, BAR_VALUES, DIVIDEND_KEY, DIVIDENDS, PRICES, TableSpec
+from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES, TableSpec
+from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
 
@@ -62,26 +63,25 @@ def upsert_price_records(
     """Keep each bar at its valid record with the greatest ``batch_id``, then ``pos``."""
 
     def update(batch: DataFrame) -> None:
-        upsert_into(store.table(PRICES), stamped(newest_price_records(batch), clock()), newer_by="record_seq")
+        newest = checkpoint(newest_price_records(batch))
+        upsert_into(store.table(PRICES), stamped(newest, clock()), newer_by="record_seq")
 
     return runner.start(records, update, progress_folder, interval)
 
 
 def _apply_responses(store: Layer, responses: DataFrame, funds: DataFrame, settings: Settings) -> None:
-    months = feeds.requested_between(
-        responses.where("is_price"), settings.start, min(settings.end, settings.now.date())
-    )
-    bars = feeds.accepted(feeds.parse_prices(months)).select(*BAR_KEY, *BAR_VALUES, *feeds.DELIVERY_ORDER)
-    bars = latest_per_key(bars, BAR_KEY, feeds.DELIVERY_ORDER).join(funds.select("ticker"), "ticker")
-    payments = feeds.accepted(feeds.parse_dividends(responses.where("NOT is_price")))
-    payments = latest_per_key(feeds.merge_same_day_dividends(payments), DIVIDEND_KEY, ["batch_seq"])
+    last_month = min(settings.end, settings.now.date())
+    parsed = feeds.parse_prices(feeds.requested_between(responses.where("is_price"), settings.start, last_month))
+    bars = feeds.newest_bars(parsed).where("valid_rows > 0").join(funds, "ticker").select(*BAR_KEY, "bar.*")
+    payments = feeds.newest_dividends(feeds.parse_dividends(responses.where("NOT is_price")))
 
-    def load(spec: TableSpec, winners: DataFrame) -> int:
-        batch = stamped(winners.withColumnRenamed("batch_seq", "response_seq"), settings.now)
-        return upsert_into(store.table(spec), batch, newer_by="response_seq")
+    def load(spec: TableSpec, winners: DataFrame) -> DataFrame:
+        batch = checkpoint(winners.withColumnRenamed("batch_seq", "response_seq"))
+        upsert_into(store.table(spec), stamped(batch, settings.now), newer_by="response_seq")
+        return batch.select("ticker")
 
     loads = {"prices": partial(load, PRICES, bars), "dividends": partial(load, DIVIDENDS, payments)}
-    if any(side_by_side(store.spark, loads).values()):
-        # Touched means delivered, not changed: a batch replayed after a stop must still refresh them.
-        touched = broadcast_if_small(responses.where("ok").select(F.upper("ticker").alias("ticker")).distinct())
+    # Touched means delivered, not changed: a batch replayed after a stop must still refresh its funds.
+    touched = broadcast_if_small(union_batches(side_by_side(store.spark, loads).values()).distinct())
+    if not touched.isEmpty():
         metrics.materialize_metrics(store, settings.now, settings.threshold, settings.scale_dividends, touched)
