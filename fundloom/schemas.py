@@ -187,6 +187,19 @@ PRICE_LANDING = TableSpec(
 QUOTE_LANDING = TableSpec("quote_landing", {"batch_seq": "bigint", "ticker": "string", **_RESPONSE_COLUMNS})
 DIVIDEND_LANDING = TableSpec("dividend_landing", QUOTE_LANDING.columns)
 
+INPUT_TABLES = (
+    FUNDS,
+    PRICES,
+    DIVIDENDS,
+    WAREHOUSE_DIVIDENDS,
+    PRICE_LANDING,
+    QUOTE_LANDING,
+    DIVIDEND_LANDING,
+    PRICE_BATCHES,
+    DIVIDEND_BATCHES,
+    SELECTIONS,
+)
+
 # The cells of a row, in the order in which the exchange sends them.
 BAR_CELLS = ("trade_date", "volume", "amount", "open", "high", "low", "close", "change", "trades")
 PAYMENT_CELLS = ("listed_ticker", "short_name", "ex_date", "record_date", "payable_date", "cash")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Price rows are narrow and pass through many windows, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One refresh generates more classes than the default cache holds, and streams repeat it every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
