@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.functions.finance import by_day
 from fundloom.models.regression import DEFAULT_CUTOFF, clamp, fit_ridge
 from fundloom.operators.dividends import closes, payments, with_nearest_bars
 from fundloom.schemas import DIVIDEND_KEY
@@ -21,7 +22,9 @@ from fundloom.session import checkpoint
 NOTICE_DAYS = 14
 MIN_EARLIER_PAYMENTS = 3
 
+# A twentyfold step between payments is a data error, and yields that differ twofold say no more than that.
 _LARGEST_LOG_STEP = 3.0
+_LARGEST_LOG_GAP = 0.7
 _FEATURES = ("price_move", "second_last_gap", "third_last_gap", "usual_gap")
 
 
@@ -31,8 +34,9 @@ def forecast_next_dividend(prices: DataFrame, dividends: DataFrame, cutoff: date
     The model learns only from payments before ``cutoff``. Without any, the forecast is the baseline.
     """
     history = checkpoint(_history(prices, dividends))
-    step = clamp(F.log("actual") - F.log("baseline"), _LARGEST_LOG_STEP)
-    examples = history.where(F.col("ex_date") < str(cutoff)).withColumn("label", step)
+    examples = history.withColumn("label", F.log("actual") - F.log("baseline")).where(
+        (F.col("ex_date") < str(cutoff)) & (F.abs("label") < _LARGEST_LOG_STEP)
+    )
     lift = F.exp(clamp(fit_ridge(examples, _FEATURES, "label"), _LARGEST_LOG_STEP))
     return history.where(F.col("ex_date") >= str(cutoff)).select(
         *DIVIDEND_KEY, "baseline", "actual", (F.col("baseline") * F.coalesce(lift, F.lit(1.0))).alias("forecast")
@@ -45,11 +49,17 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float | None]:
     return forecasts.agg(F.count("*").alias("tested"), *errors).first().asDict()
 
 
+def _steady_closes(prices: DataFrame) -> DataFrame:
+    """The median of each fund's last three positive closes, which a single typo cannot move."""
+    recent = F.array(*(F.coalesce(F.lag("close", back).over(by_day()), "close") for back in range(3)))
+    return closes(prices).where(F.col("close") > 0).withColumn("close", F.sort_array(recent)[1])
+
+
 def _history(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     paid = payments(dividends).select(
         *DIVIDEND_KEY, F.col("cash_dividend").alias("actual"), F.date_sub("ex_date", NOTICE_DAYS - 1).alias("notice")
     )
-    priced = with_nearest_bars(paid, closes(prices).where(F.col("close") > 0), on="notice")
+    priced = with_nearest_bars(paid, _steady_closes(prices), on="notice")
 
     in_order = Window.partitionBy("ticker").orderBy("ex_date")
     log_price = F.log("before.close")
@@ -60,10 +70,10 @@ def _history(prices: DataFrame, dividends: DataFrame) -> DataFrame:
 
     usual_yield = F.avg(log_yield).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     features = (
-        log_price - earlier(log_price),
-        earlier(log_yield, 2) - earlier(log_yield),
-        earlier(log_yield, 3) - earlier(log_yield),
-        usual_yield - earlier(log_yield),
+        clamp(log_price - earlier(log_price), _LARGEST_LOG_STEP),
+        clamp(earlier(log_yield, 2) - earlier(log_yield), _LARGEST_LOG_GAP),
+        clamp(earlier(log_yield, 3) - earlier(log_yield), _LARGEST_LOG_GAP),
+        clamp(usual_yield - earlier(log_yield), _LARGEST_LOG_GAP),
     )
     history = priced.select(
         *DIVIDEND_KEY,
@@ -72,6 +82,4 @@ def _history(prices: DataFrame, dividends: DataFrame) -> DataFrame:
         F.row_number().over(in_order).alias("payment_no"),
         *(feature.alias(name) for name, feature in zip(_FEATURES, features)),
     )
-    return history.where(F.col("payment_no") > MIN_EARLIER_PAYMENTS).withColumns(
-        {name: F.coalesce(clamp(F.col(name), _LARGEST_LOG_STEP), F.lit(0.0)) for name in _FEATURES}
-    )
+    return history.where(F.col("payment_no") > MIN_EARLIER_PAYMENTS).fillna(0.0, _FEATURES)

@@ -40,7 +40,8 @@ def closes_with_dividends(
     * ``cash``: that day's cash, 0 if none.
     * ``dividend_12m``: the cash of all ex-dates from ``trailing_days`` ago through today, traded or
       not; null if there is none. It is a running balance that each payment enters on its ex-date
-      and leaves when it becomes too old, so no day rescans a year of rows.
+      and leaves when it becomes too old, so no day rescans a year of rows. Only cash in doubles is
+      summed afresh, as a large payment would leave a rounding residue behind in the balance.
     """
     cash = F.col("cash_dividend")
     counts = cash.isNotNull().cast("int")
@@ -62,13 +63,16 @@ def closes_with_dividends(
 
     today = by_day().rangeBetween(Window.currentRow, Window.currentRow)
     through_today = by_day().rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cash_today = F.sum(F.when(F.col("goes_ex"), F.col("cash_step"))).over(today)
-    balance = F.when(F.sum("count_step").over(through_today) > 0, F.sum("cash_step").over(through_today))
+    paid = F.sum(F.when(F.col("goes_ex"), F.col("cash_step")))
+    if dict(dividends.dtypes)["cash_dividend"] == "double":
+        trailing = paid.over(by_day().orderBy(F.unix_date("trade_date")).rangeBetween(-trailing_days, 0))
+    else:
+        trailing = F.when(F.sum("count_step").over(through_today) > 0, F.sum("cash_step").over(through_today))
     return timeline.select(
         *prices.columns,
         F.coalesce(F.max("goes_ex").over(today), F.lit(False)).alias("is_div"),
-        F.coalesce(cash_today, F.lit(0)).alias("cash"),
-        balance.alias("dividend_12m"),
+        F.coalesce(paid.over(today), F.lit(0)).alias("cash"),
+        trailing.alias("dividend_12m"),
     ).where(traded)
 
 

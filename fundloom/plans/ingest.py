@@ -11,7 +11,6 @@ import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundloom.operators import feed_audit, feeds
 from fundloom.operators.coverage import EMPTY_STREAK, empty_month_cutoff
@@ -44,7 +43,7 @@ def ingest_price_history(
     ``empty_streak`` empty months in a row end a fund's history; ``None`` loads past any halt.
     """
     parsed = feeds.parse_prices(feeds.requested_between(landing, start, min(end, now.date())))
-    delivered = checkpoint(feeds.newest_bars(parsed, "month").join(funds.select("ticker"), "ticker"))
+    delivered = checkpoint(feeds.newest_bars(parsed, "month").join(funds, "ticker", "left_semi"))
     bars = delivered.where("valid_rows > 0")
     if empty_streak:
         months = delivered.groupBy("ticker", "month").agg(*feeds.summed_tallies())

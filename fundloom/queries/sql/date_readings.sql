@@ -1,7 +1,8 @@
 WITH folded AS (
     SELECT DISTINCT raw_text, translate(raw_text, '０１２３４５６７８９', '0123456789') AS text FROM feed_cells
 ), rules AS (
-    SELECT raw_text, 'price' AS rule, regexp_replace(regexp_replace(text, '[／－-]', '/', 'g'), '[^0-9/]', '', 'g') AS text
+    SELECT raw_text, 'price' AS rule,
+           regexp_replace(regexp_replace(text, '[／－-]', '/', 'g'), '[^0-9/]', '', 'g') AS text
     FROM folded
     UNION ALL
     SELECT raw_text, 'dividend', regexp_replace(regexp_replace(text, '[年月／－-]', '/', 'g'), '[^0-9/]', '', 'g')

@@ -1 +1 @@
-SELECT * FROM requested_months SEMI JOIN load_months USING (month)
+SELECT * FROM requested_months WHERE month BETWEEN DATE '2020-01-01' AND DATE '2026-02-13'

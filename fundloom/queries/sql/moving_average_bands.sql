@@ -4,7 +4,8 @@ WITH means AS (
            CASE WHEN count(*) OVER long = 60 THEN avg(adjusted_close) OVER long END AS sma_60,
            sma_20 + 2 * stddev_pop(adjusted_close) OVER short AS upper_band,
            sma_20 - 2 * stddev_pop(adjusted_close) OVER short AS lower_band,
-           CASE WHEN abs(sma_20 - sma_60) < 1e-8 THEN 0 WHEN sma_20 > sma_60 THEN 1 WHEN sma_20 < sma_60 THEN -1 END AS trend
+           CASE WHEN abs(sma_20 - sma_60) < 1e-8 THEN 0
+                WHEN sma_20 > sma_60 THEN 1 WHEN sma_20 < sma_60 THEN -1 END AS trend
     FROM split_adjusted_prices
     WINDOW short AS (PARTITION BY ticker ORDER BY trade_date ROWS 19 PRECEDING),
            long AS (PARTITION BY ticker ORDER BY trade_date ROWS 59 PRECEDING)

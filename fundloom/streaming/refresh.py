@@ -23,7 +23,7 @@ from fundloom.plans import metrics
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
 from fundloom.plans.workflows import Settings
-from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES, TableSpec
+from fundloom.schemas import BAR_KEY, DIVIDENDS, METRICS, PRICES, TableSpec
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
@@ -43,9 +43,12 @@ def refresh_from_responses(
 ) -> StreamingQuery:
     """Upsert prices and dividends as responses land, and recompute the funds they touch.
 
-    Empty months end no history here, since that would depend on arrival order. A stream that runs
-    for long should be given a ``clock``; otherwise every batch is stamped ``settings.now``.
+    A store without metrics first gets them for all funds. Empty months end no history here, since
+    that would depend on arrival order. A stream that runs for long should be given a ``clock``;
+    otherwise every batch is stamped ``settings.now``.
     """
+    if store.table(METRICS).create().read().isEmpty():
+        metrics.materialize_metrics(store, settings.now, settings.threshold, settings.scale_dividends)
 
     def update(responses: DataFrame) -> None:
         _apply_responses(store, responses, funds, replace(settings, now=clock()) if clock else settings)
@@ -72,7 +75,8 @@ def upsert_price_records(
 def _apply_responses(store: Layer, responses: DataFrame, funds: DataFrame, settings: Settings) -> None:
     last_month = min(settings.end, settings.now.date())
     parsed = feeds.parse_prices(feeds.requested_between(responses.where("is_price"), settings.start, last_month))
-    bars = feeds.newest_bars(parsed).where("valid_rows > 0").join(funds, "ticker").select(*BAR_KEY, "bar.*")
+    delivered = feeds.newest_bars(parsed).join(funds, "ticker", "left_semi")
+    bars = delivered.where("valid_rows > 0").select(*BAR_KEY, "bar.*")
     payments = feeds.newest_dividends(feeds.parse_dividends(responses.where("NOT is_price")))
 
     def load(spec: TableSpec, winners: DataFrame) -> DataFrame:

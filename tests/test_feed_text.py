@@ -133,7 +133,9 @@ def rows_by_python(body):
     return [row if isinstance(row, list) else None for row in data] if isinstance(data, list) else []
 
 
-WHOLE = '{"n": 1.5, "d\\u0061ta": [["a\\"1.5,", 2.50, null, 1e3, 7], "[1]", 0, {"k": "v"}, null, [], ["0.1"]], "z": [1]}'
+ELEMENTS = '[["a\\"1.5,", 2.50, null, 1e3, 7], "[1]", 0, {"k": "v"}, null, [], ["0.1"]]'
+WHOLE = '{"n": 1.5, "d\\u0061ta": ' + ELEMENTS + ', "z": [1]}'
+TAILS = (" \n", "x", "]", "}", "]}", ",", ",{}", "{}")
 
 
 @pytest.mark.parametrize(
@@ -141,7 +143,7 @@ WHOLE = '{"n": 1.5, "d\\u0061ta": [["a\\"1.5,", 2.50, null, 1e3, 7], "[1]", 0, {
     [
         [WHOLE[:cut] for cut in range(len(WHOLE) + 1)],
         [WHOLE[:cut] + WHOLE[cut + 1 :] for cut in range(len(WHOLE))],
-        [body + tail for body in (WHOLE, '{"data":[["a"]]}') for tail in (" \n", "x", "]", "}", "]}", ",", ",{}", "{}")],
+        [body + tail for body in (WHOLE, '{"data":[["a"]]}') for tail in TAILS],
         ["null", "[]", "[{}]", '""', '"{}"', "3", "{}", "{'data':[]}", "{1.5:2}", '{"data":[[NaN]]}', "<html>"],
         ['{"data":null}', '{"data":""}', '{"data":"[[1]]"}', '{"data":{}}', '{"Data":[[1]]}', '{"data":["",["a"]]}'],
         [json.dumps({"note": "x\\" * 50_000, "data": [["a", 0.5]] * 3000 + [0]})],

@@ -82,14 +82,13 @@ def test_same_day_dividends_add_up_before_rounding(spark):
 
 
 def monthly_landing(spark, histories):
-    """Each digit is a month's number of good rows; x is a failed request and - no request."""
-    landing = [
-        response(len(ticker) * 1000 + at, ticker, [bar_cells("113/01/02")] * int(mark != "x" and mark), date(2024, at, 1))
-        | {"ok": mark != "x"}
-        for ticker in histories
-        for at, mark in enumerate(ticker.lower(), 1)
-        if mark != "-"
-    ]
+    """Each ticker spells its months: a digit counts good rows, X is a failed request and - no request."""
+    landing = []
+    for ticker in histories:
+        for month, mark in enumerate(ticker, 1):
+            rows = [bar_cells("113/01/02")] * int(mark) if mark.isdigit() else []
+            if mark != "-":
+                landing.append(response(len(landing), ticker, rows, date(2024, month, 1), ok=mark != "X"))
     return coverage.tally_months(feeds.parse_prices(frame(spark, PRICE_LANDING, landing)))
 
 

@@ -54,6 +54,12 @@ def test_a_dividend_after_a_split(spark, scaled, last_return, last_yield):
     assert (got["daily_return_tri"][-1], got["dividend_yield_12m"][-1]) == approx((last_return, last_yield))
 
 
+def test_a_huge_rescaled_dividend_leaves_no_trace_once_it_is_a_year_old(spark):
+    paid = [dividend("A", 0, 99_999_999.9999), dividend("A", 10, 0.0001)]
+    days = metrics.fund_metrics(*market(spark, bars("A", [1], first=370), paid), scale_dividends=True)
+    assert listed(days, "dividend_12m") == [0.0001]
+
+
 def test_risk_needs_a_full_frame_and_is_exactly_zero_without_moves(spark):
     got = by_column(metrics.fund_metrics(*market(spark, bars("A", [100] + [110] * 253))))
     assert got["vol_252"][250:] == [None, approx(0.09980139), approx(0.09980139), 0]

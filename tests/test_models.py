@@ -39,7 +39,8 @@ def test_categories_are_learned_from_the_train_funds_alone(two_kinds):
     assert set(rows) == set(filed) - {"NEW"}
     assert sorted(t for t in rows if rows[t].subset == "test") == ["04", "09", "14", "19", "24", "29"]
     assert categories.held_out_accuracy(classified) == {"tested": 6, "accuracy": 1}
-    assert [(rows[t].subset, rows[t].predicted) for t in ("30", "31")] == [("unfiled", MARKET_CAP), ("unfiled", HIGH_DIVIDEND)]
+    assert (rows["30"].subset, rows["30"].predicted) == ("unfiled", MARKET_CAP)
+    assert (rows["31"].subset, rows["31"].predicted) == ("unfiled", HIGH_DIVIDEND)
     swapped = classify(two_kinds, filed | {"04": HIGH_DIVIDEND})
     assert dict(listed(swapped, "ticker", "score")) == {ticker: row.score for ticker, row in rows.items()}
 

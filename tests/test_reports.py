@@ -33,7 +33,8 @@ def test_selections_match_the_same_days_however_they_are_sharded(spark, per_shar
     ]
     selected = dashboard.select_days(frame(spark, SELECTIONS, selections), days, per_shard)
     expected = [(1, "1A", day(0)), (1, "2b", day(0)), (2, "1A", day(1)), (2, "2b", day(1)), (3, "1A", day(1))]
-    assert listed(selected, "filter_id", "ticker", "trade_date") == expected + [(n, "1A", day(0)) for n in range(10, 30)]
+    expected += [(number, "1A", day(0)) for number in range(10, 30)]
+    assert listed(selected, "filter_id", "ticker", "trade_date") == expected
 
 
 def test_cards_show_the_peak_while_period_returns_rebase(spark):
@@ -120,7 +121,7 @@ def test_momentum_follows_its_recursion_across_batches(spark, small_arrow_batche
     for closes in histories.values():
         fast, slow, moves = smoothed(closes, 2 / 13), smoothed(closes, 2 / 27), np.diff(closes)
         gains, losses = smoothed(moves.clip(0), 1 / 14), smoothed((-moves).clip(0), 1 / 14)
-        rsi = [100 * up / (up + down) if at >= 13 and up + down else None for at, (up, down) in enumerate(zip(gains, losses))]
+        rsi = [100 * gains[at] / total if at >= 13 and total else None for at, total in enumerate(gains + losses)]
         for name, values in zip(expected, (fast, slow, fast - slow, smoothed(fast - slow, 0.2), [None, *rsi])):
             expected[name].extend(values)
     for name, values in expected.items():
@@ -142,7 +143,11 @@ def test_return_quantiles_are_within_their_rank_error(spark):
 
 def test_monthly_sums_are_null_only_if_the_total_overflows(spark):
     volumes = {"FITS": [2**62, 2**62, -(2**62)], "OVER": [2**62, 2**62, None]}
-    prices = [bar for t, vs in volumes.items() for at, v in enumerate(vs) for bar in bars(t, [1], at, volume=v, amount=v)]
+    prices = [
+        bars(ticker, [1], at, volume=volume, amount=volume)[0]
+        for ticker in volumes
+        for at, volume in enumerate(volumes[ticker])
+    ]
     months = indicators.monthly_bars(frame(spark, PRICES, prices))
     assert listed(months, "ticker", "volume", "average_price") == [("FITS", 2**62, 1), ("OVER", None, 1)]
 

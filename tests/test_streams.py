@@ -20,7 +20,12 @@ def inputs(spark, tmp_path):
     return Inputs(spark, tmp_path)
 
 
-def test_streamed_responses_give_the_batch_result_despite_a_stop_mid_batch(inputs, tmp_path, monkeypatch):
+@pytest.fixture
+def progress(tmp_path):
+    return str(tmp_path / "progress")
+
+
+def test_streamed_responses_give_the_batch_result_despite_a_stop_mid_batch(inputs, tmp_path, progress, monkeypatch):
     land(tmp_path, schemas.FUNDS, [{"ticker": "A"}, {"ticker": "IDLE"}])
     land(tmp_path, PRICES, bars("A", [100, 101, 102]) + bars("IDLE", [5, 6]))
     land(tmp_path, schemas.DIVIDENDS)
@@ -29,8 +34,8 @@ def test_streamed_responses_give_the_batch_result_despite_a_stop_mid_batch(input
 
     def catch_up():
         landings = (inputs.stream(PRICE_LANDING), inputs.stream(DIVIDEND_LANDING))
-        progress = str(tmp_path / "progress")
-        refresh.refresh_from_responses(lake.store, *landings, inputs.funds, Settings(LATER), progress).awaitTermination()
+        stream = refresh.refresh_from_responses(lake.store, *landings, inputs.funds, Settings(LATER), progress)
+        stream.awaitTermination()
 
     land(tmp_path, PRICE_LANDING, [response(9, "a", [bar_cells("113/01/02", "50"), bar_cells("113/01/03", "51")])])
     land(tmp_path, DIVIDEND_LANDING, [response(9, "A", [payment_cells("113/01/03", "2")])])
@@ -63,7 +68,7 @@ def test_an_older_record_never_overwrites_a_newer_one_even_on_a_full_replay(lake
         assert listed(lake.store.read(PRICES), "ticker", "close", "updated_at") == [("A", 3, NOW)]
 
 
-def test_a_late_quote_corrects_the_previous_day_but_not_the_latest(lake, inputs, tmp_path):
+def test_a_late_quote_corrects_the_previous_day_but_not_the_latest(lake, inputs, tmp_path, progress):
     arrivals = [
         ([(5, "113/01/10", "12")], (12, None, None)),
         ([(1, "113/01/10", "99"), (2, "113/01/02", "0")], (12, 0, None)),
@@ -72,14 +77,14 @@ def test_a_late_quote_corrects_the_previous_day_but_not_the_latest(lake, inputs,
     ]
     for quotes, expected in arrivals:
         land(tmp_path, QUOTE_LANDING, [response(seq, "A", [bar_cells(when, close)]) for seq, when, close in quotes])
-        monitors.watch_quotes(lake.analytics, inputs.stream(QUOTE_LANDING), str(tmp_path / "progress")).awaitTermination()
+        monitors.watch_quotes(lake.analytics, inputs.stream(QUOTE_LANDING), progress).awaitTermination()
         assert listed(lake.analytics.read(schemas.QUOTE_BOARD), "close", "previous_close", "change_rate") == [expected]
 
 
-def test_feed_health_counts_a_replayed_batch_once_and_a_late_response_in_its_hour(lake, inputs, tmp_path, monkeypatch):
+def test_feed_health_counts_replayed_and_late_responses_once(lake, inputs, tmp_path, progress, monkeypatch):
     def catch_up():
         landings = [(schemas.QUOTE_FEED, inputs.stream(QUOTE_LANDING))]
-        monitors.watch_feed_health(lake.analytics, landings, str(tmp_path / "progress")).awaitTermination()
+        monitors.watch_feed_health(lake.analytics, landings, progress).awaitTermination()
 
     land(tmp_path, QUOTE_LANDING, [response(1, "A", [0, 0]), response(2, "A", [], fetched_at=datetime(2030, 1, 1))])
     upsert_into = monitors.upsert_into
@@ -93,7 +98,7 @@ def test_feed_health_counts_a_replayed_batch_once_and_a_late_response_in_its_hou
     assert counts == [(NOW.replace(minute=0), 2, 2, 0.5), (datetime(2030, 1, 1), 1, 0, 0)]
 
 
-def test_a_late_bar_changes_or_withdraws_an_alert(spark, lake, inputs, tmp_path):
+def test_a_late_bar_changes_or_withdraws_an_alert(spark, lake, inputs, tmp_path, progress):
     dividends = frame(spark, schemas.DIVIDENDS, [dividend("EX", 1, 1)])
     first = bars("A", [100]) + bars("A", [64], first=9) + bars("B", [10, 20]) + bars("EX", [100, 50])
     arrivals = [
@@ -103,6 +108,6 @@ def test_a_late_bar_changes_or_withdraws_an_alert(spark, lake, inputs, tmp_path)
     ]
     for landed, expected in arrivals:
         land(tmp_path, PRICES, landed)
-        stream = monitors.watch_splits(lake.analytics, inputs.stream(PRICES), dividends, str(tmp_path / "progress"))
+        stream = monitors.watch_splits(lake.analytics, inputs.stream(PRICES), dividends, progress)
         stream.awaitTermination()
         assert listed(lake.analytics.read(schemas.SPLIT_ALERTS), "ticker", "previous_close", "kind") == expected

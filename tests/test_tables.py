@@ -146,7 +146,8 @@ def test_a_database_table_is_read_in_date_ranges(spark):
 
     assert_same_rows(rows, frame(spark, PRICES, TWO_YEARS))
     ranges = {"partitionColumn": "trade_date", "lowerBound": "2020-01-02", "upperBound": "2024-01-01"}
-    assert session.read.load.call_args.kwargs.items() >= {"dbtable": "daily_bars", "numPartitions": "4", **ranges}.items()
+    options = session.read.load.call_args.kwargs
+    assert options.items() >= {"dbtable": "daily_bars", "numPartitions": "4", **ranges}.items()
 
 
 def test_a_cluster_must_name_its_shared_folder():
