@@ -56,14 +56,14 @@ def local_groups(funds: pa.Table, threshold: float) -> pa.Table:
 
 
 def new_close_pairs(funds: pa.Table, threshold: float) -> pa.Table:
-    """The pairs at or above ``threshold`` whose ``signatures`` agree in no band before this one."""
+    """The pairs at or above ``threshold`` whose ``buckets`` agree in no band before this one."""
     left, right, scores = _correlate(funds)
     close = scores >= round(threshold * _UNITS)
     rows, columns = np.nonzero(np.triu(close) if right is left else close)
     if len(rows):
-        left_signatures, right_signatures = _matrix(left["signatures"]), _matrix(right["signatures"])
+        left_buckets, right_buckets = _matrix(left["buckets"]), _matrix(right["buckets"])
         for band in range(funds["band"][0].as_py()):
-            unseen = left_signatures[rows, band] != right_signatures[columns, band]
+            unseen = left_buckets[rows, band] != right_buckets[columns, band]
             rows, columns = rows[unseen], columns[unseen]
     return _pairs(left, right, scores, rows, columns)
 

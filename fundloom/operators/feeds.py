@@ -102,19 +102,13 @@ def parse_dividends(landing: DataFrame) -> DataFrame:
 
     A payment needs an ex-date and cash. An unreadable record or payable date becomes the ex-date.
     """
-    rows = elements(landing).withColumns(
-        {
-            "dates": F.transform(F.array(*map(_payment_cell, DIVIDEND_FEED.dates)), dates.dividend_date),
-            "cash_text": cash_text(F.col("cells")),
-        }
-    )
-    ex_date, record_date, payable_date = (F.get("dates", place) for place in range(3))
+    read_dates = {name: dates.dividend_date(_payment_cell(name)) for name in DIVIDEND_FEED.dates}
+    rows = elements(landing).withColumns(read_dates).withColumn("cash_text", cash_text(F.col("cells")))
     rows = rows.withColumns(
         {
             "short_name": _payment_cell("short_name"),
-            "ex_date": ex_date,
-            "record_date": F.coalesce(record_date, ex_date),
-            "payable_date": F.coalesce(payable_date, ex_date),
+            "record_date": F.coalesce("record_date", "ex_date"),
+            "payable_date": F.coalesce("payable_date", "ex_date"),
             "cash": cast_number(F.col("cash_text"), "decimal(18,6)"),
         }
     )
@@ -125,7 +119,7 @@ def parse_dividends(landing: DataFrame) -> DataFrame:
         bad_date=F.col("ex_date").isNull(),
         bad_number=F.col("cash_text").isNull(),
         too_large=too_much_cash | _too_long("short_name") | _too_long("ticker"),
-    ).drop("dates", "cash_text")
+    ).drop("cash_text")
 
 
 def cash_text(cells: Column) -> Column:

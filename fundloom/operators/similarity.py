@@ -20,12 +20,14 @@ from fundloom.functions import tiles
 from fundloom.functions.finance import TRADING_DAYS
 from fundloom.operators.components import component_roots
 from fundloom.operators.metrics import usable_returns
+from fundloom.operators.skew import broadcast_if_small
 from fundloom.session import checkpoint
 
 LOOKALIKE_CORRELATION = 0.98
 TILE_SIZE = 2048
 
 _RINGS = 256
+_BUCKETS_PER_TILE = 16
 _PAIR_SCHEMA = "ticker string, peer string, correlation double"
 
 
@@ -40,6 +42,7 @@ def return_series(returns: DataFrame, days: int = TRADING_DAYS, min_returns: int
     by_date = F.map_from_entries(F.collect_list(F.struct("trade_date", "daily_return_tri")))
     calendar = F.split(F.lit(",".join(dates)), ",").try_cast("array<date>")
     filled = F.transform(calendar, lambda day: F.coalesce(F.try_element_at("by_date", day), F.lit(0.0)))
+    values = F.col("series")
     return checkpoint(
         usable_returns(returns)
         .where(F.col("trade_date") >= F.array_min(calendar))
@@ -48,11 +51,8 @@ def return_series(returns: DataFrame, days: int = TRADING_DAYS, min_returns: int
         .where(F.size("by_date") >= min_returns)
         .select("ticker", filled.alias("series"))
         .where(F.array_min("series") < F.array_max("series"))
-        .withColumn("mean", _total(F.col("series")) / F.size("series"))
-        .withColumn("series", F.zip_with("series", F.array_repeat("mean", F.size("series")), lambda x, m: x - m))
-        .withColumn("norm", F.sqrt(_dot(F.col("series"), F.col("series"))))
-        .withColumn("series", F.zip_with("series", F.array_repeat("norm", F.size("series")), lambda x, n: x / n))
-        .select("ticker", "series")
+        .withColumn("series", _each(values, _total(values) / F.size(values), lambda value, mean: value - mean))
+        .withColumn("series", _each(values, F.sqrt(_dot(values, values)), lambda value, norm: value / norm))
     )
 
 
@@ -62,9 +62,7 @@ def correlated_peers(series: DataFrame, count: int = 5, tile_size: int = TILE_SI
     A fund's best peers may be barely closer than the rest, so every tile has to meet every other.
     """
     tile_count = max(1, math.ceil(series.count() / tile_size))
-    meetings = series.withColumns({"tile": F.pmod(F.xxhash64("ticker"), F.lit(tile_count))}).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), F.lit(tile_count - 1)))
-    )
+    meetings = _all_meetings(series, F.lit(tile_count))
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
     return (
         _meet(meetings, lambda funds: tiles.best_peers(funds, count), _PAIR_SCHEMA)
@@ -102,35 +100,33 @@ def lookalike_groups(
 def approx_lookalike_pairs(
     series: DataFrame,
     threshold: float = LOOKALIKE_CORRELATION,
-    miss_rate: float = 0.001,
+    miss_rate: float = 0.005,
     seed: int = 0,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Nearly all pairs with a correlation of at least ``threshold``, without comparing every pair.
 
-    Funds meet only if random hyperplanes give them the same signature in some band (Charikar, 2002).
+    Funds meet if random hyperplanes give them the same signature in some band (Charikar, 2002).
     Signatures lengthen as funds grow in number, and bands are added until a pair right at the
-    threshold is missed with chance ``miss_rate``. Every pair returned is verified.
+    threshold is missed with chance ``miss_rate`` at most. Rare signatures share a bucket, so that each
+    matrix product is worth its overhead. Every pair returned is verified.
     """
-    bits = min(48, max(8, round(1.5 * math.log2(series.count() + 1))))
+    fund_count = max(1, series.count())
+    bits = max(8, round(1.25 * math.log2(fund_count)))
     collision = (1 - _angle(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-collision))
+    buckets_per_band = math.ceil(_BUCKETS_PER_TILE * fund_count / tile_size)
 
     @F.arrow_udf("array<bigint>")
     def signatures(vectors: pa.Array) -> pa.Array:
         return tiles.hyperplane_signatures(vectors, bands, bits, seed)
 
-    signed = checkpoint(series.withColumn("signatures", signatures("series")))
-    bucket = ["band", "signature"]
-    seats = signed.select("ticker", F.posexplode("signatures").alias(*bucket))
-    shared = seats.groupBy(*bucket).count().where("count > 1")
-    tile_count = F.ceil(F.col("count") / tile_size)
-    meetings = (
-        seats.join(shared, bucket)
-        .join(signed, "ticker")
-        .withColumn("tile", F.pmod(F.xxhash64("ticker"), tile_count))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-    )
+    buckets = F.transform(signatures("series"), lambda signature: F.pmod(F.xxhash64(signature), buckets_per_band))
+    hashed = checkpoint(series.withColumn("buckets", buckets))
+    bucket = ["band", "bucket"]
+    seats = hashed.select("*", F.posexplode("buckets").alias(*bucket))
+    counted = seats.join(broadcast_if_small(seats.groupBy(*bucket).count()), bucket)
+    meetings = _all_meetings(counted, F.ceil(F.col("count") / tile_size))
     pairs = _meet(meetings, lambda funds: tiles.new_close_pairs(funds, threshold), _PAIR_SCHEMA, *bucket)
     return pairs.select(
         F.least("ticker", "peer").alias("ticker_a"), F.greatest("ticker", "peer").alias("ticker_b"), "correlation"
@@ -143,6 +139,12 @@ def _meet(meetings: DataFrame, compare: Callable[[pa.Table], pa.Table], schema:
     return placed.groupBy(*scope, "lesser", "greater").applyInArrow(compare, schema)
 
 
+def _all_meetings(series: DataFrame, tile_count: Column) -> DataFrame:
+    """Deal funds into ``tile_count`` tiles, and send each fund to meet every tile."""
+    dealt = series.withColumn("tile", F.pmod(F.xxhash64("ticker"), tile_count))
+    return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), tile_count - 1)))
+
+
 def _meetings_within_reach(series: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Send each fund only to the tiles that can hold a partner at ``threshold``.
 
@@ -178,6 +180,11 @@ def _angle(threshold: float) -> float:
     return math.acos(threshold - 1e-8)
 
 
+def _each(values: Column, number: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every value with one number. Inside ``transform`` it would be computed again for each."""
+    return F.zip_with(values, F.array_repeat(number, F.size(values)), combine)
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
