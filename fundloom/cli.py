@@ -51,7 +51,8 @@ def exchange_time() -> datetime:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = all_queries()[options.query](spark, options.inputs)
+    store = Lake(spark, options.lake).store if options.lake else None
+    rows = all_queries()[options.query](spark, Inputs(spark, options.inputs, store))
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -133,6 +134,11 @@ def _compact(lake: Lake, options: argparse.Namespace) -> object:
     return {"rows": kept.count(), "conflicts": kept.where("conflict").count()}
 
 
+def _unused(lake: Lake, _: argparse.Namespace) -> object:
+    """List the data folders that no table uses any more. Nothing is deleted."""
+    return [folder for layer in (lake.store, lake.raw, lake.analytics) for folder in layer.unused_folders()]
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the store and the warehouse")
@@ -162,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
     query = commands.add_parser("query", parents=[inputs], help="Show a query's first rows, or write them all.")
     query.add_argument("query", choices=all_queries(), metavar="QUERY")
+    query.add_argument("--lake", help="take prices and dividends from this lake's store")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
 
     add("init", _init).add_argument("--adopt", help="folder with prices.parquet and dividends.parquet")
@@ -181,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='keep running, e.g. "1 minute"; otherwise stop when caught up')
 
     add("sync-changes", _sync_changes, table)
+    add("unused", _unused)
     add("compact", _compact, table)
     backfill = add("backfill", _backfill, table)
     backfill.add_argument("start", type=date.fromisoformat)

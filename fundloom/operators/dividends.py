@@ -43,23 +43,8 @@ def closes_with_dividends(
       and leaves when it becomes too old, so no day rescans a year of rows. Only cash in doubles is
       summed afresh, as a large payment would leave a rounding residue behind in the balance.
     """
-    cash = F.col("cash_dividend")
-    counts = cash.isNotNull().cast("int")
-    enters = F.struct(
-        F.col("ex_date").alias("trade_date"),
-        F.lit(True).alias("goes_ex"),
-        cash.alias("cash_step"),
-        counts.alias("count_step"),
-    )
-    leaves = F.struct(
-        F.date_add("ex_date", trailing_days + 1).alias("trade_date"),
-        F.lit(False).alias("goes_ex"),
-        (-cash).alias("cash_step"),
-        (-counts).alias("count_step"),
-    )
-    steps = dividends.select("ticker", F.inline(F.array(enters, leaves)))
     traded = F.col("close").isNotNull()
-    timeline = prices.where(traded).unionByName(steps, allowMissingColumns=True)
+    timeline = prices.where(traded).unionByName(_balance_steps(dividends, trailing_days), allowMissingColumns=True)
 
     today = by_day().rangeBetween(Window.currentRow, Window.currentRow)
     through_today = by_day().rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,12 +53,12 @@ def closes_with_dividends(
         trailing = paid.over(by_day().orderBy(F.unix_date("trade_date")).rangeBetween(-trailing_days, 0))
     else:
         trailing = F.when(F.sum("count_step").over(through_today) > 0, F.sum("cash_step").over(through_today))
-    return timeline.select(
-        *prices.columns,
-        F.coalesce(F.max("goes_ex").over(today), F.lit(False)).alias("is_div"),
-        F.coalesce(paid.over(today), F.lit(0)).alias("cash"),
-        trailing.alias("dividend_12m"),
-    ).where(traded)
+    figures = {
+        "is_div": F.max("goes_ex").over(today).eqNullSafe(True),
+        "cash": F.coalesce(paid.over(today), F.lit(0)),
+        "dividend_12m": trailing,
+    }
+    return timeline.withColumns(figures).where(traded).drop("goes_ex", "cash_step", "count_step")
 
 
 def with_nearest_bars(events: DataFrame, bars: DataFrame, on: str = "ex_date") -> DataFrame:
@@ -96,3 +81,14 @@ def with_nearest_bars(events: DataFrame, bars: DataFrame, on: str = "ex_date") -
         }
     )
     return joined.where(~F.col("is_bar")).select(*events.columns, "before", "onward")
+
+
+def _balance_steps(dividends: DataFrame, trailing_days: int) -> DataFrame:
+    """Two rows per dividend: it enters the balance on its ex-date, and leaves when it is too old."""
+    return dividends.withColumn("sign", F.explode(F.lit([1, -1]))).selectExpr(
+        "ticker",
+        f"if(sign > 0, ex_date, ex_date + {trailing_days + 1}) AS trade_date",
+        "sign > 0 AS goes_ex",
+        "if(sign > 0, cash_dividend, -cash_dividend) AS cash_step",
+        "if(cash_dividend IS NULL, 0, sign) AS count_step",
+    )

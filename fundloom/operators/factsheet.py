@@ -140,7 +140,8 @@ def holder_irr(adjusted: DataFrame, dividends: DataFrame) -> DataFrame:
     """The yearly internal rate of return of holding each fund throughout, taking dividends as cash.
 
     Only funds with a year of history and positive first and last prices have one. Cash is scaled for
-    splits and arrives on its payable date, but never before its ex-date.
+    splits and arrives on its payable date, but never before its ex-date. A fund has at most one
+    payment per day, so its receipts fit in one array.
     """
     is_last = F.lead("trade_date").over(by_day()).isNull()
     landmarks = checkpoint(

@@ -69,9 +69,16 @@ def full_rows(landing: DataFrame, feed: Feed) -> DataFrame:
     return rows.select("batch_seq", "pos", "ticker", F.size("cells").alias("cell_count"), *cells)
 
 
-def normalize_columns(rows: DataFrame, columns: Sequence[str], read: Callable[[Column], Column]) -> DataFrame:
-    """Replace text columns by their values, adding ``NAME_rejected`` where there is none."""
-    values = rows.withColumns({name: read(F.col(name)) for name in columns})
+def normalize_columns(
+    rows: DataFrame, columns: Sequence[str], read: Callable[[Column], Column], strict: bool = False
+) -> DataFrame:
+    """Replace text columns by their values. Unreadable text sets ``NAME_rejected``, or fails if ``strict``."""
+
+    def value(name: str) -> Column:
+        reading = read(F.col(name))
+        return F.coalesce(reading, F.raise_error(F.format_string("unreadable: %s", name))) if strict else reading
+
+    values = rows.withColumns({name: value(name) for name in columns})
     return values.withColumns({f"{name}_rejected": F.col(name).isNull() for name in columns})
 
 

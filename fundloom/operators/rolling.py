@@ -36,11 +36,11 @@ def with_rolling_moments(days: DataFrame, value: str, rows: int, mean: str, devi
     )
     variance = F.coalesce(merged_variance, "head.variance", "tail.variance")
     constant = F.least("head.low", "tail.low") == F.greatest("head.high", "tail.high")
-    return parts.select(
-        *days.columns,
-        F.coalesce(merged_mean, "head.mean", "tail.mean").alias(mean),
-        F.when(constant, 0.0).otherwise(F.sqrt(variance)).alias(deviation),
-    )
+    moments = {
+        mean: F.coalesce(merged_mean, "head.mean", "tail.mean"),
+        deviation: F.when(constant, 0.0).otherwise(F.sqrt(variance)),
+    }
+    return parts.withColumns(moments).drop("block", "head", "tail")
 
 
 def _moments(value: str, frame: WindowSpec) -> Column:

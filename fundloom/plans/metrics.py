@@ -6,6 +6,7 @@ factor and a new low changes every earlier ``mdd``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from fundloom.functions.dates import local_time
 from fundloom.functions.numbers import to_stored_decimal
 from fundloom.operators.keyed import stamped
 from fundloom.operators.metrics import fund_metrics
+from fundloom.operators.skew import broadcast_if_small
 from fundloom.operators.splits import SPLIT_THRESHOLD
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
@@ -36,7 +38,14 @@ def materialize_metrics(
     Only adjusted closes that moved are written, so an ordinary day leaves past years of the price
     table alone. A run over all funds also replaces the metrics view.
     """
-    prices, dividends = store.table(PRICES).create(), store.table(DIVIDENDS).create()
+    prices, dividends, metrics = (store.table(spec).create() for spec in (PRICES, DIVIDENDS, METRICS_BY_FUND))
+    buckets = None
+    if tickers is not None:
+        buckets = metrics.count_by_partition(tickers)
+        if not buckets:
+            return
+        tickers = broadcast_if_small(tickers.distinct())
+
     bars = _of(tickers, prices.read()).withColumnRenamed("adjusted_close", "last_written")
     computed = fund_metrics(bars, _of(tickers, dividends.read()), threshold, scale_dividends, keep=["last_written"])
     if tickers is None:
@@ -45,18 +54,23 @@ def materialize_metrics(
     fresh = checkpoint(computed)
     moved = fresh.where(~to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).eqNullSafe(F.col("last_written")))
     writes = {
-        "metrics": lambda: upsert_metrics(store.table(METRICS_BY_FUND), fresh, now, tickers),
+        "metrics": lambda: upsert_metrics(metrics, fresh, now, tickers, buckets),
         "prices": lambda: write_back_adjusted_close(prices, moved, now),
     }
     side_by_side(store.spark, writes)
 
 
-def upsert_metrics(table: Table, fresh: DataFrame, now: datetime, tickers: DataFrame | None = None) -> None:
-    """Store the whole histories of all funds, or of ``tickers``, as decimals.
+def upsert_metrics(
+    table: Table,
+    fresh: DataFrame,
+    now: datetime,
+    tickers: DataFrame | None = None,
+    partitions: Collection[str] | None = None,
+) -> None:
+    """Store as decimals the whole histories of all funds, or of ``tickers``, which lie in ``partitions``.
 
     Rows keep their ``created_at``, and ``updated_at`` always moves. A day whose close has since been
-    withdrawn loses its metrics. With ``tickers`` the table must be bucketed, and only their buckets
-    are rewritten.
+    withdrawn loses its metrics.
     """
 
     def refreshed(stored: DataFrame) -> DataFrame:
@@ -68,7 +82,7 @@ def upsert_metrics(table: Table, fresh: DataFrame, now: datetime, tickers: DataF
         )
         return rows if tickers is None else rows.unionByName(stored.join(tickers, "ticker", "left_anti"))
 
-    table.create().rewrite(refreshed, None if tickers is None else table.count_by_partition(tickers))
+    table.create().rewrite(refreshed, partitions)
 
 
 def write_back_adjusted_close(prices: Table, adjusted: DataFrame, now: datetime) -> None:

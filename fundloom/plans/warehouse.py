@@ -46,13 +46,10 @@ def publish_views(raw: Layer, analytics: Layer, specs: tuple[TableSpec, ...] = S
     """Replace the views of the raw tables. The metrics view shows only the serving columns."""
     raw.create()
     analytics.create()
-
-    def publish(spec: TableSpec) -> None:
+    for spec in specs:
         columns = (*BAR_KEY, *SERVING_METRICS) if spec is METRICS else spec.columns
         analytics.replace_view(spec.name, f"SELECT {', '.join(columns)} FROM {raw.table(spec).register()}")
 
-    side_by_side(raw.spark, {spec.name: partial(publish, spec) for spec in specs})
-
 
 def publish_analytics(raw: Layer, analytics: Layer) -> Report:
     """Replace the three views, and the snapshot of each fund's metrics on its own last day."""

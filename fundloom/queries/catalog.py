@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.queries import dashboard, feeds, loads, metrics, models, research, series, warehouse
+from fundloom.sources.inputs import Tables
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Tables], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

@@ -14,64 +14,64 @@ from fundloom.operators import coverage, feed_audit, feeds, keyed
 from fundloom.plans import ingest
 from fundloom.queries.common import TRIAL_TIME
 from fundloom.schemas import BAR_KEY, BAR_VALUES, DIVIDEND_FEED, PRICE_FEED, QUOTE_FEED, REJECTED_FEED_ROWS, Feed
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 from fundloom.sources.lake import Lake
 
 
-def payload_audit(spark: SparkSession, folder: str) -> DataFrame:
+def payload_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every response of the three feeds as failed, undecodable, empty or holding data."""
-    return feed_audit.audit_responses(Inputs(spark, folder).landings()).drop("fetched_at")
+    return feed_audit.audit_responses(Inputs.of(spark, tables).landings()).drop("fetched_at")
 
 
-def price_payload_scan(spark: SparkSession, folder: str) -> DataFrame:
+def price_payload_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     """The full-width rows of the price responses, as the text that was sent."""
-    return feed_audit.full_rows(Inputs(spark, folder).landing(PRICE_FEED), PRICE_FEED)
+    return feed_audit.full_rows(Inputs.of(spark, tables).landing(PRICE_FEED), PRICE_FEED)
 
 
-def dividend_payload_scan(spark: SparkSession, folder: str) -> DataFrame:
+def dividend_payload_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     """The full-width rows of the dividend responses, as the text that was sent."""
-    return feed_audit.full_rows(Inputs(spark, folder).landing(DIVIDEND_FEED), DIVIDEND_FEED)
+    return feed_audit.full_rows(Inputs.of(spark, tables).landing(DIVIDEND_FEED), DIVIDEND_FEED)
 
 
-def normalize_feed_dates(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_feed_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each date spelling in the feeds, read by the price, dividend and quote rules."""
-    return feed_audit.date_spellings(Inputs(spark, folder).landings())
+    return feed_audit.date_spellings(Inputs.of(spark, tables).landings())
 
 
-def normalize_feed_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_feed_numbers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each number spelling in the feeds, read as a decimal and as a count."""
-    return feed_audit.number_spellings(Inputs(spark, folder).landings())
+    return feed_audit.number_spellings(Inputs.of(spark, tables).landings())
 
 
-def normalize_price_dates(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_price_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The date of every price row, flagged where it is unreadable."""
-    return _normalized(spark, folder, PRICE_FEED, PRICE_FEED.dates, dates.price_date)
+    return _normalized(spark, tables, PRICE_FEED, PRICE_FEED.dates, dates.price_date)
 
 
-def normalize_dividend_dates(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_dividend_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The three dates of every dividend row, flagged where they are unreadable."""
-    return _normalized(spark, folder, DIVIDEND_FEED, DIVIDEND_FEED.dates, dates.dividend_date)
+    return _normalized(spark, tables, DIVIDEND_FEED, DIVIDEND_FEED.dates, dates.dividend_date)
 
 
-def normalize_quote_dates(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_quote_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The date of every quote row by the strict rule, flagged where it is unreadable."""
-    return _normalized(spark, folder, QUOTE_FEED, QUOTE_FEED.dates, dates.quote_date)
+    return _normalized(spark, tables, QUOTE_FEED, QUOTE_FEED.dates, dates.quote_date)
 
 
-def normalize_decimals(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_decimals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The four prices of every price row at 6 places, flagged where they are unreadable."""
     prices = ("open", "high", "low", "close")
-    return _normalized(spark, folder, PRICE_FEED, prices, _number_reader("decimal(38,6)"))
+    return _normalized(spark, tables, PRICE_FEED, prices, _number_reader("decimal(38,6)"))
 
 
-def normalize_counts(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The three counts of every price row, flagged where they are unreadable."""
-    return _normalized(spark, folder, PRICE_FEED, ("volume", "amount", "trades"), _number_reader("bigint"))
+    return _normalized(spark, tables, PRICE_FEED, ("volume", "amount", "trades"), _number_reader("bigint"))
 
 
-def locate_cash_amount(spark: SparkSession, folder: str) -> DataFrame:
+def locate_cash_amount(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cash of every dividend row, wherever it stands, beside the text of the cell meant for it."""
-    rows = feeds.elements(Inputs(spark, folder).landing(DIVIDEND_FEED))
+    rows = feeds.elements(Inputs.of(spark, tables).landing(DIVIDEND_FEED))
     return rows.where(F.size("cells") >= DIVIDEND_FEED.width).select(
         *feeds.DELIVERY_ORDER,
         "ticker",
@@ -80,60 +80,60 @@ def locate_cash_amount(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
+def clean_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """The typed daily bars of all price responses, repeated deliveries included."""
-    bars = feeds.accepted(feeds.parse_prices(Inputs(spark, folder).landing(PRICE_FEED)))
+    bars = feeds.accepted(feeds.parse_prices(Inputs.of(spark, tables).landing(PRICE_FEED)))
     return bars.select(*feeds.DELIVERY_ORDER, "ticker", "month", "trade_date", *BAR_VALUES)
 
 
-def clean_dividends(spark: SparkSession, folder: str) -> DataFrame:
+def clean_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
     """The typed payments of all dividend responses, repeated deliveries included."""
-    payments = feeds.accepted(feeds.parse_dividends(Inputs(spark, folder).landing(DIVIDEND_FEED)))
+    payments = feeds.accepted(feeds.parse_dividends(Inputs.of(spark, tables).landing(DIVIDEND_FEED)))
     return payments.select(*feeds.DELIVERY_ORDER, "ticker", "short_name", *DIVIDEND_FEED.dates, "cash")
 
 
-def merge_same_day_dividends(spark: SparkSession, folder: str) -> DataFrame:
+def merge_same_day_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each response's dividends, with the payments that share an ex-date added up."""
-    return feeds.merge_same_day_dividends(clean_dividends(spark, folder))
+    return feeds.merge_same_day_dividends(clean_dividends(spark, tables))
 
 
-def latest_quote_scan(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def latest_quote_scan(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """The closing quote of each quote response. With ``strict``, a bad last row is an error."""
-    quotes = feeds.accepted(feeds.parse_quotes(Inputs(spark, folder).landing(QUOTE_FEED)), strict)
+    quotes = feeds.accepted(feeds.parse_quotes(Inputs.of(spark, tables).landing(QUOTE_FEED)), strict)
     return quotes.select("batch_seq", *BAR_KEY, *BAR_VALUES)
 
 
-def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+def union_batches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every bar that the history and the quote feed delivered, in one table, repeats included."""
-    deliveries = {"price": clean_prices(spark, folder), "quote": latest_quote_scan(spark, folder)}
+    deliveries = {"price": clean_prices(spark, tables), "quote": latest_quote_scan(spark, tables)}
     return keyed.union_batches(
         bars.select(F.lit(feed).alias("feed"), "batch_seq", *BAR_KEY, *BAR_VALUES)
         for feed, bars in deliveries.items()
     )
 
 
-def rejected_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+def rejected_feed_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The quarantine table: every feed row that cleaning drops, with its reason."""
     store = Lake.scratch(spark).store
-    ingest.quarantine_rejected_rows(store, Inputs(spark, folder).landings())
+    ingest.quarantine_rejected_rows(store, Inputs.of(spark, tables).landings())
     return store.read(REJECTED_FEED_ROWS)
 
 
 def month_grid(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     start: date = ingest.HISTORY_START,
     end: date = ingest.HISTORY_END,
     as_of: date = TRIAL_TIME.date(),
 ) -> DataFrame:
     """Each tracked fund's expected months against what has landed, to show what to request again."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return coverage.month_grid(inputs.funds, _months(inputs), start, end, as_of)
 
 
-def empty_month_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+def empty_month_cutoff(spark: SparkSession, tables: Tables) -> DataFrame:
     """Where two empty months in a row end each ticker's history, and how many rows that hides."""
-    return coverage.empty_month_cutoff(_months(Inputs(spark, folder)))
+    return coverage.empty_month_cutoff(_months(Inputs.of(spark, tables)))
 
 
 def _months(inputs: Inputs) -> DataFrame:
@@ -145,7 +145,7 @@ def _number_reader(data_type: str) -> Callable[[Column], Column]:
 
 
 def _normalized(
-    spark: SparkSession, folder: str, feed: Feed, cells: Sequence[str], read: Callable[[Column], Column]
+    spark: SparkSession, tables: Tables, feed: Feed, cells: Sequence[str], read: Callable[[Column], Column]
 ) -> DataFrame:
-    rows = feed_audit.full_rows(Inputs(spark, folder).landing(feed), feed)
+    rows = feed_audit.full_rows(Inputs.of(spark, tables).landing(feed), feed)
     return feed_audit.normalize_columns(rows.select(*feeds.DELIVERY_ORDER, *cells), cells, read)

@@ -15,45 +15,45 @@ from fundloom.plans.workflows import Settings
 from fundloom.queries.common import TRIAL_TIME, adjusted, as_doubles
 from fundloom.schemas import AUDIT, BAR_KEY, DIVIDEND_BATCHES, DIVIDENDS, METRICS, PRICE_BATCHES, PRICES
 from fundloom.session import checkpoint
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 from fundloom.sources.lake import Lake
 
 
 def ingest_price_history(
     spark: SparkSession,
-    folder: str,
+    tables: Tables,
     now: datetime = TRIAL_TIME,
     start: date = ingest.HISTORY_START,
     end: date = ingest.HISTORY_END,
 ) -> DataFrame:
     """The price table after loading the tracked funds' monthly responses."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     ingest.ingest_price_history(store, inputs.landing(schemas.PRICE_FEED), inputs.funds, now, start, end)
     return store.read(PRICES)
 
 
-def ingest_dividends(spark: SparkSession, folder: str, now: datetime = TRIAL_TIME) -> DataFrame:
+def ingest_dividends(spark: SparkSession, tables: Tables, now: datetime = TRIAL_TIME) -> DataFrame:
     """The dividend table after loading all dividend responses."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     ingest.ingest_dividends(store, inputs.landing(schemas.DIVIDEND_FEED), now)
     return store.read(DIVIDENDS)
 
 
-def ingest_latest_quotes(spark: SparkSession, folder: str, now: datetime = TRIAL_TIME) -> DataFrame:
+def ingest_latest_quotes(spark: SparkSession, tables: Tables, now: datetime = TRIAL_TIME) -> DataFrame:
     """The price table after loading each day's closing quotes."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     ingest.ingest_latest_quotes(store, inputs.landing(schemas.QUOTE_FEED), now)
     return store.read(PRICES)
 
 
 def ingest_history(
-    spark: SparkSession, folder: str, start: date = ingest.HISTORY_START, end: date = date(2025, 9, 1)
+    spark: SparkSession, tables: Tables, start: date = ingest.HISTORY_START, end: date = date(2025, 9, 1)
 ) -> DataFrame:
     """Every price and dividend row after a backfill of both feeds, as inserted, changed or kept."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = inputs.working_lake()
     workflows.ingest_history(lake, inputs, Settings(TRIAL_TIME, start, end))
     return keyed.union_batches(
@@ -68,88 +68,88 @@ def ingest_history(
     )
 
 
-def materialize_metrics(spark: SparkSession, folder: str, threshold: float = SPLIT_THRESHOLD) -> DataFrame:
+def materialize_metrics(spark: SparkSession, tables: Tables, threshold: float = SPLIT_THRESHOLD) -> DataFrame:
     """The metrics table as it is stored, computed from the given prices and dividends."""
-    store = Inputs(spark, folder).working_lake().store
+    store = Inputs.of(spark, tables).working_lake().store
     metrics.materialize_metrics(store, TRIAL_TIME, threshold)
     return as_doubles(store.read(METRICS))
 
 
-def keyed_update(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_update(spark: SparkSession, tables: Tables) -> DataFrame:
     """The price table after the split-adjusted closes are written back to it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     prices = inputs.working_lake().store.table(PRICES)
     fresh = checkpoint(adjusted(inputs).select(*BAR_KEY, "adjusted_close"))
     metrics.write_back_adjusted_close(prices, fresh, TRIAL_TIME)
     return prices.read()
 
 
-def daily_refresh(spark: SparkSession, folder: str, start: date = date(2025, 10, 1)) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables: Tables, start: date = date(2025, 10, 1)) -> DataFrame:
     """The metrics table after the daily job has loaded recent prices and all dividends."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = inputs.working_lake()
     workflows.daily_refresh(lake, inputs, Settings(TRIAL_TIME, start))
     return as_doubles(lake.store.read(METRICS))
 
 
-def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+def end_to_end_run(spark: SparkSession, tables: Tables) -> DataFrame:
     """The published snapshot after all five stages, from landed responses on."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = inputs.working_lake()
     workflows.run_stages(lake, inputs, Settings(TRIAL_TIME))
     return as_doubles(lake.analytics.read(schemas.LATEST_METRICS))
 
 
-def conform_price_batches(spark: SparkSession, folder: str) -> DataFrame:
+def conform_price_batches(spark: SparkSession, tables: Tables) -> DataFrame:
     """The quarantined price records, with each rule of the price table that they break."""
     store = Lake.scratch(spark).store
-    upserts.conform_price_batches(store, Inputs(spark, folder).read(PRICE_BATCHES))
+    upserts.conform_price_batches(store, Inputs.of(spark, tables).read(PRICE_BATCHES))
     return store.read(schemas.REJECTED_PRICE_RECORDS)
 
 
-def conform_dividend_batches(spark: SparkSession, folder: str) -> DataFrame:
+def conform_dividend_batches(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dividend records that the dividend table would refuse or overwrite, with the reasons."""
-    return records.rejected_records(Inputs(spark, folder).read(DIVIDEND_BATCHES), DIVIDENDS)
+    return records.rejected_records(Inputs.of(spark, tables).read(DIVIDEND_BATCHES), DIVIDENDS)
 
 
-def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """The price table after the log of price batches, with timestamps from the batches' load times."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     upserts.apply_price_batches(store, inputs.read(PRICE_BATCHES))
     return store.read(PRICES)
 
 
-def audit_timestamps(spark: SparkSession, folder: str, now: datetime = TRIAL_TIME) -> DataFrame:
+def audit_timestamps(spark: SparkSession, tables: Tables, now: datetime = TRIAL_TIME) -> DataFrame:
     """Each bar's timestamps if only its newest record is upserted, at ``now``."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     batch = keyed.stamped(records.newest_price_records(inputs.read(PRICE_BATCHES)), now)
     return keyed.upsert(inputs.prices, batch, BAR_KEY).select(*BAR_KEY, *AUDIT)
 
 
-def partial_column_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def partial_column_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """The dividend table after batches that bring only some of its columns."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     upserts.apply_dividend_batches(store, inputs.read(DIVIDEND_BATCHES))
     return store.read(DIVIDENDS).drop(*AUDIT)
 
 
-def price_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+def price_revision_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every version of each daily bar, with the batches between which it held."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     store = inputs.working_lake().store
     upserts.record_price_revisions(store, inputs.read(PRICE_BATCHES))
     return store.read(schemas.PRICE_REVISIONS)
 
 
-def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+def restatement_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the pending price batches would restate each fund's history, return and worst drawdown."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     pending = records.newest_price_records(inputs.read(PRICE_BATCHES))
     return restatement.restatement_impact(inputs.prices, pending, inputs.dividends)
 
 
-def approx_upload_profile(spark: SparkSession, folder: str) -> DataFrame:
+def approx_upload_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated distinct tickers and bars in each day's uploads, and bars seen so far."""
-    return records.upload_profile(Inputs(spark, folder).read(PRICE_BATCHES))
+    return records.upload_profile(Inputs.of(spark, tables).read(PRICE_BATCHES))

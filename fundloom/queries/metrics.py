@@ -8,30 +8,30 @@ from pyspark.sql import functions as F
 from fundloom.operators import dividends, metrics, quality, splits
 from fundloom.queries.common import adjusted, all_metrics, detected, returns
 from fundloom.schemas import BAR_KEY, DIVIDENDS
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 
 _CASH = DIVIDENDS.columns["cash_dividend"]
 
 
-def fund_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def fund_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every return, risk and yield metric for every fund and day, unrounded."""
-    return all_metrics(Inputs(spark, folder))
+    return all_metrics(Inputs.of(spark, tables))
 
 
-def metrics_latest(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_latest(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's total return, volatility, Sharpe ratio, drawdowns and yield on its own last day."""
-    return metrics.latest_rows(fund_metrics(spark, folder))
+    return metrics.latest_rows(fund_metrics(spark, tables))
 
 
-def split_adjusted_prices(spark: SparkSession, folder: str) -> DataFrame:
+def split_adjusted_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each close with the split test applied to it, the factor in force and the adjusted price."""
-    days = adjusted(Inputs(spark, folder))
+    days = adjusted(Inputs.of(spark, tables))
     return days.select(*BAR_KEY, "close", "is_div", "ratio", "is_split", "factor", "adjusted_close")
 
 
-def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+def daily_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily and compounded returns, on price alone and with cash dividends reinvested."""
-    return returns(Inputs(spark, folder)).select(
+    return returns(Inputs.of(spark, tables)).select(
         *BAR_KEY,
         "adjusted_close",
         F.col("cash").cast(_CASH),
@@ -39,64 +39,64 @@ def daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rolling_risk(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_risk(spark: SparkSession, tables: Tables) -> DataFrame:
     """Volatility and Sharpe ratio over each fund's last 252 trading days, for every day."""
-    days = metrics.with_rolling_risk(returns(Inputs(spark, folder)))
+    days = metrics.with_rolling_risk(returns(Inputs.of(spark, tables)))
     return days.select(*BAR_KEY, "frame_rows", "mean_return", "sd_return", "vol_252", "sharpe_252d")
 
 
-def drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+def drawdowns(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far each fund stands below its earlier peak every day, and its worst fall ever."""
-    days = metrics.with_drawdowns(adjusted(Inputs(spark, folder)))
+    days = metrics.with_drawdowns(adjusted(Inputs.of(spark, tables)))
     return days.select(*BAR_KEY, "peak", "drawdown", "mdd")
 
 
-def trailing_dividend_yield(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_dividend_yield(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cash of the trailing twelve months and its yield on the day's price."""
-    days = metrics.with_dividend_yield(adjusted(Inputs(spark, folder)))
+    days = metrics.with_dividend_yield(adjusted(Inputs.of(spark, tables)))
     return days.select(*BAR_KEY, "dividend_12m", "dividend_yield_12m")
 
 
-def split_scaled_returns(spark: SparkSession, folder: str) -> DataFrame:
+def split_scaled_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total return and yield with dividends rescaled like prices, and the gap to the default."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return metrics.dividend_scaling_gap(inputs.prices, inputs.dividends)
 
 
-def split_review(spark: SparkSession, folder: str) -> DataFrame:
+def split_review(spark: SparkSession, tables: Tables) -> DataFrame:
     """Large price jumps, with why each was or was not taken as a split."""
-    return splits.split_review(detected(Inputs(spark, folder)))
+    return splits.split_review(detected(Inputs.of(spark, tables)))
 
 
-def unmatched_dividends(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
     """Dividends that the total return misses because their ex-date has no close."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return quality.unmatched_dividends(inputs.prices, inputs.dividends)
 
 
-def store_health_check(spark: SparkSession, folder: str) -> DataFrame:
+def store_health_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """How fresh, complete and plausible each fund's stored prices are."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return quality.store_health(inputs.funds, inputs.prices)
 
 
-def distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_tickers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tickers that have stored prices."""
-    return Inputs(spark, folder).prices.select("ticker").distinct()
+    return Inputs.of(spark, tables).prices.select("ticker").distinct()
 
 
-def last_trade_date(spark: SparkSession, folder: str) -> DataFrame:
+def last_trade_date(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's last day with a close, which is the date of its snapshot row."""
-    traded = dividends.closes(Inputs(spark, folder).prices)
+    traded = dividends.closes(Inputs.of(spark, tables).prices)
     return traded.groupBy("ticker").agg(F.max("trade_date").alias("last_date"))
 
 
-def daily_dividend_totals(spark: SparkSession, folder: str) -> DataFrame:
+def daily_dividend_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Cash per ticker and ex-date."""
-    return dividends.daily_dividend_totals(Inputs(spark, folder).dividends)
+    return dividends.daily_dividend_totals(Inputs.of(spark, tables).dividends)
 
 
-def seed_adjusted_close(spark: SparkSession, folder: str) -> DataFrame:
+def seed_adjusted_close(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stored adjusted closes, with the raw close standing in where none has been written yet."""
-    prices = splits.seed_adjusted_close(Inputs(spark, folder).prices)
+    prices = splits.seed_adjusted_close(Inputs.of(spark, tables).prices)
     return prices.select(*BAR_KEY, "close", "adjusted_close")

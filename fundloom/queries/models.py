@@ -8,40 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.models import anomalies, categories, clusters, payouts, volatility
 from fundloom.queries.common import all_metrics, detected, usable
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 
 log = logging.getLogger(__name__)
 
 
-def classify_fund_category(spark: SparkSession, folder: str) -> DataFrame:
+def classify_fund_category(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's chance of being a high-dividend fund, also for funds not yet filed."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     classified = categories.classify_funds(detected(inputs), inputs.funds)
     log.info("category model on the test funds: %s", categories.held_out_accuracy(classified))
     return classified
 
 
-def cluster_funds(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_funds(spark: SparkSession, tables: Tables) -> DataFrame:
     """Four clusters of funds by their latest risk and yield, beside their filed categories."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return clusters.cluster_funds(all_metrics(inputs), inputs.funds)
 
 
-def forecast_volatility(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_volatility(spark: SparkSession, tables: Tables) -> DataFrame:
     """Forecasts of next month's volatility, beside last year's and what then happened."""
-    forecasts = volatility.forecast_volatility(usable(Inputs(spark, folder)))
+    forecasts = volatility.forecast_volatility(usable(Inputs.of(spark, tables)))
     log.info("mean absolute errors of volatility: %s", volatility.forecast_errors(forecasts))
     return forecasts
 
 
-def forecast_next_dividend(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_next_dividend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Forecasts of each cash dividend, beside the previous one and what was then paid."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     forecasts = payouts.forecast_next_dividend(inputs.prices, inputs.dividends)
     log.info("root mean square log errors of dividends: %s", payouts.forecast_errors(forecasts))
     return forecasts
 
 
-def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def price_anomaly_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """A score for every day, naming those that look like typos, missed splits or erased crashes."""
-    return anomalies.score_days(detected(Inputs(spark, folder)))
+    return anomalies.score_days(detected(Inputs.of(spark, tables)))

@@ -7,96 +7,96 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.operators import categories, factsheet, indicators, similarity
 from fundloom.operators.metrics import with_drawdowns
 from fundloom.queries.common import adjusted, all_metrics, returns, usable
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 
 
-def category_index(spark: SparkSession, folder: str) -> DataFrame:
+def category_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """A daily equal-weight total return index of each category."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return categories.category_index(usable(inputs), inputs.funds)
 
 
-def category_beta(spark: SparkSession, folder: str) -> DataFrame:
+def category_beta(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's beta, alpha, correlation and tracking error against each category's index."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return categories.category_beta(usable(inputs), inputs.funds)
 
 
-def category_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+def category_leaderboard(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five best funds of each category at every month end, by Sharpe ratio and by yield."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return categories.leaderboard(all_metrics(inputs), inputs.funds)
 
 
-def holding_period_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def holding_period_outcomes(spark: SparkSession, tables: Tables) -> DataFrame:
     """How often holding a fund for a month, quarter or year paid off, by category."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return categories.holding_outcomes(returns(inputs), inputs.funds)
 
 
-def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The estimated tails and median of daily total returns per category and year."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return categories.return_quantiles(returns(inputs), inputs.funds)
 
 
-def trailing_returns(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's returns over its last 1, 3, 6, 12 and 36 months."""
-    return factsheet.trailing_returns(returns(Inputs(spark, folder)))
+    return factsheet.trailing_returns(returns(Inputs.of(spark, tables)))
 
 
-def calendar_year_returns(spark: SparkSession, folder: str) -> DataFrame:
+def calendar_year_returns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each fund's returns, payouts and payout growth by calendar year."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return factsheet.calendar_year_returns(returns(inputs), inputs.dividends)
 
 
-def drawdown_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every fall of each fund from a peak, with its trough, depth and recovery."""
-    return factsheet.drawdown_episodes(with_drawdowns(adjusted(Inputs(spark, folder))))
+    return factsheet.drawdown_episodes(with_drawdowns(adjusted(Inputs.of(spark, tables))))
 
 
-def dividend_recovery_days(spark: SparkSession, folder: str) -> DataFrame:
+def dividend_recovery_days(spark: SparkSession, tables: Tables) -> DataFrame:
     """How long the price takes to regain its level from before each ex-date."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return factsheet.dividend_recovery(adjusted(inputs), inputs.dividends)
 
 
-def holder_irr(spark: SparkSession, folder: str) -> DataFrame:
+def holder_irr(spark: SparkSession, tables: Tables) -> DataFrame:
     """The internal rate of return of holding each fund throughout and taking dividends as cash."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return factsheet.holder_irr(adjusted(inputs), inputs.dividends)
 
 
-def monthly_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_price_bars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily bars rolled up to months, with turnover and the average traded price."""
-    return indicators.monthly_bars(Inputs(spark, folder).prices)
+    return indicators.monthly_bars(Inputs.of(spark, tables).prices)
 
 
-def moving_average_bands(spark: SparkSession, folder: str) -> DataFrame:
+def moving_average_bands(spark: SparkSession, tables: Tables) -> DataFrame:
     """Moving averages, price bands and trend crossings for every fund and day."""
-    return indicators.moving_average_bands(adjusted(Inputs(spark, folder)))
+    return indicators.moving_average_bands(adjusted(Inputs.of(spark, tables)))
 
 
-def momentum_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def momentum_indicators(spark: SparkSession, tables: Tables) -> DataFrame:
     """MACD and the relative strength index for every fund and day."""
-    return indicators.momentum(adjusted(Inputs(spark, folder)))
+    return indicators.momentum(adjusted(Inputs.of(spark, tables)))
 
 
-def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
+def correlated_peers(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each fund, the five whose daily returns moved most alike over the last year."""
-    return similarity.correlated_peers(_series(spark, folder))
+    return similarity.correlated_peers(_series(spark, tables))
 
 
-def lookalike_fund_groups(spark: SparkSession, folder: str) -> DataFrame:
+def lookalike_fund_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Groups of funds that evidently follow the same index."""
-    return similarity.lookalike_groups(_series(spark, folder))
+    return similarity.lookalike_groups(_series(spark, tables))
 
 
-def approx_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lookalike_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Nearly all pairs of funds with almost identical returns, found by hashing."""
-    return similarity.approx_lookalike_pairs(_series(spark, folder))
+    return similarity.approx_lookalike_pairs(_series(spark, tables))
 
 
-def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return similarity.return_series(returns(Inputs(spark, folder)))
+def _series(spark: SparkSession, tables: Tables) -> DataFrame:
+    return similarity.return_series(returns(Inputs.of(spark, tables)))

@@ -10,78 +10,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.queries import metrics
 from fundloom.schemas import BAR_KEY
+from fundloom.sources.inputs import Tables
 
 
-def ex_dividend_flag(spark: SparkSession, folder: str) -> DataFrame:
+def ex_dividend_flag(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether a dividend goes ex on each trading day, whatever its cash."""
-    return metrics.split_adjusted_prices(spark, folder).select(*BAR_KEY, "is_div")
+    return metrics.split_adjusted_prices(spark, tables).select(*BAR_KEY, "is_div")
 
 
-def same_day_cash(spark: SparkSession, folder: str) -> DataFrame:
+def same_day_cash(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cash that goes ex on each trading day, 0 if none."""
-    return metrics.daily_returns(spark, folder).select(*BAR_KEY, "cash")
+    return metrics.daily_returns(spark, tables).select(*BAR_KEY, "cash")
 
 
-def trailing_dividends(spark: SparkSession, folder: str) -> DataFrame:
+def trailing_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
     """The cash of the last 365 days and today, null if there was none."""
-    return metrics.trailing_dividend_yield(spark, folder).select(*BAR_KEY, "dividend_12m")
+    return metrics.trailing_dividend_yield(spark, tables).select(*BAR_KEY, "dividend_12m")
 
 
-def dividend_yield_12m(spark: SparkSession, folder: str) -> DataFrame:
+def dividend_yield_12m(spark: SparkSession, tables: Tables) -> DataFrame:
     """The trailing year's cash over the adjusted close."""
-    return metrics.trailing_dividend_yield(spark, folder).select(*BAR_KEY, "dividend_yield_12m")
+    return metrics.trailing_dividend_yield(spark, tables).select(*BAR_KEY, "dividend_yield_12m")
 
 
-def detect_splits(spark: SparkSession, folder: str) -> DataFrame:
+def detect_splits(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each close over the one before, and whether that jump is taken as a split."""
-    return metrics.split_adjusted_prices(spark, folder).select(*BAR_KEY, "ratio", "is_split")
+    return metrics.split_adjusted_prices(spark, tables).select(*BAR_KEY, "ratio", "is_split")
 
 
-def adjusted_close(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_close(spark: SparkSession, tables: Tables) -> DataFrame:
     """The close, rescaled by all splits so far."""
-    return metrics.split_adjusted_prices(spark, folder).select(*BAR_KEY, "adjusted_close")
+    return metrics.split_adjusted_prices(spark, tables).select(*BAR_KEY, "adjusted_close")
 
 
-def daily_return_px(spark: SparkSession, folder: str) -> DataFrame:
+def daily_return_px(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily return on price alone."""
-    return metrics.daily_returns(spark, folder).select(*BAR_KEY, "daily_return")
+    return metrics.daily_returns(spark, tables).select(*BAR_KEY, "daily_return")
 
 
-def daily_return_tri(spark: SparkSession, folder: str) -> DataFrame:
+def daily_return_tri(spark: SparkSession, tables: Tables) -> DataFrame:
     """The daily return with the day's cash added to the price."""
-    return metrics.daily_returns(spark, folder).select(*BAR_KEY, "daily_return_tri")
+    return metrics.daily_returns(spark, tables).select(*BAR_KEY, "daily_return_tri")
 
 
-def total_return_px(spark: SparkSession, folder: str) -> DataFrame:
+def total_return_px(spark: SparkSession, tables: Tables) -> DataFrame:
     """The price return compounded since the fund's first day."""
-    return metrics.daily_returns(spark, folder).select(*BAR_KEY, "total_return")
+    return metrics.daily_returns(spark, tables).select(*BAR_KEY, "total_return")
 
 
-def tri_total_return(spark: SparkSession, folder: str) -> DataFrame:
+def tri_total_return(spark: SparkSession, tables: Tables) -> DataFrame:
     """The return since the fund's first day with dividends reinvested."""
-    return metrics.daily_returns(spark, folder).select(*BAR_KEY, "tri_total_return")
+    return metrics.daily_returns(spark, tables).select(*BAR_KEY, "tri_total_return")
 
 
-def rolling_return_stats(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_return_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """The count, mean and deviation of the last 252 daily price returns."""
-    return metrics.rolling_risk(spark, folder).select(*BAR_KEY, "frame_rows", "mean_return", "sd_return")
+    return metrics.rolling_risk(spark, tables).select(*BAR_KEY, "frame_rows", "mean_return", "sd_return")
 
 
-def vol_252(spark: SparkSession, folder: str) -> DataFrame:
+def vol_252(spark: SparkSession, tables: Tables) -> DataFrame:
     """The yearly volatility of the last 252 trading days."""
-    return metrics.rolling_risk(spark, folder).select(*BAR_KEY, "vol_252")
+    return metrics.rolling_risk(spark, tables).select(*BAR_KEY, "vol_252")
 
 
-def sharpe_252d(spark: SparkSession, folder: str) -> DataFrame:
+def sharpe_252d(spark: SparkSession, tables: Tables) -> DataFrame:
     """The yearly Sharpe ratio of the last 252 trading days."""
-    return metrics.rolling_risk(spark, folder).select(*BAR_KEY, "sharpe_252d")
+    return metrics.rolling_risk(spark, tables).select(*BAR_KEY, "sharpe_252d")
 
 
-def drawdown(spark: SparkSession, folder: str) -> DataFrame:
+def drawdown(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fall from the highest adjusted close so far."""
-    return metrics.drawdowns(spark, folder).select(*BAR_KEY, "drawdown")
+    return metrics.drawdowns(spark, tables).select(*BAR_KEY, "drawdown")
 
 
-def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, tables: Tables) -> DataFrame:
     """The deepest drawdown of the fund's whole history, on each of its days."""
-    return metrics.drawdowns(spark, folder).select(*BAR_KEY, "mdd")
+    return metrics.drawdowns(spark, tables).select(*BAR_KEY, "mdd")

@@ -16,72 +16,72 @@ from fundloom.plans.metrics import upsert_metrics
 from fundloom.queries.common import TRIAL_TIME, all_metrics, as_doubles
 from fundloom.schemas import DIVIDENDS, LATEST_METRICS, METRICS, METRICS_BY_FUND, PRICES, WAREHOUSE_DIVIDENDS
 from fundloom.session import scratch_folder
-from fundloom.sources.inputs import Inputs
+from fundloom.sources.inputs import Inputs, Tables
 from fundloom.sources.lake import Lake
 from fundloom.sources.tables import Table
 
 
-def sync_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+def sync_raw_layer(spark: SparkSession, tables: Tables) -> DataFrame:
     """The control report of a raw layer whose old dividends were replaced by a copy of the store."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = _lake_with_metrics(inputs)
     lake.raw.table(DIVIDENDS).create(adopt=inputs.path(WAREHOUSE_DIVIDENDS))
     warehouse.sync_raw_layer(lake.store, lake.raw, "replace")
     return warehouse.control_report(lake.raw)
 
 
-def publish_analytics(spark: SparkSession, folder: str) -> DataFrame:
+def publish_analytics(spark: SparkSession, tables: Tables) -> DataFrame:
     """The published snapshot of each fund's latest metrics."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = _lake_with_raw_layer(inputs)
     upsert_metrics(lake.raw.table(METRICS), all_metrics(inputs), TRIAL_TIME)
     warehouse.publish_analytics(lake.raw, lake.analytics)
     return as_doubles(lake.analytics.read(LATEST_METRICS))
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, tables: Tables) -> DataFrame:
     """The snapshot after a replacing and then an appending run, which holds every fund twice."""
-    lake = _lake_with_metrics(Inputs(spark, folder))
+    lake = _lake_with_metrics(Inputs.of(spark, tables))
     workflows.warehouse_refresh(lake, "replace")
     workflows.warehouse_refresh(lake, "append")
     return as_doubles(lake.analytics.read(LATEST_METRICS))
 
 
-def metrics_daily_view(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_daily_view(spark: SparkSession, tables: Tables) -> DataFrame:
     """The serving view of the daily metrics, as a dashboard reads it from the catalog."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     lake = _lake_with_raw_layer(inputs)
     upsert_metrics(lake.raw.table(METRICS), all_metrics(inputs), TRIAL_TIME)
     warehouse.publish_views(lake.raw, lake.analytics, (METRICS,))
     return as_doubles(lake.analytics.view(METRICS.name))
 
 
-def raw_table_views(spark: SparkSession, folder: str) -> DataFrame:
+def raw_table_views(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each dividend beside its ex-date's close, read through the views of the two raw tables."""
-    lake = _lake_with_raw_layer(Inputs(spark, folder))
+    lake = _lake_with_raw_layer(Inputs.of(spark, tables))
     warehouse.publish_views(lake.raw, lake.analytics, (PRICES, DIVIDENDS))
     closes = lake.analytics.view(PRICES.name).select("ticker", F.col("trade_date").alias("ex_date"), "close")
     return lake.analytics.view(DIVIDENDS.name).join(closes, list(DIVIDENDS.keys), "left")
 
 
-def replace_view(spark: SparkSession, folder: str) -> DataFrame:
+def replace_view(spark: SparkSession, tables: Tables) -> DataFrame:
     """The published price view after it is redefined to show only the days with a close."""
-    lake = _lake_with_raw_layer(Inputs(spark, folder))
+    lake = _lake_with_raw_layer(Inputs.of(spark, tables))
     warehouse.publish_views(lake.raw, lake.analytics, (PRICES,))
     traded = f"SELECT * FROM {lake.raw.table(PRICES).sql_name} WHERE close IS NOT NULL"
     lake.analytics.replace_view(PRICES.name, traded)
     return lake.analytics.view(PRICES.name)
 
 
-def replace_table_as_select(spark: SparkSession, folder: str) -> DataFrame:
+def replace_table_as_select(spark: SparkSession, tables: Tables) -> DataFrame:
     """An analytics table made from a query: each ticker's latest stored bar."""
     analytics = Lake.scratch(spark).analytics.create()
     spec = replace(PRICES, name="prices_latest", date_column=None)
-    analytics.replace_table(spec, latest_rows(Inputs(spark, folder).prices))
+    analytics.replace_table(spec, latest_rows(Inputs.of(spark, tables).prices))
     return analytics.view(spec.name)
 
 
-def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ensure_tables(spark: SparkSession, tables: Tables) -> DataFrame:
     """The size of each store table after the missing ones are created and the others left alone."""
     return union_batches(
         table.read().agg(
@@ -89,57 +89,57 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("ticker").alias("ticker_count"),
         )
-        for table in Inputs(spark, folder).working_lake().store.ensure_tables()
+        for table in Inputs.of(spark, tables).working_lake().store.ensure_tables()
     )
 
 
-def load_table(spark: SparkSession, folder: str, mode: str = "append") -> DataFrame:
+def load_table(spark: SparkSession, tables: Tables, mode: str = "append") -> DataFrame:
     """The raw dividend table after one more load of the store's dividends."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     table = _raw_dividends(inputs)
     table.load(inputs.dividends, mode)
     return table.read()
 
 
-def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_write(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows, tickers and dates in each partition folder of a freshly written price table."""
     table = Lake.scratch(spark).raw.table(PRICES)
-    table.replace(Inputs(spark, folder).prices)
+    table.replace(Inputs.of(spark, tables).prices)
     return warehouse.partition_report(table)
 
 
-def incremental_raw_sync(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_raw_sync(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw dividend table after only the recently changed rows are sent to it."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     table = _raw_dividends(inputs)
     warehouse.sync_changes(inputs.dividends, table)
     return table.read()
 
 
 def backfill_raw_range(
-    spark: SparkSession, folder: str, start: date = date(2024, 11, 15), end: date = date(2025, 6, 10)
+    spark: SparkSession, tables: Tables, start: date = date(2024, 11, 15), end: date = date(2025, 6, 10)
 ) -> DataFrame:
     """The raw dividend table after one range of ex-dates is reloaded from the store."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     table = _raw_dividends(inputs)
     warehouse.backfill_range(inputs.dividends, table, start, end)
     return table.read()
 
 
-def compact_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+def compact_raw_layer(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw dividend rows that compaction keeps, with conflicts flagged."""
-    return warehouse.compact_table(_raw_dividends(Inputs(spark, folder)))
+    return warehouse.compact_table(_raw_dividends(Inputs.of(spark, tables)))
 
 
-def reconcile_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_raw_layer(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw layer's dividends against the store's, key by key."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return raw_layer.reconcile_dividends(inputs.dividends, inputs.read(WAREHOUSE_DIVIDENDS))
 
 
-def ordered_history(spark: SparkSession, folder: str) -> DataFrame:
+def ordered_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """The export of the tracked funds' bars, whose files hold each fund whole and in date order."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs.of(spark, tables)
     return warehouse.export_price_series(inputs.prices, inputs.funds, scratch_folder(spark)).read()
 
 

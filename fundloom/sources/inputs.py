@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom import schemas
-from fundloom.schemas import Feed, TableSpec
+from fundloom.schemas import DIVIDENDS, FEEDS, FUNDS, PRICES, Feed, TableSpec
 from fundloom.sources.files import Folder
 from fundloom.sources.lake import Lake, Layer
 
@@ -14,16 +13,26 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class Inputs:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their declared schemas.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a ``store``, prices and dividends come from there instead, as the jobs last left them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, store: Layer | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.store = store
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Tables) -> Inputs:
+        return tables if isinstance(tables, cls) else cls(spark, tables)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
+        if self.store and spec in (PRICES, DIVIDENDS):
+            return self.store.read(spec)
         return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
@@ -33,15 +42,15 @@ class Inputs:
 
     @property
     def funds(self) -> DataFrame:
-        return self.read(schemas.FUNDS)
+        return self.read(FUNDS)
 
     @property
     def prices(self) -> DataFrame:
-        return self.read(schemas.PRICES)
+        return self.read(PRICES)
 
     @property
     def dividends(self) -> DataFrame:
-        return self.read(schemas.DIVIDENDS)
+        return self.read(DIVIDENDS)
 
     def landing(self, feed: Feed) -> DataFrame:
         """All landed responses of a feed.
@@ -56,15 +65,23 @@ class Inputs:
         return responses
 
     def landings(self) -> list[tuple[Feed, DataFrame]]:
-        return [(feed, self.landing(feed)) for feed in schemas.FEEDS]
+        return [(feed, self.landing(feed)) for feed in FEEDS]
 
     def seed(self, layer: Layer) -> None:
         """Start a layer's missing price and dividend tables from these, which are never altered."""
-        for spec in (schemas.PRICES, schemas.DIVIDENDS):
-            layer.table(spec).create(adopt=self.path(spec))
+        for spec in (PRICES, DIVIDENDS):
+            table = layer.table(spec)
+            if not self.store:
+                table.create(adopt=self.path(spec))
+            elif not table.exists():
+                table.replace(self.read(spec))
 
     def working_lake(self) -> Lake:
         """A scratch lake whose store starts from these prices and dividends."""
         lake = Lake.scratch(self.spark)
         self.seed(lake.store)
         return lake
+
+
+# What a query takes as its input: a folder's path, or an Inputs that may also name a store.
+Tables = str | Inputs

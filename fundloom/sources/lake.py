@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.schemas import STORE_TABLES, TableSpec
 from fundloom.session import scratch_folder
 from fundloom.sources.files import Folder
-from fundloom.sources.tables import Table
+from fundloom.sources.tables import Table, sql_text
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,7 @@ class Layer:
 
     def create(self) -> Layer:
         """Create the layer's database unless it exists."""
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_text(self.path)}")
         return self
 
     def ensure_tables(self, specs: tuple[TableSpec, ...] = STORE_TABLES) -> list[Table]:
@@ -50,6 +49,11 @@ class Layer:
         table.register()
         return table
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that none of the layer's tables uses any more."""
+        tables = (self.table(TableSpec(name, {})) for name in Folder(self.spark, self.path).names("*"))
+        return [folder for table in tables if table.exists() for folder in table.unused_folders()]
+
 
 class Lake:
     """The layers of one deployment under a root folder. ``name`` prefixes their databases."""

@@ -28,6 +28,11 @@ def check_load_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
 
 
+def sql_text(text: str) -> str:
+    """A string literal, for the statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class _Version:
     """``folders`` maps each live folder to its partition. ``layout`` is set if it holds for all rows."""
@@ -46,10 +51,14 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
-        self.sql_name = f"`{database}`.`{spec.name}`" if database else None
+        self.database = database
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, f"{self.path}/data")
 
+    @property
+    def sql_name(self) -> str:
+        return f"`{self.database}`.`{self.spec.name}`"
+
     def exists(self) -> bool:
         return self._current().number > 0
 
@@ -115,17 +124,30 @@ class Table:
         return dict(rows.groupBy(self._partition()).count().collect())
 
     def register(self) -> str:
-        """Show the table in the catalog, where later writes keep it current. Returns its SQL name."""
-        current = self._existing()
-        paths = [current.adopted] if current.adopted else []
+        """Show the table in the catalog, where later writes keep it current. Returns its SQL name.
+
+        Folders become partitions of the external table ``NAME_files``. ``NAME`` is a view of the live
+        ones, so SQL users too move from one version to the next in a single step.
+        """
+        current, sql = self._existing(), self.spark.sql
+        files = f"`{self.database}`.`{self.spec.name}_files`"
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({self.spec.ddl}, folder string) "
+            f"USING parquet PARTITIONED BY (folder) LOCATION {sql_text(self.path)}"
+        )
         if current.folders:
-            paths.append(self._data.path + "/{" + ",".join(current.folders) + "}")
-        columns = self.spec.columns.items()
-        typed = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns)
-        scans = [f"SELECT {typed} FROM parquet.`{path.replace('`', '``')}`" for path in paths]
-        query = " UNION ALL ".join(scans) or f"SELECT {nulls} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
+            partitions = (
+                f"PARTITION (folder = {sql_text(folder)}) LOCATION {sql_text(f'{self._data.path}/{folder}')}"
+                for folder in current.folders
+            )
+            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+        columns = ", ".join(f"`{name}`" for name in self.spec.columns)
+        is_live = f"folder IN ({', '.join(map(sql_text, current.folders))})" if current.folders else "false"
+        query = f"SELECT {columns} FROM {files} WHERE {is_live}"
+        if current.adopted:
+            query += f" UNION ALL SELECT {columns} FROM parquet.`{current.adopted.replace('`', '``')}`"
+        sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
         return self.sql_name
 
     def unused_folders(self) -> list[str]:
@@ -150,7 +172,7 @@ class Table:
     def _publish(self, version: _Version) -> None:
         version = replace(version, number=version.number + 1)
         self._versions.publish_json(f"{version.number:012d}.json", asdict(version))
-        if self.sql_name and self.spark.catalog.tableExists(self.sql_name):
+        if self.database and self.spark.catalog.tableExists(self.sql_name):
             self.register()
 
     def _partition(self) -> Column:
@@ -165,7 +187,11 @@ class Table:
     def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
         paths = [version.adopted] if version.adopted else []
         paths += [f"{self._data.path}/{folder}" for folder in sorted(folders)]
-        return self.spark.read.schema(to_ddl({**self.spec.columns, **self.spec.marks})).parquet(*paths)
+        columns = {**self.spec.columns, **self.spec.marks}
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self.spark.read.schema(to_ddl(columns)).parquet(*paths)
 
     def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
         spec = self.spec

@@ -17,6 +17,9 @@ from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
 
+# Hourly counts are reduced before the shuffle and grow only with time, so a few state stores suffice.
+_HEALTH_STATE_PARTITIONS = 4
+
 
 def watch_quotes(
     layer: Layer, quote_landing: DataFrame, progress_folder: str, interval: str | None = None
@@ -41,7 +44,8 @@ def watch_feed_health(
     """Count responses per feed and hour by status. The stream's state is one row for each of those."""
     table = layer.table(FEED_HEALTH).create()
     counts = feed_audit.hourly_health(feed_audit.audit_responses(landings))
-    return runner.start(counts, lambda changed: upsert_into(table, checkpoint(changed)), progress_folder, interval)
+    with runner.state_partitions(counts.sparkSession, _HEALTH_STATE_PARTITIONS):
+        return runner.start(counts, lambda changed: upsert_into(table, checkpoint(changed)), progress_folder, interval)
 
 
 def watch_splits(

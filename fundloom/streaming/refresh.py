@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from fundloom.operators import feeds
 from fundloom.operators.keyed import stamped, union_batches
 from fundloom.operators.records import newest_price_records
-from fundloom.operators.skew import broadcast_if_small
 from fundloom.plans import metrics
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
@@ -86,6 +85,5 @@ def _apply_responses(store: Layer, responses: DataFrame, funds: DataFrame, setti
 
     loads = {"prices": partial(load, PRICES, bars), "dividends": partial(load, DIVIDENDS, payments)}
     # Touched means delivered, not changed: a batch replayed after a stop must still refresh its funds.
-    touched = broadcast_if_small(union_batches(side_by_side(store.spark, loads).values()).distinct())
-    if not touched.isEmpty():
-        metrics.materialize_metrics(store, settings.now, settings.threshold, settings.scale_dividends, touched)
+    touched = union_batches(side_by_side(store.spark, loads).values())
+    metrics.materialize_metrics(store, settings.now, settings.threshold, settings.scale_dividends, touched)

@@ -6,9 +6,10 @@ watermark: a correction must count however late it comes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -23,3 +24,15 @@ def start(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(lambda batch, _: update(batch)).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that starts in this block ``count`` state stores, whatever suits the batch jobs."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

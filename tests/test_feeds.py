@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from fundloom.functions.dates import quote_date
 from fundloom.operators import coverage, feed_audit, feeds
 from fundloom.schemas import DIVIDEND_LANDING, FUNDS, PRICE_FEED, PRICE_LANDING, QUOTE_LANDING
-from tests.builders import bar_cells, frame, listed, payment_cells, response
+from tests.builders import bar_cells, frame, listed, payment_cells, response, tuples
 
 
 def test_every_element_is_kept_or_rejected_for_its_first_fault(spark):
@@ -68,6 +69,14 @@ def test_only_the_last_row_of_a_quote_response_counts(spark):
         feeds.accepted(parsed, strict=True).collect()
 
 
+def test_unreadable_text_is_flagged_or_refused(spark):
+    rows = tuples(spark, "day string", [("113/01/02",), ("2024-01-02",)])
+    normalized = feed_audit.normalize_columns(rows, ["day"], quote_date)
+    assert listed(normalized, "day", "day_rejected") == [(date(2024, 1, 2), False), (None, True)]
+    with pytest.raises(PySparkException, match="unreadable: 2024-01-02"):
+        feed_audit.normalize_columns(rows, ["day"], quote_date, strict=True).collect()
+
+
 def test_same_day_dividends_add_up_before_rounding(spark):
     rows = [
         payment_cells("113年01月04日", "0.50003", name=None),

@@ -185,8 +185,10 @@ def test_the_command_line_runs_jobs_and_queries(spark, inputs, tmp_path, capsys)
     assert job("sync-changes", "dividends") == {"rows_sent": 1}
     assert job("backfill", "dividends", "2024-01-01", "2024-12-31") == {"rows": 1}
     assert job("compact", "dividends") == {"rows": 1, "conflicts": 0}
+    assert [folder.split("/")[-5:-3] for folder in job("unused")] == [["raw", "dividends"]] * 2
 
-    cli.main(["query", "clean_dividends", "--inputs", inputs.folder, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+    places = ["--inputs", inputs.folder, "--lake", str(tmp_path / "lake"), "--output", str(tmp_path / "result")]
+    cli.main(["query", "unmatched_dividends", *places])
+    assert listed(spark.read.parquet(str(tmp_path / "result")), "ticker", "reason") == [("A", "no_prices")]
     cli.main(["list"])
     assert "category_comparison" in capsys.readouterr().out

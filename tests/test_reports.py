@@ -8,7 +8,7 @@ from pytest import approx
 
 from fundloom.operators import categories, dashboard, factsheet, indicators, metrics, quality
 from fundloom.operators.splits import adjust_for_splits
-from fundloom.schemas import FUNDS, PRICES, SELECTIONS
+from fundloom.schemas import FUNDS, METRICS, PRICES, SELECTIONS
 from tests.builders import bars, by_column, day, dividend, frame, listed, market, random_closes, tuples
 from tests.comparison import assert_close
 
@@ -49,6 +49,13 @@ def test_cards_show_the_peak_while_period_returns_rebase(spark):
     assert earned == [approx(pair) for pair in [(0.21, 0.1), (-0.15972222, -0.15972222), (0, 0), (9, None)]]
 
 
+def test_an_unsaved_selection_works_on_stored_decimals(spark):
+    stored = [bars(ticker, [1], at, tri_total_return=at / 10)[0] for ticker in ("1A", "2B") for at in range(4)]
+    selected = dashboard.select_once(frame(spark, METRICS, stored), ["1a"], end=day(2))
+    assert listed(dashboard.period_return(selected), "ticker", "period_return") == [("1A", approx(0.2))]
+    assert listed(dashboard.cards(dashboard.select_once(frame(spark, METRICS, stored))), "total_return") == [0.3] * 2
+
+
 def test_period_risk_ignores_what_happened_before_the_range(spark):
     days = metrics.with_returns(adjust_for_splits(*market(spark, bars("A", [120, 100, 100, 100, 90]))))
     selections = [selection(last, ["A"], day(1), day(last)) for last in (1, 3, 4)]

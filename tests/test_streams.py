@@ -39,8 +39,8 @@ def test_streamed_responses_give_the_batch_result_despite_a_stop_mid_batch(input
 
     land(tmp_path, PRICE_LANDING, [response(9, "a", [bar_cells("113/01/02", "50"), bar_cells("113/01/03", "51")])])
     land(tmp_path, DIVIDEND_LANDING, [response(9, "A", [payment_cells("113/01/03", "2")])])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(metrics, "fund_metrics", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
+        patch.setattr(metrics, "fund_metrics", lambda *_, **__: 1 / 0)
         catch_up()
 
     late = [response(1, "A", [bar_cells("113/01/02", "77"), bar_cells("113/01/04", "40")])]
@@ -88,7 +88,7 @@ def test_feed_health_counts_replayed_and_late_responses_once(lake, inputs, tmp_p
 
     land(tmp_path, QUOTE_LANDING, [response(1, "A", [0, 0]), response(2, "A", [], fetched_at=datetime(2030, 1, 1))])
     upsert_into = monitors.upsert_into
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="division by zero"):
         patch.setattr(monitors, "upsert_into", lambda *arguments: upsert_into(*arguments) / 0)
         catch_up()
     land(tmp_path, QUOTE_LANDING, [response(3, "A", [0], ok=False)])
