@@ -10,36 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.keyed import latest_per_key
 from fundloom.operators.skew import heavy_keys, with_range_block
-from fundloom.schemas import BAR_KEY, BAR_VALUES
+from fundloom.schemas import BAR_KEY, BAR_VALUES, RECORD_ORDER
 from fundloom.session import checkpoint
 
 ENTRIES_PER_TASK = 20_000
 
 
-def revision_history(
-    prices: DataFrame, accepted: DataFrame, entries_per_task: int = ENTRIES_PER_TASK
-) -> DataFrame:
-    """Every version of every bar, starting from its stored row.
+def revision_history(prices: DataFrame, valid: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Every version that the ``valid`` records take each bar through, starting from its stored row.
 
     A version holds from ``from_batch`` (null for the stored row) until ``to_batch`` (null while it
-    is current). ``deliveries`` counts the records that brought it.
+    is current). ``deliveries`` counts the batches that brought it.
     """
-    entries = _entries(accepted, "batch_id", "loaded_at").unionByName(_entries(prices), allowMissingColumns=True)
-    return _versions(entries, entries_per_task).select(
-        *BAR_KEY, "version", "bar.*", "from_batch", "to_batch", "deliveries"
-    )
+    entries = _entries(valid, *RECORD_ORDER, "loaded_at").unionByName(_entries(prices), allowMissingColumns=True)
+    versions = _versions(entries, heavy_keys(valid, BAR_KEY, entries_per_task))
+    return versions.select(*BAR_KEY, "version", "bar.*", "from_batch", "to_batch", "deliveries")
 
 
-def fold_price_log(accepted: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """One upsert row per bar that has the same effect as applying its records one by one.
+def fold_price_log(valid: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """One upsert row per bar that has the same effect as applying its ``valid`` records batch by batch.
 
     ``updated_at`` is the load time of the record that began the last version. ``revised`` says that
     the log itself changed the bar, so the time must move even if the values end where they began.
     """
-    first_load = F.first("loaded_at").over(Window.partitionBy(*BAR_KEY).orderBy("version"))
+    first_load = F.first("loaded_at").over(Window.partitionBy(*BAR_KEY).orderBy("from_batch"))
     return (
-        _versions(_entries(accepted, "batch_id", "loaded_at"), entries_per_task)
+        _versions(_entries(valid, *RECORD_ORDER, "loaded_at"), heavy_keys(valid, BAR_KEY, entries_per_task))
         .where("version = 1 OR to_batch IS NULL")
         .withColumn("created_at", first_load)
         .where("to_batch IS NULL")
@@ -57,14 +55,26 @@ def _entries(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("bar"), *extra)
 
 
-def _versions(entries: DataFrame, entries_per_task: int) -> DataFrame:
-    entries = checkpoint(entries)
-    heavy = checkpoint(heavy_keys(entries.where(F.col("batch_id").isNotNull()), BAR_KEY, entries_per_task))
+def _versions(entries: DataFrame, heavy: DataFrame) -> DataFrame:
+    heavy = checkpoint(heavy)
     if heavy.isEmpty():
-        return _runs(entries)
-    ordinary = entries.join(F.broadcast(heavy), list(BAR_KEY), "left_anti")
-    crowded = checkpoint(entries.join(F.broadcast(heavy), list(BAR_KEY), "left_semi"))
-    return _runs(ordinary).unionByName(_stitch(_runs(with_range_block(crowded, "batch_id"), "block")))
+        return _ordinary_versions(entries)
+    ordinary, crowded = (entries.join(F.broadcast(heavy), list(BAR_KEY), how) for how in ("left_anti", "left_semi"))
+    return _ordinary_versions(ordinary).unionByName(_crowded_versions(crowded))
+
+
+def _ordinary_versions(entries: DataFrame) -> DataFrame:
+    """One shuffle by bar serves both dropping the repeats and finding the runs."""
+    return _runs(_last_in_batch(entries.repartition(*BAR_KEY)))
+
+
+def _crowded_versions(entries: DataFrame) -> DataFrame:
+    blocked = with_range_block(checkpoint(_last_in_batch(entries)), "batch_id")
+    return _stitch(_runs(blocked, "block"))
+
+
+def _last_in_batch(entries: DataFrame) -> DataFrame:
+    return latest_per_key(entries, (*BAR_KEY, "batch_id"), ["pos"])
 
 
 def _runs(entries: DataFrame, *scope: str) -> DataFrame:

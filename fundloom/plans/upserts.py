@@ -37,7 +37,7 @@ def conform_price_batches(store: Layer, batches: DataFrame) -> None:
 
 def apply_price_batches(store: Layer, batches: DataFrame) -> int:
     """Apply a log of price batches as if one by one, in a single write. Returns the bars delivered."""
-    batch = revisions.fold_price_log(records.accepted_records(batches, PRICES))
+    batch = revisions.fold_price_log(records.valid_records(batches, PRICES))
     return upsert_into(store.table(PRICES), checkpoint(batch))
 
 
@@ -48,5 +48,5 @@ def apply_dividend_batches(store: Layer, batches: DataFrame) -> int:
 
 def record_price_revisions(store: Layer, batches: DataFrame) -> None:
     """Write every version that a log of batches, not yet applied, takes the stored bars through."""
-    history = revisions.revision_history(store.read(PRICES), records.accepted_records(batches, PRICES))
+    history = revisions.revision_history(store.read(PRICES), records.valid_records(batches, PRICES))
     store.table(schemas.PRICE_REVISIONS).replace(history)

@@ -12,6 +12,7 @@ from fundloom.operators import raw_layer
 from fundloom.operators.indicators import numbered_series
 from fundloom.operators.keyed import union_batches
 from fundloom.operators.metrics import latest_rows
+from fundloom.operators.skew import broadcast_if_small
 from fundloom.plans.runs import Report, side_by_side
 from fundloom.schemas import BAR_KEY, LATEST_METRICS, METRICS, PRICE_SERIES, SERVING_METRICS, STORE_TABLES, TableSpec
 from fundloom.session import checkpoint
@@ -89,7 +90,8 @@ def sync_changes(source: DataFrame, table: Table) -> int:
     mark = table.create().read().agg(F.max("updated_at").cast("string")).first()[0]
     sent = checkpoint(source.where(F.col("updated_at") >= F.lit(mark).cast("timestamp_ntz")) if mark else source)
     sizes = table.count_by_partition(sent)
-    table.rewrite(lambda stored: _add(stored.join(sent, list(table.spec.keys), "left_anti"), sent), sizes)
+    keys = broadcast_if_small(sent.select(*table.spec.keys))
+    table.rewrite(lambda stored: _add(stored.join(keys, keys.columns, "left_anti"), sent), sizes)
     return sum(sizes.values())
 
 

@@ -22,6 +22,7 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 def assert_close(actual: list, expected: list, rtol: float, atol: float) -> None:
     """Lists of numbers are close, and hold None in the same places."""
+    assert [value is None for value in actual] == [value is None for value in expected]
     np.testing.assert_allclose(np.array(actual, dtype=float), np.array(expected, dtype=float), rtol, atol)
 
 

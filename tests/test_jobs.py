@@ -105,6 +105,21 @@ def test_materializing_writes_back_and_keeps_created_at(spark, lake):
     assert stored == [(100, NOW, LATER), (50, NOW, LATER), (60, LATER, LATER)]
 
 
+def test_refreshing_one_fund_leaves_the_files_of_other_buckets_and_years(spark, lake):
+    store = lake.store
+    store.table(PRICES).replace(frame(spark, PRICES, [bar for ticker in "ABCDEF" for bar in bars(ticker, [10, 11])]))
+    metrics.materialize_metrics(store, NOW)
+    files = {spec.name: set(store.read(spec).inputFiles()) for spec in (PRICES, METRICS)}
+
+    upsert_into(store.table(PRICES), frame(spark, PRICES, bars("A", [9.9], first=400)))
+    metrics.materialize_metrics(store, LATER, tickers=frame(spark, FUNDS, [{"ticker": "A"}]))
+
+    assert set(listed(store.read(METRICS), "ticker", "mdd")) == {("A", -0.1), *((ticker, 0) for ticker in "BCDEF")}
+    assert store.read(METRICS).count() == 13
+    assert files["prices"] < set(store.read(PRICES).inputFiles())
+    assert len(files["metrics"] - set(store.read(METRICS).inputFiles())) == 1 < len(files["metrics"])
+
+
 def test_a_failed_stage_holds_back_the_rest_and_the_run_resumes_there(lake, inputs, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(ingest, "ingest_price_history", stop)

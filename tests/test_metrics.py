@@ -89,6 +89,16 @@ def test_rolling_moments_match_a_rescan_even_after_an_outlier(spark, rows):
     assert got["deviation"][46:50] == [0] * 4
 
 
+def test_identities_that_hold_for_any_positive_prices(spark):
+    prices = [bar for seed in range(20) for bar in bars(str(seed), random_closes(seed, 60, spread=0.008 * seed))]
+    days = metrics.fund_metrics(*market(spark, prices))
+    identities = """
+        mdd <= drawdown AND drawdown <= 0 AND tri_total_return = total_return
+        AND abs(total_return - (adjusted_close / 100 - 1)) < 1e-12
+    """
+    assert days.where(identities).count() == len(prices)
+
+
 def test_a_fund_depends_neither_on_row_order_nor_on_other_funds(spark):
     own, paid = bars("A", random_closes(1, 300)), [dividend("A", 100, 1.5)]
     crowded = market(spark, bars("a", random_closes(2, 280)) + own[::-1], [dividend("B", 100, 9), *paid])
