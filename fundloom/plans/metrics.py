@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import local_time
 from fundloom.functions.numbers import to_stored_decimal
-from fundloom.operators.keyed import stamped
+from fundloom.operators.keyed import pair_up, stamped
 from fundloom.operators.metrics import fund_metrics
 from fundloom.operators.skew import broadcast_if_small
 from fundloom.operators.splits import SPLIT_THRESHOLD
@@ -74,7 +74,9 @@ def upsert_metrics(
     """
 
     def refreshed(stored: DataFrame) -> DataFrame:
-        rows = fresh.join(_of(tickers, stored).select(*BAR_KEY, "created_at"), list(BAR_KEY), "left").select(
+        paired = pair_up(_of(tickers, stored).select(*BAR_KEY, "created_at"), fresh, BAR_KEY)
+        current = paired.where("new IS NOT NULL").select(*BAR_KEY, "new.*", "old.*")
+        rows = current.select(
             *BAR_KEY,
             *(to_stored_decimal(name, kind).alias(name) for name, kind in METRIC_VALUES.items()),
             F.coalesce("created_at", local_time(now)).alias("created_at"),
@@ -82,7 +84,7 @@ def upsert_metrics(
         )
         return rows if tickers is None else rows.unionByName(stored.join(tickers, "ticker", "left_anti"))
 
-    table.create().rewrite(refreshed, partitions)
+    table.create().rewrite(refreshed, partitions, clustered=True)
 
 
 def write_back_adjusted_close(prices: Table, adjusted: DataFrame, now: datetime) -> None:

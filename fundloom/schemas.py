@@ -39,7 +39,8 @@ class TableSpec:
     def layout(self) -> str | None:
         """The SQL expression that gives a row's partition, if the table has any."""
         if self.buckets:
-            return f"pmod(xxhash64(ticker), {self.buckets})"
+            # Shuffles use the same hash, so a task that holds whole funds writes to few buckets.
+            return f"pmod(hash(ticker), {self.buckets})"
         if self.date_column and self.grain != "day":
             return f"trunc({self.date_column}, '{self.grain}')"
         return self.date_column
