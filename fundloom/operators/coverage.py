@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.operators.feeds import NO_DATA, tallies
+from fundloom.operators.deliveries import tallies
+from fundloom.operators.feeds import NO_DATA
 
 # This many empty months in a row mean that a fund has stopped trading.
 EMPTY_STREAK = 2

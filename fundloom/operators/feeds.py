@@ -17,17 +17,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import dates
 from fundloom.functions.numbers import cast_number, looks_like_cash, plain_number, plain_numbers
 from fundloom.functions.payloads import data_list, keep_number_spelling
-from fundloom.operators.keyed import latest_per_key
-from fundloom.schemas import (
-    BAR_KEY,
-    BAR_VALUES,
-    DIVIDEND_FEED,
-    DIVIDEND_KEY,
-    DIVIDENDS,
-    MAX_LENGTHS,
-    PRICE_FEED,
-    QUOTE_FEED,
-)
+from fundloom.schemas import BAR_VALUES, DIVIDEND_FEED, MAX_LENGTHS, PRICE_FEED, QUOTE_FEED
 
 DELIVERY_ORDER = ("batch_seq", "pos")
 NO_DATA = ("failed", "undecodable", "empty")
@@ -141,52 +131,6 @@ def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.where(reason.isNull()).drop("reason")
 
 
-def tallies() -> list[Column]:
-    """Aggregates over parsed rows: responses without data, by status, then bad and good rows."""
-    reason = F.col("reason")
-    return [
-        *(F.count_if(reason == status).alias(status) for status in NO_DATA),
-        F.count_if(reason.isin(*ROW_FAULTS)).alias("rejected_rows"),
-        F.count_if(reason.isNull()).alias("valid_rows"),
-    ]
-
-
-def summed_tallies() -> list[Column]:
-    """Aggregates that add up :func:`tallies` taken earlier."""
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*NO_DATA, "rejected_rows", "valid_rows")]
-
-
-def newest_bars(parsed: DataFrame, *also_by: str) -> DataFrame:
-    """Per ticker and date, the :func:`tallies` and the newest good ``bar``, null if there is none.
-
-    Repeated deliveries collapse before the shuffle, so after this a popular ticker is like any other.
-    """
-    delivery = F.when(F.col("reason").isNull(), F.struct(*DELIVERY_ORDER))
-    bar = F.max_by(F.struct(*DELIVERY_ORDER, *BAR_VALUES), delivery)
-    return parsed.groupBy(*BAR_KEY, *also_by).agg(bar.alias("bar"), *tallies())
-
-
-def merge_same_day_dividends(payments: DataFrame) -> DataFrame:
-    """Merge the payments of one response that share an ex-date.
-
-    Cash adds up before it is rounded, and the name and other dates are those of the first row. A
-    total too large to store is dropped.
-    """
-    total = F.sum("cash").try_cast(DIVIDENDS.columns["cash_dividend"])
-    first = F.min_by(F.struct("short_name", "record_date", "payable_date"), "pos")
-    return (
-        payments.groupBy("batch_seq", *DIVIDEND_KEY)
-        .agg(first.alias("first"), total.alias("cash_dividend"))
-        .where(F.col("cash_dividend").isNotNull())
-        .select("batch_seq", *DIVIDEND_KEY, "first.*", "cash_dividend")
-    )
-
-
-def newest_dividends(parsed: DataFrame) -> DataFrame:
-    """Each ticker and ex-date as its newest response gives it. Deliveries never add up."""
-    return latest_per_key(merge_same_day_dividends(accepted(parsed)), DIVIDEND_KEY, ["batch_seq"])
-
-
 def _bar_cell(name: str) -> Column:
     return F.get("cells", PRICE_FEED.cells.index(name))
 

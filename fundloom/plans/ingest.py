@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from fundloom.operators import feed_audit, feeds
+from fundloom.operators import deliveries, feed_audit, feeds
 from fundloom.operators.coverage import EMPTY_STREAK, empty_month_cutoff
 from fundloom.operators.keyed import latest_per_key, stamped
 from fundloom.plans.runs import Report
@@ -43,28 +43,28 @@ def ingest_price_history(
     ``empty_streak`` empty months in a row end a fund's history; ``None`` loads past any halt.
     """
     parsed = feeds.parse_prices(feeds.requested_between(landing, start, min(end, now.date())))
-    delivered = checkpoint(feeds.newest_bars(parsed, "month").join(funds, "ticker", "left_semi"))
-    bars = delivered.where("valid_rows > 0")
+    delivered = checkpoint(deliveries.tally_bars(parsed, "month").join(funds, "ticker", "left_semi"))
+    before_stop = delivered
     if empty_streak:
-        months = delivered.groupBy("ticker", "month").agg(*feeds.summed_tallies())
+        months = delivered.groupBy("ticker", "month").agg(*deliveries.summed_tallies())
         stops = empty_month_cutoff(months, empty_streak).where("stop_month IS NOT NULL")
-        bars = bars.join(stops, "ticker", "left").where("stop_month IS NULL OR month <= stop_month")
-    winners = checkpoint(latest_per_key(bars.select(*BAR_KEY, "bar.*"), BAR_KEY, feeds.DELIVERY_ORDER))
-    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*feeds.summed_tallies()))
+        before_stop = delivered.join(stops, "ticker", "left").where("stop_month IS NULL OR month <= stop_month")
+    winners = checkpoint(latest_per_key(deliveries.newest_bars(before_stop), BAR_KEY, feeds.DELIVERY_ORDER))
+    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*deliveries.summed_tallies()))
 
 
 def ingest_latest_quotes(store: Layer, landing: DataFrame, now: datetime) -> Report:
     """Load the closing quote of every response, whether or not its ticker is tracked."""
-    delivered = checkpoint(feeds.newest_bars(feeds.parse_quotes(landing)))
-    winners = delivered.where("valid_rows > 0").select(*BAR_KEY, "bar.*")
-    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*feeds.summed_tallies()))
+    delivered = checkpoint(deliveries.tally_bars(feeds.parse_quotes(landing)))
+    winners = deliveries.newest_bars(delivered)
+    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*deliveries.summed_tallies()))
 
 
 def ingest_dividends(store: Layer, landing: DataFrame, now: datetime) -> Report:
     """Load all dividend responses. Same-day cash adds up within a response, never across them."""
     parsed = checkpoint(feeds.parse_dividends(landing))
-    winners = checkpoint(feeds.newest_dividends(parsed))
-    return _load(store.table(DIVIDENDS), stamped(winners, now), parsed.agg(*feeds.tallies()))
+    winners = checkpoint(deliveries.newest_dividends(parsed))
+    return _load(store.table(DIVIDENDS), stamped(winners, now), parsed.agg(*deliveries.tallies()))
 
 
 def quarantine_rejected_rows(store: Layer, landings: feed_audit.Landings) -> None:

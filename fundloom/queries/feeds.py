@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import dates
 from fundloom.functions.numbers import cast_number, plain_number
-from fundloom.operators import coverage, feed_audit, feeds, keyed
+from fundloom.operators import coverage, deliveries, feed_audit, feeds, keyed
 from fundloom.plans import ingest
 from fundloom.queries.common import TRIAL_TIME
 from fundloom.schemas import BAR_KEY, BAR_VALUES, DIVIDEND_FEED, PRICE_FEED, QUOTE_FEED, REJECTED_FEED_ROWS, Feed
@@ -94,7 +94,7 @@ def clean_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def merge_same_day_dividends(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each response's dividends, with the payments that share an ex-date added up."""
-    return feeds.merge_same_day_dividends(clean_dividends(spark, tables))
+    return deliveries.merge_same_day_dividends(clean_dividends(spark, tables))
 
 
 def latest_quote_scan(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
@@ -112,6 +112,13 @@ def union_batches(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def quote_mismatches(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Closing quotes that the monthly history contradicts or has not yet confirmed."""
+    inputs = Inputs.of(spark, tables)
+    quotes, history = feeds.parse_quotes(inputs.landing(QUOTE_FEED)), feeds.parse_prices(inputs.landing(PRICE_FEED))
+    return deliveries.quote_mismatches(quotes, history)
+
+
 def rejected_feed_rows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The quarantine table: every feed row that cleaning drops, with its reason."""
     store = Lake.scratch(spark).store

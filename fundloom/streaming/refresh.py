@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundloom.operators import feeds
+from fundloom.operators import deliveries, feeds
 from fundloom.operators.keyed import stamped, union_batches
 from fundloom.operators.records import newest_price_records
 from fundloom.plans import metrics
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
 from fundloom.plans.workflows import Settings
-from fundloom.schemas import BAR_KEY, DIVIDENDS, METRICS, PRICES, TableSpec
+from fundloom.schemas import DIVIDENDS, METRICS, PRICES, TableSpec
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
@@ -74,9 +74,8 @@ def upsert_price_records(
 def _apply_responses(store: Layer, responses: DataFrame, funds: DataFrame, settings: Settings) -> None:
     last_month = min(settings.end, settings.now.date())
     parsed = feeds.parse_prices(feeds.requested_between(responses.where("is_price"), settings.start, last_month))
-    delivered = feeds.newest_bars(parsed).join(funds, "ticker", "left_semi")
-    bars = delivered.where("valid_rows > 0").select(*BAR_KEY, "bar.*")
-    payments = feeds.newest_dividends(feeds.parse_dividends(responses.where("NOT is_price")))
+    bars = deliveries.newest_bars(deliveries.tally_bars(parsed)).join(funds, "ticker", "left_semi")
+    payments = deliveries.newest_dividends(feeds.parse_dividends(responses.where("NOT is_price")))
 
     def load(spec: TableSpec, winners: DataFrame) -> DataFrame:
         batch = checkpoint(winners.withColumnRenamed("batch_seq", "response_seq"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fundloom.functions.dates import quote_date
-from fundloom.operators import coverage, feed_audit, feeds
+from fundloom.operators import coverage, deliveries, feed_audit, feeds
 from fundloom.schemas import DIVIDEND_LANDING, FUNDS, PRICE_FEED, PRICE_LANDING, QUOTE_LANDING
 from tests.builders import bar_cells, frame, listed, payment_cells, response, tuples
 
@@ -86,7 +86,7 @@ def test_same_day_dividends_add_up_before_rounding(spark):
         payment_cells("113年03月04日", "1", name="x" * 65),
     ]
     payments = feeds.accepted(feeds.parse_dividends(frame(spark, DIVIDEND_LANDING, [response(1, "A", rows)])))
-    merged = listed(feeds.merge_same_day_dividends(payments), "short_name", "record_date", "cash_dividend")
+    merged = listed(deliveries.merge_same_day_dividends(payments), "short_name", "record_date", "cash_dividend")
     assert merged == [(None, date(2024, 1, 4), 0.7501)]
 
 
