@@ -1,13 +1,16 @@
-"""What one task does with two tiles of return series: a matrix product, reduced on the spot.
+"""What one task does with two tiles of return series: matrix products, reduced on the spot.
 
 Each function takes an Arrow table of the funds in one or two tiles, with their ``ticker``, their
 centred unit-length ``series``, the ``tile`` they belong to and the ``partner`` tile they meet here.
-Correlations are handled as whole numbers of 1e-8, so that ties and limits compare exactly.
+Tiles are multiplied ``block_size`` funds at a time, which bounds a task's memory. Correlations are
+handled as whole numbers of 1e-8, so that ties and limits compare exactly.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,54 +21,50 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNITS = 10**8
-_SELF = -2 * _UNITS
+_NO_SCORE = -2 * _UNITS
 
 
-def best_peers(funds: pa.Table, count: int) -> pa.Table:
-    """Each fund's ``count`` best peers in the other tile. Ties go to the lesser ticker."""
-    left, right, scores = _correlate(funds)
-    directions = [(left, right, scores)] + ([] if right is left else [(right, left, scores.T)])
+def best_peers(funds: pa.Table, count: int, block_size: int) -> pa.Table:
+    """Each fund's ``count`` best peers in each block that it meets. Ties go to the lesser ticker."""
     found = []
-    for own, other, matrix in directions:
-        width = len(other)
-        kept = min(count, width)
-        places = np.argpartition(np.arange(width) - matrix * width, kept - 1, axis=1)[:, :kept]
-        rows, columns = np.repeat(np.arange(len(own)), kept), places.ravel()
-        others = matrix[rows, columns] != _SELF
-        found.append(_pairs(own, other, matrix, rows[others], columns[others]))
+    for left, right, scores in _correlations(funds, block_size):
+        found.append(_best_per_row(left, right, scores, count))
+        if right is not left:
+            found.append(_best_per_row(right, left, scores.T, count))
     return pa.concat_tables(found)
 
 
-def local_groups(funds: pa.Table, threshold: float) -> pa.Table:
-    """Each linked fund's number of ``links`` here, and one ``anchor`` fund that it is chained to.
+def local_groups(funds: pa.Table, threshold: float, block_size: int) -> pa.Table:
+    """Each linked fund's number of ``links`` into a block, and an ``anchor`` fund it is chained to.
 
-    This is one row per fund, however many pairs are linked.
+    This is one row per fund and block, however many pairs are linked.
     """
-    left, right, scores = _correlate(funds)
-    rows, columns = np.nonzero(scores >= round(threshold * _UNITS))
-    if right is not left:
-        rows, columns = np.append(rows, columns + len(left)), np.append(columns + len(left), rows)
-        left = pa.concat_tables([left, right])
-    anchors = np.arange(len(left))
-    while (anchors[rows] != anchors[columns]).any():
-        np.minimum.at(anchors, anchors[rows], anchors[columns])
-        anchors = anchors[anchors]
-    links = np.bincount(rows, minlength=len(left))
-    groups = pa.table({"ticker": left["ticker"], "anchor": left["ticker"].take(anchors), "links": links})
-    return groups.filter(links > 0)
-
-
-def new_close_pairs(funds: pa.Table, threshold: float) -> pa.Table:
-    """The pairs at or above ``threshold`` whose ``buckets`` agree in no band before this one."""
-    left, right, scores = _correlate(funds)
-    close = scores >= round(threshold * _UNITS)
-    rows, columns = np.nonzero(np.triu(close) if right is left else close)
-    if len(rows):
-        left_buckets, right_buckets = _matrix(left["buckets"]), _matrix(right["buckets"])
-        for band in range(funds["band"][0].as_py()):
-            unseen = left_buckets[rows, band] != right_buckets[columns, band]
-            rows, columns = rows[unseen], columns[unseen]
-    return _pairs(left, right, scores, rows, columns)
+    found = []
+    for left, right, scores in _correlations(funds, block_size):
+        ones, others = np.nonzero(scores >= round(threshold * _UNITS))
+        tickers = left["ticker"]
+        if right is not left:
+            ones, others = np.append(ones, others + len(left)), np.append(others + len(left), ones)
+            tickers = pa.concat_tables([left, right])["ticker"]
+        links = np.bincount(ones, minlength=len(tickers))
+        anchors = tickers.take(_least_connected(len(tickers), ones, others))
+        found.append(pa.table({"ticker": tickers, "anchor": anchors, "links": links}).filter(links > 0))
+    return pa.concat_tables(found)
+
+
+def new_close_pairs(funds: pa.Table, threshold: float, block_size: int) -> pa.Table:
+    """The pairs at or above ``threshold`` whose ``buckets`` agree in no band before this ``band``."""
+    found = []
+    for left, right, scores in _correlations(funds, block_size):
+        close = scores >= round(threshold * _UNITS)
+        rows, columns = np.nonzero(np.triu(close) if right is left else close)
+        if len(rows):
+            left_buckets, right_buckets = _matrix(left["buckets"]), _matrix(right["buckets"])
+            for band in range(funds["band"][0].as_py()):
+                unseen = left_buckets[rows, band] != right_buckets[columns, band]
+                rows, columns = rows[unseen], columns[unseen]
+        found.append(_pairs(left, right, scores, rows, columns))
+    return pa.concat_tables(found)
 
 
 def hyperplane_signatures(series: pa.Array, bands: int, bits: int, seed: int) -> pa.Array:
@@ -76,20 +75,50 @@ def hyperplane_signatures(series: pa.Array, bands: int, bits: int, seed: int) ->
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * bands, signatures)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 
 
-def _correlate(funds: pa.Table) -> tuple[pa.Table, pa.Table, np.ndarray]:
-    """Both tiles in ticker order, and their correlations. A tile meeting itself is both sides."""
-    funds = funds.sort_by("ticker")
+def _blocks(funds: pa.Table, size: int) -> list[pa.Table]:
+    """A tile in ticker order, cut into blocks. An empty tile is one empty block."""
+    ordered = funds.sort_by("ticker")
+    return [ordered.slice(start, size) for start in range(0, max(len(ordered), 1), size)]
+
+
+def _correlations(funds: pa.Table, block_size: int) -> Iterator[tuple[pa.Table, pa.Table, np.ndarray]]:
+    """Every two blocks that meet here, once, with their correlations. A block may meet itself."""
     side = funds["tile"].to_numpy() - funds["partner"].to_numpy()
-    series = _matrix(funds["series"])
-    scores = np.rint(series[side <= 0] @ series[side >= 0].T * _UNITS).astype(np.int64)
     if side.any():
-        return funds.filter(side < 0), funds.filter(side > 0), scores
-    np.fill_diagonal(scores, _SELF)
-    return funds, funds, np.minimum(scores, scores.T)
+        meetings = product(_blocks(funds.filter(side < 0), block_size), _blocks(funds.filter(side > 0), block_size))
+    else:
+        meetings = combinations_with_replacement(_blocks(funds, block_size), 2)
+    days = len(funds["series"][0])
+    for left, right in meetings:
+        scores = np.rint(_matrix(left["series"], days) @ _matrix(right["series"], days).T * _UNITS).astype(np.int32)
+        if right is left:
+            scores = np.minimum(scores, scores.T)
+            np.fill_diagonal(scores, _NO_SCORE)
+        yield left, right, scores
+
+
+def _best_per_row(own: pa.Table, other: pa.Table, scores: np.ndarray, count: int) -> pa.Table:
+    """Take each row's maximum ``count`` times. The first of equal scores is the lesser ticker's."""
+    remaining, rows = scores.copy(order="C"), np.arange(len(own))
+    found = [_pairs(own, other, scores, rows[:0], rows[:0])]
+    for _ in range(min(count, len(other) - (other is own))):
+        columns = remaining.argmax(axis=1)
+        remaining[rows, columns] = _NO_SCORE
+        found.append(_pairs(own, other, scores, rows, columns))
+    return pa.concat_tables(found)
+
+
+def _least_connected(nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each node, the least node it is connected to. Edges are given in both directions."""
+    least = np.arange(nodes)
+    while (least[ones] != least[others]).any():
+        np.minimum.at(least, least[ones], least[others])
+        least = least[least]
+    return least
 
 
 def _pairs(own: pa.Table, other: pa.Table, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.Table:

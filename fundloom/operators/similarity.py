@@ -24,7 +24,10 @@ from fundloom.operators.skew import broadcast_if_small
 from fundloom.session import checkpoint
 
 LOOKALIKE_CORRELATION = 0.98
-TILE_SIZE = 2048
+
+# Funds multiplied at once, and the most funds in a tile: about 32 MB of correlations or of series.
+BLOCK_SIZE = 2048
+LARGEST_TILE = 16_384
 
 _RINGS = 256
 _BUCKETS_PER_TILE = 16
@@ -56,23 +59,29 @@ def return_series(returns: DataFrame, days: int = TRADING_DAYS, min_returns: int
     )
 
 
-def correlated_peers(series: DataFrame, count: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
+def correlated_peers(
+    series: DataFrame, count: int = 5, tile_size: int | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Each fund's ``count`` most correlated peers, exactly. Ties go to the lesser ticker.
 
     A fund's best peers may be barely closer than the rest, so every tile has to meet every other.
     """
-    tile_count = max(1, math.ceil(series.count() / tile_size))
+    fund_count = series.count()
+    tile_count = max(1, math.ceil(fund_count / (tile_size or _tile_size(series, fund_count))))
     meetings = _all_meetings(series, F.lit(tile_count))
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
     return (
-        _meet(meetings, lambda funds: tiles.best_peers(funds, count), _PAIR_SCHEMA)
+        _meet(meetings, lambda funds: tiles.best_peers(funds, count, block_size), _PAIR_SCHEMA)
         .select("ticker", F.row_number().over(best_first).alias("place"), "peer", "correlation")
         .where(F.col("place") <= count)
     )
 
 
 def lookalike_groups(
-    series: DataFrame, threshold: float = LOOKALIKE_CORRELATION, tile_size: int = TILE_SIZE
+    series: DataFrame,
+    threshold: float = LOOKALIKE_CORRELATION,
+    tile_size: int | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Group the funds that chains of correlations of at least ``threshold`` join, exactly.
 
@@ -81,7 +90,7 @@ def lookalike_groups(
     local = checkpoint(
         _meet(
             _meetings_within_reach(series, threshold, tile_size),
-            lambda funds: tiles.local_groups(funds, threshold),
+            lambda funds: tiles.local_groups(funds, threshold, block_size),
             "ticker string, anchor string, links bigint",
         )
     )
@@ -102,7 +111,7 @@ def approx_lookalike_pairs(
     threshold: float = LOOKALIKE_CORRELATION,
     miss_rate: float = 0.005,
     seed: int = 0,
-    tile_size: int = TILE_SIZE,
+    tile_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Nearly all pairs with a correlation of at least ``threshold``, without comparing every pair.
 
@@ -127,12 +136,18 @@ def approx_lookalike_pairs(
     seats = hashed.select("*", F.posexplode("buckets").alias(*bucket))
     counted = seats.join(broadcast_if_small(seats.groupBy(*bucket).count()), bucket)
     meetings = _all_meetings(counted, F.ceil(F.col("count") / tile_size))
-    pairs = _meet(meetings, lambda funds: tiles.new_close_pairs(funds, threshold), _PAIR_SCHEMA, *bucket)
+    pairs = _meet(meetings, lambda funds: tiles.new_close_pairs(funds, threshold, tile_size), _PAIR_SCHEMA, *bucket)
     return pairs.select(
         F.least("ticker", "peer").alias("ticker_a"), F.greatest("ticker", "peer").alias("ticker_b"), "correlation"
     )
 
 
+def _tile_size(series: DataFrame, fund_count: int) -> int:
+    """Each fund is shipped once per tile, so tiles are as large as leaves each core about four meetings."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    return min(LARGEST_TILE, max(BLOCK_SIZE, math.ceil(fund_count / math.sqrt(8 * cores))))
+
+
 def _meet(meetings: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, *scope: str) -> DataFrame:
     """Run ``compare`` once for every two tiles that are each other's ``partner``."""
     placed = meetings.withColumns({"lesser": F.least("tile", "partner"), "greater": F.greatest("tile", "partner")})
@@ -145,13 +160,15 @@ def _all_meetings(series: DataFrame, tile_count: Column) -> DataFrame:
     return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), tile_count - 1)))
 
 
-def _meetings_within_reach(series: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _meetings_within_reach(series: DataFrame, threshold: float, tile_size: int | None) -> DataFrame:
     """Send each fund only to the tiles that can hold a partner at ``threshold``.
 
     Funds are sorted into rings by their angle to the average fund, and tiles are filled ring by ring.
     By the triangle inequality, partners differ in that angle by no more than the angle between them.
     """
-    if series.count() <= tile_size:
+    fund_count = series.count()
+    tile_size = tile_size or _tile_size(series, fund_count)
+    if fund_count <= tile_size:
         return series.withColumns({"tile": F.lit(0), "partner": F.lit(0)})
 
     sums = series.select(F.posexplode("series")).groupBy("pos").sum("col").collect()

@@ -36,26 +36,26 @@ def correlations(closes):
     return {a: {b: matrix[i, j] for j, b in enumerate(closes) if b != a} for i, a in enumerate(closes)}
 
 
-@pytest.mark.parametrize("tile_size", [2, 10, 1000])
-def test_peers_are_exact_for_any_tiling(series, correlations, tile_size):
+@pytest.mark.parametrize("tile_size, block_size", [(2, 100), (15, 4), (None, 100)])
+def test_peers_are_exact_for_any_tiling(series, correlations, tile_size, block_size):
     expected = [
         (ticker, place, peer, approx(peers[peer], abs=1e-12))
         for ticker, peers in correlations.items()
         for place, peer in enumerate(sorted(peers, key=lambda peer: (-peers[peer], peer))[:5], 1)
     ]
-    found = similarity.correlated_peers(series, tile_size=tile_size)
+    found = similarity.correlated_peers(series, tile_size=tile_size, block_size=block_size)
     assert listed(found, "ticker", "place", "peer", "correlation") == expected
 
 
-@pytest.mark.parametrize("tile_size", [3, 1000])
-def test_groups_are_exact_for_any_tiling(series, correlations, tile_size):
+@pytest.mark.parametrize("tile_size, block_size", [(3, 100), (15, 4), (None, 100)])
+def test_groups_are_exact_for_any_tiling(series, correlations, tile_size, block_size):
     links = {a: {b for b, value in peers.items() if value >= 0.98} for a, peers in correlations.items()}
     groups = {ticker: {ticker} for ticker in links}
     for _ in links:
         groups = {ticker: group.union(*(links[member] for member in group)) for ticker, group in groups.items()}
     assert len(groups["CHAIN0"]) == 10 and len(links["CHAIN0"]) == 1
 
-    found = similarity.lookalike_groups(series, tile_size=tile_size)
+    found = similarity.lookalike_groups(series, tile_size=tile_size, block_size=block_size)
     expected = [(ticker, min(group), len(group), len(links[ticker])) for ticker, group in groups.items()]
     assert listed(found, "ticker", "group_ticker", "group_size", "links") == expected
 
