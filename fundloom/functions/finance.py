@@ -7,7 +7,6 @@ the calendar (about 252 rows a year) however large the tables grow.
 from __future__ import annotations
 
 import math
-from functools import cache
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,19 +15,16 @@ TRADING_DAYS = 252
 CALENDAR_DAYS = 365
 
 
-@cache
 def by_day() -> WindowSpec:
     """Each fund's rows in date order."""
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
-@cache
 def so_far() -> WindowSpec:
     """Each fund's rows from its first through the current one."""
     return by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-@cache
 def whole_history() -> WindowSpec:
     """All of each fund's rows. The ordering lets it share a pass with the other windows."""
     return by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

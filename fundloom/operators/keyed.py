@@ -76,7 +76,7 @@ def upsert(
     changes = [takes[name] & F.expr(f"NOT new.`{name}` <=> old.`{name}`") for name in values]
     if "revised" in batch.columns:
         changes.append(applies & F.col("new.revised"))
-    takes |= {"created_at": is_new, "updated_at": reduce(or_, changes, is_new)}
+    takes |= {"created_at": is_new, "updated_at": reduce(or_, changes, is_new), newer_by: applies}
 
     def merged(name: str) -> Column:
         kept = F.col(name if name in keys else f"old.{name}")
