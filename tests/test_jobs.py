@@ -20,6 +20,7 @@ from fundloom.schemas import (
     PRICE_FEED,
     PRICE_LANDING,
     PRICES,
+    REJECTED_FEED_ROWS,
     SERVING_METRICS,
     STORE_TABLES,
 )
@@ -86,7 +87,7 @@ def test_price_load_reports_what_it_did_and_a_rerun_changes_nothing(lake, inputs
 def test_quarantining_again_adds_no_repeats(lake, inputs):
     for _ in range(2):
         ingest.quarantine_rejected_rows(lake.store, [(PRICE_FEED, inputs.landing(PRICE_FEED))])
-    assert listed(lake.store.read(ingest.REJECTED_FEED_ROWS), "batch_seq", "reason") == [(1, "not_list")]
+    assert listed(lake.store.read(REJECTED_FEED_ROWS), "batch_seq", "reason") == [(1, "not_list")]
 
 
 def test_materializing_writes_back_and_keeps_created_at(spark, lake):
