@@ -73,6 +73,8 @@ class Inputs:
             table = layer.table(spec)
             if not self.store:
                 table.create(adopt=self.path(spec))
+            elif not self.store.table(spec).exists():
+                table.create()
             elif not table.exists():
                 table.replace(self.read(spec))
 
