@@ -28,6 +28,11 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def run_bounds(column: np.ndarray) -> np.ndarray:
+    """The bounds between the runs of equal values."""
+    return np.append(np.flatnonzero(starts_run(column)), len(column))
+
+
 def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of each list as one binary value."""
     offsets = pa.array(np.asarray(bounds, np.int64) * values.itemsize, pa.int32())

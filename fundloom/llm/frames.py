@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.skew import broadcast_if_small
 from fundloom.session import checkpoint
 
 
@@ -49,12 +50,21 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def deal_to_tiles(rows: DataFrame, slices: Column, spread_by: Sequence[str]) -> DataFrame:
-    """Cut each group into ``slices``, and copy each row to the tiles in which its slice meets another.
+def oversized_groups(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
+    """The groups that weigh more than ``capacity``, and how many ``slices`` to cut each into."""
+    slices = rows.groupBy(group).agg(F.ceil(F.sum(weight) / capacity).alias("slices"))
+    return broadcast_if_small(slices.where("slices > 1"))
+
+
+def deal_to_tiles(rows: DataFrame, oversized: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Cut the ``oversized`` groups into slices, and copy each row to the tiles where its slice meets another.
 
     Adds ``slice`` and the tile's two slices, ``low`` and ``high``. Any two rows of a group then share a
-    tile, and no tile holds more than two slices. A group of one slice is one tile, and is not copied.
+    tile, and no tile holds more than two slices. Every other group is one tile, and is not copied.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*spread_by), slices))
+    slices = F.coalesce("slices", F.lit(1))
+    sliced = rows.join(oversized, oversized.columns[0], "left")
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(*spread_by), slices))
     met = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}).drop("other")
+    tiles = met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    return tiles.drop("slices", "other")

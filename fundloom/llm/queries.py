@@ -6,15 +6,22 @@ import os
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import from_blobs
 from fundloom.llm.digest_index import DigestIndex
+from fundloom.llm.identifiers import KINDS
+from fundloom.llm.language import LanguageModel
+from fundloom.llm.line_dedup import remove_repeated_lines
+from fundloom.llm.main_text import extract_main_text
 from fundloom.llm.mixing import Mix, cycled_weights
+from fundloom.llm.ngram_join import jaccard_components
 from fundloom.llm.packing import pack_documents
+from fundloom.llm.personal_data import find_personal_data, spans_as_text
 from fundloom.llm.token_files import TokenDataset
 from fundloom.llm.tokens import Vocabulary, checksums
+from fundloom.llm.vector_search import VectorIndex, quantized
 from fundloom.session import scratch_folder
 
 SEQUENCE_CAPACITY = 1024
@@ -33,6 +40,24 @@ def training_mix() -> Mix:
     return Mix(cycled_weights([5, 2, 1]), share=1.5, max_epochs=2)
 
 
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies and number of links, on 4-word shingles at a similarity of 0.85."""
+    return jaccard_components(read_table(spark, folder, "documents"), width=4, similarity=0.85)
+
+
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and markup."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labels. The rest are marked as held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text, white space aside, after a delivery to a new digest index."""
     return DigestIndex.scratch(spark).add(read_table(spark, folder, "documents"))
@@ -57,6 +82,17 @@ def with_checksum(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", crc, "sequence_id", "offset", "ids")
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose words reach a similarity of 0.8 with an earlier line's."""
+    return remove_repeated_lines(read_table(spark, folder, "documents"), similarity=0.8)
+
+
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 1024).alias("vector"))
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place, size and checksum, as read back from freshly written Arrow token files."""
     vocabulary = _vocabulary(tokenizer_dir, "word_bpe_49k.json", end_id=1)
@@ -69,5 +105,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return training_mix().plan(read_table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much provable personal data it holds, a digest of those spans, and all spans found."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spans_as_text(spans_of(*KINDS)), 256).alias("base_sha256"),
+        spans_as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def _vocabulary(tokenizer_dir: str | None, file: str, end_id: int) -> Vocabulary:
     return Vocabulary.from_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], file), end_id, by_word=True)

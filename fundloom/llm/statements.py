@@ -13,3 +13,47 @@ SELECT doc_id,
        text_sha256
 FROM digests
 """
+
+NGRAM_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+           ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id GROUP BY ALL
+    ) JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared >= 85 * (a.size + b.size - shared)
+), reached(doc_id, target) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON one = target
+)
+SELECT doc_id, size AS n_shingles,
+       (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
+TOP_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), products AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_inner_product(asking.vector, other.vector)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
+    WHERE asking.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM products QUALIFY rank <= 10
+"""
