@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,20 +13,19 @@ from fundloom.session import checkpoint
 
 FEATURES = ("vol_252", "sharpe_252d", "mdd", "dividend_yield_12m")
 
-_FUNDS_PER_TASK = 100_000
 # k-means starts again, up to this often, while a cluster is empty or too much variance is left.
 _STARTS = 10
 _ACCEPTABLE_VARIANCE_LEFT = 0.6
 
 
-def cluster_funds(metrics: DataFrame, funds: DataFrame, clusters: int = 4) -> DataFrame:
-    """Give each fund with a current Sharpe ratio a ``cluster_no``, by k-means on standardized features."""
-    latest = checkpoint(
-        latest_rows(metrics).where(F.col("sharpe_252d").isNotNull()).select("ticker", *FEATURES).fillna(0.0)
-    )
-    # A layout that depends only on the funds makes the seeded start, and so the result, repeatable.
-    tasks = max(1, math.ceil(latest.count() / _FUNDS_PER_TASK))
-    latest = checkpoint(latest.repartition(tasks, "ticker").sortWithinPartitions("ticker"))
+def cluster_funds(metrics: DataFrame, funds: DataFrame, clusters: int = 4, partitions: int = 8) -> DataFrame:
+    """Give each fund with a current Sharpe ratio a ``cluster_no``, by k-means on standardized features.
+
+    k-means runs in ``partitions`` tasks; allow one per few million funds. The seeded start depends on that
+    number and on the funds alone, so equal settings give equal clusters on any cluster.
+    """
+    latest = latest_rows(metrics).where(F.col("sharpe_252d").isNotNull()).select("ticker", *FEATURES).fillna(0.0)
+    latest = checkpoint(latest.repartition(partitions, "ticker").sortWithinPartitions("ticker"))
     count, means, deviations = latest.agg(
         F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*(deviation(F.col(name)) for name in FEATURES))
     ).first()

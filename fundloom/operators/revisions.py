@@ -56,10 +56,10 @@ def _entries(rows: DataFrame, *extra: str) -> DataFrame:
 
 
 def _versions(entries: DataFrame, heavy: DataFrame) -> DataFrame:
-    heavy = checkpoint(heavy)
     if heavy.isEmpty():
         return _ordinary_versions(entries)
-    ordinary, crowded = (entries.join(F.broadcast(heavy), list(BAR_KEY), how) for how in ("left_anti", "left_semi"))
+    entries = checkpoint(entries)
+    ordinary, crowded = (entries.join(heavy, list(BAR_KEY), how) for how in ("left_anti", "left_semi"))
     return _ordinary_versions(ordinary).unionByName(_crowded_versions(crowded))
 
 

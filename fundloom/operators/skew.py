@@ -10,9 +10,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.session import checkpoint
+from fundloom.session import checkpoint, shuffle_partitions
 
-MAX_HEAVY_KEYS = 1000
+# The most narrow rows that are ever marked for broadcast.
+BROADCAST_ROWS = 200_000
 
 _RANGE_BLOCKS = 1000
 _QUANTILE_STEPS = 1000
@@ -23,13 +24,20 @@ _SORTABLE_VALUES = 20 * _QUANTILE_STEPS
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
-    """The keys with more than ``more_than`` rows and their ``row_count``, for special handling.
+    """All keys with more than ``more_than`` rows and their ``row_count``, computed once and ready to join."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return broadcast_if_small(counts.where(F.col("row_count") > more_than))
+
 
-    At most ``MAX_HEAVY_KEYS`` are listed, so the result is safe to broadcast. A key that misses the
-    list holds under a thousandth of the rows and is handled, just as exactly, the ordinary way.
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per ``key``, however many of them share a key.
+
+    The rows of a key are dealt over all partitions by ``spread_by``. The table's row is copied only to
+    the partitions that ask for it, so ordinary keys cost no copies. ``rows`` is read twice.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > more_than).orderBy(F.desc("row_count"), *keys).limit(MAX_HEAVY_KEYS)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
+    answers = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
 def with_range_block(rows: DataFrame, order: str) -> DataFrame:
@@ -80,7 +88,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, largest_grou
     return ranked.groupBy(*keys).agg(((lower_middle + upper_middle) / 2).alias("median"))
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 200_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute narrow ``rows`` once, and mark them for broadcast if their count allows it.
 
     Spark cannot foresee how small an aggregate is, and would first shuffle the join's large side.

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.schemas import DIVIDENDS, FEEDS, FUNDS, PRICES, Feed, TableSpec
-from fundloom.sources.files import Folder
+from fundloom.session import shuffle_partitions
 from fundloom.sources.lake import Lake, Layer
 
-# Spark cuts no file into scan tasks smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class Inputs:
     """Reads the tables of one folder with their declared schemas.
 
     With a ``store``, prices and dividends come from there instead, as the jobs last left them.
+
+    Decoding a response costs far more than shuffling it, so landings are first dealt evenly over the
+    shuffle partitions. Turn ``spread_landings`` off for landings that already lie in many even files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, store: Layer | None = None):
+    def __init__(self, spark: SparkSession, folder: str, store: Layer | None = None, spread_landings: bool = True):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.store = store
+        self.spread_landings = spread_landings
 
     @classmethod
     def of(cls, spark: SparkSession, tables: Tables) -> Inputs:
@@ -53,16 +54,9 @@ class Inputs:
         return self.read(DIVIDENDS)
 
     def landing(self, feed: Feed) -> DataFrame:
-        """All landed responses of a feed.
-
-        Decoding a response costs far more than reading it. A landing too small to give every core
-        a scan task is therefore spread out first; a larger one is decoded where it is read.
-        """
+        """All landed responses of a feed."""
         responses = self.read(feed.landing)
-        cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self.path(feed.landing)).size() < cores * _SMALLEST_SPLIT_BYTES:
-            return responses.repartition(cores, "batch_seq")
-        return responses
+        return responses.repartition(shuffle_partitions(responses), "batch_seq") if self.spread_landings else responses
 
     def landings(self) -> list[tuple[Feed, DataFrame]]:
         return [(feed, self.landing(feed)) for feed in FEEDS]

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from fundloom.queries.catalog import all_queries
+from fundloom.schemas import PRICE_FEED
+from fundloom.sources.inputs import Inputs
 
 
 @pytest.fixture
@@ -63,3 +65,14 @@ def test_selected_days_are_summarized_where_they_are_joined(plan_of, name):
     first_join = next(at for at, step in enumerate(steps(plan)) if step.endswith("Join"))
     assert "Exchange" not in steps(plan)[:first_join]
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("spread", [True, False])
+def test_the_feed_plan_follows_its_setting_and_not_the_size_of_the_landing(spark, tmp_path, capsys, spread):
+    for size in (1, 1 << 30):
+        (tmp_path / str(size)).mkdir()
+        # Planning reads only the file's size, so it needs no content.
+        with open(tmp_path / str(size) / "price_landing.parquet", "wb") as landing:
+            landing.truncate(size)
+        Inputs(spark, tmp_path / str(size), spread_landings=spread).landing(PRICE_FEED).explain()
+        assert steps(capsys.readouterr().out).count("Exchange") == spread

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from fundloom.operators import skew
+from fundloom.operators import dashboard, skew
 from fundloom.operators.components import component_roots
-from tests.builders import listed, tuples
+from fundloom.schemas import PRICES, SELECTIONS
+from tests.builders import bars, frame, listed, tuples
 
 
 def test_median_is_exact_for_any_shape_of_group(spark):
@@ -42,3 +44,20 @@ def test_components_follow_long_chains_in_any_order(spark):
     roots = component_roots(tuples(spark, "a int, b int", edges))
     expected = sorted((node, min(nodes)) for nodes in components for node in nodes if node != min(nodes))
     assert listed(roots, "node", "root") == expected
+
+
+def test_every_popular_fund_is_sharded_however_many_there_are(spark):
+    tickers = [f"T{number}" for number in range(1200)]
+    selections = frame(spark, SELECTIONS, [{"filter_id": number, "tickers": tickers} for number in range(12)])
+    days = frame(spark, PRICES, [bar for ticker in tickers for bar in bars(ticker, [1])])
+    selected = dashboard.select_days(selections, days, per_shard=3)
+    spread = selected.groupBy("ticker").agg(F.count("*").alias("rows"), (F.count_distinct("shard") > 1).alias("split"))
+    assert listed(spread, "rows", "split") == [(12, True)] * len(tickers)
+
+
+def test_a_salted_join_equals_the_plain_one(spark):
+    rows = tuples(spark, "id int, key string", enumerate(["hot"] * 500 + ["cold", "unknown", None]))
+    table = tuples(spark, "key string, value int", [("hot", 1), ("cold", 2), ("unused", 3)])
+    for how in ("inner", "left"):
+        joined = skew.salted_join(rows, table, "key", "id", how)
+        assert listed(joined, "id", "value") == listed(rows.join(table, "key", how), "id", "value")
