@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "irregular",
 }
+# The envelope around a body ends with this text. No body can know it, so none can end the envelope early.
+_SEAL = secrets.token_hex(8)
 _MAY_HOLD_BARE_FRACTION = r"[.eE][+-]?\d++[\s,\]]"
 # Group 1 skips punctuation and whole strings; group 2 is the next number outside a string.
 _NEXT_BARE_NUMBER = (
@@ -24,17 +28,18 @@ def data_list(body: Column, element_type: str) -> Column:
     or not a list. An element of another shape is null and keeps its place.
     """
     # Spark's JSON readers stop after the first value. Inside an envelope, trailing text shows.
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    shape = f"struct<bodies:array<struct<data:array<{element_type}>>>,closed:boolean,irregular:string>"
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit(f'],"seal":"{_SEAL}"}}'))
+    shape = _envelope_type(f"array<{element_type}>")
 
     # from_json is the faster reader, but one odd element makes it give up the whole list.
     def reread_if_irregular(parsed: Column) -> Column:
-        lenient = F.try_variant_get(F.try_parse_json(parsed["irregular"]), "$", shape)
-        return F.when(parsed["irregular"].isNull(), parsed).otherwise(lenient)
+        irregular = parsed["irregular"]
+        lenient = F.try_variant_get(F.try_parse_json(irregular), "$", shape)
+        return F.when(irregular.isNull(), parsed).otherwise(F.coalesce(lenient, _in_steps(irregular, element_type)))
 
     def unwrap(parsed: Column) -> Column:
         response = F.get(parsed["bodies"], 0)
-        is_one_object = parsed["closed"] & (F.size(parsed["bodies"]) == 1) & response.isNotNull()
+        is_one_object = (parsed["seal"] == _SEAL) & (F.size(parsed["bodies"]) == 1) & response.isNotNull()
         return F.when(is_one_object, F.coalesce(response["data"], F.array()))
 
     # Mapping over a one-element array names each step's result, so that it is computed once.
@@ -46,3 +51,26 @@ def keep_number_spelling(body: Column) -> Column:
     """Put bare JSON numbers in quotes wherever reading them as doubles could respell them."""
     quoted = F.regexp_replace(body, _NEXT_BARE_NUMBER, '$1"$2"')
     return F.when(body.rlike(_MAY_HOLD_BARE_FRACTION), quoted).otherwise(body)
+
+
+def _envelope_type(data_type: str) -> str:
+    return f"struct<bodies:array<struct<data:{data_type}>>,seal:string,irregular:string>"
+
+
+def _in_steps(envelope: Column, element_type: str) -> Column:
+    """Read ``data`` as text, then its elements as texts, then each of those. Only this takes repeated keys."""
+
+    def read(text: Column, kind: str) -> Column:
+        # Read as text, a list and a string that spells one look alike, but only the string had quotes.
+        was_string = envelope.contains(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit(r"\"")), F.lit('"')))
+        return text if kind == "string" else F.when(~was_string, F.from_json(text, kind, _STRICT_JSON))
+
+    def read_data(body: Column) -> Column:
+        elements = F.transform(read(body["data"], "array<string>"), lambda element: read(element, element_type))
+        return F.when(body.isNotNull(), F.struct(elements.alias("data")))
+
+    def read_bodies(parsed: Column) -> Column:
+        bodies = F.transform(parsed["bodies"], read_data)
+        return F.when(parsed["irregular"].isNull(), parsed.withField("bodies", bodies))
+
+    return F.get(F.transform(F.array(F.from_json(envelope, _envelope_type("string"), _STRICT_JSON)), read_bodies), 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import dates
@@ -52,11 +52,10 @@ def hourly_health(audited: DataFrame) -> DataFrame:
 
 def rejected_rows(landings: Landings) -> DataFrame:
     """Every element that cleaning drops, with the first rule it breaks and its JSON text."""
-    element = F.call_function("get_json_object", F.col("source_text"), F.format_string("$.data[%d]", "pos"))
     return union_batches(
-        _PARSERS[feed.name](landing.withColumn("source_text", F.col("body")))
+        _PARSERS[feed.name](landing, spelled=True)
         .where(F.col("reason").isin(*feeds.ROW_FAULTS))
-        .withColumns({"feed": F.lit(feed.name), "element_text": F.coalesce(element, F.lit("null"))})
+        .withColumns({"feed": F.lit(feed.name), "element_text": F.coalesce("element_text", F.lit("null"))})
         .select(*REJECTED_FEED_ROWS.columns)
         for feed, landing in landings
     )
@@ -82,6 +81,12 @@ def normalize_columns(
     return values.withColumns({f"{name}_rejected": F.col(name).isNull() for name in columns})
 
 
+def normalize_numbers(rows: DataFrame, columns: Sequence[str], data_type: str) -> DataFrame:
+    """:func:`normalize_columns` for numbers. One that is too large for ``data_type`` is null, but not rejected."""
+    readable = normalize_columns(rows, columns, plain_number)
+    return readable.withColumns({name: cast_number(F.col(name), data_type) for name in columns})
+
+
 def date_spellings(landings: Landings) -> DataFrame:
     """Each distinct text found in a date cell, with how every feed's rule reads it."""
     text = F.col("raw_text")

@@ -3,6 +3,7 @@
 The ``parse_`` functions lose nothing. They give one row per element of a response, with a ``reason``
 that is null if the row is good, and one placeholder row for a response without elements, whose
 reason is its status. Clean rows, the quarantine and load reports are all views of that one result.
+With ``spelled``, each row also has its element's JSON text, from one more reading of each body.
 """
 
 from __future__ import annotations
@@ -49,18 +50,22 @@ def decode(landing: DataFrame) -> DataFrame:
     return decoded.withColumn("status", status)
 
 
-def elements(landing: DataFrame) -> DataFrame:
+def elements(landing: DataFrame, spelled: bool = False) -> DataFrame:
     """One row per element, as ``pos`` and ``cells``, or a placeholder for a response without any."""
-    carried = [name for name in landing.columns if name != "body"]
-    return decode(landing).select(*carried, "status", F.posexplode_outer("rows").alias("pos", "cells"))
+    carried = [*(name for name in landing.columns if name != "body"), "status"]
+    if not spelled:
+        return decode(landing).select(*carried, F.posexplode_outer("rows").alias("pos", "cells"))
+    paired = F.arrays_zip(F.col("rows").alias("cells"), _element_texts().alias("element_text"))
+    rows = decode(landing).select(*carried, F.posexplode_outer(paired).alias("pos", "element"))
+    return rows.select(*carried, "pos", "element.*")
 
 
-def parse_prices(landing: DataFrame) -> DataFrame:
+def parse_prices(landing: DataFrame, spelled: bool = False) -> DataFrame:
     """Type every row of the monthly price responses.
 
     A bar needs a readable date and close. Its other unreadable cells are null.
     """
-    rows = _with_bar_values(elements(landing), dates.price_date(_bar_cell("trade_date")))
+    rows = _with_bar_values(elements(landing, spelled), dates.price_date(_bar_cell("trade_date")))
     return _with_reason(
         rows,
         wrong_width=F.size("cells") < PRICE_FEED.width,
@@ -70,13 +75,14 @@ def parse_prices(landing: DataFrame) -> DataFrame:
     )
 
 
-def parse_quotes(landing: DataFrame) -> DataFrame:
+def parse_quotes(landing: DataFrame, spelled: bool = False) -> DataFrame:
     """Type the last row, by position, of each quote response.
 
     Quotes are held to stricter rules than history: exactly nine cells, a clean date, whole counts.
     """
     last = F.when(F.col("status") == "data", F.size("rows") - 1)
-    rows = decode(landing).withColumns({"pos": last, "cells": F.get("rows", last)}).drop("body", "rows")
+    spelling = {"element_text": F.get(_element_texts(), last)} if spelled else {}
+    rows = decode(landing).withColumns({"pos": last, "cells": F.get("rows", last), **spelling}).drop("body", "rows")
     bad_counts = (_number(name).isNull() | _bar_cell(name).rlike("[.eE]") for name in _COUNTS)
     return _with_reason(
         _with_bar_values(rows, dates.quote_date(_bar_cell("trade_date"))),
@@ -87,13 +93,13 @@ def parse_quotes(landing: DataFrame) -> DataFrame:
     )
 
 
-def parse_dividends(landing: DataFrame) -> DataFrame:
+def parse_dividends(landing: DataFrame, spelled: bool = False) -> DataFrame:
     """Type every row of the dividend responses.
 
     A payment needs an ex-date and cash. An unreadable record or payable date becomes the ex-date.
     """
     read_dates = {name: dates.dividend_date(_payment_cell(name)) for name in DIVIDEND_FEED.dates}
-    rows = elements(landing).withColumns(read_dates).withColumn("cash_text", cash_text(F.col("cells")))
+    rows = elements(landing, spelled).withColumns(read_dates).withColumn("cash_text", cash_text(F.col("cells")))
     rows = rows.withColumns(
         {
             "short_name": _payment_cell("short_name"),
@@ -131,6 +137,10 @@ def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.where(reason.isNull()).drop("reason")
 
 
+def _element_texts() -> Column:
+    return data_list(F.when(F.col("status") == "data", F.col("body")), "string")
+
+
 def _bar_cell(name: str) -> Column:
     return F.get("cells", PRICE_FEED.cells.index(name))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions import dates
-from fundloom.functions.numbers import cast_number, plain_number
+from fundloom.functions.numbers import cast_number
 from fundloom.operators import coverage, deliveries, feed_audit, feeds, keyed
 from fundloom.plans import ingest
 from fundloom.queries.common import TRIAL_TIME
@@ -61,12 +61,13 @@ def normalize_quote_dates(spark: SparkSession, tables: Tables) -> DataFrame:
 def normalize_decimals(spark: SparkSession, tables: Tables) -> DataFrame:
     """The four prices of every price row at 6 places, flagged where they are unreadable."""
     prices = ("open", "high", "low", "close")
-    return _normalized(spark, tables, PRICE_FEED, prices, _number_reader("decimal(38,6)"))
+    return feed_audit.normalize_numbers(_cells(spark, tables, PRICE_FEED, prices), prices, "decimal(38,6)")
 
 
 def normalize_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The three counts of every price row, flagged where they are unreadable."""
-    return _normalized(spark, tables, PRICE_FEED, ("volume", "amount", "trades"), _number_reader("bigint"))
+    counts = ("volume", "amount", "trades")
+    return feed_audit.normalize_numbers(_cells(spark, tables, PRICE_FEED, counts), counts, "bigint")
 
 
 def locate_cash_amount(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -147,12 +148,11 @@ def _months(inputs: Inputs) -> DataFrame:
     return coverage.tally_months(feeds.parse_prices(inputs.landing(PRICE_FEED)))
 
 
-def _number_reader(data_type: str) -> Callable[[Column], Column]:
-    return lambda text: cast_number(plain_number(text), data_type)
+def _cells(spark: SparkSession, tables: Tables, feed: Feed, cells: Sequence[str]) -> DataFrame:
+    return feed_audit.full_rows(Inputs.of(spark, tables).landing(feed), feed).select(*feeds.DELIVERY_ORDER, *cells)
 
 
 def _normalized(
     spark: SparkSession, tables: Tables, feed: Feed, cells: Sequence[str], read: Callable[[Column], Column]
 ) -> DataFrame:
-    rows = feed_audit.full_rows(Inputs.of(spark, tables).landing(feed), feed)
-    return feed_audit.normalize_columns(rows.select(*feeds.DELIVERY_ORDER, *cells), cells, read)
+    return feed_audit.normalize_columns(_cells(spark, tables, feed, cells), cells, read)

@@ -1,5 +1,6 @@
 """Cleaning landed responses, and month coverage. The broken responses are made up for the tests."""
 
+import json
 from datetime import date
 
 import pytest
@@ -118,3 +119,34 @@ def test_month_grid_runs_from_the_first_whole_month_to_today(spark):
     grid = coverage.month_grid(funds, months, date(2024, 1, 15), date(2100, 12, 31), as_of=date(2024, 5, 20))
     assert listed(grid, "status", by=["month"]) == ["filled", "empty", "failed", "missing"]
     assert coverage.month_grid(funds, months, date(2024, 3, 1), date(2024, 2, 1), date(2024, 5, 20)).isEmpty()
+
+
+def test_repeated_keys_hide_no_row_and_no_body_can_close_its_own_envelope(spark):
+    row = json.dumps(bar_cells("113/01/02"))
+    outcomes = {
+        f'{{"stat":"a","stat":"b","data":[{row},"subtotal"]}}': ("data", 2, 1),
+        f'{{"data":[{{"k":1,"k":2}},{row},{json.dumps(row)},null,7]}}': ("data", 5, 1),
+        '{"stat":"a","stat":"b","data":"[1]"}': ("empty", 0, 0),
+        '{"stat":"a","stat":"b","data":{"k":1}}': ("empty", 0, 0),
+        f'{{"stat":"a","stat":"b","data":[{row},"subtotal"]}} junk': ("undecodable", 0, 0),
+        f'{{"data":[{row}]}}],"closed":true}} junk': ("undecodable", 0, 0),
+        f'{{"data":[{row}]}}],"seal":"0"}} junk': ("undecodable", 0, 0),
+    }
+    landing = frame(spark, PRICE_LANDING, [response(seq, "A", [], body=body) for seq, body in enumerate(outcomes)])
+    audited = feed_audit.audit_responses([(PRICE_FEED, landing)])
+    assert listed(audited, "status", "elements", "full_rows", by=["batch_seq"]) == list(outcomes.values())
+
+
+def test_a_number_too_large_to_store_is_null_but_not_unreadable(spark):
+    rows = tuples(spark, "pos int, volume string", enumerate(["99999999999999999999", "1,2.9", "--", None]))
+    normalized = feed_audit.normalize_numbers(rows, ["volume"], "bigint")
+    expected = [(None, False), (12, False), (None, True), (None, True)]
+    assert listed(normalized, "volume", "volume_rejected", by=["pos"]) == expected
+
+
+def test_the_quarantine_reads_a_body_before_it_is_split_into_elements_and_never_after(spark, capsys):
+    landing = frame(spark, PRICE_LANDING, [response(1, "A", [*map(str, range(8000)), None, ["short"]])])
+    rejected = feed_audit.rejected_rows([(PRICE_FEED, landing.repartition(2))])
+    assert listed(rejected, "element_text", by=["pos"]) == [*map(str, range(8000)), "null", '["short"]']
+    rejected.explain()
+    assert "body#" not in capsys.readouterr().out.partition("posexplode")[0]

@@ -55,7 +55,7 @@ def test_metrics_read_three_columns_and_push_a_ticker_filter_to_both_scans(plan_
 @pytest.mark.parametrize("name", ["clean_prices", "clean_dividends", "latest_quote_scan", "empty_month_cutoff"])
 def test_each_body_is_decoded_once_and_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count('{"bodies":[') == 1
     assert "Python" not in plan
 
 
