@@ -17,6 +17,8 @@ from fundloom.schemas import BAR_KEY
 UNUSUAL_SCORE = 8.0
 
 _JUMP = math.log(1.2)
+# Splits that are no whole multiple: 5 for 4, 4 for 3, 3 for 2 and 5 for 2.
+_FRACTIONS = (5 / 4, 4 / 3, 3 / 2, 5 / 2)
 # The log move that stands for a close of zero: about the smallest storable price after a usual one.
 _VANISHED = -10.0
 # Quartiles of a normal distribution lie this many deviations apart.
@@ -28,10 +30,13 @@ def score_days(detected: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame
     """Give every day a ``score`` in robust standard deviations, and a ``finding``.
 
     * typo: a close that is not positive, or a jump undone the next day (the typo_rebound).
-    * split: taken as a split and close to a whole multiple. Only what is left over is scored.
-    * erased_move: taken as a split, but far from any whole multiple, as a crash would be.
-    * missed_split: close to a whole multiple, but on an ex-date or outside the band.
+    * unconfirmed_jump: a jump on a fund's newest day, which only the next close can tell from a typo.
+    * split: taken as a split and close to a usual split ratio. Only what is left over is scored.
+    * erased_move: taken as a split, but far from any such ratio, as a crash would be.
+    * missed_split: close to such a ratio, but too small, on an ex-date or outside the band.
     * unusual_move, unusual_volume: at least ``unusual`` deviations from the fund's median.
+
+    A crash that happens to match a ratio passes for a split. Only the units in issue can show that.
     """
     worth = (F.col("close") + F.col("cash")).cast("double")
     move = F.when(F.col("close") <= 0, _VANISHED).otherwise(F.log(F.try_divide(worth, F.col("previous_close"))))
@@ -40,9 +45,13 @@ def score_days(detected: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame
     days = _with_usual(days, "log_volume", least_spread=0.1, spread_if_new=1.0)
 
     size = F.abs("move")
-    multiple = F.greatest(F.round(F.exp(size)), F.lit(2))
-    leftover = F.signum("move") * (size - F.log(multiple))
-    is_whole = (size >= _JUMP) & (F.abs(leftover) <= F.greatest(4 * F.col("move_spread"), F.lit(0.03)))
+    off_whole = F.abs(size - F.log(F.greatest(F.round(F.exp(size)), F.lit(2))))
+    off_fraction = F.least(*(F.abs(size - math.log(fraction)) for fraction in _FRACTIONS))
+    leftover = F.least(off_whole, off_fraction)
+    # Fractions lie close together, so they have to fit more closely than whole multiples.
+    spread = F.col("move_spread")
+    fits_whole = off_whole <= F.greatest(4 * spread, F.lit(0.03))
+    fits_ratio = (size >= _JUMP) & (fits_whole | (off_fraction <= 3 * spread))
 
     def undone_by(other_move: Column) -> Column:
         return (size >= _JUMP) & (F.abs(F.col("move") + other_move) < size / 5)
@@ -51,8 +60,9 @@ def score_days(detected: DataFrame, unusual: float = UNUSUAL_SCORE) -> DataFrame
         F.when(F.col("close") <= 0, "typo")
         .when(undone_by(F.lag("move").over(by_day())), "typo_rebound")
         .when(undone_by(F.lead("move").over(by_day())), "typo")
-        .when(F.col("is_split"), F.when(is_whole, "split").otherwise("erased_move"))
-        .when(is_whole, "missed_split")
+        .when((size >= _JUMP) & F.lead("close").over(by_day()).isNull(), "unconfirmed_jump")
+        .when(F.col("is_split"), F.when(fits_ratio, "split").otherwise("erased_move"))
+        .when(fits_ratio, "missed_split")
     )
     unexplained = F.when(F.col("jump") == "split", leftover).otherwise(F.col("move"))
     scored = days.withColumn("jump", jump).withColumns(

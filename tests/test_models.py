@@ -7,7 +7,7 @@ from pytest import approx
 from fundloom.models import anomalies, categories, clusters, payouts, volatility
 from fundloom.models.categories import HIGH_DIVIDEND, MARKET_CAP
 from fundloom.operators.splits import detect_splits
-from fundloom.schemas import FUNDS
+from fundloom.schemas import BAR_KEY, FUNDS
 from tests.builders import bars, day, dividend, frame, listed, market, random_closes, tuples
 
 USABLE = "ticker string, trade_date date, daily_return_tri double"
@@ -165,3 +165,27 @@ def test_planted_faults_are_named_and_outscore_every_ordinary_day(spark):
         280: "unusual_volume",
     }
     assert all((score < 5) == (finding in ("normal", "split")) for _, finding, score in scored)
+
+
+def test_recall_and_false_alarms_over_many_funds(spark):
+    faults = [
+        *(("split", slice(100, None), ratio) for ratio in (1 / 2, 1 / 4, 3, 2 / 3, 2 / 5, 3 / 2)),
+        *(("missed_split", slice(100, None), ratio) for ratio in (1 / 20, 10, 4 / 5)),
+        *(("erased_move", slice(100, None), ratio) for ratio in (0.57, 0.6, 0.45)),
+        *(("typo", slice(100, 101), ratio) for ratio in (10, 0.1)),
+        *(("unconfirmed_jump", slice(149, None), ratio) for ratio in (10, 0.1)),
+    ] * 12
+    chance, prices, planted = np.random.default_rng(14), [], {}
+    for number, (finding, days, ratio) in enumerate(faults):
+        closes = np.array(random_closes(number, 150, spread=chance.uniform(0.004, 0.015)))
+        closes[days] *= ratio
+        prices += bars(str(number), closes)
+        planted[str(number), day(days.start)] = finding
+
+    scored = listed(anomalies.score_days(detect_splits(*market(spark, prices))), *BAR_KEY, "finding", "score")
+    found = {(ticker, when): (finding, score) for ticker, when, finding, score in scored if finding != "typo_rebound"}
+    for kind in set(planted.values()):
+        findings, scores = zip(*(found[key] for key, finding in planted.items() if finding == kind))
+        assert findings.count(kind) >= 0.95 * len(findings), kind
+        assert np.mean((np.array(scores) >= anomalies.UNUSUAL_SCORE) == (kind != "split")) >= 0.95, kind
+    assert np.mean([finding != "normal" for key, (finding, _) in found.items() if key not in planted]) < 1e-4
