@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNITS = 10**8
 _NO_SCORE = -2 * _UNITS
+# Small angles are computed imprecisely, so a bound must miss by more than this before it excludes anything.
+_ANGLE_SLACK = 1e-6
 
 
 def best_peers(funds: pa.Table, count: int, block_size: int) -> pa.Table:
@@ -75,6 +77,30 @@ def hyperplane_signatures(series: pa.Array, bands: int, bits: int, seed: int) ->
     return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * bands, signatures)
 
 
+def nearest_centres(series: pa.Array, centres: np.ndarray) -> pa.Array:
+    """Each series' ``cluster``, which is that of the nearest centre, and its ``angle`` to that centre."""
+    angles = _angles(series, centres)
+    return pa.StructArray.from_arrays([angles.argmin(axis=1), angles.min(axis=1)], ["cluster", "angle"])
+
+
+def tiles_within_reach(
+    series: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray, tile_counts: np.ndarray
+) -> pa.Array:
+    """For each series, the tiles that can hold another within an angle of ``reach``.
+
+    A cluster's members lie within its radius of its centre, and no nearer to any other centre. By the
+    triangle inequality, each of the two facts bounds how close they can come.
+    """
+    angles = _angles(series, centres)
+    closest = np.maximum(angles - radii, (angles - angles.min(axis=1, keepdims=True)) / 2)
+    reached = np.repeat(closest <= reach.to_numpy()[:, None] + _ANGLE_SLACK, tile_counts, axis=1)
+    return pa.ListArray.from_arrays(np.append(0, reached.sum(axis=1).cumsum()), np.nonzero(reached)[1])
+
+
+def _angles(series: pa.Array, centres: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_matrix(series) @ centres.T, -1, 1))
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
 

@@ -3,16 +3,19 @@
 Each fund's recent returns become a centred unit vector, so that a correlation is a dot product.
 Spark deals the funds into tiles of bounded size and brings two tiles together in a task, which
 multiplies them and keeps only what is asked for. Pairs of funds never exist as rows unless they are
-part of the answer, and a crowd of identical funds is spread over as many tiles as it needs.
+part of the answer, and a crowd of identical funds is spread over as many tiles as it needs. Tiles are
+formed from clusters, so that those too far apart to matter never meet.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from fundloom.functions import tiles
 from fundloom.functions.finance import TRADING_DAYS
 from fundloom.operators.components import component_roots
 from fundloom.operators.metrics import usable_returns
-from fundloom.operators.skew import broadcast_if_small
+from fundloom.operators.skew import broadcast_if_small, salted_join
 from fundloom.session import checkpoint
 
 LOOKALIKE_CORRELATION = 0.98
@@ -29,8 +32,10 @@ LOOKALIKE_CORRELATION = 0.98
 BLOCK_SIZE = 2048
 LARGEST_TILE = 16_384
 
-_RINGS = 256
+# Every task holds all centres. Beyond this many tiles, a cluster has several.
+_MOST_CENTRES = 1024
 _BUCKETS_PER_TILE = 16
+_ROUNDING = 1e-8
 _PAIR_SCHEMA = "ticker string, peer string, correlation double"
 
 
@@ -64,17 +69,27 @@ def correlated_peers(
 ) -> DataFrame:
     """Each fund's ``count`` most correlated peers, exactly. Ties go to the lesser ticker.
 
-    A fund's best peers may be barely closer than the rest, so every tile has to meet every other.
+    Every tile first meets itself. It then meets the tiles that could better what one of its funds has found.
     """
-    fund_count = series.count()
-    tile_count = max(1, math.ceil(fund_count / (tile_size or _tile_size(series, fund_count))))
-    meetings = _all_meetings(series, F.lit(tile_count))
+    tiling = Tiling(series, tile_size)
     best_first = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
-    return (
-        _meet(meetings, lambda funds: tiles.best_peers(funds, count, block_size), _PAIR_SCHEMA)
-        .select("ticker", F.row_number().over(best_first).alias("place"), "peer", "correlation")
-        .where(F.col("place") <= count)
-    )
+
+    def peers_in(meetings: DataFrame) -> DataFrame:
+        return _meet(meetings, lambda funds: tiles.best_peers(funds, count, block_size), _PAIR_SCHEMA)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        placed = pairs.select("ticker", F.row_number().over(best_first).alias("place"), "peer", "correlation")
+        return placed.where(F.col("place") <= count)
+
+    at_home = peers_in(tiling.funds.withColumn("partner", F.col("tile")))
+    if tiling.tile_count == 1:
+        return best(at_home)
+    at_home = checkpoint(best(at_home))
+    bars = tiling.funds.join(at_home.where(F.col("place") == count), "ticker", "left")
+    wanted = tiling.meetings(bars, F.coalesce("correlation", F.lit(-1.0))).where("tile != partner")
+    both_ways = wanted.select(F.stack(F.lit(2), "tile", "partner", "partner", "tile").alias("tile", "partner"))
+    abroad = peers_in(tiling.funds.join(broadcast_if_small(both_ways.distinct()), "tile"))
+    return best(at_home.drop("place").unionByName(abroad))
 
 
 def lookalike_groups(
@@ -87,15 +102,16 @@ def lookalike_groups(
 
     A group is named after its least ticker. ``links`` counts a fund's direct partners.
     """
+    tiling = Tiling(series, tile_size)
     local = checkpoint(
         _meet(
-            _meetings_within_reach(series, threshold, tile_size),
+            tiling.meetings(tiling.funds, F.lit(threshold)),
             lambda funds: tiles.local_groups(funds, threshold, block_size),
             "ticker string, anchor string, links bigint",
         )
     )
     roots = component_roots(local.select("ticker", "anchor")).withColumnRenamed("node", "ticker")
-    members = (
+    members = checkpoint(
         series.select("ticker", F.lit(0).alias("links"))
         .unionByName(local.drop("anchor"))
         .unionByName(roots, allowMissingColumns=True)
@@ -103,7 +119,7 @@ def lookalike_groups(
         .agg(F.coalesce(F.min("root"), "ticker").alias("group_ticker"), F.sum("links").alias("links"))
     )
     sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_ticker").select("ticker", "group_ticker", "group_size", "links")
+    return salted_join(members, sizes, "group_ticker", "ticker").select("ticker", "group_ticker", "group_size", "links")
 
 
 def approx_lookalike_pairs(
@@ -142,6 +158,53 @@ def approx_lookalike_pairs(
     )
 
 
+class Tiling:
+    """The ``funds``, each with its ``tile``. A tile holds about ``tile_size`` funds at most, all of one cluster.
+
+    The clusters decide only how many meetings are spared, never a result.
+    """
+
+    def __init__(self, series: DataFrame, tile_size: int | None = None):
+        fund_count = series.count()
+        tile_size = tile_size or _tile_size(series, fund_count)
+        self.funds, self.tile_count = series.withColumn("tile", F.lit(0)), 1
+        if fund_count <= tile_size:
+            return
+
+        means = KMeans(k=min(math.ceil(fund_count / tile_size), _MOST_CENTRES), seed=0, initSteps=3, maxIter=5)
+        model = means.fit(series.select(array_to_vector("series").alias("features")))
+        # In a very small cluster a fund would find too few peers to rule any other tile out.
+        sizes = np.array(model.summary.clusterSizes[: len(model.clusterCenters())])
+        centres = np.array(model.clusterCenters())[4 * sizes >= tile_size]
+        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), np.finfo(float).tiny)
+
+        @F.arrow_udf("cluster bigint, angle double")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            return tiles.nearest_centres(vectors, centres)
+
+        clustered = checkpoint(series.withColumn("nearest", nearest("series")).select(*series.columns, "nearest.*"))
+        radii, tile_counts = np.zeros(len(centres)), np.zeros(len(centres), int)
+        for cluster, size, radius in clustered.groupBy("cluster").agg(F.count("*"), F.max("angle")).collect():
+            radii[cluster], tile_counts[cluster] = radius, math.ceil(size / tile_size)
+        count = F.get(F.lit(tile_counts.tolist()), "cluster")
+        first = F.get(F.lit(tile_counts.cumsum().tolist()), "cluster") - count
+        self.funds = clustered.select(*series.columns, (first + F.pmod(F.xxhash64("ticker"), count)).alias("tile"))
+        self.tile_count, self._clusters = int(tile_counts.sum()), (centres, radii, tile_counts)
+
+    def meetings(self, funds: DataFrame, correlation: Column) -> DataFrame:
+        """Each of ``funds`` once per ``partner`` tile that can hold a fund whose correlation rounds to as much."""
+        if self.tile_count == 1:
+            return funds.withColumn("partner", F.lit(0))
+        clusters = self._clusters
+
+        @F.arrow_udf("array<bigint>")
+        def within_reach(vectors: pa.Array, reach: pa.Array) -> pa.Array:
+            return tiles.tiles_within_reach(vectors, reach, *clusters)
+
+        reach = F.acos(F.greatest(correlation - _ROUNDING, F.lit(-1.0)))
+        return funds.withColumn("partner", F.explode(within_reach("series", reach)))
+
+
 def _tile_size(series: DataFrame, fund_count: int) -> int:
     """Each fund is shipped once per tile, so tiles are as large as leaves each core about four meetings."""
     cores = series.sparkSession.sparkContext.defaultParallelism
@@ -160,41 +223,9 @@ def _all_meetings(series: DataFrame, tile_count: Column) -> DataFrame:
     return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), tile_count - 1)))
 
 
-def _meetings_within_reach(series: DataFrame, threshold: float, tile_size: int | None) -> DataFrame:
-    """Send each fund only to the tiles that can hold a partner at ``threshold``.
-
-    Funds are sorted into rings by their angle to the average fund, and tiles are filled ring by ring.
-    By the triangle inequality, partners differ in that angle by no more than the angle between them.
-    """
-    fund_count = series.count()
-    tile_size = tile_size or _tile_size(series, fund_count)
-    if fund_count <= tile_size:
-        return series.withColumns({"tile": F.lit(0), "partner": F.lit(0)})
-
-    sums = series.select(F.posexplode("series")).groupBy("pos").sum("col").collect()
-    average = [total for _, total in sorted(sums)]
-    cosine = _dot(F.col("series"), F.lit(average)) / (math.hypot(*average) or 1.0)
-    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
-    ringed = series.withColumn("ring", F.floor(angle / math.pi * _RINGS).cast("int"))
-
-    sizes = dict(ringed.groupBy("ring").count().collect())
-    first_seats = F.lit(list(accumulate((sizes.get(ring, 0) for ring in range(_RINGS + 1)), initial=0)))
-    reach = math.ceil(_angle(threshold) / math.pi * _RINGS)
-
-    def first_seat(rings_on: int) -> Column:
-        return F.get(first_seats, F.greatest(F.lit(0), F.least(F.col("ring") + rings_on, F.lit(_RINGS + 1))))
-
-    def tile_of(seat: Column) -> Column:
-        return F.floor(seat / tile_size)
-
-    own_seat = first_seat(0) + F.pmod(F.xxhash64("ticker"), first_seat(1) - first_seat(0))
-    partners = F.sequence(tile_of(first_seat(-reach)), tile_of(first_seat(reach + 1) - 1))
-    return ringed.withColumn("tile", tile_of(own_seat)).withColumn("partner", F.explode(partners))
-
-
 def _angle(threshold: float) -> float:
     """The widest angle between two series whose correlation still rounds to ``threshold``."""
-    return math.acos(threshold - 1e-8)
+    return math.acos(threshold - _ROUNDING)
 
 
 def _each(values: Column, number: Column, combine: Callable[[Column, Column], Column]) -> Column:

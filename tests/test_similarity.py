@@ -1,6 +1,7 @@
 """Peers, groups and pairs against the full correlation matrix."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -73,3 +74,25 @@ def test_no_eligible_fund_gives_no_rows(spark):
     nothing = similarity.return_series(with_returns(adjust_for_splits(*market(spark, []))))
     for find in (similarity.correlated_peers, similarity.lookalike_groups, similarity.approx_lookalike_pairs):
         assert find(nothing).collect() == []
+
+
+def test_most_tiles_of_clustered_funds_never_meet_and_nothing_is_missed(spark, monkeypatch):
+    chance = np.random.default_rng(10)
+    moves = np.repeat(chance.normal(size=(12, DAYS)), 80, axis=0) + chance.normal(0, 0.14, (960, DAYS))
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    series = spark.createDataFrame(pa.table({"ticker": [f"{n:03}" for n in range(960)], "series": list(moves)}))
+    matrix = (moves @ moves.T - 2 * np.eye(960)).round(8)
+
+    meet, shares = similarity._meet, []
+
+    def counting_meet(meetings, *rest):
+        pairs = meetings.select("tile", "partner").distinct().collect()
+        shares.append(len(pairs) / (960 / 40) ** 2)
+        return meet(meetings, *rest)
+
+    monkeypatch.setattr(similarity, "_meet", counting_meet)
+    peers = listed(similarity.correlated_peers(series, tile_size=40), "peer", by=["ticker", "place"])
+    assert list(map(int, peers)) == np.argsort(-matrix, kind="stable")[:, :5].ravel().tolist()
+    links = listed(similarity.lookalike_groups(series, tile_size=40), "links", by=["ticker"])
+    assert links == (matrix >= 0.98).sum(axis=1).tolist() and sum(links) > 10_000
+    assert len(shares) == 3 and shares[0] + shares[1] < 0.2 and shares[2] < 0.2
