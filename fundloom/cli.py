@@ -13,12 +13,14 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import SparkSession
 
 from fundloom import schemas
-from fundloom.plans import ingest, upserts, warehouse, workflows
+from fundloom.plans import ingest, universe, upserts, warehouse, workflows
 from fundloom.plans.workflows import Settings
 from fundloom.queries.catalog import all_queries
 from fundloom.session import build_session
+from fundloom.sources.external import TextDumps
 from fundloom.sources.inputs import Inputs
-from fundloom.sources.lake import Lake
+from fundloom.sources.lake import DEFAULT_LAYOUT, Lake
+from fundloom.sources.layouts import GRAINS, Layout
 from fundloom.sources.tables import LOAD_MODES
 from fundloom.streaming import monitors, refresh
 
@@ -43,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "query":
         _query(spark, options)
     else:
-        print(json.dumps(options.job(Lake(spark, options.lake, options.name), options)))
+        lake = Lake(spark, options.lake, options.name, Layout(options.grain, options.buckets))
+        print(json.dumps(options.job(lake, options)))
 
 
 def exchange_time() -> datetime:
@@ -115,6 +118,42 @@ def _stream(lake: Lake, options: argparse.Namespace) -> object:
     return {"caught_up": options.what}
 
 
+def _backfill_dividends(lake: Lake, options: argparse.Namespace) -> object:
+    """Reload the landed dividends of one range of ex-dates, and refresh the funds that have any."""
+    inputs, days = Inputs(lake.spark, options.inputs), (options.first, options.last)
+    return workflows.backfill_dividends(lake, inputs, _settings(options), *days, options.run_id)
+
+
+def _sync_dumps(lake: Lake, options: argparse.Namespace) -> object:
+    """Load the raw layer from text dumps of an outside store, then publish."""
+    return workflows.warehouse_refresh(lake, options.mode, options.run_id, TextDumps(lake.spark, options.dumps))
+
+
+def _restore_views(lake: Lake, _: argparse.Namespace) -> object:
+    """Define the lake's views in this session's catalog again. No data is written."""
+    return lake.restore_views()
+
+
+def _serve(lake: Lake, options: argparse.Namespace) -> object:
+    """Write the published bars, dividends and metrics of one date range, and report the files opened."""
+    lake.restore_views()
+    warehouse.serve_date_range(lake.analytics, options.first, options.last).write.parquet(options.output)
+    return warehouse.files_of_range(lake.raw, options.first, options.last)
+
+
+def _choose_funds(lake: Lake, options: argparse.Namespace) -> object:
+    """Write the list of each category's largest funds that follow different indexes."""
+    inputs = Inputs(lake.spark, options.inputs, lake.store)
+    return {"funds": universe.choose_funds(inputs, lake.analytics, options.as_of, options.per_category).count()}
+
+
+def _rearrange(lake: Lake, options: argparse.Namespace) -> object:
+    """Rewrite one of the store's tables with the given grain and number of buckets."""
+    table = lake.store.table(_TABLES[options.table])
+    table.rearrange(lake.store.layout)
+    return {"files": len(table.read().inputFiles())}
+
+
 def _sync_changes(lake: Lake, options: argparse.Namespace) -> object:
     """Send only a table's recently changed rows to the raw layer."""
     spec = _TABLES[options.table]
@@ -136,13 +175,22 @@ def _compact(lake: Lake, options: argparse.Namespace) -> object:
 
 def _unused(lake: Lake, _: argparse.Namespace) -> object:
     """List the data folders that no table uses any more. Nothing is deleted."""
-    return [folder for layer in (lake.store, lake.raw, lake.analytics) for folder in layer.unused_folders()]
+    return [folder for layer in lake.layers for folder in layer.unused_folders()]
 
 
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the store and the warehouse")
     lake.add_argument("--name", default="funds", help="prefix of the catalog databases")
+    lake.add_argument("--grain", choices=GRAINS, default=DEFAULT_LAYOUT.grain, help="period of a new table's folders")
+    lake.add_argument("--buckets", type=int, default=DEFAULT_LAYOUT.buckets, help="ticker buckets of a new table")
+
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--first", type=date.fromisoformat, help="first day of the range; open if left out")
+    days.add_argument("--last", type=date.fromisoformat, help="last day of the range; open if left out")
+
+    resumable = argparse.ArgumentParser(add_help=False)
+    resumable.add_argument("--run-id", help="give the same id again to resume a stopped run")
 
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--inputs", required=True, help="folder that holds each input table as NAME.parquet")
@@ -173,9 +221,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("init", _init).add_argument("--adopt", help="folder with prices.parquet and dividends.parquet")
 
-    run = add("run", _run, inputs, settings)
+    run = add("run", _run, inputs, settings, resumable)
     run.add_argument("--stages", nargs="+", choices=workflows.STAGES, default=workflows.STAGES)
-    run.add_argument("--run-id", help="give the same id again to resume a stopped run")
     run.add_argument("--mode", choices=LOAD_MODES, help="how the raw layer is loaded")
     run.add_argument("--empty-streak", type=int, help="empty months in a row that end a history; 0 for never")
 
@@ -187,6 +234,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("what", choices=_STREAMS)
     stream.add_argument("--interval", help='keep running, e.g. "1 minute"; otherwise stop when caught up')
 
+    dumps = add("sync-dumps", _sync_dumps, resumable)
+    dumps.add_argument("dumps", help="folder with a tab-separated dump of prices, dividends and metrics")
+    dumps.add_argument("--mode", choices=LOAD_MODES, default="replace", help="how the raw layer is loaded")
+
+    choose = add("choose-funds", _choose_funds, inputs)
+    choose.add_argument("as_of", type=date.fromisoformat)
+    choose.add_argument("--per-category", type=int, default=5)
+
+    add("serve", _serve, days).add_argument("--output", required=True, help="a new folder for the rows, as Parquet")
+    add("backfill-dividends", _backfill_dividends, inputs, settings, days, resumable)
+    add("restore-views", _restore_views)
+    add("rearrange", _rearrange, table)
     add("sync-changes", _sync_changes, table)
     add("unused", _unused)
     add("compact", _compact, table)

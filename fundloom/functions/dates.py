@@ -6,7 +6,7 @@ date reads as null.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def quote_date(text: Column) -> Column:
     return _assemble(trimmed, LAST_ERA_YEAR)
 
 
+def within(day: Column, start: date | None, end: date | None) -> Column:
+    """Whether a day lies from ``start`` to ``end``. A missing bound is open, and a reversed range is empty."""
+    return day.between(str(start or date.min), str(end or date.max))
+
+
 def local_time(moment: datetime) -> Column:
     """A wall-clock time as a literal without a zone."""
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

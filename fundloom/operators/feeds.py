@@ -33,6 +33,11 @@ def requested_between(landing: DataFrame, start: date, end: date) -> DataFrame:
     return landing.where(F.col("month").between(str(start), str(end)))
 
 
+def of_funds(landing: DataFrame, funds: DataFrame) -> DataFrame:
+    """The responses for these funds, however the request spelled them. Others need never be decoded."""
+    return landing.withColumn("ticker", F.upper("ticker")).join(funds, "ticker", "left_semi")
+
+
 def decode(landing: DataFrame) -> DataFrame:
     """Upper-case each response's ticker and add its ``status`` and its ``rows`` of text cells.
 

@@ -50,6 +50,11 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     )
 
 
+def trend_between(short: Column, long: Column) -> Column:
+    """1 if the short mean is above the long one, -1 if below, and 0 if they all but agree."""
+    return F.when(F.abs(short - long) < _FLAT_TREND, 0).otherwise(F.signum(short - long).cast("int"))
+
+
 def moving_average_bands(adjusted: DataFrame) -> DataFrame:
     """The 20- and 60-day means, bands two deviations around the former, and where the means cross."""
     means = with_rolling_moments(adjusted, "adjusted_close", 20, "mean_20", "deviation_20")
@@ -62,7 +67,7 @@ def moving_average_bands(adjusted: DataFrame) -> DataFrame:
         long.alias("sma_60"),
         (short + 2 * F.col("deviation_20")).alias("upper_band"),
         (short - 2 * F.col("deviation_20")).alias("lower_band"),
-        F.when(F.abs(short - long) < _FLAT_TREND, 0).otherwise(F.signum(short - long).cast("int")).alias("trend"),
+        trend_between(short, long).alias("trend"),
     )
     trend, earlier = F.col("trend"), F.lag("trend").over(by_day())
     crossing = F.when((trend == 1) & (earlier < 1), "up").when((trend == -1) & (earlier > -1), "down")

@@ -59,3 +59,20 @@ def restatement_impact(prices: DataFrame, pending: DataFrame, dividends: DataFra
         )
     )
     return changes.join(effects, "ticker", "left").fillna(0, ["restated_rows"])
+
+
+def dividend_impact(reloaded: DataFrame, metrics_before: DataFrame, metrics_after: DataFrame) -> DataFrame:
+    """Per fund, what a load did to its dividends, each with its ``outcome``, and to its latest return and yield."""
+    impact = reloaded.groupBy("ticker").agg(
+        F.count("*").alias("dividend_rows"),
+        F.sum("cash_dividend").alias("cash_total"),
+        *(F.count_if(F.col("outcome") == outcome).alias(f"rows_{outcome}") for outcome in ("inserted", "changed")),
+    )
+    counts = impact.columns
+    for time, days in (("before", metrics_before), ("after", metrics_after)):
+        latest = days.groupBy("ticker").agg(
+            F.max_by("tri_total_return", "trade_date").cast("double").alias(f"tri_{time}"),
+            F.max_by("dividend_yield_12m", "trade_date").cast("double").alias(f"yield_{time}"),
+        )
+        impact = impact.join(latest, "ticker", "left")
+    return impact.select(*counts, "tri_before", "tri_after", "yield_before", "yield_after")

@@ -8,16 +8,20 @@ response never stops the others, and running a job again changes nothing.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fundloom.functions.dates import within
 from fundloom.operators import deliveries, feed_audit, feeds
 from fundloom.operators.coverage import EMPTY_STREAK, empty_month_cutoff
 from fundloom.operators.keyed import latest_per_key, stamped
-from fundloom.plans.runs import Report
+from fundloom.plans.runs import Report, side_by_side
 from fundloom.plans.upserts import upsert_into
-from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES, REJECTED_FEED_ROWS
+from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES, REJECTED_FEED_ROWS, TableSpec
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.sources.tables import Table
@@ -42,29 +46,44 @@ def ingest_price_history(
 
     ``empty_streak`` empty months in a row end a fund's history; ``None`` loads past any halt.
     """
-    parsed = feeds.parse_prices(feeds.requested_between(landing, start, min(end, now.date())))
-    delivered = checkpoint(deliveries.tally_bars(parsed, "month").join(funds, "ticker", "left_semi"))
+    parsed = feeds.parse_prices(feeds.requested_between(feeds.of_funds(landing, funds), start, min(end, now.date())))
+    delivered = checkpoint(deliveries.tally_bars(parsed, "month"))
     before_stop = delivered
     if empty_streak:
         months = delivered.groupBy("ticker", "month").agg(*deliveries.summed_tallies())
         stops = empty_month_cutoff(months, empty_streak).where("stop_month IS NOT NULL")
         before_stop = delivered.join(stops, "ticker", "left").where("stop_month IS NULL OR month <= stop_month")
     winners = checkpoint(latest_per_key(deliveries.newest_bars(before_stop), BAR_KEY, feeds.DELIVERY_ORDER))
-    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*deliveries.summed_tallies()))
+    load = partial(upsert_responses, store.table(PRICES), winners, now)
+    return _report(PRICES, delivered.agg(*deliveries.summed_tallies()), load)
 
 
 def ingest_latest_quotes(store: Layer, landing: DataFrame, now: datetime) -> Report:
     """Load the closing quote of every response, whether or not its ticker is tracked."""
     delivered = checkpoint(deliveries.tally_bars(feeds.parse_quotes(landing)))
-    winners = deliveries.newest_bars(delivered)
-    return _load(store.table(PRICES), stamped(winners, now), delivered.agg(*deliveries.summed_tallies()))
+    load = partial(upsert_into, store.table(PRICES), stamped(deliveries.newest_bars(delivered), now))
+    return _report(PRICES, delivered.agg(*deliveries.summed_tallies()), load)
 
 
-def ingest_dividends(store: Layer, landing: DataFrame, now: datetime) -> Report:
-    """Load all dividend responses. Same-day cash adds up within a response, never across them."""
+def ingest_dividends(
+    store: Layer, landing: DataFrame, now: datetime, start: date | None = None, end: date | None = None
+) -> Report:
+    """Load all dividends, or those that go ex from ``start`` to ``end``, and count the others.
+
+    Same-day cash adds up within a response, never across them.
+    """
     parsed = checkpoint(feeds.parse_dividends(landing))
-    winners = checkpoint(deliveries.newest_dividends(parsed))
-    return _load(store.table(DIVIDENDS), stamped(winners, now), parsed.agg(*deliveries.tallies()))
+    in_range = within(F.col("ex_date"), start, end)
+    winners = checkpoint(deliveries.newest_dividends(parsed.where(in_range)))
+    outside = F.count_if(F.col("reason").isNull() & ~in_range).alias("rows_outside_range")
+    load = partial(upsert_responses, store.table(DIVIDENDS), winners, now)
+    return _report(DIVIDENDS, parsed.agg(*deliveries.tallies(), outside), load)
+
+
+def upsert_responses(table: Table, winners: DataFrame, now: datetime) -> int:
+    """Upsert each key's newest delivery, unless a batch job or a stream has stored a newer one."""
+    marked = winners.withColumnRenamed("batch_seq", "response_seq")
+    return upsert_into(table, stamped(marked, now), newer_by="response_seq")
 
 
 def quarantine_rejected_rows(store: Layer, landings: feed_audit.Landings) -> None:
@@ -73,8 +92,9 @@ def quarantine_rejected_rows(store: Layer, landings: feed_audit.Landings) -> Non
     table.append(feed_audit.rejected_rows(landings).join(table.read(), list(table.spec.keys), "left_anti"))
 
 
-def _load(table: Table, winners: DataFrame, tallies: DataFrame) -> Report:
-    report = tallies.first().asDict() | {"rows_loaded": upsert_into(table, winners)}
+def _report(spec: TableSpec, tallies: DataFrame, load: Callable[[], int]) -> Report:
+    counts, loaded = side_by_side(tallies.sparkSession, {"tallies": tallies.first, "load": load}).values()
+    report = counts.asDict() | {"rows_loaded": loaded}
     unanswered = report["failed"] + report["undecodable"]
-    log.log(logging.WARNING if unanswered else logging.INFO, "loaded %s: %s", table.spec.name, report)
+    log.log(logging.WARNING if unanswered else logging.INFO, "loaded %s: %s", spec.name, report)
     return report

@@ -6,10 +6,9 @@ factor and a new low changes every earlier ``mdd``.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import local_time
@@ -18,9 +17,10 @@ from fundloom.operators.keyed import pair_up, stamped
 from fundloom.operators.metrics import fund_metrics
 from fundloom.operators.skew import broadcast_if_small
 from fundloom.operators.splits import SPLIT_THRESHOLD
+from fundloom.plans.metrics_view import METRICS_VIEW, metrics_query
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
-from fundloom.schemas import AMOUNT_PER_UNIT, BAR_KEY, DIVIDENDS, METRIC_VALUES, METRICS_BY_FUND, PRICES
+from fundloom.schemas import AMOUNT_PER_UNIT, BAR_KEY, DIVIDENDS, METRIC_VALUES, METRICS, PRICES
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.sources.tables import Table
@@ -35,68 +35,69 @@ def materialize_metrics(
 ) -> None:
     """Upsert the metrics of all funds, or only of ``tickers``, and write their adjusted closes back.
 
-    Only adjusted closes that moved are written, so an ordinary day leaves past years of the price
-    table alone. A run over all funds also replaces the metrics view.
+    A run over ``tickers`` reads and writes only their buckets. Only adjusted closes that moved are written,
+    so an ordinary day leaves past periods of the price table alone. A run over all funds ends by replacing
+    the metrics view, so a store that has the view has had both writes.
     """
-    prices, dividends, metrics = (store.table(spec).create() for spec in (PRICES, DIVIDENDS, METRICS_BY_FUND))
-    buckets = None
-    if tickers is not None:
-        buckets = metrics.count_by_partition(tickers)
-        if not buckets:
-            return
-        tickers = broadcast_if_small(tickers.distinct())
-
-    bars = _of(tickers, prices.read()).withColumnRenamed("adjusted_close", "last_written")
-    computed = fund_metrics(bars, _of(tickers, dividends.read()), threshold, scale_dividends, keep=["last_written"])
+    prices, dividends, metrics = (store.table(spec).create() for spec in (PRICES, DIVIDENDS, METRICS))
     if tickers is None:
-        computed.drop("last_written").createOrReplaceTempView(metrics_view_name(store))
+        bars, paid = prices.read(), dividends.read()
+    else:
+        tickers = broadcast_if_small(tickers.select("ticker").distinct())
+        bars, paid = prices.read_funds(tickers), dividends.read_funds(tickers)
 
-    fresh = checkpoint(computed)
+    def compute() -> DataFrame:
+        last_written = bars.withColumnRenamed("adjusted_close", "last_written")
+        return checkpoint(fund_metrics(last_written, paid, threshold, scale_dividends, keep=["last_written"]))
+
+    def prepare_view() -> str | None:
+        return metrics_query(store, threshold, scale_dividends) if tickers is None else None
+
+    fresh, view = side_by_side(store.spark, {"metrics": compute, "view": prepare_view}).values()
     moved = fresh.where(~to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).eqNullSafe(F.col("last_written")))
     writes = {
-        "metrics": lambda: upsert_metrics(metrics, fresh, now, tickers, buckets),
+        "metrics": lambda: upsert_metrics(metrics, fresh, now, tickers),
         "prices": lambda: write_back_adjusted_close(prices, moved, now),
     }
     side_by_side(store.spark, writes)
+    if view:
+        store.replace_view(METRICS_VIEW, view)
 
 
-def upsert_metrics(
-    table: Table,
-    fresh: DataFrame,
-    now: datetime,
-    tickers: DataFrame | None = None,
-    partitions: Collection[str] | None = None,
-) -> None:
-    """Store as decimals the whole histories of all funds, or of ``tickers``, which lie in ``partitions``.
+def is_materialized(store: Layer) -> bool:
+    """Whether a run over all funds has ever come to its end."""
+    return store.has_view(METRICS_VIEW)
+
+
+def upsert_metrics(table: Table, fresh: DataFrame, now: datetime, tickers: DataFrame | None = None) -> None:
+    """Store as decimals the whole histories of all funds, or of the distinct ``tickers``.
 
     Rows keep their ``created_at``, and ``updated_at`` always moves. A day whose close has since been
     withdrawn loses its metrics.
     """
+    rows = stamped(fresh.select(*BAR_KEY, *as_stored()), now)
 
     def refreshed(stored: DataFrame) -> DataFrame:
-        paired = pair_up(_of(tickers, stored).select(*BAR_KEY, "created_at"), fresh, BAR_KEY)
-        current = paired.where("new IS NOT NULL").select(*BAR_KEY, "new.*", "old.*")
-        rows = current.select(
-            *BAR_KEY,
-            *(to_stored_decimal(name, kind).alias(name) for name, kind in METRIC_VALUES.items()),
-            F.coalesce("created_at", local_time(now)).alias("created_at"),
-            local_time(now).alias("updated_at"),
-        )
-        return rows if tickers is None else rows.unionByName(stored.join(tickers, "ticker", "left_anti"))
+        if not stored.inputFiles():
+            return rows
+        others = stored.limit(0) if tickers is None else stored.join(tickers, "ticker", "left_anti")
+        paired = pair_up(stored.select(*BAR_KEY, "created_at"), rows.unionByName(others), BAR_KEY)
+        created_at = F.coalesce("old.created_at", local_time(now))
+        current = paired.where("new IS NOT NULL").withColumn("new", F.col("new").withField("created_at", created_at))
+        return current.select(*BAR_KEY, "new.*")
+
+    if tickers is None:
+        table.create().rewrite(refreshed, clustered=True)
+    else:
+        table.create().update(tickers, refreshed)
 
-    table.create().rewrite(refreshed, partitions, clustered=True)
+
+def as_stored() -> list[Column]:
+    """The metrics, from doubles, as the decimals that the table holds."""
+    return [to_stored_decimal(name, kind).alias(name) for name, kind in METRIC_VALUES.items()]
 
 
 def write_back_adjusted_close(prices: Table, adjusted: DataFrame, now: datetime) -> None:
     """Set ``adjusted_close`` on the price rows that exist. None is inserted."""
     update = adjusted.select(*BAR_KEY, to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).alias("adjusted_close"))
     upsert_into(prices, stamped(update, now), insert=False)
-
-
-def metrics_view_name(store: Layer) -> str:
-    """The session view that computes the unrounded metrics of a store."""
-    return f"`{store.database}_fund_metrics`"
-
-
-def _of(tickers: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return rows if tickers is None else rows.join(tickers, "ticker", "left_semi")

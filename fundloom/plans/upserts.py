@@ -17,13 +17,12 @@ from fundloom.sources.tables import Table
 
 
 def upsert_into(table: Table, batch: DataFrame, insert: bool = True, newer_by: str | None = None) -> int:
-    """Upsert a batch with one row per key, rewriting only the partitions it touches. Returns its size.
+    """Upsert a batch with one row per key, rewriting only the folders it touches. Returns its size.
 
-    The batch is read twice, so one that is costly to compute should be a checkpoint.
+    The batch is read several times, so one that is costly to compute should be a checkpoint.
     """
-    sizes = table.create().count_by_partition(batch)
-    table.rewrite(lambda stored: upsert(stored, batch, table.spec.keys, insert, newer_by), sizes, clustered=True)
-    return sum(sizes.values())
+    keys = table.spec.keys
+    return table.create().update(batch.select(*keys), lambda stored: upsert(stored, batch, keys, insert, newer_by))
 
 
 def conform_price_batches(store: Layer, batches: DataFrame) -> None:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.dates import within
 from fundloom.operators import raw_layer
 from fundloom.operators.indicators import numbered_series
 from fundloom.operators.keyed import union_batches
@@ -59,6 +60,50 @@ def publish_analytics(raw: Layer, analytics: Layer) -> Report:
     return {LATEST_METRICS.name: snapshot.read().count()}
 
 
+def serve_date_range(analytics: Layer, start: date | None, end: date | None) -> DataFrame:
+    """Every fund's bar, dividend and metrics per ``row_date`` from ``start`` to ``end``, from the published views.
+
+    A missing bound is open. The views open no file of a period outside the range.
+    """
+    key = ["ticker", "row_date"]
+    views = (analytics.view(spec.name).withColumnRenamed(spec.date_column, "row_date") for spec in STORE_TABLES)
+    prices, dividends, metrics = (view.where(within(F.col("row_date"), start, end)) for view in views)
+    bars = prices.select(*key, F.lit(True).alias("has_price"), "close", "volume")
+    paid = dividends.select(*key, F.lit(True).alias("has_dividend"), "cash_dividend")
+    return (
+        bars.join(metrics, key, "left")
+        .join(paid, key, "full")
+        .fillna(False)
+        .select(*key, "has_price", "has_dividend", "close", "volume", "cash_dividend", *SERVING_METRICS)
+    )
+
+
+def files_of_range(raw: Layer, start: date | None, end: date | None) -> dict[str, Report]:
+    """Per raw table, how many files a read of this date range opens, and how many the table holds."""
+
+    def count(spec: TableSpec) -> Report:
+        opened, held = (len(rows.inputFiles()) for rows in (raw.read(spec, start, end), raw.read(spec)))
+        return {"files_opened": opened, "files_held": held}
+
+    return side_by_side(raw.spark, {spec.name: partial(count, spec) for spec in STORE_TABLES})
+
+
+def rows_by_day(raw: Layer) -> DataFrame:
+    """The three raw tables side by side: per ticker and ``row_date``, each one's row count and newest row."""
+    tables = (
+        raw.read(spec).select("ticker", F.col(spec.date_column).alias("row_date"), F.struct("*").alias(spec.name))
+        for spec in STORE_TABLES
+    )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        .groupBy("ticker", "row_date")
+        .agg(
+            *(F.count(spec.name).alias(f"{spec.name}_rows") for spec in STORE_TABLES),
+            *(F.max_by(spec.name, f"{spec.name}.updated_at").alias(spec.name) for spec in STORE_TABLES),
+        )
+    )
+
+
 def control_report(raw: Layer) -> DataFrame:
     """Counts, date range and a sum per raw table and month, to check against the source."""
     rows = union_batches(
@@ -89,18 +134,17 @@ def sync_changes(source: DataFrame, table: Table) -> int:
     """
     mark = table.create().read().agg(F.max("updated_at").cast("string")).first()[0]
     sent = checkpoint(source.where(F.col("updated_at") >= F.lit(mark).cast("timestamp_ntz")) if mark else source)
-    sizes = table.count_by_partition(sent)
     keys = broadcast_if_small(sent.select(*table.spec.keys))
-    table.rewrite(lambda stored: _add(stored.join(keys, keys.columns, "left_anti"), sent), sizes)
-    return sum(sizes.values())
+    table.rewrite(lambda stored: _add(stored.join(keys, keys.columns, "left_anti"), sent), near=sent)
+    return sent.count()
 
 
 def backfill_range(source: DataFrame, table: Table, start: date, end: date) -> None:
     """Make the raw rows dated from ``start`` to ``end`` exactly the source's. Other dates stay."""
     column = table.spec.date_column
     inside = F.col(column).between(str(start), str(end))
-    dates = table.create().read().select(column).union(source.select(column)).where(inside)
-    table.rewrite(lambda stored: _add(stored.where(~inside), source.where(inside)), table.count_by_partition(dates))
+    dates = table.create().read(start, end).select(column).union(source.select(column)).where(inside)
+    table.rewrite(lambda stored: _add(stored.where(~inside), source.where(inside)), near=dates)
 
 
 def compact_table(table: Table) -> DataFrame:

@@ -11,11 +11,17 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from fundloom.functions.dates import within
+from fundloom.operators import feeds
 from fundloom.operators.coverage import EMPTY_STREAK
 from fundloom.operators.splits import SPLIT_THRESHOLD
 from fundloom.plans import ingest, metrics, warehouse
 from fundloom.plans.runs import Report, Run, side_by_side
 from fundloom.schemas import DIVIDEND_FEED, METRICS, PRICE_FEED
+from fundloom.session import checkpoint
+from fundloom.sources.external import Source
 from fundloom.sources.inputs import Inputs
 from fundloom.sources.lake import Lake
 from fundloom.sources.tables import check_load_mode
@@ -66,7 +72,7 @@ def run_stages(
     )
     if "metrics" in stages:
         reports["metrics"] = run.stage("metrics", refresh_metrics)
-    return reports | _warehouse_stages(lake, settings.mode, run, stages)
+    return reports | _warehouse_stages(lake.store, lake, settings.mode, run, stages)
 
 
 def ingest_history(lake: Lake, inputs: Inputs, settings: Settings, run_id: str | None = None) -> dict[str, Report]:
@@ -79,14 +85,41 @@ def daily_refresh(lake: Lake, inputs: Inputs, settings: Settings, run_id: str |
     return run_stages(lake, inputs, settings, (*LOAD_STAGES, "metrics"), run_id)
 
 
-def warehouse_refresh(lake: Lake, mode: str = "replace", run_id: str | None = None) -> dict[str, Report]:
-    """Copy the store to the raw layer, then publish. A resumed run never appends twice."""
-    return _warehouse_stages(lake, mode, Run(lake, run_id), WAREHOUSE_STAGES)
+def backfill_dividends(
+    lake: Lake,
+    inputs: Inputs,
+    settings: Settings,
+    start: date | None = None,
+    end: date | None = None,
+    run_id: str | None = None,
+) -> dict[str, Report]:
+    """Reload the dividends that go ex from ``start`` to ``end``, and refresh the funds that have any."""
+    run, landing = Run(lake, run_id), inputs.landing(DIVIDEND_FEED)
+
+    def refresh_metrics() -> Report:
+        # The funds come from the landing, not from what the load changed, so a resumed run finds the same.
+        delivered = feeds.accepted(feeds.parse_dividends(landing)).where(within(F.col("ex_date"), start, end))
+        touched = checkpoint(delivered.select("ticker").distinct())
+        metrics.materialize_metrics(lake.store, settings.now, settings.threshold, settings.scale_dividends, touched)
+        return {"funds_refreshed": touched.count()}
+
+    work = {
+        "dividends": partial(ingest.ingest_dividends, lake.store, landing, settings.now, start, end),
+        "metrics": refresh_metrics,
+    }
+    return {name: run.stage(name, step) for name, step in work.items()}
+
+
+def warehouse_refresh(
+    lake: Lake, mode: str = "replace", run_id: str | None = None, source: Source | None = None
+) -> dict[str, Report]:
+    """Copy the store, or an outside ``source``, to the raw layer, then publish. A resumed run never appends twice."""
+    return _warehouse_stages(source or lake.store, lake, mode, Run(lake, run_id), WAREHOUSE_STAGES)
 
 
-def _warehouse_stages(lake: Lake, mode: str, run: Run, stages: Collection[str]) -> dict[str, Report]:
+def _warehouse_stages(source: Source, lake: Lake, mode: str, run: Run, stages: Collection[str]) -> dict[str, Report]:
     work = {
-        "sync": lambda: warehouse.sync_raw_layer(lake.store, lake.raw, mode, load_id=run.run_id),
+        "sync": lambda: warehouse.sync_raw_layer(source, lake.raw, mode, load_id=run.run_id),
         "publish": lambda: warehouse.publish_analytics(lake.raw, lake.analytics),
     }
     return {name: run.stage(name, step) for name, step in work.items() if name in stages}

@@ -11,6 +11,7 @@ from fundloom import schemas
 from fundloom.operators import keyed, records, restatement
 from fundloom.operators.splits import SPLIT_THRESHOLD
 from fundloom.plans import ingest, metrics, upserts, workflows
+from fundloom.plans.metrics_view import METRICS_VIEW
 from fundloom.plans.workflows import Settings
 from fundloom.queries.common import TRIAL_TIME, adjusted, as_doubles
 from fundloom.schemas import AUDIT, BAR_KEY, DIVIDEND_BATCHES, DIVIDENDS, METRICS, PRICE_BATCHES, PRICES
@@ -92,6 +93,37 @@ def daily_refresh(spark: SparkSession, tables: Tables, start: date = date(2025,
     return as_doubles(lake.store.read(METRICS))
 
 
+def dividend_backfill(
+    spark: SparkSession, tables: Tables, start: date | None = date(2024, 11, 15), end: date | None = date(2025, 6, 10)
+) -> DataFrame:
+    """What reloading one range of ex-dates did to each fund's dividends, total return and yield."""
+    inputs = Inputs.of(spark, tables)
+    lake = inputs.working_lake()
+    metrics.materialize_metrics(lake.store, TRIAL_TIME)
+    before = lake.store.read(METRICS)
+    workflows.backfill_dividends(lake, inputs, Settings(TRIAL_TIME), start, end)
+    reloaded = keyed.with_outcome(inputs.dividends, lake.store.read(DIVIDENDS), DIVIDENDS.keys)
+    return restatement.dividend_impact(reloaded, before, lake.store.read(METRICS))
+
+
+def live_metrics_view(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The metrics view after both batch logs, restored in a new session, beside what the metrics table still holds."""
+    inputs = Inputs.of(spark, tables)
+    lake = inputs.working_lake()
+    metrics.materialize_metrics(lake.store, TRIAL_TIME)
+    upserts.apply_price_batches(lake.store, inputs.read(PRICE_BATCHES))
+    upserts.apply_dividend_batches(lake.store, inputs.read(DIVIDEND_BATCHES))
+    corrected = adjusted(Inputs(spark, inputs.folder, lake.store)).select(*BAR_KEY, "adjusted_close")
+    metrics.write_back_adjusted_close(lake.store.table(PRICES), checkpoint(corrected), TRIAL_TIME)
+
+    # Sessions of one application share a catalog, so only under another name does the new one start without views.
+    reopened = Lake(spark.newSession(), lake.root, f"{lake.name}_reopened")
+    reopened.restore_views()
+    live = Lake(spark, lake.root, reopened.name).store.view(METRICS_VIEW).select(*BAR_KEY, *metrics.as_stored())
+    stored = F.col("tri_total_return").cast("double").alias("stored_tri_total_return")
+    return as_doubles(live).join(lake.store.read(METRICS).select(*BAR_KEY, stored), list(BAR_KEY), "left")
+
+
 def end_to_end_run(spark: SparkSession, tables: Tables) -> DataFrame:
     """The published snapshot after all five stages, from landed responses on."""
     inputs = Inputs.of(spark, tables)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.operators import categories, factsheet, indicators, similarity
+from fundloom.operators import backtests, categories, factsheet, indicators, similarity, splits, units
 from fundloom.operators.metrics import with_drawdowns
-from fundloom.queries.common import adjusted, all_metrics, returns, usable
+from fundloom.plans import universe
+from fundloom.queries.common import adjusted, all_metrics, detected, returns, usable
+from fundloom.schemas import FUND_UNITS
 from fundloom.sources.inputs import Inputs, Tables
+from fundloom.sources.lake import Lake
 
 
 def category_index(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -83,6 +88,11 @@ def momentum_indicators(spark: SparkSession, tables: Tables) -> DataFrame:
     return indicators.momentum(adjusted(Inputs.of(spark, tables)))
 
 
+def trend_strategy_backtest(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What nine moving-average rules would have earned on each fund after costs, against buying and holding."""
+    return backtests.trend_strategies(returns(Inputs.of(spark, tables)))
+
+
 def correlated_peers(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each fund, the five whose daily returns moved most alike over the last year."""
     return similarity.correlated_peers(_series(spark, tables))
@@ -98,5 +108,16 @@ def approx_lookalike_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     return similarity.approx_lookalike_pairs(_series(spark, tables))
 
 
+def select_fund_universe(spark: SparkSession, tables: Tables, as_of: date = date(2025, 10, 8)) -> DataFrame:
+    """The five largest funds of each category, without those that follow the same index as a larger one."""
+    return universe.choose_funds(Inputs.of(spark, tables), Lake.scratch(spark).analytics, as_of)
+
+
+def split_verification(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every large price jump against the units in issue, which expose missed splits and erased crashes."""
+    inputs = Inputs.of(spark, tables)
+    return units.verify_jumps(splits.split_review(detected(inputs)), inputs.read(FUND_UNITS))
+
+
 def _series(spark: SparkSession, tables: Tables) -> DataFrame:
     return similarity.return_series(returns(Inputs.of(spark, tables)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -14,12 +15,15 @@ from fundloom.operators.metrics import latest_rows
 from fundloom.plans import warehouse, workflows
 from fundloom.plans.metrics import upsert_metrics
 from fundloom.queries.common import TRIAL_TIME, all_metrics, as_doubles
-from fundloom.schemas import DIVIDENDS, LATEST_METRICS, METRICS, METRICS_BY_FUND, PRICES, WAREHOUSE_DIVIDENDS
+from fundloom.schemas import DIVIDENDS, LATEST_METRICS, METRICS, PRICES, SERVING_METRICS, WAREHOUSE_DIVIDENDS
 from fundloom.session import scratch_folder
 from fundloom.sources.inputs import Inputs, Tables
-from fundloom.sources.lake import Lake
+from fundloom.sources.lake import DEFAULT_LAYOUT, Lake
+from fundloom.sources.layouts import Layout
 from fundloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def sync_raw_layer(spark: SparkSession, tables: Tables) -> DataFrame:
     """The control report of a raw layer whose old dividends were replaced by a copy of the store."""
@@ -47,6 +51,17 @@ def warehouse_refresh(spark: SparkSession, tables: Tables) -> DataFrame:
     return as_doubles(lake.analytics.read(LATEST_METRICS))
 
 
+def serve_date_range(
+    spark: SparkSession, tables: Tables, start: date | None = date(2024, 12, 16), end: date | None = date(2025, 1, 15)
+) -> DataFrame:
+    """All funds' bars, dividends and metrics for one date range, read from only that range's months."""
+    lake = _lake_with_metrics(Inputs.of(spark, tables), replace(DEFAULT_LAYOUT, grain="month"))
+    workflows.warehouse_refresh(lake)
+    log.info("files from %s to %s: %s", start, end, warehouse.files_of_range(lake.raw, start, end))
+    served = warehouse.serve_date_range(lake.analytics, start, end)
+    return served.withColumns({name: F.col(name).cast("double") for name in SERVING_METRICS})
+
+
 def metrics_daily_view(spark: SparkSession, tables: Tables) -> DataFrame:
     """The serving view of the daily metrics, as a dashboard reads it from the catalog."""
     inputs = Inputs.of(spark, tables)
@@ -143,9 +158,9 @@ def ordered_history(spark: SparkSession, tables: Tables) -> DataFrame:
     return warehouse.export_price_series(inputs.prices, inputs.funds, scratch_folder(spark)).read()
 
 
-def _lake_with_metrics(inputs: Inputs) -> Lake:
-    lake = inputs.working_lake()
-    upsert_metrics(lake.store.table(METRICS_BY_FUND), all_metrics(inputs), TRIAL_TIME)
+def _lake_with_metrics(inputs: Inputs, layout: Layout = DEFAULT_LAYOUT) -> Lake:
+    lake = inputs.working_lake(layout)
+    upsert_metrics(lake.store.table(METRICS), all_metrics(inputs), TRIAL_TIME)
     return lake
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 # Longest text, in characters, that the stored tables accept.
 MAX_LENGTHS = {"ticker": 16, "short_name": 64}
@@ -11,40 +11,24 @@ MAX_LENGTHS = {"ticker": 16, "short_name": 64}
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, columns and layout of a table.
+    """Name and columns of a table.
 
-    Files are sorted by ``keys``. They are partitioned into ``buckets`` of tickers if that is set, and
-    otherwise by the ``grain`` (day, month or year) of ``date_column``. ``marks`` are bookkeeping
-    columns that readers do not see: streams note in them which delivery last set a row, so that an
-    older one arriving late cannot overwrite it.
+    Files are sorted by ``keys``, and a table with a ``date_column`` is dealt into folders. ``by_fund``
+    says that it changes a whole fund at a time. ``marks`` are bookkeeping columns that readers do not
+    see: loads note in them which delivery last set a row, so that an older one cannot overwrite it.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     date_column: str | None = None
-    grain: str = "year"
-    buckets: int | None = None
+    by_fund: bool = False
     marks: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        if self.grain not in ("day", "month", "year"):
-            raise ValueError(f"grain must be day, month or year, not {self.grain!r}")
-
     @property
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
-    @property
-    def layout(self) -> str | None:
-        """The SQL expression that gives a row's partition, if the table has any."""
-        if self.buckets:
-            # Shuffles use the same hash, so a task that holds whole funds writes to few buckets.
-            return f"pmod(hash(ticker), {self.buckets})"
-        if self.date_column and self.grain != "day":
-            return f"trunc({self.date_column}, '{self.grain}')"
-        return self.date_column
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -140,20 +124,19 @@ PRICES = TableSpec(
 )
 
 DIVIDENDS = TableSpec(
-    "dividends", {**_PAYMENT_COLUMNS, **AUDIT}, DIVIDEND_KEY, "ex_date", marks={"response_seq": "bigint"}
+    "dividends", {**_PAYMENT_COLUMNS, **AUDIT}, DIVIDEND_KEY, "ex_date", by_fund=True, marks={"response_seq": "bigint"}
 )
 
-METRICS = TableSpec("metrics", {**_BAR_KEY_COLUMNS, **METRIC_VALUES, **AUDIT}, BAR_KEY, "trade_date")
+METRICS = TableSpec("metrics", {**_BAR_KEY_COLUMNS, **METRIC_VALUES, **AUDIT}, BAR_KEY, "trade_date", by_fund=True)
 
 STORE_TABLES = (PRICES, DIVIDENDS, METRICS)
 
-# Metrics change a whole fund at a time, so the store keeps them by ticker. The warehouse goes by date.
-METRICS_BY_FUND = replace(METRICS, buckets=32)
-
 # Inputs
 
 FUNDS = TableSpec("funds", {"ticker": "string", "name": "string", "category": "string"})
 
+FUND_UNITS = TableSpec("fund_units", {"ticker": "string", "report_date": "date", "units": "bigint"})
+
 SELECTIONS = TableSpec(
     "dashboard_filters",
     {"filter_id": "bigint", "tickers": "array<string>", "start_date": "date", "end_date": "date"},
@@ -190,6 +173,7 @@ DIVIDEND_LANDING = TableSpec("dividend_landing", QUOTE_LANDING.columns)
 
 INPUT_TABLES = (
     FUNDS,
+    FUND_UNITS,
     PRICES,
     DIVIDENDS,
     WAREHOUSE_DIVIDENDS,
@@ -217,6 +201,8 @@ FEEDS = (PRICE_FEED, QUOTE_FEED, DIVIDEND_FEED)
 
 LATEST_METRICS = TableSpec("metrics_latest", METRICS.columns, BAR_KEY)
 
+FUND_UNIVERSE = TableSpec("fund_universe", FUNDS.columns, ("ticker",))
+
 REJECTED_FEED_ROWS = TableSpec(
     "rejected_feed_rows",
     {
@@ -303,4 +289,6 @@ SPLIT_ALERTS = TableSpec(
         "kind": "string",
     },
     BAR_KEY,
+    "trade_date",
+    by_fund=True,
 )

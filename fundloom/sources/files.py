@@ -21,14 +21,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size(self) -> int:
-        """Bytes in all files at or below this path."""
-        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The last path component of each match of a glob pattern, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def below(self, name: str, depth: int) -> list[str]:
+        """The relative paths of the partition folders ``depth`` levels under the folder ``name``."""
+        paths = (status.getPath().toString() for status in self._matches(name + "/*=*" * depth))
+        return ["/".join(path.split("/")[-depth - 1 :]) for path in paths]
+
     def last_name(self, pattern: str) -> str | None:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.schemas import DIVIDENDS, FEEDS, FUNDS, PRICES, Feed, TableSpec
 from fundloom.session import shuffle_partitions
-from fundloom.sources.lake import Lake, Layer
+from fundloom.sources.lake import DEFAULT_LAYOUT, Lake, Layer
+from fundloom.sources.layouts import Layout
 
 
 class Inputs:
@@ -72,9 +73,9 @@ class Inputs:
             elif not table.exists():
                 table.replace(self.read(spec))
 
-    def working_lake(self) -> Lake:
+    def working_lake(self, layout: Layout = DEFAULT_LAYOUT) -> Lake:
         """A scratch lake whose store starts from these prices and dividends."""
-        lake = Lake.scratch(self.spark)
+        lake = Lake.scratch(self.spark, layout)
         self.seed(lake.store)
         return lake
 

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.schemas import STORE_TABLES, TableSpec
+from fundloom.schemas import FUND_UNIVERSE, LATEST_METRICS, STORE_TABLES, TableSpec
 from fundloom.session import scratch_folder
+from fundloom.sources.catalog import sql_text
 from fundloom.sources.files import Folder
-from fundloom.sources.tables import Table, sql_text
+from fundloom.sources.layouts import Layout
+from fundloom.sources.tables import Table
+
+# Suits some ten thousand funds. See :class:`Layout` for how to size it.
+DEFAULT_LAYOUT = Layout(grain="year", buckets=8)
+
+# Stands for the lake's name in stored view definitions, so that they can be restored under any name.
+_ANY_LAKE = "`{lake}_"
 
 
 @dataclass(frozen=True)
@@ -17,14 +26,24 @@ class Layer:
     """A folder of tables, with a catalog database for the views that SQL users query."""
 
     spark: SparkSession
-    path: str
-    database: str
+    root: str
+    lake_name: str
+    name: str
+    layout: Layout
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/{self.name}"
+
+    @property
+    def database(self) -> str:
+        return f"{self.lake_name}_{self.name}"
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.database)
+        return Table(self.spark, f"{self.path}/{spec.name}", spec, self.database, self.layout)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+    def read(self, spec: TableSpec, start: date | None = None, end: date | None = None) -> DataFrame:
+        return self.table(spec).read(start, end)
 
     def create(self) -> Layer:
         """Create the layer's database unless it exists."""
@@ -37,11 +56,31 @@ class Layer:
         return [self.table(spec).create() for spec in specs]
 
     def replace_view(self, name: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {query}")
+        """Define a view in the catalog, and keep its definition with the layer for later sessions."""
+        self._define_view(name, query)
+        number, definitions = self._view_definitions()
+        updated = definitions | {name: query.replace(f"`{self.lake_name}_", _ANY_LAKE)}
+        if updated != definitions:
+            self._views().publish_json(f"{number + 1:012d}.json", updated)
+
+    def has_view(self, name: str) -> bool:
+        """Whether any session has defined this view."""
+        return name in self._view_definitions()[1]
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(f"`{self.database}`.`{name}`")
 
+    def restore_views(self) -> list[str]:
+        """Show the layer's tables and views in this session's catalog, as they stand. Returns their names."""
+        tables = [table for table in map(self.table, (*STORE_TABLES, LATEST_METRICS, FUND_UNIVERSE)) if table.exists()]
+        definitions = self._view_definitions()[1]
+        self.create()
+        for table in tables:
+            table.register()
+        for name, query in definitions.items():
+            self._define_view(name, query.replace(_ANY_LAKE, f"`{self.lake_name}_"))
+        return [f"{self.database}.{name}" for name in (*(table.spec.name for table in tables), *definitions)]
+
     def replace_table(self, spec: TableSpec, rows: DataFrame) -> Table:
         """Create or replace a table from a query's rows, and show it in the catalog."""
         table = self.table(spec)
@@ -54,19 +93,39 @@ class Layer:
         tables = (self.table(TableSpec(name, {})) for name in Folder(self.spark, self.path).names("*"))
         return [folder for table in tables if table.exists() for folder in table.unused_folders()]
 
+    def _define_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {query}")
+
+    def _views(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_views")
+
+    def _view_definitions(self) -> tuple[int, dict[str, str]]:
+        """The number of the newest list of definitions, and that list, oldest view first."""
+        name = self._views().last_name("*.json")
+        return (int(name.removesuffix(".json")), self._views().read_json(name)) if name else (0, {})
+
 
 class Lake:
-    """The layers of one deployment under a root folder. ``name`` prefixes their databases."""
+    """The layers of one deployment under a root folder. ``name`` prefixes their databases.
+
+    New tables take ``layout``. Those of the raw layer, which is read by date, take only its grain.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "funds"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "funds", layout: Layout = DEFAULT_LAYOUT):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self.store = Layer(spark, f"{self.root}/store", f"{name}_store")
-        self.raw = Layer(spark, f"{self.root}/raw", f"{name}_raw")
-        self.analytics = Layer(spark, f"{self.root}/analytics", f"{name}_analytics")
+        self.name = name
+        self.store = Layer(spark, self.root, name, "store", layout)
+        self.raw = Layer(spark, self.root, name, "raw", Layout(layout.grain))
+        self.analytics = Layer(spark, self.root, name, "analytics", layout)
+        self.layers = (self.store, self.raw, self.analytics)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, layout: Layout = DEFAULT_LAYOUT) -> Lake:
         """An empty lake in the session's shared folder, for trial runs."""
         root = scratch_folder(spark)
-        return cls(spark, root, name=root.rsplit("/", 1)[-1])
+        return cls(spark, root, root.rsplit("/", 1)[-1], layout)
+
+    def restore_views(self) -> list[str]:
+        """Bring back, in a new session, every view that earlier ones defined. No data is written."""
+        return [name for layer in self.layers for name in layer.restore_views()]

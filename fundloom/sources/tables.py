@@ -8,19 +8,28 @@ table. A run that stops before that last step changes nothing. One writer per ta
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.operators.skew import BROADCAST_ROWS
 from fundloom.schemas import TableSpec, to_ddl
+from fundloom.sources.catalog import query_of_folders
 from fundloom.sources.files import Folder
+from fundloom.sources.layouts import Layout, levels_of
 
 LOAD_MODES = ("replace", "append")
 
 # A partition's tickers are dealt into this many slices, each of which stays together in the files.
 _SLICES = 32
+# Small updates add small files. A partition that has gathered this many is merged by its next update.
+_FILES_PER_PARTITION = 2 * _SLICES
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 def check_load_mode(mode: str) -> None:
@@ -28,30 +37,32 @@ def check_load_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
 
 
-def sql_text(text: str) -> str:
-    """A string literal, for the statements that take no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class _Version:
-    """``folders`` maps each live folder to its partition. ``layout`` is set if it holds for all rows."""
+    """``whole_writes`` names the writes whose ``folders`` are all still live."""
 
+    layout: Layout
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    layout: str | None = None
+    folders: list[str] = field(default_factory=list)
+    whole_writes: list[str] = field(default_factory=list)
     adopted: str | None = None
     load_ids: list[str] = field(default_factory=list)
 
 
 class Table:
-    """A typed table in a folder. ``database`` is where :meth:`register` shows it to SQL users."""
+    """A typed table in a folder. ``database`` is where :meth:`register` shows it to SQL users.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, database: str | None = None):
+    ``layout`` applies when the table is created. It is stored with the table, so later jobs need not know it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, database: str | None = None, layout: Layout = Layout()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.spec = spec
         self.database = database
+        self._first_layout = layout.fitted_to(spec)
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, f"{self.path}/data")
 
@@ -65,33 +76,40 @@ class Table:
     def create(self, adopt: str | None = None) -> Table:
         """Create the table unless it exists.
 
-        ``adopt`` names existing Parquet data to start from. It is read in place and never changed.
+        ``adopt`` names existing Parquet data to start from. It is read in place and never changed. The
+        first rewrite copies it into the table's own layout.
         """
         if not self.exists():
-            self._publish(_Version(adopted=adopt and Folder(self.spark, adopt).path))
+            self._publish(_Version(self._first_layout, adopted=adopt and Folder(self.spark, adopt).path))
         return self
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows. With ``partitions``, the folders of the others are not even listed."""
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The current rows dated from ``start`` to ``end``. Other periods' folders are not even listed."""
+        current = self._existing()
+        if not (start or end):
+            return self._scan(current.folders, current.adopted).drop(*self.spec.marks)
+        start, end = start or date.min, end or date.max
+        first, last = str(current.layout.period_of(start)), str(end)
+        folders = [folder for folder in current.folders if first <= (levels_of(folder).get("period") or first) <= last]
+        rows = self._scan(folders, current.adopted).drop(*self.spec.marks)
+        return rows.where(F.col(self.spec.date_column).between(str(start), last))
+
+    def read_funds(self, tickers: DataFrame) -> DataFrame:
+        """The current rows of these funds, from their buckets alone."""
         current = self._existing()
-        rows = self._scan(current, self._folders_of(current, partitions)).drop(*self.spec.marks)
-        return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
+        rows = self._scan(self._locate(current, tickers)[0], current.adopted).drop(*self.spec.marks)
+        return rows.join(tickers, "ticker", "left_semi")
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the whole table. ``clustered`` keeps their partitioning, saving a shuffle."""
         current = self._current()
-        self._publish(replace(current, folders=self._write(rows, clustered), layout=self.spec.layout, adopted=None))
+        self._swap(replace(current, adopted=None), current.folders, rows, clustered)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows``. A ``load_id`` that was appended before makes this a no-op."""
         current = self._current()
-        if load_id in current.load_ids:
-            return
-        is_empty = not (current.folders or current.adopted)
-        layout = self.spec.layout if is_empty or current.layout == self.spec.layout else None
-        folders = current.folders | self._write(rows, clustered=False)
-        load_ids = current.load_ids + ([load_id] if load_id else [])
-        self._publish(replace(current, folders=folders, layout=layout, load_ids=load_ids))
+        if load_id not in current.load_ids:
+            self._swap(replace(current, load_ids=current.load_ids + ([load_id] if load_id else [])), [], rows)
 
     def load(self, rows: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:
         check_load_mode(mode)
@@ -100,68 +118,68 @@ class Table:
         else:
             self.append(rows, load_id)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[str] | None = None,
-        clustered: bool = False,
-    ) -> None:
+    def rewrite(self, change: Change, near: DataFrame | None = None, clustered: bool = False) -> None:
         """Replace the stored rows by ``change(rows)``, which also sees the bookkeeping columns.
 
-        ``partitions`` promises that no row outside them changes, so only their folders are read and
-        written. Data in another layout, such as adopted data, is rewritten whole, once.
+        ``near`` promises that only the partitions of its tickers and dates change, so that only their
+        folders are read and written.
         """
         current = self._existing()
-        if partitions is not None and not partitions:
-            return
-        touched = self._folders_of(current, partitions)
-        kept = {folder: partition for folder, partition in current.folders.items() if folder not in touched}
-        written = self._write(change(self._scan(current, touched)), clustered)
-        self._publish(replace(current, folders=kept | written, layout=self.spec.layout, adopted=None))
+        folders, count = (current.folders, None) if near is None else self._locate(current, near)
+        if count != 0:
+            self._rewrite(current, folders, change, clustered)
+
+    def update(self, keys: DataFrame, change: Change) -> int:
+        """Apply a ``change`` that alters or adds only rows with these distinct ``keys``. Returns their number.
+
+        If the keys are few enough to broadcast and match a minority of their partitions, ``change`` sees just
+        the matching rows. Only folders that hold one are rewritten, and their other rows are not shuffled.
+        Otherwise ``change`` sees the partitions whole. It should return each fund's rows together.
+        """
+        current = self._existing()
+        folders, count = self._locate(current, keys)
+        if not count:
+            return 0
+        can_patch = count <= BROADCAST_ROWS and not current.adopted
+        matching = self._folders_with_few_matches(folders, F.broadcast(keys)) if can_patch else None
+        if matching is None:
+            self._rewrite(current, folders, change, clustered=True)
+        else:
+            held = self._scan(matching)
+            matched, others = (held.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+            self._swap(current, matching, others.unionByName(change(matched)), clustered=True)
+        return count
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` fall in each partition. The calendar or the buckets bound the answer."""
-        return dict(rows.groupBy(self._partition()).count().collect())
+    def rearrange(self, layout: Layout) -> None:
+        """Rewrite the table in another layout, such as more buckets once it has grown."""
+        current = self._existing()
+        self._rewrite(replace(current, layout=layout.fitted_to(self.spec)), current.folders, lambda rows: rows)
 
     def register(self) -> str:
         """Show the table in the catalog, where later writes keep it current. Returns its SQL name.
 
-        Folders become partitions of the external table ``NAME_files``. ``NAME`` is a view of the live
-        ones, so SQL users too move from one version to the next in a single step.
+        It is a view of the live folders, so SQL users too move from one version to the next in a single step.
         """
-        current, sql = self._existing(), self.spark.sql
-        files = f"`{self.database}`.`{self.spec.name}_files`"
-        sql(
-            f"CREATE TABLE IF NOT EXISTS {files} ({self.spec.ddl}, folder string) "
-            f"USING parquet PARTITIONED BY (folder) LOCATION {sql_text(self.path)}"
-        )
-        if current.folders:
-            partitions = (
-                f"PARTITION (folder = {sql_text(folder)}) LOCATION {sql_text(f'{self._data.path}/{folder}')}"
-                for folder in current.folders
-            )
-            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
-
-        columns = ", ".join(f"`{name}`" for name in self.spec.columns)
-        is_live = f"folder IN ({', '.join(map(sql_text, current.folders))})" if current.folders else "false"
-        query = f"SELECT {columns} FROM {files} WHERE {is_live}"
+        current = self._existing()
+        grain = current.layout.grain
+        query = query_of_folders(self.spark, self.database, self.spec, grain, self._data.path, current.folders)
         if current.adopted:
+            columns = ", ".join(f"`{name}`" for name in self.spec.columns)
             query += f" UNION ALL SELECT {columns} FROM parquet.`{current.adopted.replace('`', '``')}`"
-        sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
         return self.sql_name
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped runs, for a retention job to expire."""
-        live = self._existing().folders
-        unused = []
-        for load in self._data.names("*"):
-            folders = [f"{load}/{name}" for name in self._data.names(f"{load}/*=*")] or [load]
-            unused += [f"{self._data.path}/{folder}" for folder in folders if folder not in live]
-        return unused
+        live, data = set(self._existing().folders), self._data
+        written = (data.below(write, 2) or data.below(write, 1) or [write] for write in data.names("*"))
+        return [f"{data.path}/{folder}" for folders in written for folder in folders if folder not in live]
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("*.json")
-        return _Version(**self._versions.read_json(name)) if name else _Version()
+        if not (name := self._versions.last_name("*.json")):
+            return _Version(self._first_layout)
+        content = self._versions.read_json(name)
+        return _Version(**content | {"layout": Layout(**content["layout"])})
 
     def _existing(self) -> _Version:
         current = self._current()
@@ -175,40 +193,73 @@ class Table:
         if self.database and self.spark.catalog.tableExists(self.sql_name):
             self.register()
 
-    def _partition(self) -> Column:
-        return F.expr(self.spec.layout or "''").cast("string")
+    def _locate(self, version: _Version, rows: DataFrame) -> tuple[list[str], int]:
+        """The folders that can hold the tickers or dates of ``rows``, and how many rows those are.
 
-    def _folders_of(self, version: _Version, partitions: Collection[str] | None) -> set[str]:
-        """The folders that can hold rows of these partitions."""
-        if partitions is None or version.layout is None or version.layout != self.spec.layout:
-            return set(version.folders)
-        return {folder for folder, partition in version.folders.items() if partition in partitions}
-
-    def _scan(self, version: _Version, folders: Collection[str]) -> DataFrame:
-        paths = [version.adopted] if version.adopted else []
-        paths += [f"{self._data.path}/{folder}" for folder in sorted(folders)]
+        The calendar and the number of buckets bound what is collected.
+        """
+        given = rows.columns
+        levels = {name: sql for name, (column, sql) in version.layout.levels(self.spec).items() if column in given}
+        counts = rows.groupBy(*(F.expr(sql).cast("string") for sql in levels.values())).count().collect()
+        wanted = {tuple(values): count for *values, count in counts if count}
+        folders = [folder for folder in version.folders if tuple(map(levels_of(folder).get, levels)) in wanted]
+        return folders, sum(wanted.values())
+
+    def _folders_with_few_matches(self, folders: list[str], keys: DataFrame) -> list[str] | None:
+        """The folders that hold one of the keys, or None if their partitions are better merged whole."""
+        stored = self._scan(folders)
+        partitions = {folder.partition("/")[2] for folder in folders}
+        if not folders or len(stored.inputFiles()) > _FILES_PER_PARTITION * len(partitions):
+            return None
+        depth = folders[0].count("/") + 1
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+        placed = stored.select(*keys.columns, folder.alias("folder"))
+        matches = placed.join(keys.withColumn("matches", F.lit(True)), keys.columns, "left")
+        counts = matches.groupBy("folder").agg(F.count("matches"), F.count("*")).collect()
+        is_minority = sum(2 * matched - held for _, matched, held in counts) <= 0
+        return [name for name, matched, _ in counts if matched] if is_minority else None
+
+    def _scan(self, folders: Collection[str], adopted: str | None = None) -> DataFrame:
+        paths = ([adopted] if adopted else []) + [f"{self._data.path}/{root}" for root in self._roots(folders)]
         columns = {**self.spec.columns, **self.spec.marks}
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return self.spark.read.schema(to_ddl(columns)).parquet(*paths)
+        return self.spark.read.schema(to_ddl(columns)).parquet(*paths, recursiveFileLookup=bool(folders))
 
-    def _write(self, rows: DataFrame, clustered: bool) -> dict[str, str]:
-        spec = self.spec
-        partition_by = ["bucket" if spec.buckets else "period"] if spec.layout else []
-        given = rows.columns
+    def _roots(self, folders: Collection[str]) -> list[str]:
+        """The fewest paths that cover exactly these folders. Spark lists a few paths without starting a job."""
+        current = self._current()
+        live, wanted = (Counter(map(_write_of, some)) for some in (current.folders, folders))
+        whole = {write for write in current.whole_writes if wanted[write] == live[write]}
+        return sorted({_write_of(folder) if _write_of(folder) in whole else folder for folder in folders})
+
+    def _rewrite(self, version: _Version, folders: list[str], change: Change, clustered: bool = False) -> None:
+        self._swap(replace(version, adopted=None), folders, change(self._scan(folders, version.adopted)), clustered)
+
+    def _swap(self, version: _Version, retired: Collection[str], rows: DataFrame, clustered: bool = False) -> None:
+        """Publish the next version, in which ``rows`` take the place of the ``retired`` folders."""
+        written = self._write(rows, version.layout, clustered)
+        whole = {*version.whole_writes, *map(_write_of, written)} - set(map(_write_of, retired))
+        folders = {*version.folders, *written} - set(retired)
+        self._publish(replace(version, folders=sorted(folders), whole_writes=sorted(whole)))
+
+    def _write(self, rows: DataFrame, layout: Layout, clustered: bool) -> list[str]:
+        spec, levels, given = self.spec, layout.levels(self.spec), rows.columns
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind})" for name, kind in spec.columns.items()),
             *(name for name in spec.marks if name in given),
-            *(f"{spec.layout} AS {name}" for name in partition_by),
+            *(f"{sql} AS {name}" for name, (_, sql) in levels.items()),
         )
         if not clustered:
             # Rebalancing merges small slices and splits large ones, so files come out evenly sized.
-            sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spec.keys[0]), F.lit(_SLICES)))
-            rows = sliced.hint("rebalance", *partition_by, "slice").drop("slice")
-        load = self._data.fresh_name()
-        writer = rows.sortWithinPartitions(*partition_by, *spec.keys).write.option("maxRecordsPerFile", 0)
-        writer.parquet(f"{self._data.path}/{load}", partitionBy=partition_by)
-        if not partition_by:
-            return {load: ""}
-        return {f"{load}/{name}": name.partition("=")[2] for name in self._data.names(f"{load}/*=*")}
+            sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spec.keys[0]), F.lit(1 if layout.buckets else _SLICES)))
+            rows = sliced.hint("rebalance", *levels, "slice").drop("slice")
+        write = self._data.fresh_name()
+        writer = rows.sortWithinPartitions(*levels, *spec.keys).write.option("maxRecordsPerFile", 0)
+        writer.parquet(f"{self._data.path}/{write}", partitionBy=list(levels))
+        return self._data.below(write, len(levels))
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -17,9 +17,6 @@ from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
 
-# Hourly counts are reduced before the shuffle and grow only with time, so a few state stores suffice.
-_HEALTH_STATE_PARTITIONS = 4
-
 
 def watch_quotes(
     layer: Layer, quote_landing: DataFrame, progress_folder: str, interval: str | None = None
@@ -44,8 +41,7 @@ def watch_feed_health(
     """Count responses per feed and hour by status. The stream's state is one row for each of those."""
     table = layer.table(FEED_HEALTH).create()
     counts = feed_audit.hourly_health(feed_audit.audit_responses(landings))
-    with runner.state_partitions(counts.sparkSession, _HEALTH_STATE_PARTITIONS):
-        return runner.start(counts, lambda changed: upsert_into(table, checkpoint(changed)), progress_folder, interval)
+    return runner.start(counts, lambda changed: upsert_into(table, checkpoint(changed)), progress_folder, interval)
 
 
 def watch_splits(
@@ -59,7 +55,8 @@ def watch_splits(
     """Keep an alert on every bar that looks like a split against the nearest earlier bar seen.
 
     A late bar can raise, change or withdraw the alert on the bar after it, so the closes seen so far
-    are kept in a table, and the alerts of the funds in a batch are worked out afresh from it.
+    are kept in a table, and the alerts of the funds in a batch are worked out afresh from it. A batch
+    reads and writes only the buckets of its funds.
     """
     seen, alerts = layer.table(SEEN_CLOSES).create(), layer.table(SPLIT_ALERTS).create()
 
@@ -68,9 +65,9 @@ def watch_splits(
         closes = checkpoint(latest_per_key(closes, BAR_KEY, ["updated_at", "close"]))
         upsert_into(seen, closes, newer_by="updated_at")
         touched = broadcast_if_small(closes.select("ticker").distinct())
-        history, paid = (rows.join(touched, "ticker", "left_semi") for rows in (seen.read(), dividends))
-        standing = split_events(detect_splits(history, paid, threshold))
-        alerts.rewrite(lambda stored: stored.join(touched, "ticker", "left_anti").unionByName(standing))
+        paid = dividends.join(touched, "ticker", "left_semi")
+        standing = split_events(detect_splits(seen.read_funds(touched), paid, threshold))
+        alerts.rewrite(lambda stored: stored.join(touched, "ticker", "left_anti").unionByName(standing), near=touched)
 
     return runner.start(bars, update, progress_folder, interval)
 

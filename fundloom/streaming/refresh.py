@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from fundloom.operators import deliveries, feeds
 from fundloom.operators.keyed import stamped, union_batches
 from fundloom.operators.records import newest_price_records
-from fundloom.plans import metrics
+from fundloom.plans import ingest, metrics
 from fundloom.plans.runs import side_by_side
 from fundloom.plans.upserts import upsert_into
 from fundloom.plans.workflows import Settings
-from fundloom.schemas import DIVIDENDS, METRICS, PRICES, TableSpec
+from fundloom.schemas import DIVIDENDS, PRICES, TableSpec
 from fundloom.session import checkpoint
 from fundloom.sources.lake import Layer
 from fundloom.streaming import runner
@@ -42,11 +42,11 @@ def refresh_from_responses(
 ) -> StreamingQuery:
     """Upsert prices and dividends as responses land, and recompute the funds they touch.
 
-    A store without metrics first gets them for all funds. Empty months end no history here, since
-    that would depend on arrival order. A stream that runs for long should be given a ``clock``;
+    A store whose metrics were never completed first gets them for all funds. Empty months end no history
+    here, since that would depend on arrival order. A stream that runs for long should be given a ``clock``;
     otherwise every batch is stamped ``settings.now``.
     """
-    if store.table(METRICS).create().read().isEmpty():
+    if not metrics.is_materialized(store):
         metrics.materialize_metrics(store, settings.now, settings.threshold, settings.scale_dividends)
 
     def update(responses: DataFrame) -> None:
@@ -73,13 +73,13 @@ def upsert_price_records(
 
 def _apply_responses(store: Layer, responses: DataFrame, funds: DataFrame, settings: Settings) -> None:
     last_month = min(settings.end, settings.now.date())
-    parsed = feeds.parse_prices(feeds.requested_between(responses.where("is_price"), settings.start, last_month))
-    bars = deliveries.newest_bars(deliveries.tally_bars(parsed)).join(funds, "ticker", "left_semi")
+    requested = feeds.requested_between(feeds.of_funds(responses.where("is_price"), funds), settings.start, last_month)
+    bars = deliveries.newest_bars(deliveries.tally_bars(feeds.parse_prices(requested)))
     payments = deliveries.newest_dividends(feeds.parse_dividends(responses.where("NOT is_price")))
 
     def load(spec: TableSpec, winners: DataFrame) -> DataFrame:
-        batch = checkpoint(winners.withColumnRenamed("batch_seq", "response_seq"))
-        upsert_into(store.table(spec), stamped(batch, settings.now), newer_by="response_seq")
+        batch = checkpoint(winners)
+        ingest.upsert_responses(store.table(spec), batch, settings.now)
         return batch.select("ticker")
 
     loads = {"prices": partial(load, PRICES, bars), "dividends": partial(load, DIVIDENDS, payments)}

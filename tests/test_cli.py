@@ -5,8 +5,9 @@ import json
 import pytest
 
 from fundloom import cli, schemas
+from fundloom.sources.external import TextDumps
 from fundloom.sources.lake import Lake
-from tests.builders import NOW, bar_cells, bars, dividend, land, listed, response
+from tests.builders import NOW, bar_cells, bars, day, dividend, land, listed, payment_cells, response
 
 
 @pytest.fixture
@@ -50,3 +51,26 @@ def test_a_trial_run_on_a_lake_leaves_its_store_alone(spark, job, tmp_path):
     job("query", "ingest_latest_quotes", "--output", str(tmp_path / "trial"))
     assert listed(spark.read.parquet(str(tmp_path / "trial")), "close") == [1, 10]
     assert listed(Lake(spark, str(tmp_path / "lake")).store.read(schemas.PRICES), "close") == [1]
+
+
+def test_backfilling_choosing_rearranging_syncing_and_serving(spark, job, tmp_path, capsys):
+    def on_lake(*arguments):
+        cli.main([*arguments, "--lake", str(tmp_path / "lake"), "--name", "served"])
+        return json.loads(capsys.readouterr().out)
+
+    land(tmp_path / "inputs", schemas.DIVIDEND_LANDING, [response(1, "A", [payment_cells("113/01/01", "1")])])
+    land(tmp_path / "inputs", schemas.FUNDS, [{"ticker": "A", "category": "market_cap"}])
+    land(tmp_path / "inputs", schemas.FUND_UNITS, [{"ticker": "A", "report_date": day(0), "units": 5}])
+    on_lake("init", "--adopt", str(tmp_path / "inputs"))
+    assert json.loads(job("backfill-dividends", "--first", "2024-01-01"))["metrics"] == {"funds_refreshed": 1}
+    assert json.loads(job("choose-funds", "2024-01-02", "--name", "served")) == {"funds": 1}
+    assert on_lake("rearrange", "prices", "--grain", "day", "--buckets", "2") == {"files": 2}
+
+    dumps = TextDumps(spark, str(tmp_path / "dumps"))
+    for spec in schemas.STORE_TABLES:
+        dumps.write(spec, Lake(spark, str(tmp_path / "lake")).store.read(spec))
+    assert on_lake("sync-dumps", dumps.folder, "--grain", "day")["sync"] == {"prices": 2, "dividends": 1, "metrics": 2}
+    assert "served_analytics.metrics" in on_lake("restore-views")
+    report = on_lake("serve", "--first", "2024-01-02", "--output", str(tmp_path / "served"))
+    assert report["prices"] == {"files_opened": 1, "files_held": 2}
+    assert listed(spark.read.parquet(str(tmp_path / "served")), "close", "adjusted_close") == [(50, 100)]

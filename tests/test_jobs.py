@@ -1,13 +1,14 @@
 """Batch jobs: their reports, reruns and resuming after a stop. Broken responses are made up."""
 
 import json
-from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fundloom import cli
 from fundloom.plans import ingest, metrics, warehouse, workflows
+from fundloom.plans.metrics_view import METRICS_VIEW
 from fundloom.plans.upserts import upsert_into
 from fundloom.plans.workflows import Settings
 from fundloom.schemas import (
@@ -24,7 +25,10 @@ from fundloom.schemas import (
     SERVING_METRICS,
     STORE_TABLES,
 )
+from fundloom.sources.external import TextDumps
 from fundloom.sources.inputs import Inputs
+from fundloom.sources.lake import Lake
+from fundloom.sources.layouts import Layout
 from fundloom.sources.tables import Table
 from tests.builders import (
     LATER,
@@ -98,7 +102,7 @@ def test_materializing_writes_back_and_keeps_created_at(spark, lake):
         *[(100, STORED_AT)] * 3,
         (110, NOW),
     ]
-    assert listed(spark.table(metrics.metrics_view_name(store)), "adjusted_close") == [100, 100, 110]
+    assert listed(store.view(METRICS_VIEW), "adjusted_close") == [100, 100, 110]
 
     upsert_into(store.table(PRICES), frame(spark, PRICES, bars("A", [None, 60], first=3)))
     metrics.materialize_metrics(store, LATER, threshold=0.6)
@@ -152,6 +156,45 @@ def test_a_resumed_append_adds_nothing_twice(spark, lake, monkeypatch):
     assert reports == {"sync": {"prices": 2, "dividends": 2, "metrics": 2}, "publish": {"metrics_latest": 2}}
 
 
+def test_the_warehouse_is_published_only_after_all_three_dumps_have_loaded(spark, lake, tmp_path):
+    dumps = TextDumps(spark, str(tmp_path))
+    row = bars("007", [1], tri_total_return=9.5)[0] | dividend("007", 0, 1, short_name=" two\nlines ")
+    lake.raw.table(METRICS).replace(frame(spark, METRICS, bars("OLD", [1])))
+    for spec in (PRICES, DIVIDENDS):
+        dumps.write(spec, frame(spark, spec, [row]))
+    with pytest.raises(PySparkException, match="metrics"):
+        workflows.warehouse_refresh(lake, run_id="outside", source=dumps)
+    assert listed(lake.raw.read(METRICS), "ticker") == ["OLD"] and not lake.analytics.has_view(PRICES.name)
+
+    dumps.write(METRICS, frame(spark, METRICS, [row]))
+    workflows.warehouse_refresh(lake, run_id="outside", source=dumps)
+    for spec in STORE_TABLES:
+        assert_same_rows(lake.raw.read(spec), frame(spark, spec, [row]))
+    assert listed(lake.analytics.view(LATEST_METRICS.name), "ticker", "tri_total_return") == [("007", 9.5)]
+
+
+def test_a_dividend_backfill_keeps_to_its_range_and_refreshes_its_funds_after_a_stop(spark, tmp_path, monkeypatch):
+    land(tmp_path, PRICES, bars("A", [10] * 5) + bars("B", [10] * 5))
+    land(tmp_path, DIVIDENDS, [dividend("A", 0, 7)])
+    paid = [payment_cells(f"113/01/0{number}", "1") for number in (1, 2, 3, 4)]
+    failed = response(3, "B", [], ok=False)
+    land(tmp_path, DIVIDEND_LANDING, [response(1, "a", paid), response(2, "B", paid[3:]), failed])
+    inputs = Inputs(spark, tmp_path)
+    lake = inputs.working_lake()
+    metrics.materialize_metrics(lake.store, NOW)
+    assert ingest.ingest_dividends(lake.store, inputs.read(DIVIDEND_LANDING), NOW, day(2), day(1))["rows_loaded"] == 0
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(metrics, "materialize_metrics", stop)
+        workflows.backfill_dividends(lake, inputs, Settings(LATER), day(1), day(2), run_id="once")
+    reports = workflows.backfill_dividends(lake, inputs, Settings(LATER), day(1), day(2), run_id="once")
+
+    assert reports["dividends"].items() >= {"failed": 1, "rows_loaded": 2, "rows_outside_range": 3}.items()
+    assert listed(lake.store.read(DIVIDENDS), "ex_date", "cash_dividend") == [(day(0), 7), (day(1), 1), (day(2), 1)]
+    latest = listed(lake.store.read(METRICS, start=day(4)), "ticker", "tri_total_return", "updated_at")
+    assert latest == [("A", 0.21, LATER), ("B", 0, NOW)]
+
+
 def test_bad_arguments_are_refused_before_anything_is_written(lake, inputs):
     with pytest.raises(ValueError, match="mode"):
         workflows.warehouse_refresh(lake, "apend")
@@ -173,8 +216,8 @@ def test_only_rows_changed_since_the_mark_are_sent(spark, lake):
         assert listed(table.read(), "ticker", "cash_dividend") == [("AT", 2), ("NEW", 2), ("OLD", 1)]
 
 
-def test_a_backfill_empties_periods_and_spares_dates_outside_its_range(spark, lake):
-    table = lake.raw.table(replace(DIVIDENDS, grain="month"))
+def test_a_backfill_empties_periods_and_spares_dates_outside_its_range(spark):
+    table = Lake.scratch(spark, Layout("month")).raw.table(DIVIDENDS)
     table.replace(frame(spark, DIVIDENDS, [dividend("A", on, 1) for on in (9, 9, 10, 40, 71, 200)]))
     source = frame(spark, DIVIDENDS, [dividend("A", on, 2) for on in (9, 70, 71)])
     warehouse.backfill_range(source, table, day(10), day(70))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom import schemas
-from fundloom.plans import metrics, workflows
+from fundloom.plans import ingest, metrics, workflows
+from fundloom.plans.metrics_view import METRICS_VIEW
 from fundloom.plans.workflows import Settings
 from fundloom.schemas import AUDIT, BAR_KEY, DIVIDEND_LANDING, METRICS, PRICE_LANDING, PRICES, QUOTE_LANDING
 from fundloom.sources.inputs import Inputs
@@ -56,6 +57,47 @@ def test_streamed_responses_give_the_batch_result_despite_a_stop_mid_batch(input
     assert set(listed(lake.store.read(METRICS), "ticker", "updated_at")) == {("A", LATER), ("IDLE", NOW)}
 
 
+def stream_responses(lake, inputs, progress):
+    landings = (inputs.stream(PRICE_LANDING), inputs.stream(DIVIDEND_LANDING))
+    refresh.refresh_from_responses(lake.store, *landings, inputs.funds, Settings(LATER), progress).awaitTermination()
+
+
+@pytest.mark.parametrize("failing_write", ["upsert_metrics", "write_back_adjusted_close"])
+def test_a_stream_finishes_a_first_materialization_that_was_stopped(inputs, tmp_path, progress, failing_write):
+    land(tmp_path, schemas.FUNDS, [{"ticker": "A"}])
+    land(tmp_path, PRICES, bars("A", [10]) + bars("IDLE", [100, 50, 55]))
+    land(tmp_path, PRICE_LANDING, [response(1, "A", [bar_cells("113/01/02", "11")])])
+    land(tmp_path, DIVIDEND_LANDING, [response(1, "A", [payment_cells("113/01/02", "1")])])
+    land(tmp_path, schemas.DIVIDENDS)
+    lake, in_one_go = inputs.working_lake(), inputs.working_lake()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(metrics, failing_write, lambda *_: 1 / 0)
+        stream_responses(lake, inputs, progress)
+    stream_responses(lake, inputs, progress)
+
+    workflows.daily_refresh(in_one_go, inputs, Settings(LATER))
+    for spec in schemas.STORE_TABLES:
+        assert_same_rows(lake.store.read(spec), in_one_go.store.read(spec))
+    assert listed(lake.store.read(PRICES), "adjusted_close", by=BAR_KEY) == [10, 11, 100, 100, 110]
+
+
+def test_a_streamed_older_response_loses_to_one_that_a_batch_job_loaded(spark, lake, inputs, tmp_path, progress):
+    land(tmp_path, schemas.FUNDS, [{"ticker": "A"}])
+    newer_bar = frame(spark, PRICE_LANDING, [response(9, "A", [bar_cells("113/01/02", "109")])])
+    newer_payment = frame(spark, DIVIDEND_LANDING, [response(9, "A", [payment_cells("113/01/02", "9")])])
+    ingest.ingest_price_history(lake.store, newer_bar, inputs.funds, NOW)
+    ingest.ingest_dividends(lake.store, newer_payment, NOW)
+
+    land(tmp_path, PRICE_LANDING, [response(1, "A", [bar_cells("113/01/02", "91")])])
+    land(tmp_path, DIVIDEND_LANDING, [response(1, "A", [payment_cells("113/01/02", "1")])])
+    stream_responses(lake, inputs, progress)
+    assert listed(lake.store.read(METRICS), "adjusted_close", "dividend_12m") == [(109, 9)]
+
+    land(tmp_path, PRICE_LANDING, [response(10, "A", [bar_cells("113/01/02", "110")])])
+    stream_responses(lake, inputs, progress)
+    assert listed(lake.store.view(METRICS_VIEW), "adjusted_close") == [110]
+
+
 def test_an_older_record_never_overwrites_a_newer_one_even_on_a_full_replay(lake, inputs, tmp_path):
     def record(batch_id, pos, close):
         return {"batch_id": batch_id, "pos": pos, "ticker": "a", "trade_date": day(0), "close": close}

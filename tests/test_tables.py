@@ -18,6 +18,8 @@ from fundloom.schemas import BAR_KEY, DIVIDENDS, FUNDS, PRICES, TableSpec
 from fundloom.session import shared_folder
 from fundloom.sources.external import Database, TextDumps, extract_table
 from fundloom.sources.inputs import Inputs
+from fundloom.sources.lake import Lake
+from fundloom.sources.layouts import Layout
 from tests.builders import NOW, bars, day, dividend, frame, land, listed, tuples
 from tests.comparison import assert_same_rows
 
@@ -60,7 +62,7 @@ def test_the_later_of_two_overlapping_writers_fails(spark, lake):
 def test_an_upsert_rewrites_only_the_periods_it_touches(spark, lake):
     table = lake.store.table(PRICES)
     table.replace(frame(spark, PRICES, TWO_YEARS))
-    old_year, new_year = files_of(table.read(["2024-01-01"])), files_of(table.read(["2025-01-01"]))
+    old_year, new_year = files_of(table.read(end=day(0))), files_of(table.read(start=day(400)))
 
     assert upsert_into(table, frame(spark, PRICES)) == 0
     assert files_of(table.read()) == old_year | new_year
@@ -94,8 +96,8 @@ def test_load_modes_and_the_catalog_view_that_follows_them(spark, lake):
 
 
 @pytest.mark.parametrize("grain, periods", [("year", 1), ("month", 2), ("day", 4)])
-def test_files_are_partitioned_by_date_and_sorted_by_key(spark, lake, grain, periods):
-    table = lake.raw.table(replace(PRICES, grain=grain))
+def test_files_are_partitioned_by_date_and_sorted_by_key(spark, grain, periods):
+    table = Lake.scratch(spark, Layout(grain)).raw.table(PRICES)
     table.replace(frame(spark, PRICES, [bar for n in range(40) for bar in bars(str(n), [1] * 4, first=29)][::-1]))
     assert len({path.parent for path in files_of(table.read())}) == periods
     for path in files_of(table.read()):
