@@ -11,10 +11,6 @@ from fundloom.operators.skew import broadcast_if_small
 from fundloom.session import checkpoint
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def texts_of(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc_id``, ``text`` (empty for null) and ``more`` of the rows that have an id."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -39,17 +35,6 @@ def settle(rows: DataFrame) -> DataFrame:
     return settled
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per ``key``, however many of them share a key.
-
-    The rows of a key are dealt over all partitions by ``spread_by``. The table's row is copied only to
-    the partitions that ask for it, so ordinary keys cost no copies.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    answers = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(answers, [key, "salt"], how).drop("salt")
-
-
 def oversized_groups(rows: DataFrame, group: str, weight: Column, capacity: int) -> DataFrame:
     """The groups that weigh more than ``capacity``, and how many ``slices`` to cut each into."""
     slices = rows.groupBy(group).agg(F.ceil(F.sum(weight) / capacity).alias("slices"))

@@ -25,7 +25,7 @@ from fundloom.session import checkpoint
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-# Besides its place in the reference, a phrase costs about one literal byte.
+# Besides its place in the specimen, a phrase costs about one literal byte.
 _PHRASE_BITS = 8
 
 
@@ -34,11 +34,11 @@ class LanguageModel:
     automata: dict[str, SuffixAutomaton]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_rows: int = 256, reference_bytes: int = 100_000) -> LanguageModel:
+    def fit(cls, labelled: DataFrame, sample_rows: int = 256, specimen_bytes: int = 100_000) -> LanguageModel:
         """Learn from documents with ``doc_id``, ``text`` and ``lang``. Those without label or letter are ignored.
 
         Each language learns from the ``sample_rows`` documents whose ids hash lowest, which share
-        ``reference_bytes`` evenly. The model takes about 14 bytes per reference byte and language. More than
+        ``specimen_bytes`` evenly. The model takes about 14 bytes per specimen byte and language. More than
         ``MAX_LANGUAGES`` labels are an error, so it is always small enough to broadcast.
         """
         usable = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
@@ -48,7 +48,7 @@ class LanguageModel:
             raise ValueError(f"there are {languages} labels, and at most {MAX_LANGUAGES} languages can be learned")
 
         def learn(rows: pa.Table) -> pa.Table:
-            automaton = SuffixAutomaton(_reference(rows.sort_by("draw")["text"], reference_bytes))
+            automaton = SuffixAutomaton(_specimen(rows.sort_by("draw")["text"], specimen_bytes))
             return pa.table({"lang": rows["lang"][:1], "automaton": [pickle.dumps(automaton)]})
 
         ship_library(labelled.sparkSession)
@@ -59,7 +59,7 @@ class LanguageModel:
         """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole ``text`` alone.
 
         The score is the winner's probability among the languages, times the share of the text's bytes that
-        its reference has at all; a foreign script thus scores low. Ties go to the first label by code point.
+        its specimen has at all; a foreign script thus scores low. Ties go to the first label by code point.
         A null text or one without a letter is ``und`` with score 0, as is every text if nothing was learned.
         Repeated rows each get their answer.
         """
@@ -82,8 +82,8 @@ class LanguageModel:
         def per_text(flags: np.ndarray) -> np.ndarray:
             return np.add.reduceat(flags, starts, dtype=np.int32)
 
-        # A longer reference offers longer matches by chance, and its phrases cost more bits to point at.
-        bits = np.log2([automaton.reference_length for automaton in automata]) + _PHRASE_BITS
+        # A longer specimen offers longer matches by chance, and its phrases cost more bits to point at.
+        bits = np.log2([automaton.specimen_length for automaton in automata]) + _PHRASE_BITS
         phrases = np.stack([per_text(automaton.phrase_starts(stream)) for automaton in automata], axis=1)
         phrases = phrases * (bits / bits.max())
         winners = phrases.argmin(axis=1)
@@ -108,7 +108,7 @@ def _stream(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return stream, np.append(0, np.flatnonzero(stream == END_OF_TEXT)[:-1] + 1)
 
 
-def _reference(texts: pa.ChunkedArray, size: int) -> bytes:
+def _specimen(texts: pa.ChunkedArray, size: int) -> bytes:
     """Up to ``size`` bytes in equal shares of the texts. What short ones leave goes to the others."""
     stream, starts = _stream(texts)
     lengths = np.diff(starts, append=len(stream)) - 1

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import from_blobs, owners_of, ranges, run_bounds, to_blobs
-from fundloom.llm.frames import deal_to_tiles, oversized_groups, settle, shuffle_partitions, texts_of
+from fundloom.llm.frames import deal_to_tiles, oversized_groups, settle, texts_of
 from fundloom.llm.jaccard import Threshold, frequency_levels
 from fundloom.llm.line_sets import POSTING, LineSets, PostingLists, have_earlier_match, postings_of
 from fundloom.llm.tasks import map_groups, ship_library, sized_batches
 from fundloom.llm.words import hashed_words, scramble
+from fundloom.session import shuffle_partitions
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
 _WORD_BUCKETS = 1 << 22
@@ -55,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, slice_size:
     matched = _verified(texts, suspects, levels, threshold, slice_size)
 
     verdicts = firsts.select("doc_id", "place", F.lit(False).alias("matched")).union(matched.select("*", F.lit(True)))
-    unmatched = F.array_except(*(F.collect_set(F.when(is_it, _line_number())) for is_it in (F.lit(True), F.col("matched"))))
+    unmatched = F.array_except(F.collect_set(_line_number()), F.collect_set(F.when(F.col("matched"), _line_number())))
     originals = verdicts.groupBy("doc_id", _checksum()).agg(unmatched.alias("originals"))
     return _without_repeats(texts.join(originals, ["doc_id", "checksum"], "left"))
 
@@ -141,7 +142,8 @@ def _suspects(lines: DataFrame, threshold: Threshold, slice_size: int) -> DataFr
 
     parcels = lines.mapInArrow(post, "cell int, sender long, postings binary")
     tiles = deal_to_tiles(parcels, oversized_groups(cells, "cell", F.lit(1), slice_size), spread_by=["sender"])
-    return map_groups(tiles, ["cell", "low", "high"], screen, "group long, doc_id long, place long, size int").distinct()
+    members = map_groups(tiles, ["cell", "low", "high"], screen, "group long, doc_id long, place long, size int")
+    return members.distinct()
 
 
 def _screened(postings: np.ndarray, threshold: Threshold) -> pa.RecordBatch:
@@ -181,9 +183,9 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
     """Keep of each text the blank lines and those whose numbers ``originals`` lists."""
     numbered = F.transform("lines", lambda line, number: F.when(F.btrim(line, F.lit(_WHITE_SPACE)) != "", number))
     removed = F.array_except(F.array_compact(numbered), F.coalesce("originals", F.array()))
-    split = docs.select("doc_id", "originals", F.split("text", "\n").alias("lines")).withColumn("removed_lines", removed)
+    split = docs.select("doc_id", "originals", F.split("text", "\n").alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    return split.select(
+    return split.withColumn("removed_lines", removed).select(
         "doc_id",
         F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundloom.llm.frames import columns_of, shuffle_partitions
+from fundloom.llm.frames import columns_of
 from fundloom.operators.skew import broadcast_if_small
-from fundloom.session import checkpoint
+from fundloom.session import checkpoint, shuffle_partitions
 
 _LEAST_QUALITY = 1e-9
 

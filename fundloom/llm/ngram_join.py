@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import bounds_of, from_blobs, owners_of, ranges
-from fundloom.llm.frames import deal_to_tiles, oversized_groups, salted_join, settle
+from fundloom.llm.frames import deal_to_tiles, oversized_groups, settle
 from fundloom.llm.jaccard import Threshold
 from fundloom.llm.shingle_sets import ordered_sets
 from fundloom.llm.tasks import map_groups
 from fundloom.operators.components import component_roots
+from fundloom.operators.skew import salted_join
 
 # What a document weighs in a slice besides its shingles, which bounds the number of short ones.
 _DOCUMENT_WEIGHT = 64
@@ -84,8 +85,8 @@ def _leader_groups(sets: DataFrame) -> DataFrame:
     A shingle's leader is the document that has it earliest in its order. Among near copies that is the one
     with the fewest changes, for most shingles the same.
     """
-    unshared = F.col("size") - F.octet_length("shingles") / 8
-    postings = sets.select("doc_id", "size", unshared.alias("unshared"), F.posexplode("prefix").alias("place", "shingle"))
+    unshared = (F.col("size") - F.octet_length("shingles") / 8).alias("unshared")
+    postings = sets.select("doc_id", "size", unshared, F.posexplode("prefix").alias("place", "shingle"))
     earliest = F.min(F.struct(F.col("unshared") + F.col("place"), "doc_id"))
     leaders = postings.groupBy("shingle").agg(earliest["doc_id"].alias("leader"), F.count("*").alias("holders"))
     led = salted_join(postings, leaders.where("holders > 1"), "shingle", spread_by="doc_id")
@@ -117,7 +118,8 @@ class _Tile:
         shingles, self._bounds = from_blobs(members["shingles"], np.uint64)
         _, self._ranks, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         self._owners = owners_of(np.diff(self._bounds))
-        self._is_indexed, self._probes = (members["slice"].to_numpy() == members[end].to_numpy() for end in ("low", "high"))
+        slices = members["slice"].to_numpy()
+        self._is_indexed, self._probes = slices == members["low"].to_numpy(), slices == members["high"].to_numpy()
 
         places = members["places"].combine_chunks()
         self._is_ours = np.zeros(len(shingles), bool)

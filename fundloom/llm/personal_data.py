@@ -25,9 +25,8 @@ from fundloom.session import checkpoint
 DISCOVERED = "identifier"
 
 _MENTIONS_DDL = "array<struct<kind: string, start: long, end: long, value: string, patterns: array<string>>>"
-_MENTION = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string(), "patterns": pa.list_(pa.string())}
-)
+_TEXT, _PLACE = pa.string(), pa.int64()
+_MENTION = pa.struct({"kind": _TEXT, "start": _PLACE, "end": _PLACE, "value": _TEXT, "patterns": pa.list_(_TEXT)})
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,9 @@ class Bootstrap:
     min_specificity: float = 0.05
 
 
-def find_personal_data(docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, known: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``, ``confidence``) for every row's whole ``text``.
 
     Places count code points, the end excluded. The provable spans come first, by kind and start, and may
@@ -90,7 +91,8 @@ def _scan(texts: DataFrame) -> DataFrame:
 
 def _pattern_graph(found: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """One row per specific ``pattern`` and ``value`` it surrounds, with the pattern's number of ``values``."""
-    edges = checkpoint(found.select("value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").count())
+    edges = found.select("value", F.explode("patterns").alias("pattern"))
+    edges = checkpoint(edges.groupBy("pattern", "value").count())
     patterns = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("count").alias("mentions"))
     cues = patterns.where(F.col("values") >= bootstrap.min_support)
     cues = checkpoint(cues.withColumn("word", F.explode(F.array_remove(F.split("pattern", " "), SLOT))))
@@ -116,8 +118,9 @@ def _spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> D
     for _ in range(bootstrap.iterations):
         scores = graph.join(trusted, "value").groupBy("pattern")
         scores = scores.agg(F.count("*").alias("support"), F.round(F.sum("trust") / F.max("values"), 9).alias("score"))
-        confident = scores.where((F.col("support") >= bootstrap.min_support) & (F.col("score") >= bootstrap.min_confidence))
-        votes = graph.join(broadcast_if_small(confident), "pattern").select("value", F.col("score").alias("trust"))
+        supported = scores.where(F.col("support") >= bootstrap.min_support)
+        confident = broadcast_if_small(supported.where(F.col("score") >= bootstrap.min_confidence))
+        votes = graph.join(confident, "pattern").select("value", F.col("score").alias("trust"))
         trusted = checkpoint(trusted.union(votes).groupBy("value").agg(F.max("trust").alias("trust")))
         size, before = trusted.count(), size
         if size == before:

@@ -1,4 +1,4 @@
-"""Cross parsing: cutting texts into the longest phrases that occur in a reference text."""
+"""Cross parsing: cutting texts into the longest phrases that occur in a specimen of a language."""
 
 from __future__ import annotations
 
@@ -12,11 +12,11 @@ _LANE_BYTES = 2000
 
 
 class SuffixAutomaton:
-    """The smallest automaton that accepts every substring of a reference (Blumer et al., 1985)."""
+    """The smallest automaton that accepts every substring of a specimen (Blumer et al., 1985)."""
 
-    def __init__(self, reference: bytes):
-        moves = _substring_moves(reference)
-        self.reference_length = len(reference)
+    def __init__(self, specimen: bytes):
+        moves = _substring_moves(specimen)
+        self.specimen_length = len(specimen)
         self.seen_bytes = np.array(sorted(moves[0]), np.uint8)
         self._symbols = np.full(256, _UNSEEN, np.uint8)
         self._symbols[self.seen_bytes] = np.arange(len(self.seen_bytes)) + _END + 1
@@ -26,7 +26,7 @@ class SuffixAutomaton:
         self._move_targets = np.array([target for state in moves for target in state.values()], np.int32)
 
     def phrase_starts(self, stream: np.ndarray) -> np.ndarray:
-        """Whether each byte begins a longest match. A byte that the reference lacks is a phrase of its own.
+        """Whether each byte begins a longest match. A byte that the specimen lacks is a phrase of its own.
 
         The stream is cut into lanes that are all parsed at once, each as if a phrase began there. Each lane
         is then parsed on from the one before until the two parses meet, which makes the result exact.
@@ -63,7 +63,7 @@ class SuffixAutomaton:
         return table
 
 
-def _substring_moves(reference: bytes) -> list[dict[int, int]]:
+def _substring_moves(specimen: bytes) -> list[dict[int, int]]:
     moves, links, lengths, last = [{}], [-1], [0], 0
 
     def new_state(own_moves: dict[int, int], link: int, length: int) -> int:
@@ -72,7 +72,7 @@ def _substring_moves(reference: bytes) -> list[dict[int, int]]:
         lengths.append(length)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in specimen:
         state, last = last, new_state({}, 0, lengths[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last

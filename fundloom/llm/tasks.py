@@ -13,8 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.llm.frames import shuffle_partitions
-from fundloom.session import scratch_folder
+from fundloom.session import scratch_folder, shuffle_partitions
 
 BATCH_BYTES = 4 << 20
 # What a row weighs besides its text, so that a batch of empty texts is bounded too.

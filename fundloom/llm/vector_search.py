@@ -73,8 +73,9 @@ class VectorIndex:
             ids_and_vectors = np.unique(np.column_stack([block["vec_id"], _matrix(block["vector"])]), axis=0)
             query_ids = ids_and_vectors[:, 0]
             found = _tree(pages).search(query_ids, ids_and_vectors[:, 1:], k, skip_own)
-            filled = np.nonzero(found.scores != NO_SCORE)
-            return pa.table({"query_id": query_ids[filled[0]], "vec_id": found.ids[filled], "score": found.scores[filled]})
+            rows, ranks = np.nonzero(found.scores != NO_SCORE)
+            answers = [query_ids[rows], found.ids[rows, ranks], found.scores[rows, ranks]]
+            return pa.table(answers, names=["query_id", "vec_id", "score"])
 
         ship_library(queries.sparkSession)
         blocks, block_count = _in_parts(queries, block_rows)

@@ -20,11 +20,11 @@ def labelled(spark, rows):
     return spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "doc_id long, text string, lang string")
 
 
-def plain_phrase_starts(reference, text):
+def plain_phrase_starts(specimen, text):
     starts, at = [], 0
     while at < len(text):
         end = at + 1
-        while end < len(text) and text[at : end + 1] in reference:
+        while end < len(text) and text[at : end + 1] in specimen:
             end += 1
         starts += [at] * (text[at] != END_OF_TEXT)
         at = end
@@ -34,11 +34,11 @@ def plain_phrase_starts(reference, text):
 @pytest.mark.parametrize("seed", range(5))
 def test_lanes_give_the_greedy_longest_match_parse(seed):
     rng = random.Random(seed)
-    reference = bytes(rng.choices(b"abc", k=rng.randrange(1, 3000)))
-    texts = [bytes(rng.choices(b"abcz", [9, 9, 9, 1], k=7000)), b"a" * 9001, reference * 3, b"", b"abc" * 3000]
+    specimen = bytes(rng.choices(b"abc", k=rng.randrange(1, 3000)))
+    texts = [bytes(rng.choices(b"abcz", [9, 9, 9, 1], k=7000)), b"a" * 9001, specimen * 3, b"", b"abc" * 3000]
     stream = bytes([END_OF_TEXT]).join(texts)
-    found = SuffixAutomaton(reference).phrase_starts(np.frombuffer(stream, np.uint8))
-    assert np.flatnonzero(found).tolist() == plain_phrase_starts(reference, stream)
+    found = SuffixAutomaton(specimen).phrase_starts(np.frombuffer(stream, np.uint8))
+    assert np.flatnonzero(found).tolist() == plain_phrase_starts(specimen, stream)
 
 
 @pytest.fixture(scope="module")

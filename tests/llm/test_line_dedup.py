@@ -23,7 +23,7 @@ def brute_force(rows, similarity):
     return sorted(results[doc_id, text or ""] for doc_id, text in rows)
 
 
-@pytest.mark.parametrize(("similarity", "slice_size"), [(0.8, 500_000), (0.8, 300), (0.55, 2000)])
+@pytest.mark.parametrize("similarity, slice_size", [(0.8, 500_000), (0.8, 300), (0.55, 2000)])
 def test_removed_lines_equal_brute_force(spark, similarity, slice_size):
     rng = random.Random(slice_size)
     lines = [words(rng, rng.randrange(9), vocabulary=14) for _ in range(300)]

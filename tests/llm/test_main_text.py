@@ -39,7 +39,8 @@ PAGES = {
         ["Flood", ONE, TWO, THREE, f"{ONE} {TWO}"],
     ),
     "sections": (
-        f"<main><h1>Flood</h1><section>{STORY}</section><section><h2 id='related-work'>Later</h2><p>Dry.</section></main>",
+        f"<main><h1>Flood</h1><section>{STORY}</section>"
+        "<section><h2 id='related-work'>Later</h2><p>Dry.</section></main>",
         ["Flood", ONE, TWO, THREE, "Later", "Dry."],
     ),
     "a table for layout": (
@@ -55,7 +56,8 @@ PAGES = {
         [ONE, TWO, THREE, "sand", "rope", "Stay home."],
     ),
     "references, white space and unclosed tags": (
-        "<article><p><b>Fish &amp;\n\t chips&#33;<br>un<i>broken</i><p> &lt;p&gt; &#x1F600; &amp;lt; <!-- no --></span>",
+        "<article><p><b>Fish &amp;\n\t chips&#33;<br>un<i>broken</i>"
+        "<p> &lt;p&gt; &#x1F600; &amp;lt; <!-- no --></span>",
         ["Fish & chips! unbroken", "<p> 😀 &lt;"],
     ),
     "bare text": ("just  words <![odd[ x ]]>", ["just words"]),

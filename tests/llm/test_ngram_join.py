@@ -39,7 +39,7 @@ def varied_texts(rng):
     return texts + [" ".join(words(rng, rng.randrange(4, 14), vocabulary=2)) for _ in range(120)]
 
 
-@pytest.mark.parametrize(("width", "similarity", "slice_shingles"), [(4, 0.85, 500_000), (5, 0.8, 4000), (1, 0.5, 4000)])
+@pytest.mark.parametrize("width, similarity, slice_shingles", [(4, 0.85, 500_000), (5, 0.8, 4000), (1, 0.5, 4000)])
 def test_components_and_link_counts_equal_brute_force(spark, width, similarity, slice_shingles):
     rng = random.Random(width)
     texts = varied_texts(rng)

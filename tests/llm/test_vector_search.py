@@ -27,7 +27,8 @@ def test_answers_equal_brute_force_across_shards_and_blocks(spark, largest):
     rows += [rows[7]]
     unusable = [(900, None), (901, [1, None, 3, 4]), (902, [2**40, 0, 0, 0]), (None, [9, 9, 9, 9])]
 
-    index = VectorIndex.build(with_clashes(vectors(spark, rows + unusable), "part", "score"), shard_rows=200, page_size=6)
+    indexed = with_clashes(vectors(spark, rows + unusable), "part", "score")
+    index = VectorIndex.build(indexed, shard_rows=200, page_size=6)
     found = index.search(vectors(spark, queries + queries[:3] + unusable), k=7, block_rows=16)
     assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 7)
 
