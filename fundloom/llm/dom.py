@@ -1,10 +1,10 @@
-"""A web page as a tree of its visible text, without the parts that its markup declares to be furniture."""
+"""A web page as a tree of its visible text, without the parts that its markup shows to be furniture."""
 
 from __future__ import annotations
 
 import functools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -21,6 +21,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _NEVER_PROSE = {"button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template"}
 _NEVER_PROSE |= {"textarea", "title", "video"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_RECORDS = {"article", "div", "li"}
+_LONGEST_BYLINE = 40
 # Open elements that a start tag ends, after any open paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}}
@@ -33,6 +35,7 @@ _FURNITURE_WORDS = re.compile(
     r"|related|replies|reply|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)s?\b"
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -63,16 +66,19 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes in page order, the body first. Broken markup is repaired roughly as browsers do."""
     builder = _Builder()
-    builder.feed(html)
-    builder.close()
+    # A last tag brings out the text before it. Closing the parser instead rescans unfinished markup endlessly.
+    builder.feed(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html) + "<br>")
 
     lengths = Counter({node: len(node.text) for node in builder.nodes})
-    for node in reversed(builder.nodes):
+    titled = {node for node in builder.nodes if node.tag in ("h1", "main")}
+    for node in reversed(builder.nodes[1:]):
         lengths[node.parent] += lengths[node]
+        if node in titled:
+            titled.add(node.parent)
     # A layout wrapper may be named after the sidebar it makes room for, or be one large form.
-    titled = {above for node in builder.nodes if node.tag in ("h1", "main") for above in node.path()}
-    wrappers = {node for node in titled if node.tag not in _NEVER_PROSE and 2 * lengths[node] > lengths[None]}
-    dropped = builder.furniture - wrappers
+    half_page = lengths[builder.nodes[0]] / 2
+    wrappers = {node for node in titled if node.tag not in _NEVER_PROSE and lengths[node] > half_page}
+    dropped = builder.furniture - wrappers | _signed_records(builder.nodes, lengths) - titled
 
     nodes = builder.nodes[:1]
     for node in builder.nodes[1:]:
@@ -84,6 +90,31 @@ def parse(html: str) -> list[Node]:
     return nodes
 
 
+def _signed_records(nodes: list[Node], lengths: Counter[Node]) -> set[Node]:
+    """Reader comments that no name gives away: like containers, after some prose, that all open with a byline."""
+    openings: dict[Node, Node] = {}
+    for node in reversed(nodes):
+        if opening := node if node.text.strip() else openings.get(node):
+            openings[node.parent] = opening
+
+    def is_signed(record: Node) -> bool:
+        opening = openings[record]
+        holder = opening.parent
+        is_set_apart = holder.tag not in HEADINGS and (holder.tag != "p" or holder.css_class)
+        return bool(is_set_apart) and len(opening.text) <= _LONGEST_BYLINE and lengths[record] > lengths[holder]
+
+    alike, has_title, has_prose = defaultdict(list), False, False
+    for node in nodes:
+        if node.tag in _RECORDS and node in openings:
+            alike[node.parent, node.tag, node.css_class].append((node, has_prose))
+        has_title |= node.tag == "h1"
+        has_prose |= has_title and node.tag == "p"
+    series = (records for records in alike.values() if len(records) > 1)
+    series = (records for records in series if all(late and is_signed(node) for node, late in records))
+    paragraphed = {above for node in nodes if node.tag == "p" for above in (node.parent, node.parent.parent)}
+    return {node for records in series for node, _ in records if node in paragraphed}
+
+
 @functools.lru_cache(maxsize=4096)
 def _spelled_out(names: str) -> str:
     return " ".join(_NAME_WORDS.findall(names)).lower()

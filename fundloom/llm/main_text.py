@@ -23,7 +23,7 @@ _LEAST_LINK_SHARE = 0.1
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``, from its whole ``html``.
 
-    Character references are decoded, white space within a block becomes one space, and blocks are joined
+    Character entities are decoded, white space within a block becomes one space, and blocks are joined
     by an empty line. Null html, or a page of furniture only, gives an empty text. Of equally dense subtrees
     the first wins. Repeated rows each get their answer, and a null url stays null. Nothing is shuffled.
     """
@@ -69,10 +69,12 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def _article_parts(nodes: list[Node], core: Node, threshold: float) -> list[Node]:
-    """The subtrees that make up the article around its densest part, in page order."""
+    """The subtrees that make up the article, in page order. An ``article`` element is never taken in part."""
     path = dict.fromkeys(core.path())
-    if articles := [node for node in path if node.tag == "article"]:
-        return articles[-1:]
+    title = next((node for node in nodes if node.tag == "h1" and node.chars), core)
+    for anchor in (title, core):
+        if articles := [node for node in anchor.path() if node.tag == "article"]:
+            return articles[-1:]
 
     def belongs(node: Node) -> bool:
         if (node.tag, node.css_class) == (core.tag, core.css_class):

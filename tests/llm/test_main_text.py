@@ -29,6 +29,14 @@ PAGES = {
         f'<div class="post"><p>{ONE}</p></div><div id="readerComments">{STORY * 5}</div>',
         [ONE],
     ),
+    "unnamed comments longer than the story": (
+        f"<div><h1>Flood</h1><p>{ONE}</p><p>{TWO}</p></div><div>{f'<div><b>reader</b>{STORY}</div>' * 3}</div>",
+        ["Flood", ONE, TWO],
+    ),
+    "a notice longer than the story": (
+        f"<div>{STORY}</div><article><h1>Flood</h1><p>More soon.</p></article>",
+        ["Flood", "More soon."],
+    ),
     "furniture within the story": (
         f'<div><p>{ONE}<div class="ad-slot">{NOTICE}</div><p>{TWO}<div>{LINKS}</div><p hidden>x<p>{THREE}</div>',
         [ONE, TWO, THREE],
@@ -55,12 +63,15 @@ PAGES = {
         f'<div>{STORY}<ul><li>sand<li>rope</ul><blockquote>Stay <a href="#">home</a>.</blockquote></div>',
         [ONE, TWO, THREE, "sand", "rope", "Stay home."],
     ),
-    "references, white space and unclosed tags": (
+    "entities, white space and unclosed tags": (
         "<article><p><b>Fish &amp;\n\t chips&#33;<br>un<i>broken</i>"
         "<p> &lt;p&gt; &#x1F600; &amp;lt; <!-- no --></span>",
         ["Fish & chips! unbroken", "<p> 😀 &lt;"],
     ),
     "bare text": ("just  words <![odd[ x ]]>", ["just words"]),
+    "cut off in tags": (f"<p>{ONE}</p>" + "<a " * 100_000, [ONE]),
+    "cut off in comments": (f"<p>{ONE}</p>" + "<!--" * 100_000, [ONE]),
+    "an endless entity": (f"<p>a&#{'9' * 9000};b", ["a\ufffdb"]),
     "deep and long": ("<div>" * 20_000 + f"<p>{ONE}" * 20_000, [ONE] * 20_000),
     "a tie": (f'<div class="a">{STORY}</div><div class="b">{STORY.upper()}</div>', [ONE, TWO, THREE]),
     "furniture only": (f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{NOTICE}</footer>", []),
