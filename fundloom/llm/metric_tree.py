@@ -15,7 +15,8 @@ import numpy as np
 
 # ``child`` is the page below a routing entry. ``radius`` covers all points there.
 ENTRY = np.dtype([("vec_id", "<i8"), ("child", "<i8"), ("radius", "<f8"), ("parent_distance", "<f8")])
-NO_SCORE = -(1 << 63) + 1
+SCORE_LIMIT = (1 << 63) - 2
+NO_SCORE = -SCORE_LIMIT - 1
 
 _LEAF = -1
 _FANOUT = 16
@@ -80,13 +81,12 @@ class MetricTree:
         """Best-first search for a block of queries. Those that need a page visit it together."""
         lengths = np.maximum(np.linalg.norm(queries, axis=1), 1) * self.scale
         width = min(queries.shape[1], self.pages[0].vectors.shape[1])
-        # Doubles multiply much faster, and are exact for whole numbers of this size.
-        queries = queries[:, :width].astype(np.float64 if lengths.max() < 2**52 else np.int64)
+        queries = queries[:, :width].astype(_exact_type(lengths.max()))
         shape = (len(queries), k)
         found = Neighbours(np.full(shape, NO_SCORE), np.zeros(shape, np.int64), np.zeros(len(queries), np.int64))
 
         def distances(askers: np.ndarray, scores: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(2 - 2 * (scores / lengths[askers, None]), 0))
+            return np.sqrt(np.maximum(2 - 2 * (scores.astype(float) / lengths[askers, None]), 0))
 
         arrival = count()
         waiting = [(0.0, next(arrival), 0, np.arange(len(queries)), np.zeros(len(queries)), 0.0)]
@@ -102,9 +102,10 @@ class MetricTree:
             if not len(askers):
                 continue
 
-            scores = (queries[askers] @ page.vectors[columns, :width].T.astype(queries.dtype)).astype(np.int64)
+            scores = queries[askers] @ page.vectors[columns, :width].T.astype(queries.dtype)
             found.computed[askers] += len(entries)
             if entries["child"][0] == _LEAF:
+                scores = np.clip(scores, -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
                 if skip_own:
                     scores[query_ids[askers, None] == entries["vec_id"]] = NO_SCORE
                 found.offer(askers, scores, entries["vec_id"])
@@ -123,6 +124,11 @@ class MetricTree:
         return found
 
 
+def _exact_type(largest_product: float) -> type:
+    """The fastest type that multiplies whole numbers without error up to this size."""
+    return np.float64 if largest_product < 2**52 else np.int64 if largest_product < 2**62 else object
+
+
 def _split(points: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Routing objects, and for each the points nearest to it with their distances."""
     parts = min(parts, len(points))

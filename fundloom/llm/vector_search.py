@@ -18,9 +18,6 @@ from fundloom.llm.metric_tree import ENTRY, NO_SCORE, MetricTree, Page
 from fundloom.llm.tasks import ship_library
 from fundloom.session import checkpoint
 
-# Products of vectors shorter than this cannot overflow 64 bits.
-_LONGEST = 2.0**31
-
 
 def quantized(embedding: str, steps: int) -> Column:
     """Each component times ``steps``, rounded down. One that is not finite becomes null."""
@@ -33,7 +30,8 @@ class VectorIndex:
     """``pages`` is a plain table, which can be stored and read again.
 
     Both vectors and queries are rows of ``vec_id`` and ``vector`` (an array of integers). A vector takes
-    no part if it is null, holds a null or has a norm of 2**31 or more. Missing components count as 0.
+    no part if it is null or holds a null. Missing components count as 0. A product beyond 64 bits stops at
+    their limit.
     """
 
     pages: DataFrame
@@ -91,8 +89,7 @@ def _in_parts(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
     """The usable vectors, each with a ``part`` of about ``size`` rows, and the number of parts."""
     parts = vectors.count() // size + 1
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_norm < _LONGEST**2))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     return usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 
 

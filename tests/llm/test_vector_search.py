@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fundloom.llm.metric_tree import MetricTree
+from fundloom.llm.metric_tree import SCORE_LIMIT, MetricTree
 from fundloom.llm.vector_search import VectorIndex, quantized
 from tests.llm.builders import with_clashes
 
@@ -25,7 +25,7 @@ def test_answers_equal_brute_force_across_shards_and_blocks(spark, largest):
     rows = list(enumerate([[0, 0, 0, 0], [], [5], [1, 2, 3, 4, 5, 6], *drawn, *[drawn[0]] * 200]))
     queries = rows[:6] + rows[10::17]
     rows += [rows[7]]
-    unusable = [(900, None), (901, [1, None, 3, 4]), (902, [2**40, 0, 0, 0]), (None, [9, 9, 9, 9])]
+    unusable = [(900, None), (901, [1, None, 3, 4]), (None, [9, 9, 9, 9])]
 
     indexed = with_clashes(vectors(spark, rows + unusable), "part", "score")
     index = VectorIndex.build(indexed, shard_rows=200, page_size=6)
@@ -50,6 +50,12 @@ def test_a_stored_index_with_fewer_rows_than_asked_for_and_empty_tables(spark, t
     assert index.search(nothing, k=3).count() == VectorIndex.build(nothing).search(rows, k=3).count() == 0
 
 
+def test_huge_components_give_exact_products_up_to_the_limit(spark):
+    rows = vectors(spark, [(1, [2**40 + 1, 2**50]), (2, [2**20 + 1, 0]), (3, [0, 2**50])])
+    found = VectorIndex.build(rows).search(rows.where("vec_id = 1"), k=2)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, SCORE_LIMIT), (1, 2, 2, (2**40 + 1) * (2**20 + 1))]
+
+
 def test_quantizing_rounds_down_and_spoils_what_is_not_finite(spark):
     rows = spark.createDataFrame([([0.3, -0.3, float("nan"), float("-inf"), None],), (None,)], "embedding array<float>")
     assert [row[0] for row in rows.select(quantized("embedding", 4)).collect()] == [[1, -2, None, None, None], None]
