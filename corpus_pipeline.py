@@ -17,6 +17,7 @@ from fundloom.llm.language import LanguageModel
 from fundloom.llm.ngram_join import jaccard_components
 from fundloom.llm.packing import pack_documents
 from fundloom.session import scratch_folder
+from fundloom.sources.files import Folder
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -61,10 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages. Their results lie in the session's shared folder."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages, and return the last one's result.
+
+    Each result lies under its stage's name in ``output``, by default a new part of the session's shared
+    folder. Given the ``output`` of a stopped run, this resumes after the last stage that was finished.
+    """
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), Folder(spark, output or scratch_folder(spark))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not folder.has(f"{name}.json"):
+            attempt = f"{name}/{folder.fresh_name()}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{attempt}")
+            folder.publish_json(f"{name}.json", {"result": attempt})
+        docs = spark.read.parquet(f"{folder.path}/{folder.read_json(f'{name}.json')['result']}")
     return docs
