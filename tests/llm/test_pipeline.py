@@ -50,3 +50,15 @@ def test_later_filters_take_odd_rows_too(spark, stage, kept):
 def test_an_empty_table_runs_through(spark, corpus, tmp_path):
     corpus.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    def stages(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    stages(lambda _, docs, __: docs.where("doc_id < 3"), lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+    stages(lambda *_: 1 / 0, lambda _, docs, __: docs.where("doc_id > 0"))
+    assert ids(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))) == [1, 2]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fundloom.llm import queries, statements
+from fundloom.llm.__main__ import main
 from tests.comparison import assert_matches_statement
 from tests.llm.builders import documents, plain_ids, tokenizer_pair
 
@@ -58,10 +59,11 @@ def test_checksums_of_packed_pieces(spark, folder, docs):
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length]) for row in pieces)
 
 
-def test_the_personal_data_report(spark, tmp_path):
+def test_the_personal_data_report_from_the_command_line(spark, tmp_path):
     # The address and the numbers are made up.
     texts = ["4111 1111 1111 1111 or é a@b.example, c@d.example", "999.1.1.1"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    first, second = queries.personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    main(["personal_data", "--inputs", str(tmp_path), "--output", str(tmp_path / "report")])
+    first, second = spark.read.parquet(str(tmp_path / "report")).orderBy("doc_id").collect()
     assert first[:5] == (0, 2, 0, 1, 0) and first.spans == "email:25:36,email:38:49,card:0:19"
     assert second[:5] == (1, 0, 0, 0, 0) and second.spans == "" and second.base_sha256.startswith("e3b0c442")
