@@ -9,7 +9,7 @@ With ``spelled``, each row also has its element's JSON text, from one more readi
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -44,14 +44,13 @@ def decode(landing: DataFrame) -> DataFrame:
     The status is failed, undecodable (not one JSON object), empty (no list of rows) or data. An
     element that is not a list is a null row.
     """
-    body = keep_number_spelling(F.when(F.col("ok"), F.col("body")))
     status = (
         F.when(~F.col("ok"), "failed")
         .when(F.col("rows").isNull(), "undecodable")
         .when(F.size("rows") == 0, "empty")
         .otherwise("data")
     )
-    decoded = landing.withColumns({"ticker": F.upper("ticker"), "rows": data_list(body, "array<string>")})
+    decoded = landing.withColumns({"ticker": F.upper("ticker"), "rows": _rows()})
     return decoded.withColumn("status", status)
 
 
@@ -142,6 +141,12 @@ def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.where(reason.isNull()).drop("reason")
 
 
+@cache
+def _rows() -> Column:
+    """Building this expression takes as long as decoding a small batch, so a stream should do it only once."""
+    return data_list(keep_number_spelling(F.when(F.col("ok"), F.col("body"))), "array<string>")
+
+
 def _element_texts() -> Column:
     return data_list(F.when(F.col("status") == "data", F.col("body")), "string")
 

@@ -132,7 +132,7 @@ class Table:
     def update(self, keys: DataFrame, change: Change) -> int:
         """Apply a ``change`` that alters or adds only rows with these distinct ``keys``. Returns their number.
 
-        If the keys are few enough to broadcast and match a minority of their partitions, ``change`` sees just
+        If the keys are few enough to broadcast and stand for a minority of their partitions, ``change`` sees just
         the matching rows. Only folders that hold one are rewritten, and their other rows are not shuffled.
         Otherwise ``change`` sees the partitions whole. It should return each fund's rows together.
         """
@@ -141,7 +141,7 @@ class Table:
         if not count:
             return 0
         can_patch = count <= BROADCAST_ROWS and not current.adopted
-        matching = self._folders_with_few_matches(folders, F.broadcast(keys)) if can_patch else None
+        matching = self._folders_with_few_matches(folders, F.broadcast(keys), count) if can_patch else None
         if matching is None:
             self._rewrite(current, folders, change, clustered=True)
         else:
@@ -205,11 +205,11 @@ class Table:
         folders = [folder for folder in version.folders if tuple(map(levels_of(folder).get, levels)) in wanted]
         return folders, sum(wanted.values())
 
-    def _folders_with_few_matches(self, folders: list[str], keys: DataFrame) -> list[str] | None:
+    def _folders_with_few_matches(self, folders: list[str], keys: DataFrame, count: int) -> list[str] | None:
         """The folders that hold one of the keys, or None if their partitions are better merged whole."""
         stored = self._scan(folders)
         partitions = {folder.partition("/")[2] for folder in folders}
-        if not folders or len(stored.inputFiles()) > _FILES_PER_PARTITION * len(partitions):
+        if len(stored.inputFiles()) > _FILES_PER_PARTITION * len(partitions) or 2 * count > stored.count():
             return None
         depth = folders[0].count("/") + 1
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)

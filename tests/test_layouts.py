@@ -115,11 +115,11 @@ def test_an_upsert_shuffles_no_unmatched_row_and_a_new_bar_rewrites_nothing(spar
 def test_a_partition_of_many_small_files_is_merged(spark, lake, monkeypatch):
     monkeypatch.setattr(tables, "_FILES_PER_PARTITION", 2)
     table, file_counts = lake.store.table(PRICES), []
-    for on in range(4):
-        upsert_into(table, frame(spark, PRICES, bars("A", [on], first=on)))
+    for on, days in [(0, 2), (2, 1), (3, 1), (4, 1)]:
+        upsert_into(table, frame(spark, PRICES, bars("A", range(on, on + days), first=on)))
         file_counts.append(len(table.read().inputFiles()))
     assert file_counts == [1, 2, 3, 1]
-    assert listed(table.read(), "close") == [0, 1, 2, 3]
+    assert listed(table.read(), "close") == [0, 1, 2, 3, 4]
 
 
 def test_a_table_keeps_its_layout_until_it_is_rearranged(spark):
