@@ -20,7 +20,6 @@ from fundloom.llm.frames import texts_of
 from fundloom.llm.suffix_automaton import END_OF_TEXT, SuffixAutomaton
 from fundloom.llm.tasks import map_texts, ship_library
 from fundloom.llm.words import letters_only
-from fundloom.session import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -42,10 +41,18 @@ class LanguageModel:
         ``MAX_LANGUAGES`` labels are an error, so it is always small enough to broadcast.
         """
         usable = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
+        counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+        if len(counts) > MAX_LANGUAGES:
+            raise ValueError(f"there are at least {len(counts)} labels, but at most {MAX_LANGUAGES} can be learned")
+        if not counts:
+            return cls({})
+
+        # Only about twice the sample can hash this low, so no more than that is shuffled, however large the corpus.
+        labels, rates = zip(*((lang, 2 * (sample_rows + 16) / count) for lang, count in counts))
+        rate = F.map_from_arrays(F.lit(list(labels)), F.lit(list(rates)))[F.col("lang")]
+        drawn = usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= rate)
         draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text"))
-        sample = checkpoint(usable.withColumn("draw", draw).where(F.col("draw") <= sample_rows))
-        if (languages := sample.where("draw = 1").count()) > MAX_LANGUAGES:
-            raise ValueError(f"there are {languages} labels, and at most {MAX_LANGUAGES} languages can be learned")
+        sample = drawn.withColumn("draw", draw).where(F.col("draw") <= sample_rows)
 
         def learn(rows: pa.Table) -> pa.Table:
             automaton = SuffixAutomaton(_specimen(rows.sort_by("draw")["text"], specimen_bytes))
