@@ -21,6 +21,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _NEVER_PROSE = {"button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template"}
 _NEVER_PROSE |= {"textarea", "title", "video"}
 _FURNITURE = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_NEVER_WRAPPERS = _NEVER_PROSE | {"header"}
 _RECORDS = {"article", "div", "li"}
 _LONGEST_BYLINE = 40
 # Open elements that a start tag ends, after any open paragraph.
@@ -77,7 +78,7 @@ def parse(html: str) -> list[Node]:
             titled.add(node.parent)
     # A layout wrapper may be named after the sidebar it makes room for, or be one large form.
     half_page = lengths[builder.nodes[0]] / 2
-    wrappers = {node for node in titled if node.tag not in _NEVER_PROSE and lengths[node] > half_page}
+    wrappers = {node for node in titled if node.tag not in _NEVER_WRAPPERS and lengths[node] > half_page}
     dropped = builder.furniture - wrappers | _signed_records(builder.nodes, lengths) - titled
 
     nodes = builder.nodes[:1]

@@ -1,9 +1,12 @@
 """All pages here are made up."""
 
+import random
+
 import pytest
 
 from fundloom.llm.main_text import extract_main_text
 from tests.llm.builders import plan_of, with_clashes
+from tests.llm.page_maker import LAYOUTS, make_page
 
 ONE = "The river rose through the night, and by dawn the lower streets of the town stood under water."
 TWO = "Volunteers filled sandbags at the school while engineers watched the old bridge for cracks."
@@ -75,6 +78,7 @@ PAGES = {
     "deep and long": ("<div>" * 20_000 + f"<p>{ONE}" * 20_000, [ONE] * 20_000),
     "a tie": (f'<div class="a">{STORY}</div><div class="b">{STORY.upper()}</div>', [ONE, TWO, THREE]),
     "furniture only": (f"<nav>{LINKS}</nav><div>{LINKS}</div><footer>{NOTICE}</footer>", []),
+    "a site name only": ("<header><h1>The Daily River</h1></header><article></article>", []),
     "empty": ("", []),
     "null": (None, []),
 }
@@ -96,6 +100,14 @@ def test_main_text(extracted, name):
     assert extracted[name].n_chars == len(extracted[name].text)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_nearly_all_generated_pages_give_exactly_their_article(spark, layout):
+    rng = random.Random(2)
+    made = [make_page(rng, layout) for _ in range(300)]
+    found = extract_main_text(pages(spark, [(page_id, None, html) for page_id, (html, _) in enumerate(made)]))
+    assert sum(row.text.split("\n\n") == made[row.page_id][1] for row in found.collect()) >= 0.97 * len(made)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     found = extract_main_text(pages(spark, [(1, None, "<p>a"), (1, None, "<p>a"), (None, "u", "<p>b")]))
     assert [tuple(row) for row in found.collect()] == [(1, None, "a", 1)] * 2
