@@ -13,13 +13,16 @@ from collections.abc import Iterator
 KINDS = ("email", "ip", "card", "phone")
 # Where the identifier stands in a pattern.
 SLOT = "_"
+# Every mention holds a digit, an @, an underscore, or a dot with more after it. Prose seldom does.
+TELLTALE = r"[0-9@_.](?:(?<=[0-9@_])|(?=[A-Za-z]))"
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_CANDIDATE_TAIL = re.compile(r"[0-9@][\w@.+/-]*(?:(?<=[0-9])(?:\) ?| )[0-9][\w@.+/-]*)*", re.ASCII)
+_CANDIDATE_TAIL = re.compile(TELLTALE + r"[\w@.+/-]*(?:(?<=[0-9])(?:\) ?| )[0-9][\w@.+/-]*)*", re.ASCII)
+_LETTER = re.compile("[A-Za-z]")
 _WORD = re.compile(r"[A-Za-z\x80-\U0010ffff]+")
 
 _CANDIDATE_LENGTHS = range(6, 65)
@@ -74,13 +77,13 @@ def _digits(match: str) -> list[int]:
 
 
 def _candidates(text: str) -> Iterator[Span]:
-    """Tokens, or groups of digits, that hold an ``@`` or a few digits."""
+    """Handles such as ``j.doe`` or ``jdoe_7``, codes, and numbers whose digits may stand in groups."""
     earliest = 0
     for tail in _CANDIDATE_TAIL.finditer(text):
         head_characters = _MAILBOX_CHARACTERS + "(" * (")" in tail[0])
         token = text[earliest + len(text[earliest : tail.start()].rstrip(head_characters)) : tail.end()].lstrip(".-")
         start, token, earliest = tail.end() - len(token), token.rstrip(".+/-"), tail.end()
-        if len(token) in _CANDIDATE_LENGTHS and ("@" in token or len(_digits(token)) >= _CANDIDATE_DIGITS):
+        if len(token) in _CANDIDATE_LENGTHS and (_LETTER.search(token) or len(_digits(token)) >= _CANDIDATE_DIGITS):
             yield start, start + len(token)
 
 

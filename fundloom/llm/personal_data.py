@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.frames import texts_of
-from fundloom.llm.identifiers import SLOT, mentions
+from fundloom.llm.identifiers import SLOT, TELLTALE, mentions
 from fundloom.llm.tasks import map_texts, sized_batches
 from fundloom.llm.words import letters_only
 from fundloom.operators.skew import broadcast_if_small
@@ -84,8 +84,8 @@ def _scan(texts: DataFrame) -> DataFrame:
         found = pa.array([mentions(text) if text else [] for text in batch["text"].to_pylist()], pa.list_(_MENTION))
         return pa.record_batch({"doc_id": batch["doc_id"], "mentions": found})
 
-    # Every mention holds a digit or an @, so other texts need not leave the JVM.
-    telling = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
+    # Texts that can hold no mention need not leave the JVM.
+    telling = F.when(F.col("text").rlike(TELLTALE), F.col("text")).otherwise("")
     return map_texts(texts.withColumn("text", telling), scan, f"doc_id long, mentions {_MENTIONS_DDL}")
 
 

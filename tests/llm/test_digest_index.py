@@ -4,7 +4,7 @@ from fundloom.llm.digest_index import DigestIndex
 from tests.llm.builders import documents, numbered, plan_of, with_clashes
 
 
-def verdicts(rows):
+def outcomes(rows):
     return sorted((row.doc_id, row.keep_id, row.group_size, row.kept) for row in rows.collect())
 
 
@@ -13,7 +13,7 @@ def test_the_longest_spelling_stays_then_the_smallest_id(spark):
     texts = ["ab", "a b", "a\tb", None, "", " \n\x0b\x0c\r", "a b", "AB", long_text, long_text + "er"]
     docs = with_clashes(documents(spark, texts), "keep_id", "kept", "text_sha256", "best", "length")
     result = DigestIndex.scratch(spark).add(docs)
-    assert verdicts(result) == [
+    assert outcomes(result) == [
         (0, 1, 3, False),
         (1, 1, 3, True),
         (2, 1, 3, False),
@@ -27,7 +27,7 @@ def test_the_longest_spelling_stays_then_the_smallest_id(spark):
 
 def test_one_of_repeated_rows_is_kept_and_rows_without_id_are_left_out(spark):
     result = DigestIndex.scratch(spark).add(numbered(spark, [(4, "x"), (4, "x"), (None, "x "), (4, "y")]))
-    assert verdicts(result) == [(4, 4, 1, True), (4, 4, 2, False), (4, 4, 2, True)]
+    assert outcomes(result) == [(4, 4, 1, True), (4, 4, 2, False), (4, 4, 2, True)]
 
 
 def test_a_reopened_index_knows_earlier_deliveries_and_replays_change_nothing(spark, tmp_path):
@@ -39,8 +39,8 @@ def test_a_reopened_index_knows_earlier_deliveries_and_replays_change_nothing(sp
     delivery = numbered(index.spark, [(1, "o l d"), (2, "new"), (3, "new")])
     expected = [(1, 10, 1, False), (2, 2, 2, True), (3, 2, 2, False)]
     assert index.buckets == 3
-    assert verdicts(index.add(delivery)) == expected
-    assert verdicts(index.add(delivery)) == expected
+    assert outcomes(index.add(delivery)) == expected
+    assert outcomes(index.add(delivery)) == expected
     assert sorted(row.keep_id for row in index.entries().collect()) == [2, 10, 11]
 
     plan = plan_of(index.unseen(delivery.withColumnRenamed("text", "text_sha256")))
