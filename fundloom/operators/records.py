@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import overflows_decimal, to_stored_decimal
 from fundloom.operators.keyed import latest_per_key
-from fundloom.operators.skew import broadcast_if_small
+from fundloom.operators.skew import lookup_join
 from fundloom.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -73,16 +73,16 @@ def rejected_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """
     rules = table_rules(records, spec)
     reasons = F.array_compact(F.array(*(F.when(broken, reason) for reason, broken in rules.items())))
-    key = F.struct(*(F.upper(name).alias(name) if name == "ticker" else name for name in spec.keys))
+    key = F.struct("batch_id", *(F.upper(name).alias(name) if name == "ticker" else name for name in spec.keys))
     checked = records.select(*RECORD_ORDER, *spec.keys, key.alias("key"), reasons.alias("reasons"))
 
     valid = checked.where(F.size("reasons") == 0)
     repeats = (
-        valid.groupBy("batch_id", "key")
+        valid.groupBy("key")
         .agg(F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
         .where("first_pos < last_pos")
     )
-    superseded = valid.join(broadcast_if_small(repeats), ["batch_id", "key"]).where("pos < last_pos")
+    superseded = lookup_join(valid, repeats, "key", spread_by="pos").where("pos < last_pos")
     return (
         checked.select(*RECORD_ORDER, F.explode("reasons").alias("reason"), *spec.keys)
         .union(superseded.select(*RECORD_ORDER, F.lit("repeated_key"), *spec.keys))

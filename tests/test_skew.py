@@ -55,9 +55,12 @@ def test_every_popular_fund_is_sharded_however_many_there_are(spark):
     assert listed(spread, "rows", "split") == [(12, True)] * len(tickers)
 
 
-def test_a_salted_join_equals_the_plain_one(spark):
+def test_salted_and_lookup_joins_equal_the_plain_one(spark, monkeypatch):
     rows = tuples(spark, "id int, key string", enumerate(["hot"] * 500 + ["cold", "unknown", None]))
     table = tuples(spark, "key string, value int", [("hot", 1), ("cold", 2), ("unused", 3)])
     for how in ("inner", "left"):
         joined = skew.salted_join(rows, table, "key", "id", how)
         assert listed(joined, "id", "value") == listed(rows.join(table, "key", how), "id", "value")
+    for broadcast_rows in (3, 2):
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+        assert listed(skew.lookup_join(rows, table, "key", "id"), "value") == [1] * 500 + [2]
