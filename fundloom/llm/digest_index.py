@@ -67,8 +67,10 @@ class DigestIndex:
         ``text_sha256``. Texts that differ only in white space are equal, and null equals empty. An
         earlier delivery's document stays; otherwise the longest original text, then the smallest id.
         Of repeated rows one is kept. A delivery that is added again, as after a failure, gets the same
-        answer and adds nothing twice.
+        answer and adds nothing twice. Texts of any length are hashed whole, rows without an id are left out,
+        other columns are ignored, and an empty delivery gives no rows.
         """
+        self.spark.catalog.refreshTable(self.table_name)
         digests = checkpoint(
             texts_of(docs).select(
                 "doc_id",

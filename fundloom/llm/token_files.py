@@ -74,11 +74,13 @@ class TokenDataset:
 
         A null or empty text is just the end id. Repeated rows are all written, and rows that share an id
         are ordered by text. A file ends with the batch of documents that takes it to ``tokens_per_file``.
+        Texts of any length are written whole, rows without an id are left out, other columns are ignored, and
+        an empty table gives a dataset without files.
         """
         if sequence_length < 1:
             raise ValueError(f"sequence_length must be positive, not {sequence_length}")
         folder = Folder(self.spark, self.path)
-        if folder.has("manifest/_SUCCESS"):
+        if folder.names("manifest/*.parquet"):
             raise FileExistsError(f"there is already a token dataset at {self.path}")
         uri = folder.path
 

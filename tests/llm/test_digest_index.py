@@ -48,5 +48,12 @@ def test_a_reopened_index_knows_earlier_deliveries_and_replays_change_nothing(sp
     assert plan.count("Exchange") == 1
 
 
+def test_two_sessions_can_take_turns(spark, tmp_path):
+    indexes = [DigestIndex(session, str(tmp_path), buckets=2) for session in (spark, spark.newSession())]
+    for doc_id, (index, text) in enumerate(zip([*indexes, indexes[0]], "abb")):
+        result = index.add(numbered(index.spark, [(doc_id, text)]))
+    assert outcomes(result) == [(2, 1, 1, False)]
+
+
 def test_an_empty_delivery(spark):
     assert DigestIndex.scratch(spark).add(documents(spark, [])).count() == 0
