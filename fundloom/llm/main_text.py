@@ -25,7 +25,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character entities are decoded, white space within a block becomes one space, and blocks are joined
     by an empty line. Null html, or a page of furniture only, gives an empty text. Of equally dense subtrees
-    the first wins. Repeated rows each get their answer, and a null url stays null. Nothing is shuffled.
+    the first wins. Repeated rows each get their answer, and a null url stays null. Pages of any length or
+    depth are read whole, rows without an id are left out, other columns are ignored, and an empty table gives
+    no rows. Nothing is shuffled.
     """
 
     def extract(batch: pa.RecordBatch) -> pa.RecordBatch:

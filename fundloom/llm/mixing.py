@@ -49,6 +49,8 @@ class Mix:
     size counts as 0. Documents without a positive quality are drawn last. Repeated rows count
     separately, draw the same key and are taken together. Documents are never cut, so a source misses its
     target by up to half of the last one drawn. The outcome depends on ``seed`` and the rows alone.
+    Null and empty texts have size 0 by default, and texts of any length are counted whole. Rows without an id
+    are left out, other columns are never altered, and an empty table gives no rows.
     """
 
     weight: Column

@@ -28,7 +28,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Da
     """Cut documents (``doc_id``, ``text``) into pieces, and give each its ``sequence_id`` and ``offset``.
 
     A null or empty text is one piece that holds the end id. Repeated rows, such as further epochs, are
-    packed as often as they come. Reruns with the same number of shuffle partitions agree.
+    packed as often as they come. Reruns with the same number of shuffle partitions agree. A text of any
+    length is packed whole, rows without an id are left out, other columns are ignored, and an empty table
+    gives no pieces.
     """
     return place_pieces(checkpoint(cut_pieces(docs, vocabulary, capacity)), capacity)
 

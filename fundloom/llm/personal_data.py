@@ -52,7 +52,9 @@ def find_personal_data(
     Places count code points, the end excluded. The provable spans come first, by kind and start, and may
     overlap across kinds. Spans of kind ``identifier`` follow: every mention of a discovered value, or of one
     listed in the ``value`` column of ``known``. Null and empty texts have no spans. Repeated rows each get
-    their answer, and as support counts distinct values, copies make no pattern more believable.
+    their answer, and as support counts distinct values, copies make no pattern more believable. Texts of any
+    length take linear time, rows without an id are left out, other columns are ignored, and an empty table
+    gives no rows.
     """
     scanned = checkpoint(_scan(texts_of(docs)).withColumn("row", F.monotonically_increasing_id()))
     found = scanned.select("row", F.inline("mentions"))

@@ -77,5 +77,6 @@ def test_odd_weights_qualities_and_rows(spark):
 
 def test_a_budget_beyond_all_limits_and_an_empty_table(spark):
     mix = Mix(cycled_weights([3, 1]), share=9, max_epochs=3)
-    assert {row.copies for row in mix.plan(corpus(spark, [(1, "a", "x"), (2, "b c", "y")])).collect()} == {3}
+    planned = mix.plan(corpus(spark, [(1, "a", "x"), (2, "long " * 400_000, "y")]))
+    assert sorted((row.copies, row.taken) for row in planned.collect()) == [(3, 3), (3, 1_200_000)]
     assert mix.plan(corpus(spark, [])).count() == 0

@@ -83,6 +83,7 @@ def test_known_values_are_seeds_too(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(0, None), (1, ""), (2, "😀 +1.2.33.1234 1.2.3.4@x.example"), (3, "a@b.c"), (3, "a@b.c"), (None, "a@b.c")]
+    rows.append((4, "long " * 400_000 + "a@b.c"))
     found = find_personal_data(numbered(spark, rows)).orderBy("doc_id").collect()
     assert [[span[:3] for span in row.spans] for row in found] == [
         [],
@@ -90,5 +91,6 @@ def test_odd_rows_and_an_empty_table(spark):
         [("email", 15, 32), ("ip", 15, 22), ("phone", 2, 22)],
         [("email", 0, 5)],
         [("email", 0, 5)],
+        [("email", 2_000_000, 2_000_005)],
     ]
     assert find_personal_data(documents(spark, [])).count() == 0
