@@ -71,30 +71,24 @@ def _word_levels(texts: DataFrame) -> np.ndarray:
         counts = np.zeros(_WORD_BUCKETS, np.int64)
         for batch in sized_batches(batches, "text"):
             np.add.at(counts, hashed_words(batch["text"])[0].view(np.int64) & _WORD_BUCKETS - 1, 1)
-        yield _stripes(counts)
+        used = np.flatnonzero(counts).astype(np.int32)
+        bounds = run_bounds(used // _STRIPE_BUCKETS)
+        columns = {"buckets": to_blobs(used, bounds), "counts": to_blobs(counts[used], bounds)}
+        yield pa.record_batch({"stripe": used[bounds[:-1]] // _STRIPE_BUCKETS} | columns)
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_WORD_BUCKETS, np.int64)
         for batch in batches:
-            np.add.at(counts, from_blobs(batch["buckets"], np.int32)[0], from_blobs(batch["values"], np.int64)[0])
-        used, levels = np.flatnonzero(counts), np.zeros(_WORD_BUCKETS, np.uint8)
-        levels[used] = frequency_levels(counts[used])
-        yield _stripes(levels)
-
-    schema = "stripe int, buckets binary, values binary"
-    totals = texts.select("text").mapInArrow(count, schema).repartition("stripe").mapInArrow(total, schema).toArrow()
-    levels = np.zeros(_WORD_BUCKETS, np.uint8)
-    levels[from_blobs(totals["buckets"], np.int32)[0]] = from_blobs(totals["values"], np.uint8)[0]
-    return levels
-
-
-def _stripes(values: np.ndarray) -> pa.RecordBatch:
-    """The buckets whose value is not 0, in one row per stripe of buckets."""
-    buckets = np.flatnonzero(values).astype(np.int32)
-    stripes = buckets // _STRIPE_BUCKETS
-    bounds = run_bounds(stripes)
-    columns = {"buckets": to_blobs(buckets, bounds), "values": to_blobs(values[buckets], bounds)}
-    return pa.record_batch({"stripe": stripes[bounds[:-1]]} | columns)
+            np.add.at(counts, from_blobs(batch["buckets"], np.int32)[0], from_blobs(batch["counts"], np.int64)[0])
+        for stripe, own in enumerate(counts.reshape(-1, _STRIPE_BUCKETS)):
+            if own.any():
+                yield pa.record_batch({"stripe": [stripe], "levels": [frequency_levels(own).tobytes()]})
+
+    counted = texts.select("text").mapInArrow(count, "stripe int, buckets binary, counts binary")
+    levels = np.zeros(_WORD_BUCKETS, np.uint8).reshape(-1, _STRIPE_BUCKETS)
+    for stripe, own in counted.repartition("stripe").mapInArrow(total, "stripe long, levels binary").collect():
+        levels[stripe] = np.frombuffer(own, np.uint8)
+    return levels.ravel()
 
 
 def _earliest_of_each_set(texts: DataFrame, levels: Broadcast, threshold: Threshold) -> DataFrame:
