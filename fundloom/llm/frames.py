@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +39,12 @@ def oversized_groups(rows: DataFrame, group: str, weight: Column, capacity: int)
     return broadcast_if_small(slices.where("slices > 1"))
 
 
-def deal_to_tiles(rows: DataFrame, oversized: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Cut the ``oversized`` groups into slices, and copy each row to the tiles where its slice meets another.
+def with_slice(rows: DataFrame, oversized: DataFrame, *spread_by: str) -> DataFrame:
+    """Add each row's ``slice``, and its group's number of ``slices``, which is 1 unless it is ``oversized``."""
+    counted = rows.join(oversized, oversized.columns[0], "left").fillna(1, ["slices"])
+    return counted.withColumn("slice", F.pmod(F.xxhash64(*spread_by), F.col("slices")))
+
 
-    Adds ``slice`` and the tile's two slices, ``low`` and ``high``. Any two rows of a group then share a
-    tile, and no tile holds more than two slices. Every other group is one tile, and is not copied.
-    """
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = rows.join(oversized, oversized.columns[0], "left")
-    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(*spread_by), slices))
-    met = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-    tiles = met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    return tiles.drop("slices", "other")
+def each_below(count: Column) -> Column:
+    """Repeat a row for each number from 0 to just below ``count``."""
+    return F.explode(F.sequence(F.lit(0), count.cast("long") - 1))

@@ -4,12 +4,14 @@
 2. Of lines with equal sets only the earliest goes on.
 3. Lines meet under the words of their prefixes, as small postings. The length, positional and bitmap
    filters there rule out nearly all of them without moving any text.
-4. The lines that are left are fetched and verified in tiles of bounded size.
+4. The lines that are left are fetched and verified in slices of bounded size. One earlier match settles a
+   line, so only the few that find none in their own slice have to visit the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import from_blobs, owners_of, ranges, run_bounds, to_blobs
-from fundloom.llm.frames import deal_to_tiles, oversized_groups, settle, texts_of
+from fundloom.llm.frames import each_below, oversized_groups, settle, texts_of, with_slice
 from fundloom.llm.jaccard import Threshold, frequency_levels
 from fundloom.llm.line_sets import POSTING, LineSets, PostingLists, have_earlier_match, postings_of
 from fundloom.llm.tasks import map_groups, ship_library, sized_batches
@@ -43,7 +45,8 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, slice_size:
     as a-z; exactly ``similarity`` is a match. Earlier means a smaller id, then a smaller line number,
     whether or not that line stays itself. Blank lines always stay, and null text becomes empty. Repeated
     rows are one document and get the same result; different texts of one id are ordered by checksum.
-    ``slice_size`` bounds the postings or words in a task and never changes the result.
+    ``slice_size`` bounds the postings or words in a task and never changes the result. Texts of any length
+    are taken whole, rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     ship_library(docs.sparkSession)
     threshold = Threshold(similarity)
@@ -55,9 +58,9 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.8, slice_size:
     suspects = settle(_suspects(firsts, threshold, slice_size))
     matched = _verified(texts, suspects, levels, threshold, slice_size)
 
-    verdicts = firsts.select("doc_id", "place", F.lit(False).alias("matched")).union(matched.select("*", F.lit(True)))
+    outcomes = firsts.select("doc_id", "place", F.lit(False).alias("matched")).union(matched.select("*", F.lit(True)))
     unmatched = F.array_except(F.collect_set(_line_number()), F.collect_set(F.when(F.col("matched"), _line_number())))
-    originals = verdicts.groupBy("doc_id", _checksum()).agg(unmatched.alias("originals"))
+    originals = outcomes.groupBy("doc_id", _checksum()).agg(unmatched.alias("originals"))
     return _without_repeats(texts.join(originals, ["doc_id", "checksum"], "left"))
 
 
@@ -115,7 +118,8 @@ def _lines_with_words(texts: pa.RecordBatch) -> pa.RecordBatch:
 def _suspects(lines: DataFrame, threshold: Threshold, slice_size: int) -> DataFrame:
     """The lines that may be similar to another, in groups that hold both lines of every similar pair.
 
-    Words are dealt into cells that are half full on average. A cell with a very common word is tiled.
+    Words are dealt into cells that are half full on average. A cell that a very common word overfills cannot
+    be screened in one task, so all of its lines are passed on to be verified.
     """
     postings = lines.agg(F.sum(F.size("prefix"))).first()[0] or 0
     cell_count = shuffle_partitions(lines) + 2 * postings // slice_size
@@ -130,14 +134,17 @@ def _suspects(lines: DataFrame, threshold: Threshold, slice_size: int) -> DataFr
             columns = {"cell": heads["word"] % cell_count, "sender": heads["doc_id"] ^ heads["place"]}
             yield pa.record_batch(columns | {"postings": to_blobs(postings, bounds)})
 
-    def screen(tiles: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        blobs = (tiles["postings"][start:end] for start, end in zip(bounds, bounds[1:]))
-        return pa.concat_batches([_screened(from_blobs(tile, POSTING)[0], threshold) for tile in blobs])
+    def screen(parcels: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        found = []
+        for start, end in pairwise(bounds):
+            postings, _ = from_blobs(parcels["postings"][start:end], POSTING)
+            is_whole_cell = parcels["slices"][start].as_py() == 1
+            found.append(_screened(postings, threshold) if is_whole_cell else _grouped(postings, postings["word"]))
+        return pa.concat_batches(found)
 
     parcels = lines.mapInArrow(post, "cell int, sender long, postings binary")
-    tiles = deal_to_tiles(parcels, oversized_groups(cells, "cell", F.lit(1), slice_size), spread_by=["sender"])
-    members = map_groups(tiles, ["cell", "low", "high"], screen, "group long, doc_id long, place long, size int")
-    return members.distinct()
+    sliced = with_slice(parcels, oversized_groups(cells, "cell", F.lit(1), slice_size), "sender")
+    return map_groups(sliced, ["cell", "slice"], screen, "group long, doc_id long, place long, size int").distinct()
 
 
 def _screened(postings: np.ndarray, threshold: Threshold) -> pa.RecordBatch:
@@ -151,8 +158,12 @@ def _screened(postings: np.ndarray, threshold: Threshold) -> pa.RecordBatch:
     bounds = run_bounds(postings["word"])
     leaders = postings[bounds[:-1]]
     groups = scramble(leaders["doc_id"].astype(np.uint64)).view(np.int64) ^ leaders["place"]
-    members = {name: postings[name].copy() for name in ("doc_id", "place", "size")}
-    return pa.record_batch({"group": np.repeat(groups, np.diff(bounds))} | members)
+    return _grouped(postings, np.repeat(groups, np.diff(bounds)))
+
+
+def _grouped(postings: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    lines = {name: postings[name].copy() for name in ("doc_id", "place", "size")}
+    return pa.record_batch({"group": groups.astype(np.int64)} | lines)
 
 
 def _verified(
@@ -160,17 +171,36 @@ def _verified(
 ) -> DataFrame:
     """``doc_id`` and ``place`` of the suspects that do match an earlier line."""
 
-    def verify(tiles: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        matched = have_earlier_match(tiles, owners_of(np.diff(bounds)), levels.value, threshold)
-        return pa.record_batch({name: tiles[name].to_numpy()[matched] for name in ("doc_id", "place")})
-
-    wanted = suspects.groupBy("doc_id", _checksum()).agg(F.collect_list(F.struct("group", "place")).alias("wanted"))
-    split = texts.join(wanted, ["doc_id", "checksum"]).select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
-    lines = split.select("doc_id", "lines", F.inline("wanted"))
-    lines = lines.select("group", "doc_id", "place", F.get("lines", _line_number()).alias("line"))
-    oversized = oversized_groups(suspects, "group", F.col("size") + _LINE_WEIGHT, slice_size)
-    tiles = deal_to_tiles(lines, oversized, spread_by=["doc_id", "place"])
-    return map_groups(tiles, ["group", "low", "high"], verify, "doc_id long, place long")
+    def verify(lines: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+        matched = have_earlier_match(lines, owners_of(np.diff(bounds)), levels.value, threshold)
+        return pa.record_batch({name: lines[name].to_numpy()[matched] for name in ("doc_id", "place")})
+
+    def matched_within(lines: DataFrame, *keys: str) -> DataFrame:
+        return map_groups(lines, ["group", *keys], verify, "doc_id long, place long")
+
+    def crowds_of(lines: DataFrame) -> DataFrame:
+        return oversized_groups(lines, "group", F.col("size") + _LINE_WEIGHT, slice_size)
+
+    crowds = crowds_of(suspects)
+    if crowds.isEmpty():
+        return matched_within(_fetched(texts, suspects))
+    lines = settle(with_slice(_fetched(texts, suspects), crowds, "doc_id", "place"))
+    matched = settle(matched_within(lines, "slice"))
+
+    crowded = lines.where("slices > 1").withColumnsRenamed({"slice": "host", "slices": "hosts"})
+    unmatched = settle(crowded.join(matched, ["doc_id", "place"], "left_anti"))
+    parties = crowds_of(unmatched)
+    guests = with_slice(unmatched, parties, "doc_id", "place").withColumn("host", each_below(F.col("hosts")))
+    hosts = with_slice(crowded, parties, "doc_id").withColumn("slice", each_below(F.col("slices")))
+    return matched.union(matched_within(guests.unionByName(hosts), "host", "slice"))
+
+
+def _fetched(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspects with the text of their ``line``. Each document is split once, however many it holds."""
+    wanted = F.collect_list(F.struct("group", "place", "size")).alias("wanted")
+    holders = texts.join(suspects.groupBy("doc_id", _checksum()).agg(wanted), ["doc_id", "checksum"])
+    lines = holders.withColumn("lines", F.split("text", "\n")).select("doc_id", "lines", F.inline("wanted"))
+    return lines.select(*suspects.columns, F.get("lines", _line_number()).alias("line"))
 
 
 def _without_repeats(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import bounds_of, from_blobs, owners_of, ranges
-from fundloom.llm.frames import deal_to_tiles, oversized_groups, settle
+from fundloom.llm.frames import each_below, oversized_groups, settle, with_slice
 from fundloom.llm.jaccard import Threshold
 from fundloom.llm.shingle_sets import ordered_sets
 from fundloom.llm.tasks import map_groups
@@ -54,9 +54,10 @@ def jaccard_components(
 
     members = settle(_leader_groups(distinct))
     oversized = oversized_groups(members, "leader", F.col("size") + _DOCUMENT_WEIGHT, slice_shingles)
-    shipped = members.join(distinct.select("doc_id", "copies", "shingles"), "doc_id")
+    shipped = with_slice(members, oversized, "doc_id").join(distinct.select("doc_id", "copies", "shingles"), "doc_id")
+    met = shipped.withColumn("other", each_below(F.col("slices")))
     trees = map_groups(
-        deal_to_tiles(shipped, oversized, spread_by=["doc_id"]),
+        met.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}),
         ["leader", "low", "high"],
         lambda tiles, bounds: _link_tiles(tiles, bounds, threshold),
         "doc_id long, root long, links long",

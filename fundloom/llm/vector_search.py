@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import owners_of, ranges
+from fundloom.llm.frames import each_below
 from fundloom.llm.metric_tree import ENTRY, NO_SCORE, MetricTree, Page
 from fundloom.llm.tasks import ship_library
 from fundloom.session import checkpoint
@@ -31,7 +32,7 @@ class VectorIndex:
 
     Both vectors and queries are rows of ``vec_id`` and ``vector`` (an array of integers). A vector takes
     no part if it is null or holds a null. Missing components count as 0. A product beyond 64 bits stops at
-    their limit.
+    their limit. Rows without an id are left out, other columns are ignored, and an empty table gives no answers.
     """
 
     pages: DataFrame
@@ -78,8 +79,8 @@ class VectorIndex:
         ship_library(queries.sparkSession)
         blocks, block_count = _in_parts(queries, block_rows)
         last_shard = self.pages.agg(F.max("shard")).first()[0] or 0
-        pages = self.pages.withColumn("block", _each_up_to(block_count - 1)).groupBy("shard", "block")
-        blocks = blocks.withColumn("tree", _each_up_to(last_shard)).groupBy("tree", "part")
+        pages = self.pages.withColumn("block", each_below(F.lit(block_count))).groupBy("shard", "block")
+        blocks = blocks.withColumn("tree", each_below(F.lit(last_shard + 1))).groupBy("tree", "part")
         answers = pages.cogroup(blocks).applyInArrow(search_shard, "query_id long, vec_id long, score long")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -93,10 +94,6 @@ def _in_parts(vectors: DataFrame, size: int) -> tuple[DataFrame, int]:
     return usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))), parts
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last).cast("long")))
-
-
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks()
     widths = vectors.value_lengths().to_numpy()

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from fundloom.llm import line_dedup
 from fundloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.builders import ODD_TEXTS, documents, edited, numbered, with_clashes, words
 
@@ -46,6 +47,21 @@ def test_order_case_and_the_exact_threshold(spark):
     assert [row.text for row in found] == ["a b c d\n\n \t\nq r s", "q r s t", ""]
 
 
+def test_a_crowd_of_near_copies_is_not_shipped_to_every_one_of_its_slices(spark, monkeypatch):
+    form, shipped = " ".join(words(random.Random(1), 9)), []
+    map_groups = line_dedup.map_groups
+
+    def counting_map_groups(rows, *rest):
+        shipped.append(rows.count())
+        return map_groups(rows, *rest)
+
+    monkeypatch.setattr(line_dedup, "map_groups", counting_map_groups)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{form} ', id) AS text")
+    assert [row.doc_id for row in remove_repeated_lines(docs, slice_size=10_000).collect() if row.text] == [0]
+    # The crowd fills 52 slices, and a line goes to one group for each of at most three words in its prefix.
+    assert max(shipped) < 3 * 20_000
+
+
 def test_a_very_long_document_and_an_empty_table(spark):
     lines = [f"line{number % 60_000}" for number in range(120_000)]
     assert remove_repeated_lines(documents(spark, ["\n".join(lines)])).first().text == "\n".join(lines[:60_000])
