@@ -39,6 +39,10 @@ class Threshold:
         """How many tokens sets of these sizes must share."""
         return -(-(size + other_size) * self._shared // (self._shared + self._united))
 
+    def is_met(self, shared, size, other_size):
+        """Whether sets of these sizes are similar if they share so many tokens. This takes columns too."""
+        return shared * (self._shared + self._united) >= (size + other_size) * self._shared
+
     def largest_partner(self, size, remaining):
         """The positional filter: no larger set is similar if only the last ``remaining`` tokens can be shared."""
         return remaining * (self._shared + self._united) // self._shared - size

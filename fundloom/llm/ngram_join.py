@@ -1,6 +1,7 @@
 """An exact Jaccard self-join on word n-grams, by prefix filtering (Xiao et al., 2008).
 
-1. Shingles are ordered rare-first, and documents with equal sets are reduced to one.
+1. Shingles are ordered rare-first. Copies are reduced to one, as are fillings of a template, which differ
+   only in shingles that no other document holds.
 2. Documents are joined on the shingles of their prefixes. Near copies share many of those, so each such
    shingle names a leader among its documents, and a document is shipped once per leader, not per shingle.
 3. A leader's group is cut into tiles of bounded size. There a pair passes the length, positional and
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import bounds_of, from_blobs, owners_of, ranges
@@ -42,7 +43,8 @@ def jaccard_components(
     and ``n_links``. Words lie between ASCII white space, and A-Z count as a-z. A text of fewer words is
     one shingle; a null or blank one has none and no links. A pair exactly at the threshold links. Rows
     that share an id are one document with the shingles of them all. Shingles are compared by 57-bit
-    hashes. ``slice_shingles`` bounds a task's memory and never changes the result.
+    hashes. ``slice_shingles`` bounds a task's memory and never changes the result. Texts of any length are
+    taken whole, rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if width < 1:
         raise ValueError(f"width must be positive, not {width}")
@@ -67,10 +69,10 @@ def jaccard_components(
     roots = component_roots(trees.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     links = trees.groupBy("doc_id").agg(F.sum("links").alias("links"))
     outcomes = distinct.join(roots, "doc_id", "left").join(links, "doc_id", "left")
-    outcomes = outcomes.select(
-        "digest",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+    copies_link = threshold.is_met(_listed_shingles(), F.col("size"), F.col("size"))
+    n_links = F.zeroifnull("links") + F.when(copies_link, F.col("copies") - 1).otherwise(0)
+    outcomes = outcomes.where(n_links > 0).select(
+        "digest", F.coalesce("root", "doc_id").alias("component_id"), n_links.alias("n_links")
     )
     return salted_join(sets.select("doc_id", "size", "digest"), outcomes, "digest", "doc_id", "left").select(
         "doc_id",
@@ -80,13 +82,17 @@ def jaccard_components(
     )
 
 
+def _listed_shingles() -> Column:
+    return F.expr("octet_length(shingles) div 8")
+
+
 def _leader_groups(sets: DataFrame) -> DataFrame:
     """Per ``leader`` and document, the ``places`` in the document's prefix that the leader answers for.
 
     A shingle's leader is the document that has it earliest in its order. Among near copies that is the one
     with the fewest changes, for most shingles the same.
     """
-    unshared = (F.col("size") - F.octet_length("shingles") / 8).alias("unshared")
+    unshared = (F.col("size") - _listed_shingles()).alias("unshared")
     postings = sets.select("doc_id", "size", unshared, F.posexplode("prefix").alias("place", "shingle"))
     earliest = F.min(F.struct(F.col("unshared") + F.col("place"), "doc_id"))
     leaders = postings.groupBy("shingle").agg(earliest["doc_id"].alias("leader"), F.count("*").alias("holders"))
@@ -189,4 +195,4 @@ class _Tile:
 
         differing = len(own) + counts - 2 * np.diff(agreeing[bounds_of(counts)])
         listed = self._bounds[member + 1] - self._bounds[member] + self._bounds[others + 1] - self._bounds[others]
-        return others[(listed - differing) // 2 >= self._threshold.overlap(self._sizes[member], self._sizes[others])]
+        return others[self._threshold.is_met((listed - differing) // 2, self._sizes[member], self._sizes[others])]

@@ -26,10 +26,11 @@ _BLOCKS_PER_CELL = 4
 
 
 def ordered_sets(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
-    """Per document: ``doc_id``, the set's ``size``, its ``digest``, its ``shingles`` and their ``prefix``.
+    """Per document: ``doc_id``, the set's ``size``, a ``digest``, its ``shingles`` and their ``prefix``.
 
     Shingles that no other document holds come first in the order and can match nothing, so they count in
     ``size`` but are not listed. Where they fill the whole prefix, the last three columns are null.
+    Documents with one digest differ at most in such shingles, and so are equally similar to any other.
     """
     texts = texts_of(docs)
     full_blocks = (texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0) // BATCH_BYTES
@@ -101,8 +102,8 @@ class _Block:
         digests, shared, prefixes = ([None] * len(sizes) for _ in range(3))
         for at in np.flatnonzero(unshared < prefix_lengths):
             own = np.sort(shingles[self._bounds[at] : self._bounds[at + 1]])
-            digests[at] = hashlib.blake2b(own, digest_size=16).digest()
             shared[at] = own[unshared[at] :].tobytes()
+            digests[at] = hashlib.blake2b(shared[at], digest_size=16, salt=sizes[at].tobytes()).digest()
             prefixes[at] = own[unshared[at] : prefix_lengths[at]].view(np.int64)
         return pa.table(
             {

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from fundloom.llm import ngram_join
 from fundloom.llm.ngram_join import jaccard_components
 from tests.llm.builders import ODD_TEXTS, documents, edited, numbered, with_clashes, words
 
@@ -33,6 +34,9 @@ def varied_texts(rng):
         original = words(rng, length)
         texts += [" ".join(edited(rng, original, rng.randrange(2 + length // 25))) for _ in range(12)]
         texts.append(" ".join(original[:20] + passage))
+    for form, blanks in ((words(rng, 80), 1), (words(rng, 40), 5), (words(rng, 30), 4)):
+        texts += [" ".join([*form, *words(rng, blanks, vocabulary=10**12)]) for _ in range(15)]
+    texts.append(" ".join(form))
     crowd, chain = words(rng, 90), words(rng, 100)
     texts += [" ".join(edited(rng, crowd, rng.randrange(5))) for _ in range(150)]
     texts += [" ".join(chain := edited(rng, chain, 1)) for _ in range(60)]
@@ -58,6 +62,15 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
     assert [row.component_id for row in jaccard_components(docs, 4, 0.85).orderBy("doc_id").collect()] == [0, 0, 2, 3]
 
 
+def test_a_crowd_of_copies_and_filled_in_forms_is_reduced_before_the_join(spark, monkeypatch):
+    form, joined = " ".join(words(random.Random(1), 60)), []
+    leader_groups = ngram_join._leader_groups
+    monkeypatch.setattr(ngram_join, "_leader_groups", lambda sets: joined.append(sets.count()) or leader_groups(sets))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{form} ', if(id % 2 = 0, '', string(id))) AS text")
+    found = jaccard_components(docs).groupBy("component_id", "n_links").count()
+    assert list(map(tuple, found.collect())) == [(0, 29_999, 30_000)] and joined == [2]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", " "]])
 def test_tables_without_words(spark, texts):
     found = jaccard_components(documents(spark, texts))
