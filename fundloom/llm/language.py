@@ -12,13 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.arrays import from_blobs, ranges
 from fundloom.llm.frames import texts_of
 from fundloom.llm.suffix_automaton import END_OF_TEXT, SuffixAutomaton
-from fundloom.llm.tasks import map_texts, ship_library
+from fundloom.llm.tasks import ship_library, sized_batches
 from fundloom.llm.words import letters_only
 
 UNDETERMINED = "und"
@@ -40,7 +40,8 @@ class LanguageModel:
         ``specimen_bytes`` evenly. The model takes about 14 bytes per specimen byte and language. More than
         ``MAX_LANGUAGES`` labels are an error, so it is always small enough to broadcast.
         """
-        usable = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
+        texts = texts_of(labelled, F.col("lang").cast("string"))
+        usable = texts.where(F.col("lang").isNotNull() & _has_letter("text"))
         counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
         if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"there are at least {len(counts)} labels, but at most {MAX_LANGUAGES} can be learned")
@@ -68,19 +69,32 @@ class LanguageModel:
         The score is the winner's probability among the languages, times the share of the text's bytes that
         its specimen has at all; a foreign script thus scores low. Ties go to the first label by code point.
         A null text or one without a letter is ``und`` with score 0, as is every text if nothing was learned.
-        Repeated rows each get their answer.
+        Repeated rows each get their answer. Texts of any length take linear time, rows without an id are left
+        out, other columns are ignored, and an empty table gives no rows.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        texts = texts_of(docs).withColumn("has_letter", _has_letter())
-        return map_texts(texts, lambda batch: model.value._judge(batch), "doc_id long, lang_pred string, score double")
+        predicted = texts_of(docs).withColumn("prediction", self.prediction(docs.sparkSession))
+        return predicted.select("doc_id", "prediction.*")
 
-    def _judge(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def prediction(self, spark: SparkSession, column: str = "text") -> Column:
+        """:meth:`predict` as a struct column, by which rows can be filtered where they are read."""
+        ship_library(spark)
+        model = spark.sparkContext.broadcast(self)
+
+        @F.arrow_udf("lang_pred string, score double")
+        def classify(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+            batches = sized_batches([pa.record_batch({"text": texts, "has_letter": has_letter})], "text")
+            return pa.concat_batches(list(map(model.value._classify, batches))).to_struct_array()
+
+        text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+        return classify(text, _has_letter(text))
+
+    def _classify(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         winners, scores = np.full(len(batch), len(self.automata)), np.zeros(len(batch))
         readable = np.flatnonzero(batch["has_letter"])
         if self.automata and len(readable):
             winners[readable], scores[readable] = self._compare(batch["text"].take(readable))
         labels = pa.array([*self.automata, UNDETERMINED]).take(winners)
-        return pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": labels, "score": scores})
+        return pa.record_batch({"lang_pred": labels, "score": scores})
 
     def _compare(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stream, starts = _stream(texts)
@@ -102,8 +116,8 @@ class LanguageModel:
         return winners, probability * per_text(has_seen[rows | stream] & is_letter) / per_text(is_letter)
 
 
-def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+def _has_letter(text: Column | str) -> Column:
+    return F.rlike(text, F.lit(r"\p{L}"))
 
 
 def _stream(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -33,18 +33,27 @@ def test_every_stage_s_decisions_take_effect(spark, corpus):
 
     packed = results.pop("best_fit_packing")
     assert all(result.columns[:5] == corpus.columns and len(result.columns) == 14 for result in results.values())
-    assert ids(results["language_id"]) == [*range(20), 200, 201, 300]
+    assert ids(results["language_id"]) == sorted([*range(20), 3, 200, 201, 300])
     assert ids(results["exact_dedup"]) == [*range(20), 300]
     assert ids(results["ngram_jaccard_join"]) == list(range(20))
     assert ids(results["source_mix"].where("source = 'b'")) == sorted([*range(1, 20, 3)] * 2)
     assert ids(packed.where("piece = 0")) == ids(results["source_mix"])
 
 
-@pytest.mark.parametrize(("stage", "kept"), [(1, [2, 3]), (2, [0, 1, 2, 3])])
-def test_later_filters_take_odd_rows_too(spark, stage, kept):
+@pytest.fixture(scope="module")
+def odd_rows(spark):
     rows = [(0, None), (1, ""), (2, " "), (3, "twice"), (3, "twice"), (None, "no id")]
-    docs = spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENTS)
-    assert ids(corpus_pipeline.STAGES[stage][1](spark, docs, "")) == kept
+    return spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENTS)
+
+
+@pytest.mark.parametrize("stage, kept", [(0, []), (1, [2, 3]), (2, [0, 1, 2, 3]), (4, [0, 1, 2, 3, 3])])
+def test_each_stage_takes_odd_rows(spark, odd_rows, stage, kept):
+    assert ids(corpus_pipeline.STAGES[stage][1](spark, odd_rows, "")) == kept
+
+
+def test_the_mix_takes_a_whole_epoch_of_odd_rows(spark, odd_rows):
+    mixed = ids(corpus_pipeline.mix_sources(spark, odd_rows, ""))
+    assert set(mixed) == {0, 1, 2, 3} and mixed.count(3) in (2, 4)
 
 
 def test_an_empty_table_runs_through(spark, corpus, tmp_path):
