@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages that hand over through Parquet.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. All but the last
-return the columns they were given. In every stage, rows without an id go and an empty table stays empty.
-The three filters keep one of rows that are equal in id and text; other rows of one id stay or go together.
+return the columns they were given. In every stage, texts of any length are taken whole, rows without an id
+go, further columns never clash with a stage's own, and an empty table stays empty.
+Both dedup stages keep one of rows that are equal in id and text; other rows of one id stay or go together.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are recognizably in a language of the corpus's labels.
 
-    Null and letterless texts go. A document needs no label of its own, and its ``lang`` is left as it is.
+    Null and letterless texts go, as do those that no language fits with even odds. A document needs no
+    label of its own, and its ``lang`` is left as it is. Repeated rows all stay or all go.
     """
-    predicted = LanguageModel.fit(docs).predict(docs)
-    return keep_documents(docs, predicted.where(F.col("score") >= LEAST_LANGUAGE_SCORE))
+    score = LanguageModel.fit(docs).prediction(spark)["score"]
+    return docs.where(F.col("doc_id").isNotNull() & (score >= LEAST_LANGUAGE_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the smallest id."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id. Null equals empty."""
     return keep_documents(docs, DigestIndex.scratch(spark).add(docs).where("kept"))
 
 
@@ -43,12 +45,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that every source meets its target."""
+    """Take each document not at all, once or twice, so that every source meets its target.
+
+    Null is a source of its own, a null text has no words, and repeated rows are taken together.
+    """
     return queries.training_mix().apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ``ids`` and its place in a sequence."""
+    """One row per piece of each row, with its token ``ids`` and its place in a sequence.
+
+    A document that the mix took twice is packed twice. A null or empty text is just the end id.
+    """
     vocabulary = queries.packing_vocabulary()
     return queries.with_checksum(pack_documents(docs, vocabulary, queries.SEQUENCE_CAPACITY), vocabulary)
 
