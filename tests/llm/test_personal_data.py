@@ -78,7 +78,7 @@ def test_trust_spreads_from_seeds_through_specific_confident_patterns_only(spark
 def test_known_values_are_seeds_too(spark):
     badges = ["B-1000", "B-1010", "B-1020", "B-1030", "jane.doe", "@j_doe"]
     known = spark.createDataFrame([(badge,) for badge in badges[:3]], "value string")
-    assert discovered(spark, [f"badge {badge}." for badge in [*badges, "missing"]], known=known) == badges
+    assert discovered(spark, [f"badge {badge}." for badge in [*badges, "missing"]], known=known) == sorted(badges)
 
 
 def test_odd_rows_and_an_empty_table(spark):
