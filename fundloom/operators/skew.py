@@ -40,12 +40,12 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     return salted.join(answers, [key, "salt"], how).drop("salt")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner :func:`salted_join`, or a broadcast join if the count of the narrow ``table`` allows it."""
+def lookup_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """A :func:`salted_join`, or a broadcast join if the count of the narrow ``table`` allows it."""
     table = checkpoint(table)
     if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key)
-    return salted_join(rows, table, key, spread_by)
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread_by, how)
 
 
 def with_range_block(rows: DataFrame, order: str) -> DataFrame:

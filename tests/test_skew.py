@@ -64,3 +64,4 @@ def test_salted_and_lookup_joins_equal_the_plain_one(spark, monkeypatch):
     for broadcast_rows in (3, 2):
         monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
         assert listed(skew.lookup_join(rows, table, "key", "id"), "value") == [1] * 500 + [2]
+        assert listed(skew.lookup_join(rows, table, "key", "id", "left").where("value IS NULL"), "id") == [501, 502]
