@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.llm.frames import columns_of
-from fundloom.operators.skew import broadcast_if_small
+from fundloom.operators.skew import broadcast_if_small, lookup_join, with_row_number
 from fundloom.session import checkpoint, shuffle_partitions
 
 _LEAST_QUALITY = 1e-9
@@ -33,7 +33,7 @@ def prose_quality() -> Column:
 
 def cycled_weights(weights: Sequence[float]) -> Column:
     """Give the sources these weights in turn, by ``source_rank``."""
-    return F.get(F.lit([float(weight) for weight in weights]), F.col("source_rank") % len(weights))
+    return F.get(F.lit([float(weight) for weight in weights]), (F.col("source_rank") % len(weights)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class Mix:
         return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row as often as the plan takes it. No text is shuffled."""
+        """The mixed corpus: each row as often as the plan takes it. Texts stay in place if the rules broadcast."""
         rules = self._rules(checkpoint(self._drawn(docs)))
         decided = _with_copies(self._drawn(docs, F.struct(*columns_of(docs)).alias("row")), rules)
         return decided.select(F.inline(F.array_repeat("row", F.col("copies"))))
@@ -77,9 +77,12 @@ class Mix:
         doc_id = F.col("doc_id").cast("long")
         uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(self.seed)), 12) + 0.5) / 2.0**52
         quality = F.greatest(F.nanvl(self.quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+        source = F.col("source").cast("string")
         return docs.where(doc_id.isNotNull()).select(
             doc_id,
-            F.col("source").cast("string"),
+            source,
+            # A name that is never null, so it can be joined on, and by which the null source sorts last.
+            F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("origin"),
             F.greatest(self.size.cast("long"), F.lit(0)).alias("size"),
             (-F.log(uniform) / F.least(quality, F.lit(1 / _LEAST_QUALITY))).alias("key"),
             *carried,
@@ -89,57 +92,59 @@ class Mix:
         """Per source: its size, target, complete epochs, and the last key that is taken once more."""
         # Whatever the qualities, a band of log keys this wide holds less of a source than a partition's share.
         banded = drawn.withColumn("band", F.floor(F.log("key") * shuffle_partitions(drawn)))
-        bands = checkpoint(banded.groupBy("source", "band").agg(F.sum("size").alias("size")))
-        targets = checkpoint(self._targets(bands.groupBy("source").agg(F.sum("size").alias("source_size"))))
+        bands = checkpoint(banded.groupBy("origin", "source", "band").agg(F.sum("size").alias("size")))
+        targets = self._targets(bands.groupBy("origin", "source").agg(F.sum("size").alias("source_size")))
 
         # Prefix sums over the bands find the one in which the budget ends. Only that band is sorted.
         missing = F.col("target") - F.col("epochs") * F.col("source_size") - _size_before("band")
-        last_bands = _join_by_source(bands, targets).withColumn("missing", missing)
-        last_bands = last_bands.where("missing > 0 AND missing <= size").select("source", "band", "missing")
-        contested = _join_by_source(banded, broadcast_if_small(last_bands), "band")
-        keys = contested.groupBy("source", "missing", "key").agg(F.sum("size").alias("size"))
+        last_bands = bands.join(targets, "origin").withColumn("missing", missing)
+        last_bands = last_bands.where("missing > 0 AND missing <= size").select("origin", "band", "missing")
+        contested = banded.join(broadcast_if_small(last_bands), ["origin", "band"])
+        keys = contested.groupBy("origin", "missing", "key").agg(F.sum("size").alias("size"))
         keys = keys.withColumn("fits", _size_before("key") + F.col("size") / 2 < F.col("missing"))
-        cuts = keys.groupBy("source").agg(
+        cuts = keys.groupBy("origin").agg(
             F.min("key").alias("first_contested"), F.max(F.when(F.col("fits"), F.col("key"))).alias("last_taken")
         )
-        return broadcast_if_small(_join_by_source(targets, cuts, how="left"))
+        return targets.join(cuts, "origin", "left")
 
     def _targets(self, sources: DataFrame) -> DataFrame:
-        """Water-filling, on one row per source.
-
-        Sources reach their limits in order of size per weight. Supposing that those before a source have
-        reached theirs gives a level for the rest, and the true level is the highest of these.
-        """
-        rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+        """Each source's ``target`` and complete ``epochs``. Sources may be as many as the hosts of a crawl."""
+        ranked = with_row_number(sources, "origin", "number").withColumn("source_rank", F.col("number") - 1)
         weight = F.greatest(F.nanvl(self.weight.cast("double"), F.lit(0.0)), F.lit(0.0))
-        sources = sources.withColumn("source_rank", rank).withColumn("weight", weight)
-
-        in_order = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "source_rank")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         limit = F.col("source_size") * float(self.max_epochs)
-        left = F.sum("source_size").over(everything) * float(self.share) - F.zeroifnull(F.sum(limit).over(earlier))
-        sharing = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-        sources = sources.withColumn("level", F.try_divide(left, sharing))
+        weighted = checkpoint(ranked.select("origin", "source_size", weight.alias("weight"), limit.alias("limit")))
 
-        target = F.least(limit, F.col("weight") * F.zeroifnull(F.max("level").over(everything)))
+        target = F.least("limit", F.col("weight") * self._level(weighted))
         epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-        return sources.select("source", "source_size", target.alias("target")).withColumn("epochs", epochs)
+        return weighted.select("origin", "source_size", target.alias("target")).withColumn("epochs", epochs)
+
+    def _level(self, sources: DataFrame) -> float:
+        """Water-filling: the size per unit of weight at which the sources, held to their limits, fill the budget.
+
+        Each step shares out what the sources at their limits leave. That is Newton's method on a concave
+        function made of straight pieces, so it ends on the exact level after few steps.
+        """
+        level = 0.0
+        while True:
+            is_full = F.col("weight") * level > F.col("limit")
+            total, full, sharing = sources.agg(
+                F.sum("source_size"),
+                F.sum(F.when(is_full, F.col("source_size")).otherwise(0)),
+                # Decimals add up to the same sum in any order.
+                F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)"))),
+            ).first()
+            raised = (total * self.share - full * self.max_epochs) / float(sharing) if sharing else level
+            if raised <= level:
+                return level
+            level = raised
 
 
 def _with_copies(drawn: DataFrame, rules: DataFrame) -> DataFrame:
     once_more = (F.col("key") < F.col("first_contested")) | (F.col("key") <= F.col("last_taken"))
     copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
-    return _join_by_source(drawn, rules).withColumn("copies", copies.cast("int"))
+    return lookup_join(drawn, rules, "origin", spread_by="doc_id").withColumn("copies", copies.cast("int"))
 
 
 def _size_before(order: str) -> Column:
-    earlier = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("origin").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.zeroifnull(F.sum("size").over(earlier))
-
-
-def _join_by_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join on ``source``, null included, and further ``keys``."""
-    renamed = {key: f"right_{key}" for key in ("source", *keys)}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

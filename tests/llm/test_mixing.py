@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm.mixing import Mix, cycled_weights
 from fundloom.llm.queries import training_mix
+from fundloom.operators import skew
 from tests.llm.builders import with_clashes
 
 
@@ -60,6 +61,23 @@ def test_the_mixed_corpus_follows_the_plan_however_rows_are_partitioned(uneven):
     assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
+def test_sources_too_many_to_broadcast_beside_a_hot_one(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(at, "word " * int(rng.paretovariate(1)), f"host{at}" if at % 3 else None) for at in range(6000)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    ranked = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: [5, 2, 1][rank % 3] for rank, source in enumerate(ranked)}
+
+    broadcast = training_mix().plan(corpus(spark, rows)).collect()
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    salted = training_mix().plan(corpus(spark, rows)).collect()
+    assert sorted(salted) == sorted(broadcast)
+    targets = reshared_targets(sizes, weights, 1.5 * sizes.total(), 2)
+    assert {row.source: row.target for row in salted} == pytest.approx(targets)
+
+
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(doc_id, "plain words" if doc_id % 2 else "junk### 12$$", "only") for doc_id in range(2000)]
     taken = Mix(F.lit(1), share=0.25).plan(corpus(spark, rows)).where("copies = 1").collect()
