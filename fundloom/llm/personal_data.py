@@ -19,7 +19,7 @@ from fundloom.llm.frames import texts_of
 from fundloom.llm.identifiers import SLOT, TELLTALE, mentions
 from fundloom.llm.tasks import map_texts, sized_batches
 from fundloom.llm.words import letters_only
-from fundloom.operators.skew import broadcast_if_small
+from fundloom.operators.skew import broadcast_if_small, lookup_join, salted_join
 from fundloom.session import checkpoint
 
 DISCOVERED = "identifier"
@@ -65,9 +65,9 @@ def find_personal_data(
 
     # Only a minority of candidates is trusted, so the mentions are mostly joined without being shuffled.
     candidates = found.where("kind IS NULL")
-    confirmed = broadcast_if_small(trusted.join(candidates.select("value").distinct(), "value"))
+    confirmed = lookup_join(candidates, trusted.join(candidates.select("value").distinct(), "value"), "value", "row")
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end", F.col("trust").alias("confidence"))
-    added = candidates.join(confirmed, "value").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("added"))
+    added = confirmed.groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("added"))
     proven = F.transform(
         F.filter("mentions", lambda mention: mention.kind.isNotNull()),
         lambda mention: mention.dropFields("value", "patterns").withField("confidence", F.lit(1.0)),
@@ -101,10 +101,10 @@ def _pattern_graph(found: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> D
 
     uses = texts_of(docs).select("text").mapInArrow(_count_words, "word string, uses long")
     uses = uses.join(broadcast_if_small(cues.select("word").distinct()), "word", "left_semi")
-    cues = cues.join(uses.groupBy("word").agg(F.sum("uses").alias("uses")), "word", "left")
+    cues = lookup_join(cues, uses.groupBy("word").agg(F.sum("uses").alias("uses")), "word", "pattern", "left")
     rarest = cues.groupBy("pattern", "values", "mentions").agg(F.min(F.zeroifnull("uses")).alias("uses"))
     specific = rarest.where(F.col("mentions") >= bootstrap.min_specificity * F.col("uses")).select("pattern", "values")
-    return edges.join(broadcast_if_small(specific), "pattern")
+    return checkpoint(lookup_join(edges.drop("count"), specific, "pattern", "value"))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +118,11 @@ def _spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> D
     trusted = checkpoint(seeds.distinct().withColumn("trust", F.lit(1.0)))
     size = trusted.count()
     for _ in range(bootstrap.iterations):
-        scores = graph.join(trusted, "value").groupBy("pattern")
+        scores = salted_join(graph, trusted, "value", "pattern").groupBy("pattern")
         scores = scores.agg(F.count("*").alias("support"), F.round(F.sum("trust") / F.max("values"), 9).alias("score"))
         supported = scores.where(F.col("support") >= bootstrap.min_support)
-        confident = broadcast_if_small(supported.where(F.col("score") >= bootstrap.min_confidence))
-        votes = graph.join(confident, "pattern").select("value", F.col("score").alias("trust"))
+        confident = supported.where(F.col("score") >= bootstrap.min_confidence)
+        votes = lookup_join(graph, confident, "pattern", "value").select("value", F.col("score").alias("trust"))
         trusted = checkpoint(trusted.union(votes).groupBy("value").agg(F.max("trust").alias("trust")))
         size, before = trusted.count(), size
         if size == before:

@@ -7,6 +7,7 @@ import pytest
 
 from fundloom.llm.identifiers import mentions
 from fundloom.llm.personal_data import Bootstrap, find_personal_data
+from fundloom.operators import skew
 from tests.llm.builders import documents, numbered, with_clashes
 
 
@@ -75,6 +76,11 @@ def test_trust_spreads_from_seeds_through_specific_confident_patterns_only(spark
     assert discovered(spark, texts) == [*first_step, "PX-7731/4", "PX-7731/4"]
 
 
+def test_a_graph_too_large_to_broadcast_gives_the_same_discoveries(spark, texts, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    assert discovered(spark, texts) == sorted([*(f"(030) 555-01{number}" for number in range(10, 14)), "PX-7731/4"] * 2)
+
+
 def test_known_values_are_seeds_too(spark):
     badges = ["B-1000", "B-1010", "B-1020", "B-1030", "jane.doe", "@j_doe"]
     known = spark.createDataFrame([(badge,) for badge in badges[:3]], "value string")
