@@ -3,11 +3,13 @@
 Every node gets a density: its characters per tag, lowered by how much of it is links. The article is the
 subtree whose children's densities sum highest. The least density on the path from there up to the body is
 the threshold that further parts must reach to join it, and that link lists inside it fall short of.
+An ``article`` element is a hint only: it narrows the search, and vouches for the prose beside the winner.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,10 +45,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def _main_text(html: str) -> str:
     nodes = parse(html)
     _measure(nodes)
-    densest = max(nodes, key=lambda node: node.density_sum)
+    densest = max(_contenders(nodes), key=lambda node: node.density_sum)
     core = next(node for node in densest.path() if node.tag in CONTAINERS)
     threshold = min(node.density for node in core.path())
-    return "\n\n".join(block for part in _article_parts(nodes, core, threshold) for block in _blocks(part, threshold))
+    sparse = {node for node in nodes if _is_link_list(node, threshold)}
+    if parts := [node for node in core.path() if node.tag == "article"][-1:]:
+        sparse |= _widgets_beside(core, parts[0], threshold)
+    else:
+        parts = _article_parts(nodes, core, threshold)
+    return "\n\n".join(block for part in parts for block in _blocks(part, sparse))
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -70,13 +77,32 @@ def _measure(nodes: list[Node]) -> None:
                 node.parent.density_sum += node.density
 
 
+def _contenders(nodes: list[Node]) -> list[Node]:
+    """The nodes of the ``article`` element that holds the page's headline, or all if there is none."""
+    title = next((node for node in nodes if node.tag == "h1" and node.chars), nodes[0])
+    within = dict.fromkeys([node for node in title.path() if node.tag == "article"][-1:] or nodes[:1])
+    for node in nodes:
+        if node.parent in within:
+            within[node] = None
+    return list(within)
+
+
+def _widgets_beside(core: Node, article: Node, threshold: float) -> set[Node]:
+    """An article's containers, outside its core, that miss the threshold and offer links instead of paragraphs."""
+
+    def is_widget(node: Node) -> bool:
+        is_prose = any(child.tag in ("h1", "p") for child in node.children)
+        is_prose |= bool(core.css_class) and node.css_class == core.css_class
+        is_linked = node.link_chars > _LEAST_LINK_SHARE * node.chars
+        return node.tag in CONTAINERS and node.density < threshold and is_linked and not is_prose
+
+    below_article = takewhile(lambda node: node is not article, core.path())
+    return {sibling for node in below_article for sibling in node.parent.children if is_widget(sibling)}
+
+
 def _article_parts(nodes: list[Node], core: Node, threshold: float) -> list[Node]:
-    """The subtrees that make up the article, in page order. An ``article`` element is never taken in part."""
+    """The subtrees that make up an article whose extent no markup tells, in page order."""
     path = dict.fromkeys(core.path())
-    title = next((node for node in nodes if node.tag == "h1" and node.chars), core)
-    for anchor in (title, core):
-        if articles := [node for node in anchor.path() if node.tag == "article"]:
-            return articles[-1:]
 
     def belongs(node: Node) -> bool:
         if (node.tag, node.css_class) == (core.tag, core.css_class):
@@ -102,14 +128,14 @@ def _article_parts(nodes: list[Node], core: Node, threshold: float) -> list[Node
     return [headline, *parts] if headline and not headline.link_chars else parts
 
 
-def _blocks(part: Node, threshold: float) -> list[str]:
+def _blocks(part: Node, left_out: set[Node]) -> list[str]:
     runs: list[list[str]] = [[]]
     waiting: list[Node | None] = [part]
     while waiting:
         node = waiting.pop()
         if node is None or node.tag in BLOCKS:
             runs.append([])
-        if node is None or _is_link_list(node, threshold):
+        if node is None or node in left_out:
             continue
         runs[-1].append(node.text)
         if node.tag in BLOCKS:

@@ -40,6 +40,11 @@ PAGES = {
         f"<div>{STORY}</div><article><h1>Flood</h1><p>More soon.</p></article>",
         ["Flood", "More soon."],
     ),
+    "unnamed widgets within an article element": (
+        f'<article><h1>Flood</h1><div>Pass this story on by <a href="/m">mail</a> or <a href="/c">chat</a></div>'
+        f'<div>{STORY * 2}</div><div><p>See <a href="/map">the map</a> below.</p></div><div>The end.</div></article>',
+        ["Flood", *[ONE, TWO, THREE] * 2, "See the map below.", "The end."],
+    ),
     "furniture within the story": (
         f'<div><p>{ONE}<div class="ad-slot">{NOTICE}</div><p>{TWO}<div>{LINKS}</div><p hidden>x<p>{THREE}</div>',
         [ONE, TWO, THREE],
