@@ -41,7 +41,7 @@ class LanguageModel:
         ``MAX_LANGUAGES`` labels are an error, so it is always small enough to broadcast.
         """
         texts = texts_of(labelled, F.col("lang").cast("string"))
-        usable = texts.where(F.col("lang").isNotNull() & _has_letter("text"))
+        usable = texts.where(F.col("lang").isNotNull() & holds_letter("text"))
         counts = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
         if len(counts) > MAX_LANGUAGES:
             raise ValueError(f"there are at least {len(counts)} labels, but at most {MAX_LANGUAGES} can be learned")
@@ -86,7 +86,7 @@ class LanguageModel:
             return pa.concat_batches(list(map(model.value._classify, batches))).to_struct_array()
 
         text = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        return classify(text, _has_letter(text))
+        return classify(text, holds_letter(text))
 
     def _classify(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         winners, scores = np.full(len(batch), len(self.automata)), np.zeros(len(batch))
@@ -116,7 +116,8 @@ class LanguageModel:
         return winners, probability * per_text(has_seen[rows | stream] & is_letter) / per_text(is_letter)
 
 
-def _has_letter(text: Column | str) -> Column:
+def holds_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script, without which it is in no language."""
     return F.rlike(text, F.lit(r"\p{L}"))
 
 
