@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundloom.llm import queries
 from fundloom.llm.digest_index import DigestIndex
 from fundloom.llm.frames import keep_documents
-from fundloom.llm.language import LanguageModel
+from fundloom.llm.language import LanguageModel, holds_letter
 from fundloom.llm.ngram_join import jaccard_components
 from fundloom.llm.packing import pack_documents
 from fundloom.session import scratch_folder
@@ -28,9 +28,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and letterless texts go, as do those that no language fits with even odds. A document needs no
     label of its own, and its ``lang`` is left as it is. Repeated rows all stay or all go.
+    A corpus without any label gives no ground to reject a language, so every text with a letter stays.
     """
-    score = LanguageModel.fit(docs).prediction(spark)["score"]
-    return docs.where(F.col("doc_id").isNotNull() & (score >= LEAST_LANGUAGE_SCORE))
+    model = LanguageModel.fit(docs)
+    stays = model.prediction(spark)["score"] >= LEAST_LANGUAGE_SCORE if model.automata else holds_letter("text")
+    return docs.where(F.col("doc_id").isNotNull() & stays)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
