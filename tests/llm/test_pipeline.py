@@ -46,11 +46,16 @@ def odd_rows(spark):
     return spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENTS)
 
 
-@pytest.mark.parametrize("stage, kept", [(0, []), (1, [2, 3]), (2, [0, 1, 2, 3]), (4, [0, 1, 2, 3, 3])])
+@pytest.mark.parametrize("stage, kept", [(0, [3, 3]), (1, [2, 3]), (2, [0, 1, 2, 3]), (4, [0, 1, 2, 3, 3])])
 def test_each_stage_takes_odd_rows(spark, odd_rows, stage, kept):
     assert ids(corpus_pipeline.STAGES[stage][1](spark, odd_rows, "")) == kept
 
 
+def test_a_corpus_without_labels_keeps_its_clean_documents(spark, corpus):
+    unlabelled = corpus.selectExpr("doc_id", "text", "string(NULL) AS lang", "source", "n_chars")
+    assert ids(corpus_pipeline.identify_language(spark, unlabelled, "")) == sorted([*range(20), 3, 103, 200, 201, 300])
+
+
 def test_the_mix_takes_a_whole_epoch_of_odd_rows(spark, odd_rows):
     mixed = ids(corpus_pipeline.mix_sources(spark, odd_rows, ""))
     assert set(mixed) == {0, 1, 2, 3} and mixed.count(3) in (2, 4)
