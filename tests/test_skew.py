@@ -55,6 +55,16 @@ def test_every_popular_fund_is_sharded_however_many_there_are(spark):
     assert listed(spread, "rows", "split") == [(12, True)] * len(tickers)
 
 
+def test_more_selected_days_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(dashboard, "SELECTED_DAYS_PER_TASK", 2000, raising=False)
+    days = frame(spark, PRICES, [bar for number in range(400) for bar in bars(f"T{number}", [1] * 10)])
+    for count in (2, 16):
+        selections = frame(spark, SELECTIONS, [{"filter_id": number} for number in range(count)])
+        sizes = listed(dashboard.select_days(selections, days).groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == count * 4000
+        assert max(sizes) <= 4000
+
+
 def test_salted_and_lookup_joins_equal_the_plain_one(spark, monkeypatch):
     rows = tuples(spark, "id int, key string", enumerate(["hot"] * 500 + ["cold", "unknown", None]))
     table = tuples(spark, "key string, value int", [("hot", 1), ("cold", 2), ("unused", 3)])
