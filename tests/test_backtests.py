@@ -1,6 +1,7 @@
 """Backtests against day-by-day bookkeeping, and the jobs that use units in issue."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -62,6 +63,13 @@ def test_trend_strategies_equal_trading_day_by_day(spark):
         backtests.trend_strategies(returns, [0], [4])
 
 
+def test_a_grid_of_trend_strategies_sorts_no_copies_of_the_days(spark, capsys):
+    returns = with_returns(adjust_for_splits(*market(spark, bars("A", [1, 2]))))
+    backtests.trend_strategies(returns).explain()
+    steps = re.findall(r"^[ :+-]+(\w+)", capsys.readouterr().out, re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
 def reports(spark, rows):
     return tuples(spark, FUND_UNITS.ddl, [(ticker, day(on), count) for ticker, on, count in rows])
 
