@@ -54,12 +54,14 @@ def materialize_metrics(
         return metrics_query(store, threshold, scale_dividends) if tickers is None else None
 
     fresh, view = side_by_side(store.spark, {"metrics": compute, "view": prepare_view}).values()
-    moved = fresh.where(~to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).eqNullSafe(F.col("last_written")))
-    writes = {
-        "metrics": lambda: upsert_metrics(metrics, fresh, now, tickers),
-        "prices": lambda: write_back_adjusted_close(prices, moved, now),
-    }
-    side_by_side(store.spark, writes)
+
+    def write_back() -> None:
+        has_moved = ~to_stored_decimal("adjusted_close", AMOUNT_PER_UNIT).eqNullSafe(F.col("last_written"))
+        moved = fresh.where(has_moved).select(*BAR_KEY, "adjusted_close")
+        # An upsert reads its batch several times, and a refresh moves few of the closes that it computes.
+        write_back_adjusted_close(prices, moved if tickers is None else checkpoint(moved), now)
+
+    side_by_side(store.spark, {"metrics": lambda: upsert_metrics(metrics, fresh, now, tickers), "prices": write_back})
     if view:
         store.replace_view(METRICS_VIEW, view)
 

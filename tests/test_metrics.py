@@ -89,6 +89,15 @@ def test_rolling_moments_match_a_rescan_even_after_an_outlier(spark, rows):
     assert got["deviation"][46:50] == [0] * 4
 
 
+def test_no_wide_decimal_is_carried_through_the_windows_of_the_metrics(spark, monkeypatch):
+    carried, with_returns = [], metrics.with_returns
+    monkeypatch.setattr(metrics, "with_returns", lambda days: carried.extend(days.schema) or with_returns(days))
+    got = by_column(metrics.fund_metrics(*market(spark, bars("A", [100, 99]), [dividend("A", 1, 1.2345)])))
+    assert got["dividend_12m"] == [None, 1.2345]
+    assert got["daily_return_tri"] == [0, (99 + 1.2345) / 100 - 1]
+    assert max(getattr(field.dataType, "precision", 0) for field in carried) <= 18
+
+
 def test_identities_that_hold_for_any_positive_prices(spark):
     prices = [bar for seed in range(20) for bar in bars(str(seed), random_closes(seed, 60, spread=0.008 * seed))]
     days = metrics.fund_metrics(*market(spark, prices))
