@@ -64,8 +64,16 @@ def to_stored_decimal(column: str, data_type: str) -> Column:
     precision, scale = _digits(data_type)
     units = f"`{column}` * 1e{scale}"
     scaled = f"try_cast(try_cast(rint({units}) AS bigint) AS decimal({precision},0)) * 1e-{scale}BD"
-    clear_of_tie = f"abs({units} - rint({units})) < 0.499"
-    return F.expr(f"if({clear_of_tie}, cast({scaled} AS {data_type}), try_cast(`{column}` AS {data_type}))")
+    return F.expr(f"if({_clear_of_tie(units)}, cast({scaled} AS {data_type}), try_cast(`{column}` AS {data_type}))")
+
+
+def to_stored_double(column: str, data_type: str) -> Column:
+    """The value of :func:`to_stored_decimal` as a double. Only values near a tie pass through the decimal."""
+    precision, scale = _digits(data_type)
+    units = f"`{column}` * 1e{scale}"
+    is_plain = f"{_clear_of_tie(units)} AND abs(rint({units})) < 1e{precision}"
+    # Adding zero turns -0.0, which no decimal holds, into 0.0.
+    return F.expr(f"if({is_plain}, rint({units}) / 1e{scale} + 0D, double(try_cast(`{column}` AS {data_type})))")
 
 
 def overflows_decimal(column: str, data_type: str) -> Column:
@@ -74,6 +82,10 @@ def overflows_decimal(column: str, data_type: str) -> Column:
     return F.abs(column) >= (10**precision - 0.5) / 10**scale
 
 
+def _clear_of_tie(units: str) -> str:
+    return f"abs({units} - rint({units})) < 0.499"
+
+
 def _digits(decimal_type: str) -> tuple[int, int]:
     precision, scale = decimal_type.removeprefix("decimal(").removesuffix(")").split(",")
     return int(precision), int(scale)

@@ -6,6 +6,7 @@ factor and a new low changes every earlier ``mdd``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -94,9 +95,9 @@ def upsert_metrics(table: Table, fresh: DataFrame, now: datetime, tickers: DataF
         table.create().update(tickers, refreshed)
 
 
-def as_stored() -> list[Column]:
-    """The metrics, from doubles, as the decimals that the table holds."""
-    return [to_stored_decimal(name, kind).alias(name) for name, kind in METRIC_VALUES.items()]
+def as_stored(convert: Callable[[str, str], Column] = to_stored_decimal) -> list[Column]:
+    """The metrics, from doubles, as the table holds them. ``convert`` takes each one's name and stored type."""
+    return [convert(name, kind).alias(name) for name, kind in METRIC_VALUES.items()]
 
 
 def write_back_adjusted_close(prices: Table, adjusted: DataFrame, now: datetime) -> None:

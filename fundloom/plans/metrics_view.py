@@ -2,6 +2,9 @@
 
 A catalog keeps a view only as SQL text, so this states :func:`fundloom.operators.metrics.fund_metrics` once
 more, and a test holds the two together. It too takes one shuffle, below which a filter on tickers passes.
+
+Spark evaluates a sliding frame afresh for every row. So the yearly risk merges the heads and tails of blocks,
+as :mod:`fundloom.operators.rolling` explains, and the year's cash is a running balance.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ METRICS_VIEW = "fund_metrics"
 
 _FUND_METRICS_SQL = """
 WITH timeline AS (
-    SELECT ticker, trade_date, double(close) AS close, NULL AS paid, false AS goes_ex
+    SELECT ticker, trade_date, double(close) AS close, NULL AS paid, NULL AS expired, false AS goes_ex
     FROM {prices} WHERE close IS NOT NULL
     UNION ALL
-    SELECT ticker, ex_date, NULL, cash_dividend, true FROM {dividends}
+    SELECT ticker, if(goes_ex, ex_date, ex_date + {calendar_days} + 1), NULL,
+           if(goes_ex, cash_dividend, NULL), if(goes_ex, NULL, cash_dividend), goes_ex
+    FROM {dividends} LATERAL VIEW explode(array(true, false)) AS goes_ex
 ), compared AS (
     SELECT *, max(goes_ex) OVER ({today}) AS is_div, lag(close) IGNORE NULLS OVER ({by_day}) AS previous_close
     FROM timeline
@@ -31,7 +36,7 @@ WITH timeline AS (
     FROM (SELECT *, collect_list(if(is_split, previous_close / close, NULL)) OVER ({by_day}) AS steps FROM tested)
 ), adjusted AS (
     SELECT ticker, trade_date, round(close * factor, 6) AS price, coalesce(sum({cash}) OVER ({today}), 0) AS cash,
-           double(sum({cash}) OVER ({by_day} RANGE {calendar_days} PRECEDING)) AS dividend_12m
+           double({trailing_cash}) AS dividend_12m
     FROM scaled
 ), daily AS (
     SELECT *, row_number() OVER ({by_day}) AS day_no,
@@ -39,18 +44,34 @@ WITH timeline AS (
            if(lag(price) OVER ({by_day}) IS NULL, 0D, try_divide(price + cash, lag(price) OVER ({by_day})) - 1) AS gain,
            try_divide(price, max(price) OVER ({by_day})) - 1 AS drawdown
     FROM adjusted WHERE price IS NOT NULL
-), rolled AS (
-    SELECT *, avg(move) OVER ({year}) AS mean,
-           if(min(move) OVER ({year}) = max(move) OVER ({year}), 0D, stddev_pop(move) OVER ({year})) AS deviation
+), compounded AS (
+    SELECT *, expm1(sum(log1p(gain)) OVER ({by_day})) AS tri_total_return,
+           expm1(sum(log1p(move)) OVER ({by_day})) AS total_return,
+           min(drawdown) OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS mdd,
+           (day_no - 1) DIV {trading_days} AS block
     FROM daily
+), tails AS (
+    SELECT *, {block_tail} AS block_tail FROM compounded
+), heads AS (
+    SELECT *, {block_head} AS head FROM tails
+), framed AS (
+    SELECT *, if(day_no % {trading_days} = 0, NULL,
+                 lag(block_tail, {trading_days} - 1) OVER (PARTITION BY ticker ORDER BY block, day_no)) AS tail
+    FROM heads
+), weighed AS (
+    SELECT *, try_divide(head.count, head.count + tail.count) AS share, head.avg - tail.avg AS gap FROM framed
+), rolled AS (
+    SELECT *, coalesce(tail.avg + gap * share, head.avg, tail.avg) AS mean,
+           if(least(head.min, tail.min) = greatest(head.max, tail.max), 0D, sqrt(coalesce(
+               share * head.var_pop + (1 - share) * (tail.var_pop + share * gap * gap), head.var_pop, tail.var_pop
+           ))) AS deviation
+    FROM weighed
 )
 SELECT ticker, trade_date, price AS adjusted_close, move AS daily_return, gain AS daily_return_tri,
-       expm1(sum(log1p(gain)) OVER ({by_day})) AS tri_total_return,
-       expm1(sum(log1p(move)) OVER ({by_day})) AS total_return,
+       tri_total_return, total_return,
        if(day_no >= {trading_days}, deviation * sqrt({trading_days}), NULL) AS vol_252,
        if(day_no >= {trading_days}, try_divide(mean, deviation) * sqrt({trading_days}), NULL) AS sharpe_252d,
-       drawdown, min(drawdown) OVER (PARTITION BY ticker) AS mdd,
-       dividend_12m, try_divide(dividend_12m, price) AS dividend_yield_12m
+       drawdown, mdd, dividend_12m, try_divide(dividend_12m, price) AS dividend_yield_12m
 FROM rolled
 """
 
@@ -59,15 +80,33 @@ def metrics_query(store: Layer, threshold: float, scale_dividends: bool) -> str:
     """The view's text. It reads the store's tables through the catalog, where this shows them."""
     store.create()
     by_day = "PARTITION BY ticker ORDER BY trade_date"
+    today = f"{by_day} RANGE CURRENT ROW"
+    if scale_dividends:
+        # Cash in doubles is summed afresh, as a large payment would leave a rounding residue in a balance.
+        cash = "double(paid) * factor"
+        trailing_cash = f"sum({cash}) OVER ({by_day} RANGE {CALENDAR_DAYS} PRECEDING)"
+    else:
+        cash = "paid"
+        balance = f"sum(coalesce(paid, -expired)) OVER ({by_day})"
+        any_recent = f"count(paid) OVER ({by_day}) > count(expired) OVER ({by_day})"
+        trailing_cash = f"if(trade_date IS NULL, sum(paid) OVER ({today}), if({any_recent}, {balance}, NULL))"
     return _FUND_METRICS_SQL.format(
         prices=store.table(PRICES).register(),
         dividends=store.table(DIVIDENDS).register(),
         threshold=float(threshold),
         band=SPLIT_BAND,
-        cash="double(paid) * factor" if scale_dividends else "paid",
+        cash=cash,
+        trailing_cash=trailing_cash,
         calendar_days=CALENDAR_DAYS,
         trading_days=TRADING_DAYS,
         by_day=by_day,
-        today=f"{by_day} RANGE CURRENT ROW",
-        year=f"{by_day} ROWS {TRADING_DAYS - 1} PRECEDING",
+        today=today,
+        block_head=_running_moments("day_no"),
+        block_tail=_running_moments("day_no DESC"),
     )
+
+
+def _running_moments(order: str) -> str:
+    frame = f"PARTITION BY ticker, block ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    fields = (f"{name}(move) OVER ({frame}) AS {name}" for name in ("count", "avg", "var_pop", "min", "max"))
+    return f"struct({', '.join(fields)})"

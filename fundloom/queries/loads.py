@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import schemas
+from fundloom.functions.numbers import to_stored_double
 from fundloom.operators import keyed, records, restatement
 from fundloom.operators.splits import SPLIT_THRESHOLD
 from fundloom.plans import ingest, metrics, upserts, workflows
@@ -119,9 +120,10 @@ def live_metrics_view(spark: SparkSession, tables: Tables) -> DataFrame:
     # Sessions of one application share a catalog, so only under another name does the new one start without views.
     reopened = Lake(spark.newSession(), lake.root, f"{lake.name}_reopened")
     reopened.restore_views()
-    live = Lake(spark, lake.root, reopened.name).store.view(METRICS_VIEW).select(*BAR_KEY, *metrics.as_stored())
+    view = Lake(spark, lake.root, reopened.name).store.view(METRICS_VIEW)
+    live = view.select(*BAR_KEY, *metrics.as_stored(to_stored_double))
     stored = F.col("tri_total_return").cast("double").alias("stored_tri_total_return")
-    return as_doubles(live).join(lake.store.read(METRICS).select(*BAR_KEY, stored), list(BAR_KEY), "left")
+    return live.join(lake.store.read(METRICS).select(*BAR_KEY, stored), list(BAR_KEY), "left")
 
 
 def end_to_end_run(spark: SparkSession, tables: Tables) -> DataFrame:

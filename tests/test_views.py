@@ -1,18 +1,20 @@
 """Views follow their tables, and come back in a new session."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from fundloom.functions.numbers import to_stored_decimal, to_stored_double
 from fundloom.operators.metrics import fund_metrics
 from fundloom.plans import metrics, workflows
 from fundloom.plans.metrics_view import METRICS_VIEW, metrics_query
 from fundloom.plans.upserts import upsert_into
-from fundloom.schemas import BAR_KEY, DIVIDENDS, PRICES
+from fundloom.schemas import AMOUNT_PER_UNIT, BAR_KEY, DIVIDENDS, PRICES, RATE
 from fundloom.sources.inputs import Inputs
 from fundloom.sources.lake import Lake
-from tests.builders import NOW, bars, dividend, frame, listed
+from tests.builders import NOW, bars, dividend, frame, listed, market, random_closes, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -25,6 +27,29 @@ def test_the_metrics_view_agrees_with_the_metrics_job(spark, data_dir, capsys, t
     assert_same_rows(view, fund_metrics(inputs.prices, inputs.dividends, threshold, scale_dividends))
 
 
+def test_the_metrics_view_rescans_no_year_of_rows_and_stays_exact_after_outliers(spark, lake, capsys):
+    closes = [*random_closes(1, 100), 0.001, 9e8, 0, 0, None, *random_closes(2, 420), *[100] * 300]
+    paid = [dividend("A", on, cash) for on, cash in [(-366, 3), (-365, 2), (104, 1), (120, None), (500, 0)]]
+    prices, dividends = market(spark, bars("A", closes) + bars("B", [100, 50], 365), [*paid, dividend("B", 0, 1)])
+    lake.store.table(PRICES).replace(prices)
+    lake.store.table(DIVIDENDS).replace(dividends)
+    view = spark.sql(metrics_query(lake.store, 0.25, False))
+    assert_same_rows(view, fund_metrics(prices, dividends))
+    view.explain()
+    assert not re.search(r"Frame, -\d+, currentrow", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("kind", [RATE, AMOUNT_PER_UNIT])
+def test_live_values_are_rounded_exactly_like_stored_ones(spark, kind):
+    sizes = [0.0, 1e-12, 5e-9, 5e-7, 0.123456785, 1.0000005, 99999999.9, 1e8, 1e10, float("inf"), float("nan")]
+    values = [None, *(sign * size for size in sizes + random_closes(1, 200) for sign in (1, -1))]
+    rounded = tuples(spark, "value double", [(value,) for value in values]).select(
+        to_stored_double("value", kind), to_stored_decimal("value", kind).cast("double")
+    )
+    live, stored = zip(*rounded.collect())
+    assert repr(live) == repr(stored)
+
+
 def test_views_follow_later_upserts_and_are_restored_without_writing(spark, lake):
     lake.store.table(PRICES).replace(frame(spark, PRICES, bars("A", [100, 50])))
     metrics.materialize_metrics(lake.store, NOW)
